@@ -1,0 +1,56 @@
+"""The few file operations that Spark's readers and writers lack, on any file system that Spark can use."""
+
+from pyspark.sql import SparkSession
+
+from leasetally.errors import MissingInputError
+
+
+class Location:
+    """A file or folder, reached with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(unqualified)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def require(self, what: str) -> "Location":
+        """This location, or an error that says `what` should have been here."""
+        if not self.exists():
+            raise MissingInputError(f"The {what} is missing: {self}")
+        return self
+
+    def matching(self, pattern: str) -> list["Location"]:
+        """The entries of this folder whose names match a glob, in name order."""
+        found = self._files.globStatus((self / pattern)._path) or []
+        return [self / name for name in sorted(status.getPath().getName() for status in found)]
+
+    def rename(self, target: "Location") -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self} to {target}")
+
+    def read_note(self) -> str:
+        """The text of a short note, empty if it was never written."""
+        if not self.exists():
+            return ""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_note(self, text: str) -> None:
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
