@@ -65,6 +65,12 @@ INVOICE_BACKUP = StoredTable(
     f"""period_end date, customer string, type_code string, brand_key string,
     contract_id string, contract_name string, price {PRICE}""",
 )
+STATUS_HISTORY = StoredTable(
+    "status_history",
+    """source_key string, contract_id string, first_period_end date, last_period_end date,
+    lease_status string, month_count int, is_current boolean""",
+    partition_by="first_period_end",
+)
 PRICE_MATRIX = StoredTable(
     "price_matrix",
     f"{SCHEMAS['prices']}, change_id bigint, merge_action string, changed_at timestamp_ntz",
