@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetally.functions.money import AMOUNT, CENTS, line_total, or_zero, round_money, sum_amount
-from leasetally.operators.joins import lookup, with_group_figures, within, without
+from leasetally.operators.joins import lookup, stacked, with_group_figures, within, without
 from leasetally.operators.reports import CUSTOMER_MEASURES
 
 VARIANCES_PER_CUSTOMER = 3
@@ -15,7 +15,7 @@ def code_fanout(lines: DataFrame, last_month: DataFrame, prices: DataFrame) -> D
 
     It works from each input's counts, so the multiplied rows are never built.
     """
-    entries = _stacked(
+    entries = stacked(
         lines.select("type_code", "quantity"),
         last_month.select("type_code", "lm_quantity"),
         prices.select("type_code", F.lit(True).alias("listed")),
@@ -67,7 +67,7 @@ def top_variances(detail: DataFrame, places: int = VARIANCES_PER_CUSTOMER) -> Da
 
 def correction_impact(detail: DataFrame, reviewed: DataFrame, corrections: DataFrame) -> DataFrame:
     """What the review did to each corrected code."""
-    entries = _stacked(
+    entries = stacked(
         corrections.select("type_code").dropna(),
         within(detail, corrections, ["type_code"]).select("type_code", F.col("total").alias("before")),
         reviewed.where("corrected").select("type_code", F.col("total").alias("after")),
@@ -88,7 +88,7 @@ def upload_bridge(reviewed: DataFrame, upload: DataFrame) -> DataFrame:
     """From each customer's reviewed detail to what the upload invoices. Mean prices and rounding leave a gap."""
     cents = round_money("total")
     undescribed = F.when(F.col("invoice_description").isNull(), cents)
-    entries = _stacked(
+    entries = stacked(
         reviewed.select("customer", cents.alias("detail"), undescribed.alias("undescribed")),
         upload.select("customer", line_total().alias("uploaded")),
     )
@@ -117,10 +117,3 @@ def external_id_collisions(upload: DataFrame) -> DataFrame:
         .where(F.col("customer_count") > 1)
         .select("external_id", "customer", "customer_count", "line_count", "amount")
     )
-
-
-def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Tables with a common key below one another, so that one grouping does the work of several outer joins."""
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leasetally.audits import exports, history, matrix, month, rows, similarity, spelling
 from leasetally.operators import pricing, reports
-from leasetally.operators.intake import Intake
+from leasetally.operators.intake import read_manifest
 from leasetally.plans.ledger import DEFAULT_AS_OF, Ledger
 from leasetally.session import materialize
 from leasetally.sources.tables import Tables
@@ -20,7 +20,7 @@ def export_cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients whose export was stored last month but not this month."""
     tables = Tables(spark, data_dir)
-    return exports.missing_exports(tables["leases"], _manifest(tables))
+    return exports.missing_exports(tables["leases"], read_manifest(tables["workbooks"]))
 
 
 def unchanged_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +35,14 @@ def similar_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mailed exports that gained or lost columns since the client's previous one."""
-    return exports.header_drift(_manifest(Tables(spark, data_dir)))
+    return exports.header_drift(read_manifest(Tables(spark, data_dir)["workbooks"]))
 
 
 def file_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each lease workbook is named after the client in its title."""
     ledger = Ledger.open(spark, data_dir)
-    return exports.file_key_check(_manifest(ledger.tables), ledger.directory, ledger.tables["split_rules"])
+    manifest = read_manifest(ledger.tables["workbooks"])
+    return exports.file_key_check(manifest, ledger.directory, ledger.tables["split_rules"])
 
 
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,3 @@ def sheet_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-month jumps in the quantities of past invoices."""
     return history.quantity_spikes(Tables(spark, data_dir)["prior_detail"])
-
-
-def _manifest(tables: Tables) -> DataFrame:
-    return Intake(tables["workbooks"], keep_rows=False).manifest

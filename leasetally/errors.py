@@ -1,5 +1,13 @@
 """Errors that tell the operator what to put right before running a job again."""
 
 
-class MissingInputError(FileNotFoundError):
+class InputError(Exception):
+    """A job cannot start with the input that it was given."""
+
+
+class MissingInputError(InputError, FileNotFoundError):
     """A table, a folder or the output of an earlier stage is not where the job expects it."""
+
+
+class UnusableInputError(InputError, ValueError):
+    """A file that the job cannot do without is damaged or has the wrong columns."""

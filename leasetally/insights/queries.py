@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leasetally.insights import families, lifecycle, portfolio, revenue
 from leasetally.plans import catalog
-from leasetally.plans.queries import stored
+from leasetally.plans.trial import stored
 from leasetally.sources.tables import Tables
 
 

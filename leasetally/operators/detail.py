@@ -20,9 +20,14 @@ ADDITIVE_MEASURES = tuple(name for name in MEASURES if "price" not in name)
 MONEY_MEASURES = tuple(name for name in MEASURES if "quantity" not in name)
 
 
+def sheet_lines(sheets: DataFrame) -> DataFrame:
+    """Hand-reviewed sheets without their totals rows, which are known by having no code."""
+    return sheets.where(F.col("type_code").isNotNull())
+
+
 def as_last_month(billed: DataFrame) -> DataFrame:
     """Billed lines as the comparison of the month after. Totals rows, credits and zeros are not compared."""
-    return billed.where(F.col("type_code").isNotNull() & (F.col("quantity") > 0)).select(
+    return sheet_lines(billed).where(F.col("quantity") > 0).select(
         shift_months("period_end", 1).alias("period_end"),
         "type_code",
         F.col("quantity").alias("lm_quantity"),

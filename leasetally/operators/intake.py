@@ -30,10 +30,7 @@ MANIFEST_COLUMNS = (
 
 
 class Intake:
-    """The workbooks among some (file_path, period_end, file_bytes), decoded once.
-
-    Without `keep_rows` only the manifest is of use, which spares storing every sheet row.
-    """
+    """The workbooks among some (file_path, period_end, file_bytes), decoded once."""
 
     def __init__(self, files: DataFrame, keep_rows: bool = True):
         workbooks = files.where(F.col("file_path").endswith(WORKBOOK_SUFFIX))
@@ -88,6 +85,11 @@ class Intake:
         return without(stored, accepted(self.manifest), EXPORT).unionByName(mailed)
 
 
+def read_manifest(files: DataFrame) -> DataFrame:
+    """The manifest alone, which spares keeping every sheet row."""
+    return Intake(files, keep_rows=False).manifest
+
+
 def accepted(manifest: DataFrame, kind: str = "lease") -> DataFrame:
     """The files of one kind that count: at most one per client and month."""
     return manifest.where((F.col("outcome") == "accepted") & (F.col("report_kind") == kind))

@@ -33,13 +33,16 @@ def replace_groups(rows: DataFrame, updates: DataFrame, on: Sequence[str]) -> Da
     return without(rows, updates, on).unionByName(updates)
 
 
+def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Tables below one another, null where one lacks a column. Grouping them does the work of outer joins."""
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
+
+
 def full_outer(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A full outer join in three parts that can each be split. Both sides should be cheap to read again."""
-    return (
-        left.join(right, list(on))
-        .unionByName(without(left, right, on), allowMissingColumns=True)
-        .unionByName(without(right, left, on), allowMissingColumns=True)
-    )
+    return stacked(left.join(right, list(on)), without(left, right, on), without(right, left, on))
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:

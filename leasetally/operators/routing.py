@@ -1,12 +1,10 @@
 """Splitting a multi-brand client's leases among its brands, with the rules as data."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import starts_with_any
-from leasetally.operators.joins import lookup
+from leasetally.operators.joins import lookup, stacked
 from leasetally.session import materialize
 
 RULE_FIELDS = ("target_key", "name_prefixes", "id_prefixes", "negate")
@@ -76,7 +74,7 @@ def count_nested_brands(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
         stopped.append(moved.where(F.col("visited").isNull()))
         moving = moved.where(F.col("visited").isNotNull())
     return (
-        reduce(DataFrame.unionByName, stopped)
+        stacked(*stopped)
         .groupBy("period_end", "source_key", "brand_key")
         .agg(F.sum("lease_rows").alias("lease_rows"), F.max("depth").alias("depth"))
     )

@@ -1,4 +1,4 @@
-"""The tables that the batch jobs keep in a store. All but the price matrix are partitioned by month."""
+"""The tables that the batch jobs keep in a store. They are partitioned by month unless they say otherwise."""
 
 from leasetally.functions.money import AMOUNT, CENTS, PRICE
 from leasetally.sources.store import StoredTable
@@ -29,6 +29,9 @@ MAILED_LEASES = StoredTable(
 EQUIPMENT = StoredTable(
     "equipment", "period_end date, source_key string, row_no int, column_no int, header string, cell_text string"
 )
+REJECTED_OFFICE_FILES = StoredTable(
+    "rejected_office_files", "file_kind string, file_path string, reason string, error string", partition_by="file_kind"
+)
 LEASES = StoredTable("leases", f"period_end date, source_key string, {_CONTRACT}, origin string")
 
 DETAIL = StoredTable("detail", f"period_end date, {_LABELS}, {_measures(PRICE, AMOUNT)}")

@@ -14,7 +14,8 @@ from leasetally.operators.charges import rejected_charges
 from leasetally.operators.intake import Intake
 from leasetally.plans import catalog, close, stages, upkeep
 from leasetally.plans.ledger import DEFAULT_AS_OF, Ledger
-from leasetally.sources.store import Store, StoredTable
+from leasetally.plans.trial import reported, stored, uploaded
+from leasetally.sources.store import Store
 from leasetally.sources.tables import Tables
 from leasetally.sources.upload import read_upload
 
@@ -34,7 +35,7 @@ def equipment_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many lease workbooks came in and what became of the other files."""
     files = Tables(spark, data_dir)["workbooks"]
-    return intake.intake_summary(files, Intake(files, keep_rows=False).manifest)
+    return intake.intake_summary(files, intake.read_manifest(files))
 
 
 def brand_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def unmapped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: workbooks and charges that cannot be billed, each with its reason."""
     ledger = Ledger.open(spark, data_dir)
-    manifest = Intake(ledger.monthly("workbooks"), keep_rows=False).manifest
+    manifest = intake.read_manifest(ledger.monthly("workbooks"))
     return stored(catalog.REJECTED_INPUTS, stages.rejected_inputs(ledger, manifest))
 
 
@@ -177,26 +178,3 @@ def price_matrix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace(catalog.PRICE_MATRIX, pricing.as_matrix(tables["prices"]))
     upkeep.merge_price_changes(tables["price_changes"], store)
     return store.read(catalog.PRICE_MATRIX).drop("changed_at")
-
-
-def stored(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """`rows` as read back from a table in a scratch store."""
-    store = Store.scratch(rows.sparkSession)
-    store.replace(table, rows)
-    return store.read(table)
-
-
-def reported(ledger: Ledger) -> Store:
-    """A scratch store in which the report stage has run on the ledger's reviewed detail."""
-    store = Store.scratch(ledger.tables.spark)
-    store.replace(catalog.REVIEWED_DETAIL, ledger.reviewed, ledger.months)
-    stages.report(store, ledger.months)
-    return store
-
-
-def uploaded(ledger: Ledger) -> Store:
-    """A scratch store in which the upload stage has run on the ledger's summary."""
-    store = Store.scratch(ledger.tables.spark)
-    store.replace(catalog.SUMMARY, reports.SUMMARY_LAYOUT.with_totals(ledger.summary, ledger.months), ledger.months)
-    stages.upload(store, ledger.months)
-    return store

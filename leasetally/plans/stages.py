@@ -39,6 +39,12 @@ def prepare(intake: Intake, split_rules: DataFrame, store: Store, months: Sequen
     return taken_in
 
 
+def prepare_inbox(files: DataFrame, split_rules: DataFrame, store: Store) -> int:
+    """Run `prepare` for every month in which an inbox has workbooks."""
+    intake = Intake(files)
+    return prepare(intake, split_rules, store, catalog.MANIFEST.parts_in(intake.manifest))
+
+
 def analyse(ledger: Ledger, store: Store) -> None:
     """Store the unreviewed detail, and beside it the lists of what it could not bill."""
     ledger.tables.require(*ANALYSIS_INPUTS)

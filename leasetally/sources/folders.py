@@ -14,7 +14,7 @@ FILES_PER_BATCH = 50_000
 
 
 class Folder:
-    """The files below a folder whose names match a glob, with paths relative to the folder.
+    """The files below a folder whose names match a glob, with paths relative to it; or else a single file.
 
     Like every Spark file source, it passes over names that start with '_' or '.'.
     """
@@ -51,7 +51,8 @@ class Folder:
 
     def _describe(self, files: DataFrame) -> DataFrame:
         below_root = F.substr("path", F.lit(len(f"{self._root}/") + 1))
-        return files.select(below_root.alias("file_path"), F.col("content").alias("file_bytes"))
+        path = F.when(F.col("path") == self._root, F.substring_index("path", "/", -1)).otherwise(below_root)
+        return files.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
 
 
 class Inbox(Folder):

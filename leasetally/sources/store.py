@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from leasetally.operators.joins import replace_groups
 from leasetally.session import scratch_folder
 from leasetally.sources.filesystem import Location
+from leasetally.sources.tables import no_rows
 
 # Tables without a month are spread over this many folders, so that a merge rewrites only those it touches.
 BUCKETS = 16
@@ -112,10 +113,19 @@ class Store:
         (staging / "staged").write_note(json.dumps({"id": change_id, "parts": list(map(str, parts))}))
         self._publish(table)
 
-    def upsert(self, table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
-        """Merge `rows` into their partitions, in place of the stored rows that have the same key."""
+    def upsert(self, table: StoredTable, rows: DataFrame, key: Sequence[str], change_id: str | None = None) -> None:
+        """Merge `rows` in place of the stored rows that have the same key."""
         rows = rows.select(table.columns)
-        self.merge(table, table.parts_in(rows), lambda stored: replace_groups(stored, rows, key))
+        self.merge(table, table.parts_in(rows), lambda stored: replace_groups(stored, rows, key), change_id)
+
+    def accumulate(self, table: StoredTable, rows: DataFrame, key: Sequence[str], change_id: str) -> None:
+        """Add the figures of `rows` to those of the stored rows that have the same key."""
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in key]
+
+        def added(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(rows).groupBy(*key).agg(*sums)
+
+        self.merge(table, table.parts_in(rows), added, change_id)
 
     def _publish(self, table: StoredTable) -> None:
         if pending := self._unpublished(table):
@@ -136,18 +146,14 @@ class Store:
             .parquet(str(self.root / table.name), mode="overwrite", partitionBy=table.part_column)
         )
         for part in set(map(str, parts)) - set(written.get["parts"]):
-            no_rows = self._no_rows(table).drop(table.part_column)
-            no_rows.write.parquet(str(self._part_folder(table, part)), mode="overwrite")
+            nothing = no_rows(self.spark, table.schema).drop(table.part_column)
+            nothing.write.parquet(str(self._part_folder(table, part)), mode="overwrite")
 
     def _scan(self, table: StoredTable, folder: Location) -> DataFrame:
         if not folder.exists():
-            return self._no_rows(table)
+            return no_rows(self.spark, table.schema_on_disk)
         return self.spark.read.schema(table.schema_on_disk).parquet(str(folder))
 
-    def _no_rows(self, table: StoredTable) -> DataFrame:
-        fields = StructType.fromDDL(table.schema_on_disk)
-        return self.spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
-
     def _part_folder(self, table: StoredTable, part: object) -> Location:
         return self.root / f"{table.name}/{table.part_column}={part}"
 

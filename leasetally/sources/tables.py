@@ -1,6 +1,8 @@
-"""The input tables: one Parquet file or folder each, named `<table>.parquet`, in one data folder."""
+"""The input tables: one file or folder each in a data folder, named `<table>.parquet`, `.csv` or `.json`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leasetally.errors import MissingInputError
 from leasetally.sources.filesystem import Location
@@ -26,9 +28,28 @@ SCHEMAS = {
         lm_price decimal(18,4), remove boolean, entered_at timestamp_ntz""",
 }
 
+# The formats in order of preference, with their reader options. Short hand-kept tables are easier to edit as text.
+FORMATS = {
+    "parquet": {},
+    "csv": {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
 FILES_PER_BATCH = 1000
 
 
+def in_schema(rows: DataFrame, schema: str) -> DataFrame:
+    """`rows` with exactly the columns and types of a schema; those it lacks are null."""
+    return rows.select([
+        (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(schema)
+    ])
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty, and so drops from any plan."""
+    return in_schema(spark.range(1), schema).limit(0)
+
+
 class Tables:
     """The tables of a data folder, by name. A DataFrame passed by keyword stands in for its table."""
 
@@ -40,8 +61,8 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        self.require(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        kind = self._format(name)
+        return self.spark.read.load(f"{self.folder}/{name}.{kind}", kind, SCHEMAS[name], **FORMATS[kind])
 
     def using(self, **given: DataFrame) -> "Tables":
         """The same tables, with some of them replaced."""
@@ -49,17 +70,23 @@ class Tables:
 
     def require(self, *names: str) -> None:
         """Raise one error that names every missing table."""
-        stored = [name for name in names if name not in self._given]
-        missing = [name for name in stored if not Location(self.spark, self._path(name)).exists()]
-        if missing:
-            raise MissingInputError(f"Input tables are missing from {self.folder}: {', '.join(missing)}")
+        if missing := [name for name in names if name not in self._given and not self._find_format(name)]:
+            raise self._missing(missing)
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of its present files and those added later."""
-        self.require(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        kind = self._format(name)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a glob; the glob also covers a table that is a single file.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        return reader.load(f"{self.folder}/{{{name}}}.{kind}", kind, SCHEMAS[name], **FORMATS[kind])
+
+    def _format(self, name: str) -> str:
+        if kind := self._find_format(name):
+            return kind
+        raise self._missing([name])
+
+    def _find_format(self, name: str) -> str | None:
+        return next((kind for kind in FORMATS if Location(self.spark, f"{self.folder}/{name}.{kind}").exists()), None)
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _missing(self, names: list[str]) -> MissingInputError:
+        return MissingInputError(f"Input tables are missing from {self.folder}: {', '.join(names)}")
