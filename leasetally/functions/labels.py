@@ -13,6 +13,7 @@ DOMESTIC_REGIONS = ("North America", "United States")
 
 ACTIVE = "Active"
 CODE_SEPARATOR = "_"
+DIRECT_PREFIXES = 3
 
 
 def report_kind(title: Column) -> Column:
@@ -31,9 +32,27 @@ def key_from_path(path: Column | str) -> Column:
     return F.substring_index(F.substring_index(path, "/", -1), ".", 1)
 
 
+def prefix_set(prefixes: Column | str) -> Column:
+    """An array of prefixes, prepared once for `starts_with_any`.
+
+    Looping over the array for every lease would halve the speed of the scan, because Spark cannot compile
+    such a loop. So the first few prefixes are compared directly, and any others as one pattern.
+    """
+    others = F.slice(prefixes, DIRECT_PREFIXES + 1, F.size(prefixes))
+    escaped = F.transform(others, lambda prefix: F.regexp_replace(prefix, r"\p{Punct}", r"\\$0"))
+    pattern = F.array_join(F.transform(escaped, lambda prefix: F.concat(F.lit(r"\A"), prefix)), "|")
+    return F.struct(
+        *(F.get(prefixes, place).alias(f"prefix_{place}") for place in range(DIRECT_PREFIXES)),
+        F.when(pattern != "", pattern).alias("pattern"),
+    )
+
+
 def starts_with_any(text: Column, prefixes: Column) -> Column:
-    """Whether the text starts with one of an array of prefixes. Nulls match nothing."""
-    return F.coalesce(F.exists(prefixes, lambda prefix: text.startswith(prefix)), F.lit(False))
+    """Whether the text starts with any prefix of a `prefix_set`. Nulls match nothing."""
+    found = F.regexp_instr(text, prefixes["pattern"]) > 0
+    for place in range(DIRECT_PREFIXES):
+        found |= text.startswith(prefixes[f"prefix_{place}"])
+    return F.coalesce(found, F.lit(False))
 
 
 def territory(region: Column) -> Column:

@@ -17,9 +17,28 @@ def tracked(leases: DataFrame) -> DataFrame:
     return leases.where(F.col("contract_id").isNotNull() & F.col("lease_status").isNotNull())
 
 
-def contract_months(leases: DataFrame, *figures: Column) -> DataFrame:
-    """One row per contract and month, with any further aggregates. Of several statuses, the least counts."""
-    return tracked(leases).groupBy(*CONTRACT, "period_end").agg(F.min("lease_status").alias("lease_status"), *figures)
+def contract_months(leases: DataFrame, *carried: str) -> DataFrame:
+    """One row per contract and month, with its `status_before` and `status_after` in the calendar months beside it.
+
+    Of several statuses in a month the least counts, and its row gives the `carried` columns. A contract's
+    distinct entries are gathered into one short array, so this takes a single shuffle, before which copies merge.
+    """
+
+    def opens_month(entry: Column, place: Column) -> Column:
+        return ~entry["period_end"].eqNullSafe(F.get("entries", place - 1)["period_end"])
+
+    def status_beside(months: int) -> Column:
+        entry = F.get("entries", F.col("place") + months)
+        return F.when(entry["period_end"] == shift_months("entry.period_end", months), entry["lease_status"])
+
+    return (
+        tracked(leases)
+        .groupBy(*CONTRACT)
+        .agg(F.sort_array(F.collect_set(F.struct("period_end", "lease_status", *carried))).alias("entries"))
+        .withColumn("entries", F.filter("entries", opens_month))
+        .select("*", F.posexplode("entries").alias("place", "entry"))
+        .select(*CONTRACT, "entry.*", status_beside(-1).alias("status_before"), status_beside(1).alias("status_after"))
+    )
 
 
 def compared_exports(leases: DataFrame) -> DataFrame:
@@ -40,16 +59,10 @@ def contract_steps(leases: DataFrame) -> DataFrame:
 
     A contract's month gives the step that leads into it, and also the step out of it if it is the last of a run.
     """
-    by_month = Window.partitionBy(*CONTRACT).orderBy("period_end")
-    status, month, absent = F.col("lease_status"), F.col("period_end"), F.lit(None).cast("string")
-    next_month = shift_months(month, 1)
-    months = contract_months(leases).withColumns({
-        "came_from": F.when(F.lag(next_month).over(by_month) == month, F.lag(status).over(by_month)),
-        "left_in": F.nullif(next_month, F.lead(month).over(by_month)),
-    })
-    both_steps = F.stack(F.lit(2), month, "came_from", status, "left_in", status, absent)
-    steps = months.select(*CONTRACT, both_steps.alias("period_end", "old_status", "new_status"))
-    return lookup(steps.where(month.isNotNull()), compared_exports(leases), EXPORT, "left_semi")
+    left_in = F.when(F.col("status_after").isNull(), shift_months("period_end", 1))
+    both_steps = F.stack(F.lit(2), "period_end", "status_before", "lease_status", left_in, "lease_status", "status_after")
+    steps = contract_months(leases).select(*CONTRACT, both_steps.alias("period_end", "old_status", "new_status"))
+    return lookup(steps.dropna(subset="period_end"), compared_exports(leases), EXPORT, "left_semi")
 
 
 def movements(steps: DataFrame) -> DataFrame:
@@ -92,24 +105,21 @@ def transitions(steps: DataFrame) -> DataFrame:
 
 
 def status_spells(leases: DataFrame) -> DataFrame:
-    """Each unbroken run of months in which a contract had one status.
-
-    Within a run, a month and its rank among the months of that status rise together, so their difference names it.
-    """
-    rank = F.row_number().over(Window.partitionBy(*CONTRACT, "lease_status").orderBy("period_end"))
-    latest = leases.agg(F.max("period_end")).scalar()
+    """Each unbroken run of months in which a contract had one status. Only the ends of runs enter the window."""
+    starts, ends = (~F.col(beside).eqNullSafe(F.col("lease_status")) for beside in ("status_before", "status_after"))
+    next_end = F.lead("period_end").over(Window.partitionBy(*CONTRACT).orderBy("period_end"))
     return (
         contract_months(leases)
-        .withColumn("run", month_number("period_end") - rank)
-        .groupBy(*CONTRACT, "lease_status", "run")
-        .agg(F.min("period_end").alias("first"), F.max("period_end").alias("last"), F.count("*").alias("months"))
+        .where(starts | ends)
+        .withColumn("last_period_end", F.when(ends, F.col("period_end")).otherwise(next_end))
+        .where(starts)
         .select(
             *CONTRACT,
-            F.col("first").alias("first_period_end"),
-            F.col("last").alias("last_period_end"),
+            F.col("period_end").alias("first_period_end"),
+            "last_period_end",
             "lease_status",
-            F.col("months").cast("int").alias("month_count"),
-            (F.col("last") == latest).alias("is_current"),
+            (month_number("last_period_end") - month_number("period_end") + 1).alias("month_count"),
+            (F.col("last_period_end") == leases.agg(F.max("period_end")).scalar()).alias("is_current"),
         )
     )
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import ACTIVE
+from leasetally.functions.money import or_zero
 from leasetally.insights.lifecycle import contract_months, contract_steps, transitions
-from leasetally.operators.joins import lookup, without
+from leasetally.operators.joins import without
 from leasetally.session import materialize
 
 MONTHS_AHEAD = 12
@@ -18,17 +19,14 @@ def project_statuses(leases: DataFrame, months_ahead: int = MONTHS_AHEAD) -> Dat
         contract_months(latest).groupBy("source_key", F.col("lease_status").alias("from_status")).count()
     )
     outlook = _outlook(_with_resting_statuses(transitions(contract_steps(leases)), holdings), months_ahead)
-    so_far = Window.partitionBy("source_key").orderBy("months_ahead")
+    active, listed = (or_zero(F.sum(F.col("count") * F.col(chance))) for chance in ("active", "listed"))
+    # The running minimum only removes float error, by which shares can add up to a little over 1.
+    never_rising = F.min(listed).over(Window.partitionBy("source_key").orderBy("months_ahead"))
     return (
-        lookup(holdings, outlook, ["from_status"])
-        .select("source_key", "count", F.posexplode("chances").alias("months_ahead", "chance"))
+        holdings.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
+        .join(outlook, ["from_status", "months_ahead"], "left")
         .groupBy("source_key", "months_ahead")
-        .agg(
-            F.sum(F.col("count") * F.col("chance.active")).alias("expected_active"),
-            # The running minimum only removes float error, by which shares can add up to a little over 1.
-            F.min(F.sum(F.col("count") * F.col("chance.listed"))).over(so_far).alias("expected_listed"),
-        )
-        .where(F.col("months_ahead") > 0)
+        .agg(active.alias("expected_active"), never_rising.alias("expected_listed"))
     )
 
 
@@ -43,21 +41,23 @@ def _with_resting_statuses(observed: DataFrame, holdings: DataFrame) -> DataFram
 
 
 def _outlook(steps: DataFrame, months_ahead: int) -> DataFrame:
-    """For each status, the `chances` that a contract in it is active and listed after 0, 1, 2, ... months.
+    """The chances that a contract in each status is `active` and `listed` so many months ahead.
 
     Working backward keeps the recursion on this table of statuses, so clients are joined to it only once:
     a status's chances are those of the statuses that it leads to, a month later.
     """
-    today = F.struct((F.col("from_status") == ACTIVE).cast("double").alias("active"), F.lit(1.0).alias("listed"))
-    later = [
-        F.struct(*(
-            F.coalesce(F.sum(F.col("step_share") * F.col("chances")[month][name]), F.lit(0.0)).alias(name)
-            for name in ("active", "listed")
-        ))
-        for month in range(months_ahead)
-    ]
-    outlook = steps.select("from_status").distinct().withColumn("chances", F.array(today))
-    for known in range(1, months_ahead + 1):
-        onward = steps.join(outlook.withColumnRenamed("from_status", "to_status"), "to_status", "left")
-        outlook = materialize(onward.groupBy("from_status").agg(F.array(today, *later[:known]).alias("chances")))
-    return outlook
+    today = materialize(
+        steps.select(
+            "from_status",
+            F.lit(0).alias("months_ahead"),
+            (F.col("from_status") == ACTIVE).cast("double").alias("active"),
+            F.lit(1.0).alias("listed"),
+        ).distinct()
+    )
+    chances = [F.sum(F.col("step_share") * F.col(chance)).alias(chance) for chance in ("active", "listed")]
+    one_later = (F.col("months_ahead") + 1).alias("months_ahead")
+    outlook = today
+    for _ in range(months_ahead):
+        onward = outlook.withColumnRenamed("from_status", "to_status").join(steps, "to_status")
+        outlook = today.unionByName(onward.groupBy("from_status", one_later).agg(*chances))
+    return materialize(outlook)

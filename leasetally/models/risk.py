@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +16,8 @@ from leasetally.operators.intake import EXPORT
 from leasetally.operators.joins import lookup
 from leasetally.session import materialize
 
-HASHED_FEATURES = 2048
+# A feature's values are hashed into this many slots, so an open vocabulary cannot grow the model.
+SLOTS_PER_FEATURE = 512
 REGULARIZATION = 1e-4
 MAX_ITERATIONS = 25
 
@@ -27,17 +27,14 @@ def exit_risk(leases: DataFrame) -> DataFrame:
 
     The evidence is how near a lease is to its expiry and how fast its client has lost leases so far.
     """
-    by_month = Window.partitionBy(*CONTRACT).orderBy("period_end")
     next_month = shift_months("period_end", 1)
-    stays = (F.lead("period_end").over(by_month) == next_month) & (F.lead("lease_status").over(by_month) == ACTIVE)
     active = (
-        contract_months(leases, F.min("expiry_date").alias("expiry_date"))
-        .withColumn("left_active", ~stays.eqNullSafe(True))
+        contract_months(leases, "expiry_date")
         .where(F.col("lease_status") == ACTIVE)
         .select(
             *CONTRACT,
             next_month.alias("period_end"),
-            "left_active",
+            (~F.col("status_after").eqNullSafe(ACTIVE)).alias("left_active"),
             _clamped(month_number("expiry_date") - month_number(next_month), -3, 6).alias("months_to_expiry"),
         )
     )
@@ -103,14 +100,18 @@ def score_latest_month(examples: DataFrame, features: Sequence[str], outcome: st
     if hits in (0, cases):
         return current.withColumn("risk", F.lit((hits + 1) / (cases + 2)))
 
-    hasher = FeatureHasher(
-        inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
-    )
+    slots = [
+        place * SLOTS_PER_FEATURE + F.pmod(F.hash(feature), SLOTS_PER_FEATURE) for place, feature in enumerate(features)
+    ]
+    all_slots = F.sequence(F.lit(0), F.lit(len(features) * SLOTS_PER_FEATURE - 1))
+    one_hot = array_to_vector(F.transform(all_slots, lambda slot: F.array_contains("slots", slot).cast("double")))
     regression = LogisticRegression(
         weightCol="weight", regParam=REGULARIZATION, standardization=False, maxIter=MAX_ITERATIONS
     )
-    scored = regression.fit(hasher.transform(past)).transform(hasher.transform(current))
-    return scored.select(*examples.columns, F.round(vector_to_array("probability")[1], 6).alias("risk"))
+    model = regression.fit(past.withColumn("slots", F.array(*slots)).withColumn("features", one_hot))
+    coefficients = F.lit(model.coefficients.toArray())
+    log_odds = sum((coefficients[slot] for slot in slots), F.lit(model.intercept))
+    return current.withColumn("risk", F.round(1 / (1 + F.exp(-log_odds)), 6))
 
 
 def _clamped(number: Column, low: int, high: int) -> Column:

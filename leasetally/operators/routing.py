@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasetally.functions.labels import starts_with_any
+from leasetally.functions.labels import prefix_set, starts_with_any
 from leasetally.operators.joins import lookup, stacked
 from leasetally.session import materialize
 
-RULE_FIELDS = ("target_key", "name_prefixes", "id_prefixes", "negate")
-
 
 def matches(rule: Column) -> Column:
     """Whether a lease's name or id starts with one of a rule's prefixes."""
@@ -22,8 +20,9 @@ def qualifies(rule: Column) -> Column:
 
 
 def keyed_rules(split_rules: DataFrame) -> DataFrame:
-    """Each rule as its `source_key` and one `rule` struct."""
-    return split_rules.select("source_key", F.struct(*RULE_FIELDS).alias("rule"))
+    """Each rule as its `source_key` and a `rule` struct of its other columns, ready for `matches`."""
+    prepared = split_rules.withColumns({name: prefix_set(name) for name in ("name_prefixes", "id_prefixes")})
+    return prepared.select("source_key", F.struct(*prepared.drop("source_key").columns).alias("rule"))
 
 
 def split_brands(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
@@ -58,11 +57,7 @@ def count_nested_brands(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
     move, and only leases that are still moving take part in the next.
     """
     splitting = split_rules.select(F.col("source_key").alias("target_key"), F.lit(True).alias("splits"))
-    moves = materialize(
-        lookup(split_rules, splitting.distinct(), ["target_key"]).select(
-            F.col("source_key").alias("brand_key"), F.struct(*RULE_FIELDS, "splits").alias("rule")
-        )
-    )
+    moves = materialize(keyed_rules(lookup(split_rules, splitting.distinct(), ["target_key"])).toDF("brand_key", "rule"))
     moving = leases.withColumns({
         "brand_key": F.col("source_key"),
         "visited": F.array("source_key"),

@@ -166,15 +166,13 @@ def rerun_one_month(spark: SparkSession, data_dir: str, month: date = DEFAULT_RE
 
 def lease_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored leases after late and re-sent exports were merged in."""
-    tables, store = Tables(spark, data_dir), Store.scratch(spark)
-    store.replace(catalog.LEASES, intake.with_origin(tables["leases"], "stored"))
-    upkeep.merge_workbooks(tables["workbooks"], store)
+    store = Store.scratch(spark)
+    upkeep.merge_workbooks(Tables(spark, data_dir), store)
     return store.read(catalog.LEASES)
 
 
 def price_matrix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price matrix after all price changes were merged in."""
-    tables, store = Tables(spark, data_dir), Store.scratch(spark)
-    store.replace(catalog.PRICE_MATRIX, pricing.as_matrix(tables["prices"]))
-    upkeep.merge_price_changes(tables["price_changes"], store)
+    store = Store.scratch(spark)
+    upkeep.merge_price_changes(Tables(spark, data_dir), store)
     return store.read(catalog.PRICE_MATRIX).drop("changed_at")

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasetally.operators.intake import Intake, accepted
-from leasetally.operators.pricing import apply_price_changes
+from leasetally.operators.intake import Intake, accepted, with_origin
+from leasetally.operators.pricing import apply_price_changes, as_matrix
 from leasetally.plans import catalog
 from leasetally.plans.ledger import Ledger
 from leasetally.session import run_together
@@ -15,21 +14,25 @@ from leasetally.sources.store import Store
 from leasetally.sources.tables import Tables
 
 
-def merge_workbooks(files: DataFrame, store: Store) -> None:
-    """Let each accepted lease workbook replace its client's month in the stored leases."""
-    intake = Intake(files)
+def merge_workbooks(tables: Tables, store: Store) -> None:
+    """Let each accepted lease workbook replace its client's month in the stored leases, which start as `leases`."""
+    tables.require("leases", "workbooks")
+    store.seed(catalog.LEASES, with_origin(tables["leases"], "stored"))
+    intake = Intake(tables["workbooks"])
     store.merge(catalog.LEASES, catalog.LEASES.parts_in(accepted(intake.manifest)), intake.merged_into)
 
 
-def merge_price_changes(changes: DataFrame, store: Store) -> None:
-    """Apply changes to the stored price matrix, and set aside those that name no code."""
+def merge_price_changes(tables: Tables, store: Store) -> None:
+    """Apply the changes to the stored price matrix, which starts as `prices`, and set aside those without a code."""
+    tables.require("prices", "price_changes")
+    matrix, changes = catalog.PRICE_MATRIX, tables["price_changes"]
+    store.seed(matrix, as_matrix(tables["prices"]))
     coded = changes.where(F.col("type_code").isNotNull())
     codeless = (
         changes.where(F.col("type_code").isNull())
         .distinct()
         .withColumn("period_end", F.last_day(F.col("changed_at").cast("date")))
     )
-    matrix = catalog.PRICE_MATRIX
     run_together(
         store.spark,
         lambda: store.merge(matrix, matrix.parts_in(coded), lambda stored: apply_price_changes(stored, coded)),

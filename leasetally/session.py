@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from leasetally.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these settings; they help with hot keys and long-running streams.
@@ -16,13 +20,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
+_working_tables: ContextVar[list[Location] | None] = ContextVar("working_tables", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, which `settings` may override."""
@@ -36,14 +41,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="leasetally-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="leasetally-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -52,14 +55,34 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a working table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a Parquet table tells Spark its true size, on which the choice to broadcast rests.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    if (made := _working_tables.get()) is not None:
+        made.append(Location(spark, folder))
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Remove the tables that `materialize` writes within the block when the block ends."""
+    made: list[Location] = []
+    token = _working_tables.set(made)
+    try:
+        yield
+    finally:
+        _working_tables.reset(token)
+        for table in made:
+            table.remove()
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     """Submit independent Spark jobs side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     for job in running:
         job.result()

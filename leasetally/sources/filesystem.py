@@ -38,6 +38,10 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")
 
+    def remove(self) -> None:
+        """Only for folders that this run made under a name of its own."""
+        self._files.delete(self._path, True)
+
     def read_note(self) -> str:
         """The text of a short note, empty if it was never written."""
         if not self.exists():

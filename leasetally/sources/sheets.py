@@ -40,7 +40,7 @@ class Sheets:
 def decode_sheets(files: DataFrame, opener: decoding.Opener, header_row: int, keep_rows: bool = True) -> Sheets:
     """Decode every file once, on the executors. A damaged file gets an error and stops nothing.
 
-    Decoding costs far more than moving the compressed bytes, so the files are first dealt out to all cores.
+    Decoding costs far more than moving the compressed bytes, so the files are first dealt into even tasks.
     """
     carried = files.drop("file_bytes").schema
     schema = StructType(carried.fields + StructType.fromDDL(decoding.RECORD_SCHEMA).fields)
@@ -51,8 +51,7 @@ def decode_sheets(files: DataFrame, opener: decoding.Opener, header_row: int, ke
         keep_rows=keep_rows,
         schema=to_arrow_schema(schema),
     )
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    records = materialize(files.repartition(tasks, "file_path").mapInArrow(decode, schema))
+    records = materialize(files.hint("rebalance", "file_path").mapInArrow(decode, schema))
     is_row = F.col("row_no").isNotNull()
     return Sheets(
         files=records.where(~is_row).select(

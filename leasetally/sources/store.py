@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,9 +72,10 @@ class Store:
         """Whether a partition was ever written, with or without rows."""
         return self._part_folder(table, part).exists()
 
-    def require(self, table: StoredTable, parts: Sequence) -> DataFrame:
-        """Read partitions that an earlier stage must have written."""
-        for part in parts:
+    def require(self, table: StoredTable, parts: Sequence | None = None) -> DataFrame:
+        """`read` what an earlier job must have written."""
+        (self.root / table.name).require(f"stored {table.name}")
+        for part in parts or ():
             self._part_folder(table, part).require(f"stored {table.name} of {part}")
         return self.read(table, parts)
 
@@ -92,6 +93,13 @@ class Store:
         self._publish(table)
         self._overwrite(table, table.laid_out(rows), parts)
 
+    def seed(self, table: StoredTable, rows: DataFrame) -> None:
+        """Store the rows of those partitions that the table does not have yet."""
+        self._publish(table)
+        folders = (self.root / table.name).matching(f"{table.part_column}=*")
+        held = [str(folder).rpartition("=")[2] for folder in folders]
+        self.replace(table, rows.where(~table.part_of_row().cast("string").isin(held)))
+
     def merge(
         self,
         table: StoredTable,
@@ -139,15 +147,15 @@ class Store:
         return staged if staged and staged["id"] != (staging / "published").read_note() else None
 
     def _overwrite(self, table: StoredTable, rows: DataFrame, parts: Sequence) -> None:
-        written = Observation()
-        (
-            rows.observe(written, F.collect_set(F.col(table.part_column).cast("string")).alias("parts"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(str(self.root / table.name), mode="overwrite", partitionBy=table.part_column)
-        )
-        for part in set(map(str, parts)) - set(written.get["parts"]):
-            nothing = no_rows(self.spark, table.schema).drop(table.part_column)
-            nothing.write.parquet(str(self._part_folder(table, part)), mode="overwrite")
+        """A dynamic overwrite skips partitions that get no rows. A note that survives it gives them away."""
+        folders = [self._part_folder(table, part) for part in parts]
+        for folder in filter(Location.exists, folders):
+            (folder / "_OUTGOING").write_note("")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self.root / table.name), mode="overwrite", partitionBy=table.part_column)
+        for folder in folders:
+            if not folder.exists() or (folder / "_OUTGOING").exists():
+                no_rows(self.spark, table.schema).drop(table.part_column).write.parquet(str(folder), mode="overwrite")
 
     def _scan(self, table: StoredTable, folder: Location) -> DataFrame:
         if not folder.exists():

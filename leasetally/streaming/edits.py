@@ -95,11 +95,8 @@ def keep_price_history(changes: DataFrame, store: Store, every: str | None = Non
 
 
 def open_review(priced_lines: DataFrame, store: Store) -> None:
-    """Store the uncorrected lines for `follow_corrections`, unless that was done before."""
-    opened = store.root / f"progress/{LIVE_LINES.name}"
-    if not opened.read_note():
-        store.replace(LIVE_LINES, priced_lines.withColumns({"corrected": F.lit(False), "remove": F.lit(False)}))
-        opened.write_note("opened")
+    """Store the uncorrected lines for `follow_corrections`. Months that are already open stay as they are."""
+    store.seed(LIVE_LINES, priced_lines.withColumns({"corrected": F.lit(False), "remove": F.lit(False)}))
 
 
 def follow_corrections(corrections: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

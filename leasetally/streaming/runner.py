@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from leasetally.session import working_tables
 from leasetally.sources.store import Store, StoredTable
 
 
@@ -24,10 +25,15 @@ def start(
 
     With `every`, such as '1 minute', it runs until stopped. Without, it ends once it has caught up.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with working_tables():
+            apply_batch(batch, f"batch-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: apply_batch(batch, f"batch-{number}"))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", str(store.root / f"checkpoints/{table.name}"))
         .trigger(**trigger)
         .start()
