@@ -1 +1 @@
-"""Checks that find what would make an invoice wrong: in exports, hand-kept lists, the month's detail and past sheets."""
+"""Checks for what would make an invoice wrong, in exports, hand-kept lists, the month's detail and past sheets."""

@@ -102,4 +102,6 @@ def file_key_check(manifest: DataFrame, directory: DataFrame, split_rules: DataF
         .when(F.col("known"), "other_client")
         .otherwise("no_key_in_name")
     )
-    return lookup(named, known_keys, ["name_key"]).select("file_path", "source_key", "name_key", verdict.alias("verdict"))
+    return lookup(named, known_keys, ["name_key"]).select(
+        "file_path", "source_key", "name_key", verdict.alias("verdict")
+    )

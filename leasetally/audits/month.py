@@ -5,11 +5,33 @@ from pyspark.sql import functions as F
 
 from leasetally.functions.money import AMOUNT, CENTS, line_total, or_zero, round_money, sum_amount
 from leasetally.operators.joins import lookup, stacked, with_group_figures, within, without
+from leasetally.operators.pricing import with_listing
 from leasetally.operators.reports import CUSTOMER_MEASURES
 
 VARIANCES_PER_CUSTOMER = 3
 
 
+def open_issues(unmapped: DataFrame, rejected: DataFrame, lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per month and kind of problem, the `cases` to put right before closing and the billable `units` in them."""
+    codes = lines.groupBy("period_end", "type_code").agg(F.sum(F.abs("quantity")).alias("units"))
+    price_problem = (
+        F.when(F.col("price_rows").isNull(), "unlisted_code")
+        .when(F.col("listed_price").isNull(), "code_without_price")
+        .when(F.col("price_rows") > 1, "code_listed_twice")
+    )
+    unmapped_problem = F.format_string("unmapped_%s_key", "origin")
+    cases = stacked(
+        unmapped.select("period_end", unmapped_problem.alias("problem"), F.col("affected_rows").alias("units")),
+        rejected.select("period_end", F.concat_ws("_", "origin", "reason").alias("problem")),
+        with_listing(codes, prices).select("period_end", price_problem.alias("problem"), "units"),
+    )
+    return (
+        cases.dropna(subset="problem")
+        .groupBy("period_end", "problem")
+        .agg(F.count("*").alias("cases"), F.sum("units").alias("units"))
+    )
+
+
 def code_fanout(lines: DataFrame, last_month: DataFrame, prices: DataFrame) -> DataFrame:
     """The codes that repeat in an input of the detail, and by how much the pairing inflates their quantities.
 
@@ -20,7 +42,11 @@ def code_fanout(lines: DataFrame, last_month: DataFrame, prices: DataFrame) -> D
         last_month.select("type_code", "lm_quantity"),
         prices.select("type_code", F.lit(True).alias("listed")),
     )
-    counts = {"current_lines": F.count("quantity"), "prior_rows": F.count("lm_quantity"), "price_rows": F.count("listed")}
+    counts = {
+        "current_lines": F.count("quantity"),
+        "prior_rows": F.count("lm_quantity"),
+        "price_rows": F.count("listed"),
+    }
     current, prior, listed = (F.greatest(count, F.lit(1)) for count in counts.values())
     return (
         entries.groupBy("type_code")

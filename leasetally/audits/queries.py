@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leasetally.audits import exports, history, matrix, month, rows, similarity, spelling
-from leasetally.operators import pricing, reports
+from leasetally.operators import charges, pricing, reports
 from leasetally.operators.intake import read_manifest
 from leasetally.plans.ledger import DEFAULT_AS_OF, Ledger
 from leasetally.session import materialize
@@ -101,6 +101,13 @@ def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.price_change_impact(ledger.lines, ledger.prices, updated)
 
 
+def close_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What still has to be put right in the hand-kept lists before each month can be closed."""
+    ledger = Ledger.open(spark, data_dir)
+    rejected = charges.rejected_charges(ledger.monthly("extra_items"))
+    return month.open_issues(ledger.unmapped_keys, rejected, ledger.lines, ledger.prices)
+
+
 def code_fanout(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The codes whose repeats multiply rows in the month's detail."""
     ledger = Ledger.open(spark, data_dir, as_of)

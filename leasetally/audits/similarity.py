@@ -35,12 +35,12 @@ def similar_exports(leases: DataFrame, min_similarity: float = MIN_SIMILARITY) -
         .withColumn("similarity", F.col("shared_contracts") / union_size)
         .where(F.col("similarity") >= min_similarity)
     )
+    members = suspects.select("period_end", "leader", "source_key")
     for side in "ab":
-        members = suspects.select("period_end", F.col("leader").alias(f"leader_{side}"), F.col("source_key").alias(side))
-        pairs = pairs.join(members, ["period_end", f"leader_{side}"])
-    return pairs.where((F.col("leader_a") != F.col("leader_b")) | (F.col("a") < F.col("b"))).select(
-        "period_end", F.least("a", "b").alias("key_a"), F.greatest("a", "b").alias("key_b"), "shared_contracts", "similarity"
-    )
+        pairs = pairs.join(members.toDF("period_end", f"leader_{side}", side), ["period_end", f"leader_{side}"])
+    keys = F.least("a", "b").alias("key_a"), F.greatest("a", "b").alias("key_b")
+    once_each = (F.col("leader_a") != F.col("leader_b")) | (F.col("a") < F.col("b"))
+    return pairs.where(once_each).select("period_end", *keys, "shared_contracts", "similarity")
 
 
 def _shared_contracts(listed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A run in the last five days of a month already bills that month.
@@ -41,6 +41,11 @@ def shift_months(period_end: Column | str, months: Column | int) -> Column:
     return F.last_day(F.add_months(period_end, months))
 
 
+def latest_month(rows: DataFrame) -> Column:
+    """The latest `period_end` of a table, as a subquery."""
+    return rows.agg(F.max("period_end")).scalar()
+
+
 def month_number(day: Column | str) -> Column:
     """A running month count, so that neighbouring months differ by one."""
     return F.year(day) * 12 + F.month(day)

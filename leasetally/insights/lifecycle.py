@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetally.functions.money import sum_where
-from leasetally.functions.periods import month_number, shift_months
+from leasetally.functions.periods import latest_month, month_number, shift_months
 from leasetally.operators.intake import EXPORT
 from leasetally.operators.joins import lookup, with_group_figures
 from leasetally.session import materialize
@@ -60,7 +60,8 @@ def contract_steps(leases: DataFrame) -> DataFrame:
     A contract's month gives the step that leads into it, and also the step out of it if it is the last of a run.
     """
     left_in = F.when(F.col("status_after").isNull(), shift_months("period_end", 1))
-    both_steps = F.stack(F.lit(2), "period_end", "status_before", "lease_status", left_in, "lease_status", "status_after")
+    step_in, step_out = ("period_end", "status_before", "lease_status"), (left_in, "lease_status", "status_after")
+    both_steps = F.stack(F.lit(2), *step_in, *step_out)
     steps = contract_months(leases).select(*CONTRACT, both_steps.alias("period_end", "old_status", "new_status"))
     return lookup(steps.dropna(subset="period_end"), compared_exports(leases), EXPORT, "left_semi")
 
@@ -119,7 +120,7 @@ def status_spells(leases: DataFrame) -> DataFrame:
             "last_period_end",
             "lease_status",
             (month_number("last_period_end") - month_number("period_end") + 1).alias("month_count"),
-            (F.col("last_period_end") == leases.agg(F.max("period_end")).scalar()).alias("is_current"),
+            (F.col("last_period_end") == latest_month(leases)).alias("is_current"),
         )
     )
 

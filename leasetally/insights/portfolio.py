@@ -1,9 +1,10 @@
 """The size and make-up of the administered portfolios."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import territory
+from leasetally.functions.money import AMOUNT, or_zero, sum_amount
 from leasetally.insights.lifecycle import CONTRACT, tracked
 from leasetally.operators.intake import EXPORT
 
@@ -12,6 +13,7 @@ BREAKDOWNS = ["both", "status", "territory", "all"]
 # A sketch of 2**14 registers has a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 DRAWS_PER_EXPORT = 10
+QUARTER_FORMAT = "yyyy-'Q'Q"
 
 
 def portfolio_rollup(leases: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def distinct_contracts(leases: DataFrame, precision: int = SKETCH_PRECISION) ->
 
     Every row enters one sketch, that of its month; the longer spans are unions of those.
     """
-    spans = F.array(F.date_format("period_end", "yyyy-MM"), F.date_format("period_end", "yyyy-'Q'Q"), F.lit("all"))
+    spans = F.array(F.date_format("period_end", "yyyy-MM"), F.date_format("period_end", QUARTER_FORMAT), F.lit("all"))
     return (
         tracked(leases)
         .groupBy("period_end", "lease_status")
@@ -53,6 +55,29 @@ def distinct_contracts(leases: DataFrame, precision: int = SKETCH_PRECISION) ->
     )
 
 
+def expiry_schedule(priced_leases: DataFrame, month: Column) -> DataFrame:
+    """When the leases billed in `month` expire, per customer, and the monthly fees that end with them.
+
+    A `span` is a quarter, 'expired' or 'open-ended'. `fees_remaining` is what is left once that span has passed.
+    """
+    expiry = F.col("expiry_date")
+    span = F.when(expiry <= F.col("period_end"), "expired").otherwise(F.date_format(expiry, QUARTER_FORMAT))
+    later_spans = (
+        Window.partitionBy("customer")
+        .orderBy(F.min(expiry).asc_nulls_last())
+        .rowsBetween(1, Window.unboundedFollowing)
+    )
+    return (
+        priced_leases.where(F.col("period_end") == month)
+        .groupBy("customer", F.coalesce(span, F.lit("open-ended")).alias("span"))
+        .agg(
+            F.count("*").alias("lease_rows"),
+            sum_amount("unit_charge").alias("monthly_fees"),
+            or_zero(F.sum(sum_amount("unit_charge")).over(later_spans)).cast(AMOUNT).alias("fees_remaining"),
+        )
+    )
+
+
 def audit_sample(leases: DataFrame, draws: int = DRAWS_PER_EXPORT, seed: int = 0) -> DataFrame:
     """Draw contracts from every export with equal chances, and give each the number that it stands for.
 

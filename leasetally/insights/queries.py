@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leasetally.functions.periods import latest_month
 from leasetally.insights import families, lifecycle, portfolio, revenue
 from leasetally.plans import catalog
+from leasetally.plans.ledger import Ledger
 from leasetally.plans.trial import stored
 from leasetally.sources.tables import Tables
 
@@ -38,6 +40,12 @@ def approx_distinct_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.distinct_contracts(Tables(spark, data_dir)["leases"])
 
 
+def lease_expiry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each customer's present monthly fees run off, quarter by quarter, as its leases expire."""
+    ledger = Ledger.open(spark, data_dir)
+    return portfolio.expiry_schedule(ledger.priced_leases, latest_month(ledger.tables["leases"]))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of each export's contracts, to check against the signed leases."""
     return portfolio.audit_sample(Tables(spark, data_dir)["leases"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetally.functions.money import AMOUNT, line_total, or_zero, share, sum_amount
-from leasetally.functions.periods import month_number, shift_months
+from leasetally.functions.periods import latest_month, month_number, shift_months
 from leasetally.operators.joins import within
 from leasetally.operators.ordering import with_ranking
 
@@ -82,7 +82,7 @@ def cohort_retention(sheets: DataFrame) -> DataFrame:
         .groupBy("cohort", (month_number("period_end") - month_number("cohort")).alias("age"))
         .agg(F.struct(F.count("*").alias("customers"), sum_amount("revenue").alias("revenue")).alias("figures"))
     )
-    latest = sheets.agg(month_number(F.max("period_end"))).scalar()
+    latest = month_number(latest_month(sheets))
     at_start, at_age = F.try_element_at("by_age", F.lit(0)), F.try_element_at("by_age", "age")
     return (
         active.groupBy("cohort")

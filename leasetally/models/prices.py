@@ -48,7 +48,11 @@ def _described_codes(billed: DataFrame, prices: DataFrame) -> DataFrame:
     return materialize(
         codes_of_customers(codes, billed)
         .groupBy("type_code")
-        .agg(F.max("customer").alias("customer"), F.max("price").alias("listed_price"), F.bool_or("billed").alias("billed"))
+        .agg(
+            F.max("customer").alias("customer"),
+            F.max("price").alias("listed_price"),
+            F.bool_or("billed").alias("billed"),
+        )
         .withColumns({
             "service": fold_case(F.trim(service_of(F.col("type_code"), F.col("customer")))),
             "fold": F.pmod(F.hash("type_code"), FOLDS),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leasetally.functions.labels import ACTIVE
 from leasetally.functions.money import or_zero
+from leasetally.functions.periods import latest_month
 from leasetally.insights.lifecycle import contract_months, contract_steps, transitions
 from leasetally.operators.joins import without
 from leasetally.session import materialize
@@ -14,7 +15,7 @@ MONTHS_AHEAD = 12
 
 def project_statuses(leases: DataFrame, months_ahead: int = MONTHS_AHEAD) -> DataFrame:
     """How many of each client's latest contracts are expected to be active, and listed at all, in each month."""
-    latest = leases.where(F.col("period_end") == leases.agg(F.max("period_end")).scalar())
+    latest = leases.where(F.col("period_end") == latest_month(leases))
     holdings = materialize(
         contract_months(latest).groupBy("source_key", F.col("lease_status").alias("from_status")).count()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leasetally.functions.labels import ACTIVE
 from leasetally.functions.money import or_zero
-from leasetally.functions.periods import month_number, shift_months
+from leasetally.functions.periods import latest_month, month_number, shift_months
 from leasetally.insights.lifecycle import CONTRACT, compared_exports, contract_months
 from leasetally.operators.detail import MONTH_CODE
 from leasetally.operators.intake import EXPORT
@@ -48,7 +48,7 @@ def exit_risk(leases: DataFrame) -> DataFrame:
         lookup(examples, client_rates, EXPORT),
         features=["months_to_expiry", "client_rate"],
         outcome="left_active",
-        latest=leases.agg(F.max("period_end")).scalar(),
+        latest=latest_month(leases),
     )
     return scored.select(*CONTRACT, "left_active", "risk")
 
@@ -79,7 +79,7 @@ def correction_risk(priced_lines: DataFrame, corrections: DataFrame) -> DataFram
         examples,
         features=["shape", "line_type", "record"],
         outcome="corrected",
-        latest=examples.agg(F.max("period_end")).scalar(),
+        latest=latest_month(examples),
     )
     return scored.select("type_code", "corrected", "risk")
 

@@ -1,17 +1,21 @@
 """Clients grouped by the status mix of their portfolios."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import ACTIVE
-from leasetally.session import materialize
+from leasetally.session import materialize, run_together
 
 NAMED_STATUSES = {"active_share": ACTIVE, "future_share": "Future Possession", "closed_share": "Closed"}
 SHARES = (*NAMED_STATUSES, "other_share")
 SEGMENTS = 4
 SEEDS = (1, 2, 3)
+# A start ends once no centre moves by more than this share.
+TOLERANCE = 0.001
 
 
 def status_mix(leases: DataFrame) -> DataFrame:
@@ -28,13 +32,16 @@ def status_mix(leases: DataFrame) -> DataFrame:
 def segment_clients(leases: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each client's status mix and its k-means `segment`, numbered from the most active mix down.
 
-    K-means can settle in a poor grouping, so the best of a few starts is kept.
+    K-means can settle in a poor grouping, so the best of a few starts is kept. The row solver, unlike the
+    default, also copes with fewer different mixes than segments.
     """
     clients = materialize(status_mix(leases))
     if clients.isEmpty():
         return clients.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(clients)
-    model = min((KMeans(k=segments, seed=seed).fit(points) for seed in SEEDS), key=lambda fit: fit.summary.trainingCost)
+    starts = [KMeans(k=segments, seed=seed, solver="row", tol=TOLERANCE) for seed in SEEDS]
+    fits = run_together(leases.sparkSession, *(partial(start.fit, points) for start in starts))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres, reverse=True).index(centre) for centre in centres]
     return model.transform(points).select(*clients.columns, F.lit(numbers)[F.col("prediction")].alias("segment"))

@@ -53,7 +53,7 @@ class Layout:
         return self.sort(self.with_totals(rows, months))
 
 
-DETAIL_LAYOUT = Layout(keys=("type_code", "invoice_description"), summed=ADDITIVE_MEASURES)
+DETAIL_LAYOUT = Layout(keys=("type_code", "invoice_description", "quantity"), summed=ADDITIVE_MEASURES)
 SUMMARY_LAYOUT = Layout(keys=INVOICE_LINE, summed=MEASURES)
 CUSTOMER_LAYOUT = Layout(keys=("customer",), summed=CUSTOMER_MEASURES)
 

@@ -57,7 +57,8 @@ def count_nested_brands(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
     move, and only leases that are still moving take part in the next.
     """
     splitting = split_rules.select(F.col("source_key").alias("target_key"), F.lit(True).alias("splits"))
-    moves = materialize(keyed_rules(lookup(split_rules, splitting.distinct(), ["target_key"])).toDF("brand_key", "rule"))
+    onward_rules = lookup(split_rules, splitting.distinct(), ["target_key"])
+    moves = materialize(keyed_rules(onward_rules).withColumnRenamed("source_key", "brand_key"))
     moving = leases.withColumns({
         "brand_key": F.col("source_key"),
         "visited": F.array("source_key"),

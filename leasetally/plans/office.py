@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leasetally.errors import UnusableInputError
 from leasetally.functions.periods import month_before
+from leasetally.operators.joins import stacked
 from leasetally.plans import catalog
 from leasetally.sources import offices
 from leasetally.sources.store import Store
@@ -30,6 +31,15 @@ def load_listing_rejects(files: DataFrame, kind: str, store: Store) -> DataFrame
     return rows
 
 
+def rejected_files(tables: Tables) -> DataFrame:
+    """The archived office files of all kinds that give no rows, and why."""
+    lists = (
+        load(files_of_kind(tables, kind)).rejected.select(F.lit(kind).alias("file_kind"), "*")
+        for kind, load in LOADERS.items()
+    )
+    return stacked(*lists)
+
+
 def with_office_files(tables: Tables, files: Mapping[str, DataFrame], month: date) -> Tables:
     """`tables`, with one office's files for `month`, given by kind, standing in for the matching tables."""
     given = {

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetally.functions.periods import billing_month
-from leasetally.operators import counting, intake, pricing, reports, routing
+from leasetally.operators import intake, pricing, reports, routing
 from leasetally.operators.charges import rejected_charges
 from leasetally.operators.intake import Intake
-from leasetally.plans import catalog, close, stages, upkeep
+from leasetally.plans import catalog, close, office, stages, upkeep
 from leasetally.plans.ledger import DEFAULT_AS_OF, Ledger
 from leasetally.plans.trial import reported, stored, uploaded
 from leasetally.sources.store import Store
@@ -38,6 +38,11 @@ def intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.intake_summary(files, intake.read_manifest(files))
 
 
+def office_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offices' hand-kept files that are damaged or wrongly headed, and have to be sent again."""
+    return office.rejected_files(Tables(spark, data_dir))
+
+
 def brand_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored lease under each brand that its client's rules send it to."""
     return Ledger.open(spark, data_dir).brand_leases.select(*intake.EXPORT, "brand_key", *intake.LEASE_HEADERS)
@@ -91,9 +96,7 @@ def unpriced_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single leases behind every counted line, for customers to check their invoices against."""
-    ledger = Ledger.open(spark, data_dir)
-    counted = counting.countable(ledger.brand_leases, ledger.tables["regional_clients"])
-    listing = pricing.with_listing(counting.with_lease_codes(counted, ledger.directory), ledger.prices)
+    listing = Ledger.open(spark, data_dir).priced_leases
     return stored(catalog.INVOICE_BACKUP, listing.withColumn("price", F.col("listed_price")))
 
 

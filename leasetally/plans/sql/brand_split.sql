@@ -1,6 +1,2 @@
--- uses: rule_tests
-SELECT period_end, source_key, target_key AS brand_key, contract_id, contract_name, lease_status, region
-FROM rule_tests WHERE matched <> negate
-UNION ALL
-SELECT period_end, source_key, source_key, contract_id, contract_name, lease_status, region
-FROM leases ANTI JOIN split_rules USING (source_key)
+-- uses: brand_leases
+SELECT period_end, source_key, brand_key, contract_id, contract_name, lease_status, region FROM brand_leases

@@ -1,4 +1,4 @@
--- uses: brand_split, customer_directory
+-- uses: brand_leases, customer_directory
 SELECT b.* REPLACE (CASE WHEN r.source_key IS NOT NULL THEN b.region END AS region),
        d.customer, r.source_key IS NOT NULL AS regional,
        CASE WHEN NOT regional THEN b.lease_status
@@ -7,6 +7,6 @@ SELECT b.* REPLACE (CASE WHEN r.source_key IS NOT NULL THEN b.region END AS regi
        d.customer || '_' || line_type
            || if(regional AND b.region NOT IN ('North America', 'United States'), ' - ' || b.region, '')
            AS type_code
-FROM brand_split b
+FROM brand_leases b
 LEFT JOIN regional_clients r ON r.source_key = b.brand_key
 LEFT JOIN customer_directory d ON d.source_key = b.brand_key

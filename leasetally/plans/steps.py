@@ -301,4 +301,5 @@ def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split_clients(ledger: Ledger, having: Column) -> DataFrame:
     shapes = ledger.tables["split_rules"].groupBy("source_key").agg(F.count_if(~F.col("negate")).alias("sub_brands"))
-    return within(ledger.brand_leases, shapes.where(having), ["source_key"]).select(*EXPORT, "brand_key", *LEASE_HEADERS)
+    leases = within(ledger.brand_leases, shapes.where(having), ["source_key"])
+    return leases.select(*EXPORT, "brand_key", *LEASE_HEADERS)

@@ -1,4 +1,4 @@
-"""Trial runs: stages that write to a scratch store, so that their output can be looked at without touching a real one."""
+"""Trial runs: stages that write to a scratch store, to look at their output without touching a real one."""
 
 from pyspark.sql import DataFrame
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+Result = TypeVar("Result")
 _working_tables: ContextVar[list[Location] | None] = ContextVar("working_tables", default=None)
 
 
@@ -80,9 +82,8 @@ def working_tables() -> Iterator[None]:
             table.remove()
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Submit independent Spark jobs side by side, wait for all, and raise the first failure."""
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark jobs side by side, wait for all, and give their results or the first failure."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+    return [job.result() for job in running]

@@ -16,14 +16,15 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-# A row's number, its non-empty cells by column number, and the columns that hold numbers.
-Row = tuple[int, dict[int, str], list[int]]
+# A row's number, the text of its non-empty cells by column number, and the kinds of those that hold no text.
+Row = tuple[int, dict[int, str], dict[int, str]]
 # Opens a file's bytes as its title and the non-empty rows of its first sheet.
 Opener = Callable[[bytes], tuple[str | None, Iterator[Row]]]
 
-RECORD_SCHEMA = """row_no int, cells map<int,string>, number_columns array<int>,
+RECORD_SCHEMA = """row_no int, cells map<int,string>, kinds map<int,string>,
     title string, row_count bigint, error string"""
 RECORDS_PER_BATCH = 10_000
+VALUE_KINDS = {"n": "number", "b": "boolean", "d": "date", "e": "error"}
 
 # What a cut-off, encrypted or foreign file makes the standard library raise.
 DAMAGE = (
@@ -55,13 +56,13 @@ def _file_records(data: bytes, opener: Opener, header_row: int, keep_rows: bool)
     header, row_count = {}, 0
     try:
         title, rows = opener(data)
-        for row_no, cells, number_columns in rows:
+        for row_no, cells, kinds in rows:
             if row_no == header_row:
                 header = cells
             elif row_no > header_row:
                 row_count += 1
                 if keep_rows:
-                    yield {"row_no": row_no, "cells": cells, "number_columns": number_columns}
+                    yield {"row_no": row_no, "cells": cells, "kinds": kinds}
     except DAMAGE as damage:
         yield {"error": f"{type(damage).__name__}: {damage}"}
     else:
@@ -74,7 +75,7 @@ def open_csv(data: bytes) -> tuple[None, Iterator[Row]]:
     text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", errors="replace", newline="")
     records = enumerate(filter(None, csv.reader(text)), 1)
     return None, (
-        (row_no, {column: field for column, field in enumerate(fields, 1) if field}, [])
+        (row_no, {column: field for column, field in enumerate(fields, 1) if field}, {})
         for row_no, fields in records
         if any(fields)
     )
@@ -96,7 +97,7 @@ def open_xlsx(data: bytes) -> tuple[str | None, Iterator[Row]]:
 
     view = book.find("{*}bookViews/{*}workbookView")
     active = 0 if view is None else int(view.get("activeTab", 0))
-    row_no, cells, _ = next(_sheet_rows(archive, tabs[active], strings), (0, {}, []))
+    row_no, cells, _ = next(_sheet_rows(archive, tabs[active], strings), (0, {}, {}))
     return cells.get(1) if row_no == 1 else None, _sheet_rows(archive, tabs[0], strings)
 
 
@@ -126,7 +127,7 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
     row_no = 0
     for row in _elements(archive, part, "}row"):
         space = row.tag.removesuffix("row")
-        row_no, column, cells, number_columns = int(row.get("r", row_no + 1)), 0, {}, []
+        row_no, column, cells, kinds = int(row.get("r", row_no + 1)), 0, {}, {}
         for cell in row.findall(space + "c"):
             column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
             kind, value = cell.get("t", "n"), cell.findtext(space + "v")
@@ -136,10 +137,10 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
                 value = strings[int(value)]
             if value:
                 cells[column] = value
-                if kind == "n":
-                    number_columns.append(column)
+                if kind in VALUE_KINDS:
+                    kinds[column] = VALUE_KINDS[kind]
         if cells:
-            yield row_no, cells, number_columns
+            yield row_no, cells, kinds
 
 
 def _text(item: ElementTree.Element) -> str:

@@ -24,7 +24,7 @@ class Sheets:
     """Decoded files.
 
     `files` has each file's own columns and its title, header, row_count and error. `rows` has file_path,
-    row_no, cells and number_columns. Headers and cells map a column number to its text. A damaged file
+    row_no, cells and kinds. Headers and cells map a column number to its text. A damaged file
     may have left some rows, so rows are only taken through `rows_of`.
     """
 
@@ -57,7 +57,7 @@ def decode_sheets(files: DataFrame, opener: decoding.Opener, header_row: int, ke
         files=records.where(~is_row).select(
             *carried.names, "title", F.col("cells").alias("header"), "row_count", "error"
         ),
-        rows=records.where(is_row).select("file_path", "row_no", "cells", "number_columns"),
+        rows=records.where(is_row).select("file_path", "row_no", "cells", "kinds"),
     )
 
 
@@ -73,7 +73,7 @@ def cell_text(name: str) -> Column:
 
 def cell_number(name: str) -> Column:
     """A row's cell as a decimal, if it is a number or text that spells a plain decimal number."""
-    is_number = F.array_contains("number_columns", F.col(_place(name))) | cell_text(name).rlike(PLAIN_DECIMAL)
+    is_number = F.coalesce(F.try_element_at("kinds", _place(name)) == "number", cell_text(name).rlike(PLAIN_DECIMAL))
     return F.when(is_number, cell_text(name).try_cast(CELL_NUMBER))
 
 

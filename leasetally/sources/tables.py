@@ -28,7 +28,7 @@ SCHEMAS = {
         lm_price decimal(18,4), remove boolean, entered_at timestamp_ntz""",
 }
 
-# The formats in order of preference, with their reader options. Short hand-kept tables are easier to edit as text.
+# The formats as they are tried, with their reader options. Short hand-kept tables are easier to edit as text.
 FORMATS = {
     "parquet": {},
     "csv": {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "mode": "FAILFAST"},

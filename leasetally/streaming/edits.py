@@ -22,10 +22,13 @@ CHARGES = StoredTable(
     quantity bigint, batch string""",
     partition_by="batch",
 )
-QUARANTINED_CHARGES = StoredTable("quarantined_charges", f"{REJECTED_INPUTS.schema}, batch string", partition_by="batch")
+QUARANTINED_CHARGES = StoredTable(
+    "quarantined_charges", f"{REJECTED_INPUTS.schema}, batch string", partition_by="batch"
+)
 ACCRUALS = StoredTable(
     "accruals",
-    f"period_end date, customer string, charge_count bigint, unpriced_count bigint, charged {AMOUNT}, credited {AMOUNT}",
+    f"""period_end date, customer string, charge_count bigint, unpriced_count bigint,
+    charged {AMOUNT}, credited {AMOUNT}""",
 )
 PRICE_HISTORY = StoredTable(
     "price_history",
@@ -36,7 +39,8 @@ PRICE_HISTORY = StoredTable(
 )
 # A row with `remove` is no line. It stays so that the code's later corrections are dropped as well.
 LIVE_LINES = StoredTable(
-    "live_lines", f"period_end date, type_code string, customer string, total {AMOUNT}, corrected boolean, remove boolean"
+    "live_lines",
+    f"period_end date, type_code string, customer string, total {AMOUNT}, corrected boolean, remove boolean",
 )
 
 

@@ -55,12 +55,9 @@ def keep_lease_register(leases: DataFrame, store: Store, every: str | None = Non
     def merge(batch: DataFrame, change_id: str) -> None:
         def registered(stored: DataFrame) -> DataFrame:
             known = stored.select(*CONTRACT, "lease_status", F.explode("months").alias("period_end"))
-            latest = F.min(F.struct(-F.unix_date("period_end"), "lease_status"))
-            return (
-                known.unionByName(batch)
-                .groupBy(*CONTRACT)
-                .agg(latest["lease_status"].alias("lease_status"), F.sort_array(F.collect_set("period_end")).alias("months"))
-            )
+            status = F.min_by("lease_status", F.struct(-F.unix_date("period_end"), "lease_status"))
+            months = F.sort_array(F.collect_set("period_end"))
+            return known.unionByName(batch).groupBy(*CONTRACT).agg(status.alias("lease_status"), months.alias("months"))
 
         store.merge(LEASE_REGISTER, LEASE_REGISTER.parts_in(batch), registered, change_id)
 

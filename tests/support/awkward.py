@@ -14,7 +14,8 @@ CONTRACT_IDS = ["05001", "5001", " 5001", "9", "10", "11", "12", "a.b", "axb", "
 NAMES = ["Home One", "home", "Mall", "Éto", "", None]
 PREFIXES = ["Hom", "05", "5", "9", "1", "É", "a.", "(", "zz", "yy", None]
 DESCRIPTIONS = ["Abstract", "Abstract", "abstract", "Active", "Active_Closed", "", None]
-QUANTITIES = ["1"] * 6 + ["2.9", "-2.9", "-0.5", " 3 ", "+4", "007", "0", "1,200", "1e3", "2.", ".5", "1\n", "٣", "", None]
+NO_QUANTITIES = ["1,200", "1e3", "2.", ".5", "1\n", "٣", "", None]
+QUANTITIES = ["1"] * 6 + ["2.9", "-2.9", "-0.5", " 3 ", "+4", "007", "0", *NO_QUANTITIES]
 SERVICES = ["Active", "Closed", "Abstract", "Active - Domestic", "Active - International - Europe", "Clsed", ""]
 PRICES = ["10", "10", "30.25", "30", "1.015", "0.005", "0.025", "12.3456", "0", "-2.5", None]
 COUNTS = [1, 1, 2, 3, 3, 40, 0, -1, None]
