@@ -52,16 +52,17 @@ def unchanged_exports(leases: DataFrame) -> DataFrame:
     checksums = leases.groupBy(*EXPORT).agg(
         F.count("*").alias("lease_rows"), F.bit_xor(F.xxhash64(*EXPORT_CONTENT)).alias("checksum")
     )
-    next_month = shift_months("period_end", 1)
-    as_if_resent = F.struct(next_month.alias("period_end"), "lease_rows", "checksum")
+    as_if_resent = F.struct(shift_months("period_end", 1).alias("period_end"), "lease_rows", "checksum")
     suspects = materialize(
         checksums.withColumn("before", F.lag(as_if_resent).over(Window.partitionBy("source_key").orderBy("period_end")))
         .where(F.col("before") == F.struct("period_end", "lease_rows", "checksum"))
         .select(*EXPORT, "lease_rows")
     )
-    both_months = F.stack(F.lit(2), "period_end", F.lit(1), next_month, F.lit(-1)).alias("period_end", "sign")
+    both_months = F.stack(F.lit(2), "period_end", F.lit(1), shift_months("period_end", -1), F.lit(-1))
+    sides = suspects.select(*EXPORT, both_months.alias("row_month", "sign"))
     differences = (
-        within(leases.select("source_key", *EXPORT_CONTENT, both_months), suspects, EXPORT)
+        leases.withColumnRenamed("period_end", "row_month")
+        .join(sides, ["row_month", "source_key"])
         .groupBy(*EXPORT, *EXPORT_CONTENT)
         .agg(F.sum("sign").alias("balance"))
         .where(F.col("balance") != 0)

@@ -9,10 +9,10 @@ from leasetally.functions.money import sum_where
 from leasetally.operators.charges import usable_charges
 from leasetally.operators.counting import lacks_region, with_billed_region, with_lease_codes
 from leasetally.operators.intake import EXPORT
-from leasetally.operators.joins import lookup
 from leasetally.operators.ordering import with_neighbour
 from leasetally.operators.pricing import with_listing
 from leasetally.operators.routing import with_brand_keys
+from leasetally.session import materialize
 
 DOUBLE_ENTRY_WINDOW = timedelta(days=1)
 
@@ -67,9 +67,9 @@ def duplicate_contracts(leases: DataFrame) -> DataFrame:
     """Contracts that one export lists several times. They are found by count, and only then compared."""
     contract = [*EXPORT, "contract_id"]
     identified = leases.where(F.col("contract_id").isNotNull())
-    repeated = identified.groupBy(*contract).count().where(F.col("count") > 1).drop("count")
+    repeated = materialize(identified.groupBy(*contract).count().where(F.col("count") > 1).drop("count"))
     return (
-        lookup(identified, repeated, contract, "left_semi")
+        identified.join(repeated, contract, "left_semi")
         .groupBy(*contract, "contract_name", "lease_status", "region")
         .count()
         .groupBy(*contract)

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetally.operators.intake import EXPORT
-from leasetally.operators.joins import lookup, with_group_figures, within
+from leasetally.operators.joins import lookup, salted_join, spread, with_group_figures, within
 from leasetally.session import materialize
 
 CONTRACT = ("contract_id", "contract_name")
 MIN_SIMILARITY = 0.7
 # Contracts that are about equally common are dealt into this many ranks.
 RANKS_PER_FREQUENCY = 1024
+CONTRACTS_PER_LOT = 1000
 
 
 def similar_exports(leases: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -24,7 +25,7 @@ def similar_exports(leases: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     suspects = materialize(_suspects(listed, shared, min_similarity))
 
     leaders = suspects.where(F.col("source_key") == F.col("leader"))
-    leader_contracts = shared.join(leaders, list(EXPORT))
+    leader_contracts = materialize(shared.join(leaders.drop("checksum"), list(EXPORT)))
     between_groups = _overlaps(_candidate_pairs(leader_contracts, min_similarity), leader_contracts)
     within_groups = leaders.select(
         "period_end", *_side("a"), *_side("b"), F.col("shared_size").alias("shared_contracts")
@@ -35,9 +36,9 @@ def similar_exports(leases: DataFrame, min_similarity: float = MIN_SIMILARITY) -
         .withColumn("similarity", F.col("shared_contracts") / union_size)
         .where(F.col("similarity") >= min_similarity)
     )
-    members = suspects.select("period_end", "leader", "source_key")
     for side in "ab":
-        pairs = pairs.join(members.toDF("period_end", f"leader_{side}", side), ["period_end", f"leader_{side}"])
+        members = suspects.select("period_end", *_side(side), F.col("source_key").alias(side))
+        pairs = salted_join(pairs, members, members.drop(side).columns, key_rows=F.col(f"members_{side}"))
     keys = F.least("a", "b").alias("key_a"), F.greatest("a", "b").alias("key_b")
     once_each = (F.col("leader_a") != F.col("leader_b")) | (F.col("a") < F.col("b"))
     return pairs.where(once_each).select("period_end", *keys, "shared_contracts", "similarity")
@@ -51,7 +52,7 @@ def _shared_contracts(listed: DataFrame) -> DataFrame:
     hashed = listed.withColumn("contract_hash", F.xxhash64("period_end", *CONTRACT))
     client = F.xxhash64("source_key")
     frequency = F.floor(F.log2(F.count("*")))
-    ranks = (
+    ranks = materialize(
         hashed.groupBy("contract_hash")
         .agg(
             (F.min(client) != F.max(client)).alias("several_clients"),
@@ -59,14 +60,14 @@ def _shared_contracts(listed: DataFrame) -> DataFrame:
         )
         .where("several_clients")
     )
-    return lookup(hashed, ranks, ["contract_hash"], "inner").select(*EXPORT, *CONTRACT, "rank").distinct()
+    return hashed.join(ranks, "contract_hash").select(*EXPORT, *CONTRACT, "rank").distinct()
 
 
 def _suspects(listed: DataFrame, shared: DataFrame, min_similarity: float) -> DataFrame:
-    """The exports that share enough contracts to have a partner, with their `size`, `shared_size` and `leader`.
+    """The exports that share enough contracts to have a partner, with their `size` and `shared_size`.
 
-    Exports of one size with the same shared contracts are interchangeable. Their least key leads them and is
-    compared on behalf of all, so that a large group of copies costs no more than its pairs in the result.
+    Exports of one size with the same shared contracts are interchangeable `members` of a group. Their least key,
+    the `leader`, is compared on behalf of all, so a large group of copies costs no more than its pairs in the result.
     """
     sizes = within(listed, shared, EXPORT).distinct().groupBy(*EXPORT).agg(F.count("*").alias("size"))
     checksum = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *CONTRACT)) for seed in range(2)))
@@ -77,7 +78,7 @@ def _suspects(listed: DataFrame, shared: DataFrame, min_similarity: float) -> Da
         .where(F.col("shared_size") / F.col("size") >= min_similarity)
     )
     alike = ["period_end", "size", "shared_size", "checksum"]
-    return with_group_figures(suspects, alike, F.min("source_key").alias("leader")).drop("checksum")
+    return with_group_figures(suspects, alike, F.min("source_key").alias("leader"), F.count("*").alias("members"))
 
 
 def _candidate_pairs(contracts: DataFrame, min_similarity: float) -> DataFrame:
@@ -95,25 +96,35 @@ def _candidate_pairs(contracts: DataFrame, min_similarity: float) -> DataFrame:
         .agg(F.max("rank").alias("last_rare_rank"))
     )
     rare = lookup(contracts, last_rare_ranks, EXPORT, "inner").where(F.col("rank") <= F.col("last_rare_rank"))
-    left, right = (rare.select("period_end", *CONTRACT, *_side(side)) for side in "ab")
+    common = ["period_end", *CONTRACT, "rank"]
+    left, right = (rare.select(*common, *_side(side)) for side in "ab")
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     return (
-        left.join(right, ["period_end", *CONTRACT])
+        salted_join(left, right, common, key_rows=F.pow(2, F.col("rank") / RANKS_PER_FREQUENCY))
         .where((F.col("leader_a") < F.col("leader_b")) & (size_ratio >= min_similarity))
-        .drop(*CONTRACT)
+        .drop(*CONTRACT, "rank")
         .distinct()
     )
 
 
 def _overlaps(pairs: DataFrame, contracts: DataFrame) -> DataFrame:
-    left, right = (contracts.select("period_end", F.col("leader").alias(f"leader_{side}"), *CONTRACT) for side in "ab")
+    """Add to each pair the exact number of its `shared_contracts`.
+
+    The larger an export, the more lots its contracts are dealt into, so that a pair of any size is many tasks.
+    """
+    lots = F.ceil(F.col("size_a") / CONTRACTS_PER_LOT)
+    lot = ["period_end", "leader_a", "lot"]
+    wanted = pairs.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    left, right = (contracts.select("period_end", *_side(side), *CONTRACT) for side in "ab")
+    dealt = left.withColumn("lot", F.pmod(F.xxhash64(*CONTRACT), lots)).select(*lot, *CONTRACT)
     return (
-        lookup(left, pairs, ["period_end", "leader_a"], "inner")
-        .join(right, ["period_end", "leader_b", *CONTRACT])
+        spread(dealt, lot)
+        .join(wanted, lot)
+        .join(right, ["period_end", "leader_b", *CONTRACT], "left_semi")
         .groupBy(pairs.columns)
         .agg(F.count("*").alias("shared_contracts"))
     )
 
 
 def _side(side: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{side}") for name in ("leader", "size")]
+    return [F.col(name).alias(f"{name}_{side}") for name in ("leader", "size", "members")]

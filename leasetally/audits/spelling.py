@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import fold_case, service_of, type_code
-from leasetally.operators.joins import lookup, with_group_figures
+from leasetally.operators.joins import lookup, spread, with_group_figures
 from leasetally.operators.pricing import codes_of_customers
 from leasetally.session import materialize
 
@@ -88,7 +88,8 @@ def _blanked_forms(texts: DataFrame, growth: int) -> DataFrame:
     first_growth, second_growth = F.col("first_growth"), F.col("second_growth")
     growth_left = growth - F.abs(first_growth)
     choices = (
-        texts.withColumns({"folded": fold_case("text"), "length": F.length("text")})
+        spread(texts, texts.columns)
+        .withColumns({"folded": fold_case("text"), "length": F.length("text")})
         .withColumn("first_growth", F.explode(F.sequence(F.lit(-growth), F.lit(growth))))
         .withColumn("second_growth", F.explode(F.sequence(-growth_left, growth_left)))
         .withColumn("length", F.col("length") - first_growth - second_growth)

@@ -42,8 +42,8 @@ def shift_months(period_end: Column | str, months: Column | int) -> Column:
 
 
 def latest_month(rows: DataFrame) -> Column:
-    """The latest `period_end` of a table, as a subquery."""
-    return rows.agg(F.max("period_end")).scalar()
+    """The latest `period_end` of a table, looked up once so that filters on it reach the scan. Null if empty."""
+    return F.lit(rows.agg(F.max("period_end")).first()[0]).cast("date")
 
 
 def month_number(day: Column | str) -> Column:

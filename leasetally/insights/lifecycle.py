@@ -10,6 +10,7 @@ from leasetally.operators.joins import lookup, with_group_figures
 from leasetally.session import materialize
 
 CONTRACT = ("source_key", "contract_id")
+LONGEST_MONTH_DAYS = 31
 
 
 def tracked(leases: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def contract_months(leases: DataFrame, *carried: str) -> DataFrame:
 
     def status_beside(months: int) -> Column:
         entry = F.get("entries", F.col("place") + months)
-        return F.when(entry["period_end"] == shift_months("entry.period_end", months), entry["lease_status"])
+        adjacent = F.abs(F.datediff(entry["period_end"], "entry.period_end")) <= LONGEST_MONTH_DAYS
+        return F.when(adjacent, entry["lease_status"])
 
     return (
         tracked(leases)

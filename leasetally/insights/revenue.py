@@ -1,12 +1,12 @@
 """Revenue and prices over the billed months, from their reviewed sheets.
 
-Sheets are summed per month before any window or self-join, so the calendar bounds what one task must hold.
+Sheets are summed per month before any window, so the calendar bounds what one task must hold.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasetally.functions.money import AMOUNT, line_total, or_zero, share, sum_amount
+from leasetally.functions.money import AMOUNT, or_zero, share, sum_amount
 from leasetally.functions.periods import latest_month, month_number, shift_months
 from leasetally.operators.joins import within
 from leasetally.operators.ordering import with_ranking
@@ -27,28 +27,37 @@ def monthly_revenue(sheets: DataFrame) -> DataFrame:
 
 
 def revenue_bridge(sheets: DataFrame) -> DataFrame:
-    """Split each customer's change from month to month into new codes, lost codes, quantity and price."""
-    key = ["period_end", "customer", "type_code"]
-    figures = F.struct(
-        F.sum(or_zero("quantity")).alias("quantity"),
-        sum_amount(line_total()).alias("amount"),
-        F.max(or_zero("price")).alias("rate"),
+    """Split each customer's change from month to month into new codes, lost codes, quantity and price.
+
+    A row counts as 'now' in its own month and as 'was' in the next, so one grouping lines the two months up.
+    """
+    both_roles = F.stack(F.lit(2), "period_end", F.lit("now"), shift_months("period_end", 1), F.lit("was"))
+    lines = customer_lines(sheets).select(
+        "customer",
+        "type_code",
+        or_zero("quantity").alias("quantity"),
+        or_zero("price").alias("price"),
+        both_roles.alias("period_end", "role"),
     )
-    codes = customer_lines(sheets).groupBy(*key).agg(figures.alias("now"))
-    earlier = codes.select(shift_months("period_end", 1).alias("period_end"), *key[1:], F.col("now").alias("was"))
+
+    def figures(role: str) -> Column:
+        quantity, price = (F.when(F.col("role") == role, F.col(name)) for name in ("quantity", "price"))
+        amount = F.sum(quantity * price).cast(AMOUNT)
+        return F.struct(F.sum(quantity).alias("quantity"), amount.alias("amount"), F.max(price).alias("rate"))
 
     now, was = F.col("now"), F.col("was")
     quantity_effect = (now["quantity"] - was["quantity"]) * was["rate"]
     parts = {
         "opening": was["amount"],
-        "new_amount": F.when(was.isNull(), now["amount"]),
-        "lost_amount": F.when(now.isNull(), -was["amount"]),
+        "new_amount": F.when(was["amount"].isNull(), now["amount"]),
+        "lost_amount": F.when(now["amount"].isNull(), -was["amount"]),
         "quantity_effect": quantity_effect,
         "price_effect": now["amount"] - was["amount"] - quantity_effect,
         "closing": now["amount"],
     }
     bridge = (
-        codes.join(earlier, key, "full")
+        lines.groupBy("period_end", "customer", "type_code")
+        .agg(figures("now").alias("now"), figures("was").alias("was"))
         .groupBy("period_end", "customer")
         .agg(*(sum_amount(part).alias(name) for name, part in parts.items()))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.money import sum_amount
-from leasetally.functions.periods import month_number, shift_months
+from leasetally.functions.periods import latest_month, month_number, shift_months
 from leasetally.insights.revenue import customer_lines
 from leasetally.session import materialize
 
@@ -24,9 +24,10 @@ GROWTH_RATES = tuple(map(Decimal, ("0", "-0.002", "0.002", "-0.005", "0.005", "-
 
 def held_out_forecast(sheets: DataFrame) -> DataFrame:
     """Forecast the last three billed months from those before, beside what was billed and the last bill before."""
-    latest = F.lit(sheets.agg(F.max("period_end")).first()[0]).cast("date")
+    latest = latest_month(sheets)
     start, trial_start = shift_months(latest, -HORIZON), shift_months(latest, -2 * HORIZON)
-    cases = materialize(_cases(sheets, F.array(start, trial_start)))
+    recent = sheets.where(F.col("period_end") >= shift_months(trial_start, RECENT_MONTHS[0]))
+    cases = materialize(_cases(recent, F.array(start, trial_start)))
     tolerance_no, growth_no = _best_settings(cases.where(F.col("start") == trial_start))
     return cases.where(F.col("start") == start).select(
         "customer",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import ACTIVE
-from leasetally.functions.money import or_zero
+from leasetally.functions.money import or_zero, sum_where
 from leasetally.functions.periods import latest_month, month_number, shift_months
 from leasetally.insights.lifecycle import CONTRACT, compared_exports, contract_months
 from leasetally.operators.detail import MONTH_CODE
@@ -27,28 +27,29 @@ def exit_risk(leases: DataFrame) -> DataFrame:
 
     The evidence is how near a lease is to its expiry and how fast its client has lost leases so far.
     """
-    next_month = shift_months("period_end", 1)
+    latest, next_month = latest_month(leases), shift_months("period_end", 1)
     active = (
         contract_months(leases, "expiry_date")
         .where(F.col("lease_status") == ACTIVE)
         .select(
-            *CONTRACT,
+            "source_key",
             next_month.alias("period_end"),
+            # Earlier examples need no id, and without one they collapse into counts.
+            F.when(next_month == latest, F.col("contract_id")).alias("contract_id"),
             (~F.col("status_after").eqNullSafe(ACTIVE)).alias("left_active"),
-            _clamped(month_number("expiry_date") - month_number(next_month), -3, 6).alias("months_to_expiry"),
+            _clamped(month_number("expiry_date") - month_number("period_end"), -2, 6).alias("months_to_expiry"),
         )
     )
-    examples = materialize(lookup(active, compared_exports(leases), EXPORT, "left_semi"))
+    counted = active.groupBy(active.columns).agg(F.count("*").alias("cases"))
+    examples = materialize(lookup(counted, compared_exports(leases), EXPORT, "left_semi"))
 
     earlier = Window.partitionBy("source_key").orderBy("period_end").rowsBetween(Window.unboundedPreceding, -1)
+    left, stepped = sum_where(F.col("left_active"), "cases"), F.sum("cases")
     # The added 1 in 50 keeps a small client's rate near the ordinary one.
-    rate = (F.sum(F.count_if("left_active")).over(earlier) + 1) / (F.sum(F.count("*")).over(earlier) + 50)
-    client_rates = examples.groupBy(*EXPORT).agg(F.round(F.log2(rate)).alias("client_rate"))
+    rate = (F.sum(left).over(earlier) + 1) / (F.sum(stepped).over(earlier) + 50)
+    client_rates = examples.groupBy(*EXPORT).agg(F.rint(F.log2(rate)).alias("client_rate"))
     scored = score_latest_month(
-        lookup(examples, client_rates, EXPORT),
-        features=["months_to_expiry", "client_rate"],
-        outcome="left_active",
-        latest=latest_month(leases),
+        lookup(examples, client_rates, EXPORT), ["months_to_expiry", "client_rate"], "left_active", latest
     )
     return scored.select(*CONTRACT, "left_active", "risk")
 
@@ -76,10 +77,7 @@ def correction_risk(priced_lines: DataFrame, corrections: DataFrame) -> DataFram
         codes.join(edits, list(MONTH_CODE), "left").fillna({"corrected": False}).withColumn("record", record)
     )
     scored = score_latest_month(
-        examples,
-        features=["shape", "line_type", "record"],
-        outcome="corrected",
-        latest=latest_month(examples),
+        examples.withColumn("cases", F.lit(1)), ["shape", "line_type", "record"], "corrected", latest_month(examples)
     )
     return scored.select("type_code", "corrected", "risk")
 
@@ -87,13 +85,13 @@ def correction_risk(priced_lines: DataFrame, corrections: DataFrame) -> DataFram
 def score_latest_month(examples: DataFrame, features: Sequence[str], outcome: str, latest: Column) -> DataFrame:
     """The examples of the `latest` month, with the `risk` that a logistic regression on the earlier ones gives.
 
-    All features are categories, so equal examples are counted first and the iterations run on those counts.
+    All features are categories, so the `cases` of equal examples are added up and the iterations run on those.
     Where the past holds only one outcome, or nothing, every example gets the smoothed overall rate.
     """
     past = materialize(
         examples.where(F.col("period_end") < latest)
         .groupBy(*features, F.col(outcome).cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("cases").alias("weight"))
     )
     current = examples.where(F.col("period_end") == latest)
     cases, hits = past.agg(or_zero(F.sum("weight")), or_zero(F.sum(F.col("weight") * F.col("label")))).first()

@@ -32,10 +32,14 @@ def countable(rows: DataFrame, regional_clients: DataFrame) -> DataFrame:
     return with_billed_region(rows, regional_clients).where(F.col("lease_status").isNotNull() & ~lacks_region())
 
 
-def count_leases(brand_leases: DataFrame, regional_clients: DataFrame) -> DataFrame:
-    """Count each brand's rows by status, and by region for regional brands. Repeated contracts all count."""
-    by_region = brand_leases.groupBy(*COUNT_KEY).count()
-    return countable(by_region, regional_clients).groupBy(*COUNT_KEY).agg(F.sum("count").alias("quantity"))
+def count_rows(brand_leases: DataFrame) -> DataFrame:
+    """Count all of each brand's rows by status and region. Repeated contracts count each time."""
+    return brand_leases.groupBy(*COUNT_KEY).agg(F.count("*").alias("quantity"))
+
+
+def billable_counts(row_counts: DataFrame, regional_clients: DataFrame) -> DataFrame:
+    """The counts that are billed: by status, and by region too for regional brands."""
+    return countable(row_counts, regional_clients).groupBy(*COUNT_KEY).agg(F.sum("quantity").alias("quantity"))
 
 
 def with_lease_codes(rows: DataFrame, directory: DataFrame, how: str = "inner") -> DataFrame:

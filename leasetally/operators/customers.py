@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasetally.operators.joins import without
+from leasetally.operators.joins import stacked, without
 
 
 def customer_directory(customer_map: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -21,15 +21,13 @@ def customer_directory(customer_map: DataFrame, per: Sequence[str] = ()) -> Data
     )
 
 
-def unmapped_keys(brand_leases: DataFrame, usable_charges: DataFrame, directory: DataFrame) -> DataFrame:
-    """The keys that have leases or charges in a month but no customer."""
-    lease_keys = brand_leases.select(
-        "period_end", F.lit("lease").alias("origin"), F.col("brand_key").alias("source_key")
-    )
-    charge_keys = usable_charges.select("period_end", F.lit("extra").alias("origin"), "source_key")
+def unmapped_keys(row_counts: DataFrame, usable_charges: DataFrame, directory: DataFrame) -> DataFrame:
+    """The keys that have lease rows or charges in a month but no customer."""
+    lease_keys = row_counts.withColumns({"origin": F.lit("lease"), "source_key": F.col("brand_key")})
+    charge_keys = usable_charges.withColumns({"origin": F.lit("extra"), "quantity": F.lit(1)})
     used = (
-        lease_keys.unionByName(charge_keys)
+        stacked(lease_keys, charge_keys)
         .groupBy("period_end", "origin", "source_key")
-        .agg(F.count("*").alias("affected_rows"))
+        .agg(F.sum("quantity").alias("affected_rows"))
     )
     return without(used, directory, ["source_key"]).select(used.columns)

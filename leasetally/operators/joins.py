@@ -8,6 +8,9 @@ only if both sides come straight from a shuffle, and never in a full outer join;
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SALT = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -45,6 +48,29 @@ def full_outer(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return stacked(left.join(right, list(on)), without(left, right, on), without(right, left, on))
 
 
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal rows to all tasks before they multiply. Going by their present size, Spark would keep them in one."""
+    return rows.repartition(_task_count(rows), *by)
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], key_rows: Column) -> DataFrame:
+    """An inner join whose result is far larger than its inputs, which Spark's own splitting does not foresee.
+
+    `key_rows` tells from the join columns about how many rows a key has. Its left rows are dealt into small
+    lots, at most one per task, and its right rows are repeated for each lot.
+    """
+    salts = F.least(F.ceil(key_rows / ROWS_PER_SALT), F.lit(_task_count(left)))
+    dealt = left.withColumn("salt", F.pmod(F.xxhash64(*left.columns), salts))
+    repeated = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    key = [*on, "salt"]
+    return spread(dealt, key).join(repeated.hint("merge"), key).drop("salt")
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Add aggregates over each row's group, where a window would bring the whole group into one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*figures), keys)
+
+
+def _task_count(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

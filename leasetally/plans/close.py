@@ -119,4 +119,5 @@ def _ledger(tables: Tables, store: Store, months: list[date]) -> Ledger:
     before = month_before(months[0])
     if not store.holds(catalog.REVIEWED_DETAIL, before):
         return Ledger(tables, months)
+    log.info("Comparing with the stored reviewed detail of %s instead of prior_detail", before)
     return Ledger(tables, months, opening=carry_forward(store.read(catalog.REVIEWED_DETAIL, [before])))

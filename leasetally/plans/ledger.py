@@ -51,9 +51,17 @@ class Ledger:
     def brand_leases(self) -> DataFrame:
         return routing.split_brands(self.monthly("leases"), self.tables["split_rules"])
 
+    @cached_property
+    def row_counts(self) -> DataFrame:
+        return counting.count_rows(self.brand_leases)
+
+    def keep_row_counts(self) -> None:
+        """Call this first if both the lines and the unmapped keys are wanted, to spare a second scan."""
+        self.row_counts = materialize(self.row_counts)
+
     @cached_property
     def lease_counts(self) -> DataFrame:
-        return counting.count_leases(self.brand_leases, self.tables["regional_clients"])
+        return counting.billable_counts(self.row_counts, self.tables["regional_clients"])
 
     @cached_property
     def lease_lines(self) -> DataFrame:
@@ -66,7 +74,7 @@ class Ledger:
     @cached_property
     def unmapped_keys(self) -> DataFrame:
         usable = charges.usable_charges(self.monthly("extra_items"))
-        return customers.unmapped_keys(self.brand_leases, usable, self.directory)
+        return customers.unmapped_keys(self.row_counts, usable, self.directory)
 
     @cached_property
     def lines(self) -> DataFrame:

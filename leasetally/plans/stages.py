@@ -48,6 +48,7 @@ def prepare_inbox(files: DataFrame, split_rules: DataFrame, store: Store) -> int
 def analyse(ledger: Ledger, store: Store) -> None:
     """Store the unreviewed detail, and beside it the lists of what it could not bill."""
     ledger.tables.require(*ANALYSIS_INPUTS)
+    ledger.keep_row_counts()
     results = {
         catalog.DETAIL: ledger.detail,
         catalog.UNMAPPED_KEYS: ledger.unmapped_keys,

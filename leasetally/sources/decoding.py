@@ -6,12 +6,13 @@ package, so that it can travel to the executors with the job.
 
 import csv
 import io
+import lzma
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -24,11 +25,13 @@ Opener = Callable[[bytes], tuple[str | None, Iterator[Row]]]
 RECORD_SCHEMA = """row_no int, cells map<int,string>, kinds map<int,string>,
     title string, row_count bigint, error string"""
 RECORDS_PER_BATCH = 10_000
+XML_CHUNK_BYTES = 65_536
+LAST_ADDRESS = 2**31 - 1
 VALUE_KINDS = {"n": "number", "b": "boolean", "d": "date", "e": "error"}
 
 # What a cut-off, encrypted or foreign file makes the standard library raise.
 DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, csv.Error,
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, ElementTree.ParseError, csv.Error,
     EOFError, LookupError, OSError, RuntimeError, ValueError,
 )
 # How XLSX writes a control character, or an underscore that would look like the start of one.
@@ -93,12 +96,14 @@ def open_xlsx(data: bytes) -> tuple[str | None, Iterator[Row]]:
         if name.endswith("}id")
     ]
     strings_part = dict(links.values()).get("sharedStrings")
-    strings = [_text(item) for item in _elements(archive, strings_part, "}si")] if strings_part else []
+    strings = [_text(item) for item in _children(archive, strings_part, "{*}sst")] if strings_part else []
 
     view = book.find("{*}bookViews/{*}workbookView")
     active = 0 if view is None else int(view.get("activeTab", 0))
-    row_no, cells, _ = next(_sheet_rows(archive, tabs[active], strings), (0, {}, {}))
-    return cells.get(1) if row_no == 1 else None, _sheet_rows(archive, tabs[0], strings)
+    active_rows = _sheet_rows(archive, tabs[active], strings)
+    top = list(islice(active_rows, 1))
+    title = next((cells.get(1) for row_no, cells, _ in top if row_no == 1), None)
+    return title, _sheet_rows(archive, tabs[0], strings) if active else chain(top, active_rows)
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -114,18 +119,23 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag_end: str) -> Iterator[ElementTree.Element]:
-    """Stream one kind of element out of a part, without holding the whole document."""
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element of a part, dropping each from the tree once it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(tag_end):
-                yield element
-                element.clear()
+        while chunk := xml.read(XML_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{path}/*")
 
 
 def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[Row]:
     row_no = 0
-    for row in _elements(archive, part, "}row"):
+    for row in _children(archive, part, "*/{*}sheetData"):
         space = row.tag.removesuffix("row")
         row_no, column, cells, kinds = int(row.get("r", row_no + 1)), 0, {}, {}
         for cell in row.findall(space + "c"):
@@ -139,15 +149,19 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
                 cells[column] = value
                 if kind in VALUE_KINDS:
                     kinds[column] = VALUE_KINDS[kind]
+        if max(abs(row_no), 0, *map(abs, cells)) > LAST_ADDRESS:
+            raise ValueError(f"Row {row_no} has a cell outside any sheet")
         if cells:
             yield row_no, cells, kinds
 
 
 def _text(item: ElementTree.Element) -> str:
     """A string's plain text and formatted runs, without its phonetic hints."""
-    nodes = (node for child in item for node in (child if child.tag.endswith("}r") else (child,)))
-    text = "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
-    return ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        text = item[0].text or ""
+    else:
+        text = "".join(node.text or "" for path in ("{*}t", "{*}r/{*}t") for node in item.iterfind(path))
+    return ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _column_number(letters: str) -> int:

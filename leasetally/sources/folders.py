@@ -10,7 +10,6 @@ from leasetally.sources.filesystem import Location
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 MONTH_FOLDER = r"(?:^|/)([0-9]{4}-(?:0[1-9]|1[0-2]))/"
-FILES_PER_BATCH = 50_000
 
 
 class Folder:
@@ -31,7 +30,7 @@ class Folder:
         scanned = self._scan()
         return self._describe(scanned.select("path", "content").unionByName(self._skipped_by(scanned)))
 
-    def watch(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """The non-empty files as a stream. A path is read once, so files must be moved in when complete."""
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         return self._describe(reader.load(self._root, maxFilesPerTrigger=files_per_batch, **self._options))

@@ -81,8 +81,8 @@ class Store:
 
     def read(self, table: StoredTable, parts: Sequence | None = None) -> DataFrame:
         """Some partitions of a table, or all. A merge that stopped while publishing is seen as complete."""
-        part = F.col(table.part_column)
-        rows = self._scan(table, self.root / table.name)
+        part, folder = F.col(table.part_column), self.root / table.name
+        rows = self._scan(table, folder, None if parts is None else [self._part_folder(table, one) for one in parts])
         if pending := self._unpublished(table):
             settled = rows.where(~part.cast("string").isin(pending["parts"]))
             rows = settled.unionByName(self._scan(table, self._staging(table) / "rows"))
@@ -157,10 +157,12 @@ class Store:
             if not folder.exists() or (folder / "_OUTGOING").exists():
                 no_rows(self.spark, table.schema).drop(table.part_column).write.parquet(str(folder), mode="overwrite")
 
-    def _scan(self, table: StoredTable, folder: Location) -> DataFrame:
-        if not folder.exists():
+    def _scan(self, table: StoredTable, folder: Location, only: Sequence[Location] | None = None) -> DataFrame:
+        """Naming the wanted partition folders spares Spark from listing all the others."""
+        paths = [str(path) for path in ([folder] if only is None else only) if path.exists()]
+        if not paths:
             return no_rows(self.spark, table.schema_on_disk)
-        return self.spark.read.schema(table.schema_on_disk).parquet(str(folder))
+        return self.spark.read.schema(table.schema_on_disk).option("basePath", str(folder)).parquet(*paths)
 
     def _part_folder(self, table: StoredTable, part: object) -> Location:
         return self.root / f"{table.name}/{table.part_column}={part}"

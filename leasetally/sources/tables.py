@@ -34,7 +34,6 @@ FORMATS = {
     "csv": {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
-FILES_PER_BATCH = 1000
 
 
 def in_schema(rows: DataFrame, schema: str) -> DataFrame:
@@ -73,12 +72,16 @@ class Tables:
         if missing := [name for name in names if name not in self._given and not self._find_format(name)]:
             raise self._missing(missing)
 
-    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The table as a stream of its present files and those added later."""
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream of its present files and those added later.
+
+        By default a batch takes all that has arrived, so a long backlog is merged once and not piece by piece.
+        """
         kind = self._format(name)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a glob; the glob also covers a table that is a single file.
-        return reader.load(f"{self.folder}/{{{name}}}.{kind}", kind, SCHEMAS[name], **FORMATS[kind])
+        return self.spark.readStream.load(
+            f"{self.folder}/{{{name}}}.{kind}", kind, SCHEMAS[name], maxFilesPerTrigger=files_per_batch, **FORMATS[kind]
+        )
 
     def _format(self, name: str) -> str:
         if kind := self._find_format(name):
