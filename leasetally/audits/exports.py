@@ -61,8 +61,7 @@ def unchanged_exports(leases: DataFrame) -> DataFrame:
     both_months = F.stack(F.lit(2), "period_end", F.lit(1), shift_months("period_end", -1), F.lit(-1))
     sides = suspects.select(*EXPORT, both_months.alias("row_month", "sign"))
     differences = (
-        leases.withColumnRenamed("period_end", "row_month")
-        .join(sides, ["row_month", "source_key"])
+        lookup(leases.withColumnRenamed("period_end", "row_month"), sides, ["row_month", "source_key"], "inner")
         .groupBy(*EXPORT, *EXPORT_CONTENT)
         .agg(F.sum("sign").alias("balance"))
         .where(F.col("balance") != 0)

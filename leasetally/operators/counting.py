@@ -16,7 +16,7 @@ LINE_COLUMNS = ("period_end", "origin", "customer", "line_type", "type_code", "q
 def with_billed_region(rows: DataFrame, regional_clients: DataFrame) -> DataFrame:
     """Add `regional`, and blank the region of brands that are not billed by it."""
     listed = regional_clients.select(F.col("source_key").alias("brand_key"), F.lit(True).alias("regional"))
-    return rows.join(listed, "brand_key", "left").withColumns({
+    return lookup(rows, listed, ["brand_key"]).withColumns({
         "region": F.when(F.col("regional"), F.col("region")),
         "regional": F.col("regional").isNotNull(),
     })

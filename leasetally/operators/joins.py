@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-Every table here grows with the number of clients, so nothing is broadcast by hint. Spark broadcasts a side
-that it finds small enough, and otherwise splits the oversized partitions of a shuffled join. It splits them
-only if both sides come straight from a shuffle, and never in a full outer join; these helpers see to both.
+Every table here grows with the number of clients, so nothing is broadcast by hint. Spark broadcasts a side that it
+finds small enough, and otherwise splits the oversized partitions of a shuffled join. But it splits nothing in a
+full outer join, nor in a join that shares its shuffle with a grouping or another join. These helpers see to both.
 """
 
 from collections.abc import Sequence
@@ -14,11 +14,13 @@ ROWS_PER_SALT = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a table that was grouped by the join key.
+    """An ordinary join, in which Spark is always free to split a hot key of `rows`.
 
-    Without the hint Spark would join inside the grouping's stage, where it cannot split a hot key.
+    Equal keys are equally long, so the added join key changes no result. It only keeps the steps before and
+    after from sharing the join's shuffle.
     """
-    return rows.join(table.hint("rebalance"), list(on), how)
+    extra_key = {"key_length": F.expr(f"octet_length(string({on[-1]}))")}
+    return rows.withColumns(extra_key).join(table.withColumns(extra_key), [*on, *extra_key], how).drop(*extra_key)
 
 
 def within(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

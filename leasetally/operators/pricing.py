@@ -14,7 +14,7 @@ PRICE_COLUMNS = ("type_code", "invoice_description", "price")
 
 def join_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Add each line's invoice description and price. A code that is listed twice gives its line twice."""
-    priced = lines.join(prices.select(*PRICE_COLUMNS), "type_code", "left")
+    priced = lookup(lines, prices.select(*PRICE_COLUMNS), ["type_code"])
     return priced.select(*lines.columns, "invoice_description", "price")
 
 

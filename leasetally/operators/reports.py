@@ -44,9 +44,12 @@ class Layout:
         return rows.withColumn("is_total", F.lit(False)).unionByName(totals, allowMissingColumns=True)
 
     def sort(self, rows: DataFrame) -> DataFrame:
-        """Reading order: by month and key, with blanks last and any totals row at the end."""
+        """Reading order: by month and key, with blanks last and any totals row at the end.
+
+        Rows that tie are ordered by the task that they come from, so that many copies can spread over several ranges.
+        """
         leading = [name for name in ("period_end", "is_total") if name in rows.columns]
-        return rows.orderBy(*leading, *map(F.asc_nulls_last, self.keys))
+        return rows.orderBy(*leading, *map(F.asc_nulls_last, self.keys), F.spark_partition_id())
 
     def report(self, rows: DataFrame, months: Sequence[date]) -> DataFrame:
         """The rows with their totals, in reading order."""

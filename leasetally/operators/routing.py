@@ -32,7 +32,7 @@ def split_brands(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
     """
     rule = F.col("rule")
     return (
-        leases.join(keyed_rules(split_rules), "source_key", "left")
+        lookup(leases, keyed_rules(split_rules), ["source_key"])
         .where(rule.isNull() | qualifies(rule))
         .withColumn("brand_key", F.coalesce(rule["target_key"], "source_key"))
         .drop("rule")
@@ -81,7 +81,7 @@ def _move_once(leases: DataFrame, moves: DataFrame) -> DataFrame:
     rule, target = F.col("rule"), F.col("rule.target_key")
     goes_on = rule["splits"] & ~F.array_contains("visited", target)
     return (
-        leases.join(moves, "brand_key", "left")
+        lookup(leases, moves, ["brand_key"])
         .where(rule.isNull() | qualifies(rule))
         .groupBy(
             "period_end",

@@ -207,14 +207,14 @@ def detail_grand_total(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
     return reports.DETAIL_LAYOUT.totals(ledger.detail, ledger.months).drop("period_end")
 
 
-def reviewed_detail(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def corrected_detail(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The detail with the month's corrections applied, without storing it."""
     return Ledger.open(spark, data_dir, as_of).reviewed.drop("period_end")
 
 
 def rounded_detail(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The reviewed detail in cents."""
-    return reports.round_detail(reviewed_detail(spark, data_dir, as_of))
+    return reports.round_detail(corrected_detail(spark, data_dir, as_of))
 
 
 def invoice_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -270,7 +270,7 @@ def invoice_lines(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
     return reports.as_invoice_lines(Ledger.open(spark, data_dir, as_of).summary)
 
 
-def invoice_upload(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def invoiced_lines(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The invoice lines that have a quantity, before they are written."""
     return reports.upload_lines(Ledger.open(spark, data_dir, as_of).summary)
 

@@ -11,16 +11,17 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from leasetally.sources.filesystem import Location
+from leasetally.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these settings; they help with hot keys and long-running streams.
+# No result depends on these settings; they help with hot keys, planning time and long-running streams.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasetally.sources.filesystem import Location
+from leasetally.filesystem import Location
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 MONTH_FOLDER = r"(?:^|/)([0-9]{4}-(?:0[1-9]|1[0-2]))/"
@@ -30,10 +30,10 @@ class Folder:
         scanned = self._scan()
         return self._describe(scanned.select("path", "content").unionByName(self._skipped_by(scanned)))
 
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
+    def watch(self, **options: object) -> DataFrame:
         """The non-empty files as a stream. A path is read once, so files must be moved in when complete."""
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        return self._describe(reader.load(self._root, maxFilesPerTrigger=files_per_batch, **self._options))
+        return self._describe(reader.load(self._root, **self._options, **options))
 
     def empty_files(self) -> DataFrame:
         """The files of zero bytes, which `watch` never delivers."""

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leasetally.filesystem import Location
 from leasetally.operators.joins import replace_groups
 from leasetally.session import scratch_folder
-from leasetally.sources.filesystem import Location
 from leasetally.sources.tables import no_rows
 
 # Tables without a month are spread over this many folders, so that a merge rewrites only those it touches.

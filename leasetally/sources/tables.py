@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leasetally.errors import MissingInputError
-from leasetally.sources.filesystem import Location
+from leasetally.filesystem import Location
 
 SCHEMAS = {
     "leases": """source_key string, period_end date, contract_id string, contract_name string,
@@ -72,15 +72,16 @@ class Tables:
         if missing := [name for name in names if name not in self._given and not self._find_format(name)]:
             raise self._missing(missing)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, **options: object) -> DataFrame:
         """The table as a stream of its present files and those added later.
 
-        By default a batch takes all that has arrived, so a long backlog is merged once and not piece by piece.
+        Unless `options` such as maxFilesPerTrigger limit it, a batch takes all that has arrived, so a long backlog
+        is merged once and not piece by piece.
         """
         kind = self._format(name)
         # A file stream takes a folder or a glob; the glob also covers a table that is a single file.
         return self.spark.readStream.load(
-            f"{self.folder}/{{{name}}}.{kind}", kind, SCHEMAS[name], maxFilesPerTrigger=files_per_batch, **FORMATS[kind]
+            f"{self.folder}/{{{name}}}.{kind}", kind, SCHEMAS[name], **FORMATS[kind], **options
         )
 
     def _format(self, name: str) -> str:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from leasetally.sources.filesystem import Location
+from leasetally.filesystem import Location
 from leasetally.sources.store import Store
 
 # The headers that the accounting system expects, by the column under each.

@@ -20,6 +20,7 @@ from tests.support.tables import bag, settings
 # Nothing is small enough to broadcast, and a few kilobytes make a large partition.
 CLUSTER_IN_MINIATURE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -58,6 +59,7 @@ HOT_JOINS = {
     "without": lambda rows, tables: joins.without(rows, tables["customer_map"], ["source_key"]),
     "full_outer_left": lambda rows, tables: joins.full_outer(rows, tables["customer_map"], ["source_key"]),
     "full_outer_right": lambda rows, tables: joins.full_outer(tables["customer_map"], rows, ["source_key"]),
+    "grouped_afterwards": lambda rows, tables: joins.within(rows, tables["leases"], ["source_key"]).distinct(),
     "with_group_figures": lambda rows, tables: joins.with_group_figures(rows, ["source_key"], F.count("*").alias("n")),
 }
 
