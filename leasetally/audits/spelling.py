@@ -1,18 +1,14 @@
 """Misspelt labels, keys and codes. Billing compares text exactly, so each of them loses a price or a customer."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasetally.audits.near_text import nearest_spelling
 from leasetally.functions.labels import fold_case, service_of, type_code
-from leasetally.operators.joins import lookup, spread, with_group_figures
+from leasetally.operators.joins import lookup, with_group_figures
 from leasetally.operators.pricing import codes_of_customers
 from leasetally.session import materialize
 
-MAX_EDITS = 2
-PIECES = 6
-
 
 def label_variants(leases: DataFrame, charges: DataFrame) -> DataFrame:
     """Statuses, regions and descriptions that differ from their commonest spelling in case or outer spaces."""
@@ -58,52 +54,3 @@ def suggest_codes(unpriced: DataFrame, prices: DataFrame) -> DataFrame:
     return nearest_spelling(wanted, listed, ["customer"]).select(
         "customer", "type_code", type_code(F.col("customer"), F.col("suggestion")).alias("suggested_code"), "distance"
     )
-
-
-def nearest_spelling(wanted: DataFrame, listed: DataFrame, same: Sequence[str] = ()) -> DataFrame:
-    """Add to each wanted `text` the listed one within two edits, as `suggestion` and `distance`, or nulls.
-
-    Case is ignored and ties go to the least text. The search is exact, yet compares only likely pairs: cut a
-    listed text into `PIECES`, and two edits leave all but two pieces intact. So each listed text is filed
-    under every way of blanking two pieces, and each wanted text looks under the same, for every amount by
-    which the blanked pieces can have grown or shrunk.
-    """
-    filed = _blanked_forms(listed.select(*same, "text"), growth=0).withColumnRenamed("text", "suggestion")
-    probes = _blanked_forms(wanted.select(*same, "text"), growth=MAX_EDITS)
-    distance = F.levenshtein(fold_case("text"), fold_case("suggestion"), MAX_EDITS)
-    # Spark sizes both sides as they were before being exploded, and might broadcast one without the hint.
-    nearest = (
-        probes.join(filed.hint("merge"), [*same, "form"])
-        .select(*same, "text", "suggestion", distance.alias("distance"))
-        .where(F.col("distance") >= 0)
-        .groupBy(*same, "text")
-        .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
-    )
-    return wanted.join(nearest.select(*same, "text", "best.*"), [*same, "text"], "left")
-
-
-def _blanked_forms(texts: DataFrame, growth: int) -> DataFrame:
-    """Add `form`, a hash of the text without two of its pieces, which have changed length by `growth` at most."""
-    first, second = F.col("first"), F.col("second")
-    first_growth, second_growth = F.col("first_growth"), F.col("second_growth")
-    growth_left = growth - F.abs(first_growth)
-    choices = (
-        spread(texts, texts.columns)
-        .withColumns({"folded": fold_case("text"), "length": F.length("text")})
-        .withColumn("first_growth", F.explode(F.sequence(F.lit(-growth), F.lit(growth))))
-        .withColumn("second_growth", F.explode(F.sequence(-growth_left, growth_left)))
-        .withColumn("length", F.col("length") - first_growth - second_growth)
-        .where(F.col("length") >= 0)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 2))))
-        .withColumn("second", F.explode(F.sequence(first + 1, F.lit(PIECES - 1))))
-    )
-    intact = [
-        (F.lit(0), first, F.lit(0)),
-        (first + 1, second, first_growth),
-        (second + 1, F.lit(PIECES), first_growth + second_growth),
-    ]
-    stretches = []
-    for from_piece, to_piece, shift in intact:
-        start, end = ((piece * F.col("length") / PIECES).cast("int") for piece in (from_piece, to_piece))
-        stretches.append(F.substr("folded", start + shift + 1, end - start))
-    return choices.select(*texts.columns, F.xxhash64("length", first, second, *stretches).alias("form"))

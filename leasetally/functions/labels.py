@@ -1,5 +1,6 @@
 """Client keys, line types, type codes and invoice ids. Text is never trimmed or folded unless asked."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -55,14 +56,14 @@ def starts_with_any(text: Column, prefixes: Column) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def territory(region: Column) -> Column:
+def territory(region: Column, domestic: Sequence[str] = DOMESTIC_REGIONS) -> Column:
     """'Domestic' or 'International'; null for an unknown region."""
-    return F.when(region.isin(*DOMESTIC_REGIONS), "Domestic").when(region.isNotNull(), "International")
+    return F.when(region.isin(*domestic), "Domestic").when(region.isNotNull(), "International")
 
 
-def lease_line_type(status: Column, region: Column) -> Column:
+def lease_line_type(status: Column, region: Column, domestic: Sequence[str]) -> Column:
     """The status, followed by the territory where the lease is billed by region."""
-    return F.concat_ws(" - ", status, territory(region))
+    return F.concat_ws(" - ", status, territory(region, domestic))
 
 
 def type_code(customer: Column, service: Column) -> Column:
@@ -70,10 +71,10 @@ def type_code(customer: Column, service: Column) -> Column:
     return F.concat(customer, F.lit(CODE_SEPARATOR), service)
 
 
-def lease_type_code(customer: Column, status: Column, region: Column) -> Column:
+def lease_type_code(customer: Column, status: Column, region: Column, domestic: Sequence[str]) -> Column:
     """A lease's type code. Domestic regions share a price; every other region has its own."""
-    abroad = F.when(~region.isin(*DOMESTIC_REGIONS), region)
-    return type_code(customer, F.concat_ws(" - ", lease_line_type(status, region), abroad))
+    abroad = F.when(~region.isin(*domestic), region)
+    return type_code(customer, F.concat_ws(" - ", lease_line_type(status, region, domestic), abroad))
 
 
 def service_of(code: Column, customer: Column) -> Column:

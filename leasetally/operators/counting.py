@@ -3,10 +3,12 @@
 Leases are counted before anything is looked up, so only a few rows per client and month cross a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasetally.functions.labels import lease_line_type, lease_type_code
+from leasetally.functions.labels import DOMESTIC_REGIONS, lease_line_type, lease_type_code
 from leasetally.operators.joins import lookup
 
 COUNT_KEY = ("period_end", "brand_key", "lease_status", "region")
@@ -42,19 +44,22 @@ def billable_counts(row_counts: DataFrame, regional_clients: DataFrame) -> DataF
     return countable(row_counts, regional_clients).groupBy(*COUNT_KEY).agg(F.sum("quantity").alias("quantity"))
 
 
-def with_lease_codes(rows: DataFrame, directory: DataFrame, how: str = "inner") -> DataFrame:
+def with_lease_codes(
+    rows: DataFrame, directory: DataFrame, how: str = "inner", domestic: Sequence[str] = DOMESTIC_REGIONS
+) -> DataFrame:
     """Add customer, line type and type code. Unless `how` is 'left', brands without a customer drop out."""
     customers = directory.select(F.col("source_key").alias("brand_key"), "customer")
     status, region = F.col("lease_status"), F.col("region")
     return lookup(rows, customers, ["brand_key"], how).withColumns({
-        "line_type": lease_line_type(status, region),
-        "type_code": lease_type_code(F.col("customer"), status, region),
+        "line_type": lease_line_type(status, region, domestic),
+        "type_code": lease_type_code(F.col("customer"), status, region, domestic),
     })
 
 
-def lease_lines(counts: DataFrame, directory: DataFrame) -> DataFrame:
+def lease_lines(counts: DataFrame, directory: DataFrame, domestic: Sequence[str] = DOMESTIC_REGIONS) -> DataFrame:
     """One billing line per count. Counts that end up with the same code stay separate lines."""
-    return with_lease_codes(counts, directory).select(*COUNT_KEY, "customer", "line_type", "type_code", "quantity")
+    coded = with_lease_codes(counts, directory, domestic=domestic)
+    return coded.select(*COUNT_KEY, "customer", "line_type", "type_code", "quantity")
 
 
 def billing_lines(from_leases: DataFrame, from_charges: DataFrame) -> DataFrame:

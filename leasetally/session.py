@@ -29,7 +29,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 Result = TypeVar("Result")
-_working_tables: ContextVar[list[Location] | None] = ContextVar("working_tables", default=None)
+_scratch_folders: ContextVar[list[Location] | None] = ContextVar("scratch_folders", default=None)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,8 +53,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/leasetally-{uuid.uuid4().hex}"
+    """A new path under the shared folder. A surrounding `working_tables` block will remove it."""
+    folder = f"{shared_folder(spark).rstrip('/')}/leasetally-{uuid.uuid4().hex}"
+    if (made := _scratch_folders.get()) is not None:
+        made.append(Location(spark, folder))
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,25 +65,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table tells Spark its true size, on which the choice to broadcast rests.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    if (made := _working_tables.get()) is not None:
-        made.append(Location(spark, folder))
+    folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def working_tables() -> Iterator[None]:
-    """Remove the tables that `materialize` writes within the block when the block ends."""
+    """Remove the working tables and scratch stores that the block makes when it ends."""
     made: list[Location] = []
-    token = _working_tables.set(made)
+    token = _scratch_folders.set(made)
     try:
         yield
     finally:
-        _working_tables.reset(token)
-        for table in made:
-            table.remove()
+        _scratch_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

@@ -29,6 +29,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+LINE_ORDER = ("customer", "invoice_description")
 LINES_PER_FILE = 5_000_000
 
 
@@ -41,13 +42,13 @@ def write_upload(lines: DataFrame, store: Store, month: date, lines_per_file: in
     """Write `MMYY_invoice_upload.csv`, ordered by customer and description, in place of an earlier one.
 
     One task writes one file, so a month with more than about `lines_per_file` lines continues in numbered
-    files that are written in parallel. Each has the header, and no customer is divided between two.
+    files that are written in parallel. Each has the header; they belong together, since an invoice may span two.
     """
     folder = upload_folder(store, month)
     file_count = max(1, math.ceil(lines.count() / lines_per_file))
     (
-        lines.repartitionByRange(file_count, "customer")
-        .sortWithinPartitions("customer", "invoice_description")
+        lines.repartitionByRange(file_count, *LINE_ORDER)
+        .sortWithinPartitions(*LINE_ORDER)
         .select(*UPLOAD_HEADERS)
         .toDF(*UPLOAD_HEADERS.values())
         .write.options(**CSV_DIALECT)

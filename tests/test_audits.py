@@ -19,13 +19,25 @@ def misspelt(text, edits, chance):
     return text
 
 
+def assert_nearest_spellings(spark, wanted, listed):
+    frames = (spark.createDataFrame([(text,) for text in texts], "text string") for texts in (wanted, listed))
+    found = nearest_spelling(*frames).select("text", "suggestion", "distance")
+    assert bag(found) == bag((text, *plain.nearest(text, listed)) for text in wanted)
+
+
 def test_the_nearest_spelling_is_found_at_every_length(spark):
     chance = random.Random(0)
     listed = sorted({"".join(chance.choices("abAÉé😀", k=length)) for length in [*range(16)] * 6 + [40, 41, 130]})
     wanted = sorted({misspelt(text, edits, chance) for text in listed for edits in (0, 1, 2, 2, 3, 5)})
-    frames = (spark.createDataFrame([(text,) for text in texts], "text string") for texts in (wanted, listed))
-    found = nearest_spelling(*frames).select("text", "suggestion", "distance")
-    assert bag(found) == bag((text, *plain.nearest(text, listed)) for text in wanted)
+    assert_nearest_spellings(spark, wanted, listed)
+
+
+def test_the_nearest_spelling_is_found_among_numbered_keys(spark):
+    chance = random.Random(0)
+    stem, numbers = "regional-office-store-", [f"{number:04}" for number in chance.sample(range(10_000), 300)]
+    wanted = {stem + misspelt(number, edits, chance) for number in numbers[:20] for edits in (1, 2, 4)}
+    wanted |= {misspelt(stem + number, edits, chance) for number in numbers[:20] for edits in (2, 3)}
+    assert_nearest_spellings(spark, sorted(wanted), [stem + number for number in numbers])
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leasetally.functions import labels, money, periods
 from leasetally.operators import reports
+from leasetally.operators.counting import lease_lines
 from leasetally.operators.detail import apply_corrections
 from leasetally.operators.routing import count_nested_brands
 from leasetally.plans.ledger import Ledger
@@ -104,6 +105,15 @@ def test_two_keys_of_one_customer_give_two_lines_with_one_code(february):
     assert bag(ledger.lines.select("type_code", "quantity")) == bag([("C_Active", 2), ("C_Active", 1)])
 
 
+def test_the_domestic_regions_can_be_others(february):
+    ledger = february(**example.INPUTS)
+    lines = lease_lines(ledger.lease_counts.where("quantity = 2").dropna(), ledger.directory, domestic=["Europe"])
+    assert {row.type_code for row in lines.collect()} == {
+        "Gamma Ltd_Active - Domestic",
+        "Gamma Ltd_Active - International - North America",
+    }
+
+
 def test_a_code_that_repeats_in_both_months_multiplies(february):
     sheet = [{"type_code": "c_Fee", "period_end": JAN, "quantity": quantity} for quantity in (3, 4)]
     ledger = february(extra_items=[charge("1"), charge("2")], prior_detail=sheet)

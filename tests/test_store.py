@@ -2,6 +2,7 @@
 
 import csv
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -117,7 +118,7 @@ class TestUpload:
 
     def test_any_text_survives_in_order(self, store, lines, tmp_path):
         write_upload(lines, store, FEB)
-        expected = [(customer, description) for customer in self.CUSTOMERS for description in "ab"]
+        expected = list(product(self.CUSTOMERS, "ab"))
         assert self.records(tmp_path) == {"0224_invoice_upload.csv": expected}
         assert bag(read_upload(store, FEB)) == bag(lines)
 
@@ -125,7 +126,8 @@ class TestUpload:
         write_upload(lines, store, FEB, lines_per_file=6)
         files = self.records(tmp_path)
         assert list(files) == [f"0224_invoice_upload{suffix}.csv" for suffix in ("", "_00002", "_00003")]
-        assert [name for rows in files.values() for name in dict.fromkeys(row[0] for row in rows)] == self.CUSTOMERS
+        assert [row for rows in files.values() for row in rows] == list(product(self.CUSTOMERS, "ab"))
+        assert [len(rows) for rows in files.values()] == [6, 6, 6]
 
         write_upload(lines.limit(0), store, FEB)
         assert self.records(tmp_path) == {"0224_invoice_upload.csv": []}
