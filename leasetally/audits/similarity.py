@@ -25,7 +25,7 @@ def similar_exports(leases: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     suspects = materialize(_suspects(listed, shared, min_similarity))
 
     leaders = suspects.where(F.col("source_key") == F.col("leader"))
-    leader_contracts = materialize(shared.join(leaders.drop("checksum"), list(EXPORT)))
+    leader_contracts = materialize(shared.join(leaders, list(EXPORT)))
     between_groups = _overlaps(_candidate_pairs(leader_contracts, min_similarity), leader_contracts)
     within_groups = leaders.select(
         "period_end", *_side("a"), *_side("b"), F.col("shared_size").alias("shared_contracts")
@@ -78,7 +78,8 @@ def _suspects(listed: DataFrame, shared: DataFrame, min_similarity: float) -> Da
         .where(F.col("shared_size") / F.col("size") >= min_similarity)
     )
     alike = ["period_end", "size", "shared_size", "checksum"]
-    return with_group_figures(suspects, alike, F.min("source_key").alias("leader"), F.count("*").alias("members"))
+    group = F.min("source_key").alias("leader"), F.count("*").alias("members")
+    return with_group_figures(suspects, alike, *group).drop("checksum")
 
 
 def _candidate_pairs(contracts: DataFrame, min_similarity: float) -> DataFrame:

@@ -1,10 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can use."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 from leasetally.errors import MissingInputError
 
 
+def listed_paths(scan: DataFrame) -> list[str]:
+    """`scan.inputFiles()` as plain paths, fetched from the JVM at once instead of with one call per file."""
+    uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
+    return [unquote(uri).replace(":///", ":/", 1) for uri in uris.split("\n") if uri]
+
+
 class Location:
     """A file or folder, reached with the session's Hadoop settings."""
 

@@ -62,6 +62,7 @@ def close_month(tables: Tables, store: Store, as_of: date, stage: str | None = N
         raise MissingInputError(f"Stage {remaining[0]!r} of {month} has to finish before {stage!r}.")
     due = remaining if stage is None else (stage,)
     tables.require(*sorted({name for step in due for name in STAGE_INPUTS[step]}))
+    store.claim()
 
     for step in due:
         progress.begin(step)
@@ -79,6 +80,7 @@ def backfill(
     The months of a pass share each stage's Spark jobs, so a stop costs at most the work of one pass.
     """
     tables.require(*STAGE_INPUTS["analyse"], *STAGE_INPUTS["review"])
+    store.claim()
     first, last = tables["leases"].agg(F.min("period_end"), F.max("period_end")).first()
     calendar = month_range(first, min(last, through or last)) if first else []
     due = list(dropwhile(lambda month: not Progress(store, month).remaining(), calendar))

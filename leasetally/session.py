@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from leasetally.errors import MissingInputError
 from leasetally.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="leasetally-"))
     return context.getCheckpointDir()
 

@@ -1,14 +1,13 @@
 """Folders of files as tables of (file_path, file_bytes)."""
 
-from urllib.parse import unquote
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasetally.filesystem import Location
+from leasetally.filesystem import Location, listed_paths
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 MONTH_FOLDER = r"(?:^|/)([0-9]{4}-(?:0[1-9]|1[0-2]))/"
 
 
@@ -31,7 +30,13 @@ class Folder:
         return self._describe(scanned.select("path", "content").unionByName(self._skipped_by(scanned)))
 
     def watch(self, **options: object) -> DataFrame:
-        """The non-empty files as a stream. A path is read once, so files must be moved in when complete."""
+        """The non-empty files as a stream. A path is read once, so files must be moved in when complete.
+
+        Spark would spend one task per file on listing each batch. Unless the session says otherwise, this sets
+        it to one task per core.
+        """
+        if self.spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+            self.spark.conf.set(LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         return self._describe(reader.load(self._root, **self._options, **options))
 
@@ -44,8 +49,7 @@ class Folder:
 
     def _skipped_by(self, scanned: DataFrame) -> DataFrame:
         """Spark lists an empty file but plans no task for it, so it is found by comparing the two."""
-        paths = [unquote(uri).replace(":///", ":/", 1) for uri in scanned.inputFiles()]
-        listed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        listed = self.spark.createDataFrame(pa.table({"path": pa.array(listed_paths(scanned), pa.string())}))
         return listed.join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
 
     def _describe(self, files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ while it computes or writes leaves the earlier rows in place.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leasetally.errors import UnusableInputError
 from leasetally.filesystem import Location
 from leasetally.operators.joins import replace_groups
 from leasetally.session import scratch_folder
@@ -20,6 +22,7 @@ from leasetally.sources.tables import no_rows
 
 # Tables without a month are spread over this many folders, so that a merge rewrites only those it touches.
 BUCKETS = 16
+MARKER = "_LEASETALLY_STORE"
 
 
 @dataclass(frozen=True)
@@ -62,12 +65,22 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self._claiming = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
         """An empty store in the session's shared folder, for a trial run."""
         return cls(spark, scratch_folder(spark))
 
+    def claim(self) -> None:
+        """Make sure before writing that the root is a store's own, so that nobody else's files are ever replaced."""
+        marker = self.root / MARKER
+        with self._claiming:
+            if not marker.exists():
+                if self.root.matching("[^.]*"):
+                    raise UnusableInputError(f"{self.root} holds other files; give a new or empty folder as the store.")
+                marker.write_note("")
+
     def holds(self, table: StoredTable, part: object) -> bool:
         """Whether a partition was ever written, with or without rows."""
         return self._part_folder(table, part).exists()
@@ -90,6 +103,7 @@ class Store:
 
     def replace(self, table: StoredTable, rows: DataFrame, parts: Sequence = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty those of `parts` that get no rows."""
+        self.claim()
         self._publish(table)
         self._overwrite(table, table.laid_out(rows), parts)
 
@@ -113,6 +127,7 @@ class Store:
         the next write finishes a swap that was cut short. Repeating the last `change_id` does nothing, which
         makes a stream's replayed batch harmless.
         """
+        self.claim()
         self._publish(table)
         staging, change_id = self._staging(table), change_id or uuid.uuid4().hex
         if not parts or (staging / "published").read_note() == change_id:

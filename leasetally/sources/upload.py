@@ -44,6 +44,7 @@ def write_upload(lines: DataFrame, store: Store, month: date, lines_per_file: in
     One task writes one file, so a month with more than about `lines_per_file` lines continues in numbered
     files that are written in parallel. Each has the header; they belong together, since an invoice may span two.
     """
+    store.claim()
     folder = upload_folder(store, month)
     file_count = max(1, math.ceil(lines.count() / lines_per_file))
     (

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leasetally.functions.money import AMOUNT, line_total, sum_amount, sum_where
 from leasetally.insights.lifecycle import CONTRACT, tracked
+from leasetally.operators.intake import EXPORT, LEASE_HEADERS
 from leasetally.operators.pricing import with_listing
 from leasetally.plans.ledger import Ledger
 from leasetally.session import materialize
@@ -46,7 +47,7 @@ def keep_running_bills(leases: DataFrame, tables: Tables, store: Store, every: s
         )
         store.accumulate(RUNNING_BILLS, materialize(bills), ["period_end", "customer"], change_id)
 
-    return start(leases, store, RUNNING_BILLS, add, every)
+    return start(leases.select(*EXPORT, *LEASE_HEADERS), store, RUNNING_BILLS, add, every)
 
 
 def keep_lease_register(leases: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

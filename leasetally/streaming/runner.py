@@ -23,13 +23,15 @@ def start(
 ) -> StreamingQuery:
     """Start or resume the stream that keeps `table`, passing each batch and its change id to `apply_batch`.
 
-    With `every`, such as '1 minute', it runs until stopped. Without, it ends once it has caught up.
+    With `every`, such as '1 minute', it runs until stopped. Without, it ends once it has caught up. Spark does
+    not prune columns across a batch's edge, so `stream` should hold only those that `apply_batch` needs.
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
         with working_tables():
             apply_batch(batch, f"batch-{number}")
 
+    store.claim()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")

@@ -4,13 +4,14 @@ import csv
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from leasetally.errors import MissingInputError
+from leasetally.errors import MissingInputError, UnusableInputError
 from leasetally.session import materialize, run_together, shared_folder, working_tables
 from leasetally.sources.store import Store, StoredTable
 from leasetally.sources.upload import UPLOAD_HEADERS, UPLOAD_SCHEMA, read_upload, write_upload
@@ -38,6 +39,15 @@ def test_replacing_a_month_leaves_the_files_of_the_others(store, counts, tmp_pat
     assert set(tmp_path.glob("store/counts/*02-29/*")) == february
 
 
+def test_a_folder_with_other_files_is_never_written_to(store, counts, tmp_path):
+    theirs = tmp_path / "store/counts/period_end=2024-02-29/notes.txt"
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("keep")
+    with pytest.raises(UnusableInputError, match="holds other files"):
+        store.replace(COUNTS, counts((FEB, "a", 1)))
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [theirs]
+
+
 def test_an_empty_month_differs_from_one_never_written(store, counts):
     store.replace(COUNTS, counts(), [FEB])
     assert store.require(COUNTS, [FEB]).count() == 0
@@ -94,6 +104,14 @@ def test_a_block_removes_only_the_working_tables_that_it_made(spark):
     assert outer.parent == Path(urlparse(shared_folder(spark)).path)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+
+
 class TestUpload:
     # Names made up to hold everything that CSV has to quote.
     CUSTOMERS = sorted(['A "B", C', " pad ", "", "#é商😀", "back\\slash\\", "lf\nlf", "cr\r\nlf", "lone\rcr", '""'])
