@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leasetally.functions.labels import key_from_path
 from leasetally.functions.periods import FILE_LABEL_FORMAT, INVOICE_DATE_FORMAT, billing_period_end, shift_months
 from leasetally.operators.intake import EXPORT, LEASE_HEADERS, accepted
-from leasetally.operators.joins import lookup, within, without
+from leasetally.operators.joins import lookup, sparse_lookup, within, without
 from leasetally.session import materialize
 
 EXPORT_CONTENT = (*LEASE_HEADERS, "expiry_date", "remarks")
@@ -60,8 +60,9 @@ def unchanged_exports(leases: DataFrame) -> DataFrame:
     )
     both_months = F.stack(F.lit(2), "period_end", F.lit(1), shift_months("period_end", -1), F.lit(-1))
     sides = suspects.select(*EXPORT, both_months.alias("row_month", "sign"))
+    rows = leases.withColumnRenamed("period_end", "row_month")
     differences = (
-        lookup(leases.withColumnRenamed("period_end", "row_month"), sides, ["row_month", "source_key"], "inner")
+        sparse_lookup(rows, sides, ["row_month", "source_key"], "inner")
         .groupBy(*EXPORT, *EXPORT_CONTENT)
         .agg(F.sum("sign").alias("balance"))
         .where(F.col("balance") != 0)

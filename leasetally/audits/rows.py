@@ -9,7 +9,7 @@ from leasetally.functions.money import sum_where
 from leasetally.operators.charges import usable_charges
 from leasetally.operators.counting import lacks_region, with_billed_region, with_lease_codes
 from leasetally.operators.intake import EXPORT
-from leasetally.operators.joins import lookup
+from leasetally.operators.joins import sparse_lookup
 from leasetally.operators.ordering import with_neighbour
 from leasetally.operators.pricing import with_listing
 from leasetally.operators.routing import with_brand_keys
@@ -70,7 +70,7 @@ def duplicate_contracts(leases: DataFrame) -> DataFrame:
     identified = leases.where(F.col("contract_id").isNotNull())
     repeated = materialize(identified.groupBy(*contract).count().where(F.col("count") > 1).drop("count"))
     return (
-        lookup(identified, repeated, contract, "left_semi")
+        sparse_lookup(identified, repeated, contract, "inner")
         .groupBy(*contract, "contract_name", "lease_status", "region")
         .count()
         .groupBy(*contract)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetally.operators.intake import EXPORT
-from leasetally.operators.joins import lookup, salted_join, spread, with_group_figures, within
+from leasetally.operators.joins import lookup, salted_join, sparse_lookup, spread, with_group_figures
 from leasetally.session import materialize
 
 CONTRACT = ("contract_id", "contract_name")
@@ -60,7 +60,7 @@ def _shared_contracts(listed: DataFrame) -> DataFrame:
         )
         .where("several_clients")
     )
-    return hashed.join(ranks, "contract_hash").select(*EXPORT, *CONTRACT, "rank").distinct()
+    return sparse_lookup(hashed, ranks, ["contract_hash"], "inner").select(*EXPORT, *CONTRACT, "rank").distinct()
 
 
 def _suspects(listed: DataFrame, shared: DataFrame, min_similarity: float) -> DataFrame:
@@ -69,7 +69,8 @@ def _suspects(listed: DataFrame, shared: DataFrame, min_similarity: float) -> Da
     Exports of one size with the same shared contracts are interchangeable `members` of a group. Their least key,
     the `leader`, is compared on behalf of all, so a large group of copies costs no more than its pairs in the result.
     """
-    sizes = within(listed, shared, EXPORT).distinct().groupBy(*EXPORT).agg(F.count("*").alias("size"))
+    sharing = sparse_lookup(listed, shared.select(*EXPORT).distinct(), EXPORT, "inner")
+    sizes = sharing.distinct().groupBy(*EXPORT).agg(F.count("*").alias("size"))
     checksum = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *CONTRACT)) for seed in range(2)))
     suspects = materialize(
         shared.groupBy(*EXPORT)

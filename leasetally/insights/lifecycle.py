@@ -43,21 +43,21 @@ def contract_months(leases: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def compared_exports(leases: DataFrame) -> DataFrame:
-    """The exports that follow one of the month before. Across a missing export nothing counts as moved."""
+def in_compared_exports(rows: DataFrame, leases: DataFrame) -> DataFrame:
+    """The rows of exports that follow one of the month before. Across a missing export nothing counts as moved."""
     earlier = F.lag("period_end").over(Window.partitionBy("source_key").orderBy("period_end"))
-    return (
+    compared = (
         tracked(leases)
         .select(*EXPORT)
         .distinct()
         .withColumn("follows", shift_months(earlier, 1) == F.col("period_end"))
         .where("follows")
-        .drop("follows")
     )
+    return lookup(rows, compared, EXPORT, "left_semi")
 
 
-def contract_steps(leases: DataFrame) -> DataFrame:
-    """Each contract's `old_status` and `new_status` in every compared export; null where it is not listed.
+def _contract_steps(leases: DataFrame) -> DataFrame:
+    """Each contract's `old_status` and `new_status` by month, compared or not; null where it is not listed.
 
     A contract's month gives the step that leads into it, and also the step out of it if it is the last of a run.
     """
@@ -65,16 +65,22 @@ def contract_steps(leases: DataFrame) -> DataFrame:
     step_in, step_out = ("period_end", "status_before", "lease_status"), (left_in, "lease_status", "status_after")
     both_steps = F.stack(F.lit(2), *step_in, *step_out)
     steps = contract_months(leases).select(*CONTRACT, both_steps.alias("period_end", "old_status", "new_status"))
-    return lookup(steps.dropna(subset="period_end"), compared_exports(leases), EXPORT, "left_semi")
+    return steps.dropna(subset="period_end")
+
+
+def step_counts(leases: DataFrame) -> DataFrame:
+    """How many `contracts` of each compared export went from each `old_status` to each `new_status`."""
+    counted = _contract_steps(leases).groupBy(*EXPORT, "old_status", "new_status").agg(F.count("*").alias("contracts"))
+    return in_compared_exports(counted, leases)
 
 
-def movements(steps: DataFrame) -> DataFrame:
+def movements(leases: DataFrame) -> DataFrame:
     """The contracts that were added, were removed or changed status."""
-    moved = steps.select(*EXPORT, "contract_id", _movement().alias("movement"), "old_status", "new_status")
-    return moved.dropna(subset="movement")
+    moved = _contract_steps(leases).withColumn("movement", _movement()).dropna(subset="movement")
+    return in_compared_exports(moved, leases).select(*EXPORT, "contract_id", "movement", "old_status", "new_status")
 
 
-def roll_forward(steps: DataFrame) -> DataFrame:
+def roll_forward(leases: DataFrame) -> DataFrame:
     """Each client's contracts per status, from last month's count to this month's."""
     leaving, movement = F.col("side") == "old_status", F.col("movement")
     tallies = {
@@ -86,8 +92,8 @@ def roll_forward(steps: DataFrame) -> DataFrame:
         "closing": ~leaving,
     }
     return (
-        steps.groupBy(*EXPORT, "old_status", "new_status")
-        .agg(F.count("*").alias("contracts"), _movement().alias("movement"))
+        step_counts(leases)
+        .withColumn("movement", _movement())
         .unpivot([*EXPORT, "movement", "contracts"], ["old_status", "new_status"], "side", "lease_status")
         .dropna(subset="lease_status")
         .groupBy(*EXPORT, "lease_status")
@@ -95,12 +101,13 @@ def roll_forward(steps: DataFrame) -> DataFrame:
     )
 
 
-def transitions(steps: DataFrame) -> DataFrame:
+def transitions(leases: DataFrame) -> DataFrame:
     """How often contracts go from one status to another, or to null by leaving, within a month."""
     counted = materialize(
-        steps.where(F.col("old_status").isNotNull())
+        step_counts(leases)
+        .where(F.col("old_status").isNotNull())
         .groupBy(F.col("old_status").alias("from_status"), F.col("new_status").alias("to_status"))
-        .agg(F.count("*").alias("step_count"))
+        .agg(F.sum("contracts").alias("step_count"))
     )
     return with_group_figures(counted, ["from_status"], F.sum("step_count").alias("all_steps")).select(
         *counted.columns, (F.col("step_count") / F.col("all_steps")).alias("step_share")

@@ -12,17 +12,17 @@ from leasetally.sources.tables import Tables
 
 def lease_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts that came, went or changed status since the month before."""
-    return lifecycle.movements(lifecycle.contract_steps(Tables(spark, data_dir)["leases"]))
+    return lifecycle.movements(Tables(spark, data_dir)["leases"])
 
 
 def lease_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's contract count per status, rolled from one month to the next."""
-    return lifecycle.roll_forward(lifecycle.contract_steps(Tables(spark, data_dir)["leases"]))
+    return lifecycle.roll_forward(Tables(spark, data_dir)["leases"])
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often contracts move between statuses, over all clients and months."""
-    return lifecycle.transitions(lifecycle.contract_steps(Tables(spark, data_dir)["leases"]))
+    return lifecycle.transitions(Tables(spark, data_dir)["leases"])
 
 
 def lease_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:

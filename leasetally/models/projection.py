@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leasetally.functions.labels import ACTIVE
 from leasetally.functions.money import or_zero
 from leasetally.functions.periods import latest_month
-from leasetally.insights.lifecycle import contract_months, contract_steps, transitions
+from leasetally.insights.lifecycle import contract_months, transitions
 from leasetally.operators.joins import without
 from leasetally.session import materialize
 
@@ -19,7 +19,7 @@ def project_statuses(leases: DataFrame, months_ahead: int = MONTHS_AHEAD) -> Dat
     holdings = materialize(
         contract_months(latest).groupBy("source_key", F.col("lease_status").alias("from_status")).count()
     )
-    outlook = _outlook(_with_resting_statuses(transitions(contract_steps(leases)), holdings), months_ahead)
+    outlook = _outlook(_with_resting_statuses(transitions(leases), holdings), months_ahead)
     active, listed = (or_zero(F.sum(F.col("count") * F.col(chance))) for chance in ("active", "listed"))
     # The running minimum only removes float error, by which shares can add up to a little over 1.
     never_rising = F.min(listed).over(Window.partitionBy("source_key").orderBy("months_ahead"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leasetally.functions.labels import key_from_title, report_kind
 from leasetally.functions.money import sum_where
-from leasetally.operators.joins import lookup, with_group_figures, within, without
+from leasetally.operators.joins import lookup, sparse_lookup, with_group_figures, within
 from leasetally.session import materialize
 from leasetally.sources.decoding import open_xlsx
 from leasetally.sources.sheets import cell_text, decode_sheets, header_position
@@ -81,8 +81,9 @@ class Intake:
 
     def merged_into(self, stored: DataFrame) -> DataFrame:
         """Stored lease rows, with each client's month replaced by its accepted workbook, even an empty one."""
-        mailed = with_origin(self.lease_rows, "workbook")
-        return without(stored, accepted(self.manifest), EXPORT).unionByName(mailed)
+        replacing = accepted(self.manifest).select(*EXPORT, "file_path")
+        kept = sparse_lookup(stored, replacing, EXPORT).where(F.col("file_path").isNull()).drop("file_path")
+        return kept.unionByName(with_origin(self.lease_rows, "workbook"))
 
 
 def read_manifest(files: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-Every table here grows with the number of clients, so nothing is broadcast by hint. Spark broadcasts a side that it
+Every table here grows with the number of clients, so none is broadcast by hint. Spark broadcasts a side that it
 finds small enough, and otherwise splits the oversized partitions of a shuffled join. But it splits nothing in a
 full outer join, nor in a join that shares its shuffle with a grouping or another join. These helpers see to both.
 """
@@ -10,7 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leasetally.session import fits_broadcast
+
 ROWS_PER_SALT = 32
+# A key filter has at most this many 64-bit words. Holding 10 million keys, it still stops nine in ten others.
+FILTER_WORDS = 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,6 +27,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.withColumns(extra_key).join(table.withColumns(extra_key), [*on, *extra_key], how).drop(*extra_key)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A 'left' or 'inner' `lookup` in which few of many rows have a partner. The keys must have equal types.
+
+    Where `table` is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the rows that
+    pass it are shuffled. The filter's size is fixed; more keys only let more rows through to the exact join.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, on, how)
+    key_hash = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod({key_hash} >> 12, {FILTER_WORDS})").alias("filter_word")
+    bits = F.expr(f"(1L << int({key_hash} & 63)) | (1L << int(({key_hash} >> 6) & 63))")
+    key_filter = table.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
+    tested = rows.select("*", word).join(F.broadcast(key_filter), "filter_word", "left")
+    passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    possible, partnerless = (tested.where(verdict).select(rows.columns) for verdict in (passes, ~passes))
+    joined = lookup(possible, table, on, how)
+    return stacked(joined, partnerless) if how == "left" else joined
+
+
 def within(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`."""
     return lookup(rows, others.select(*on).distinct(), on, "left_semi")
@@ -46,7 +69,9 @@ def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def full_outer(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A full outer join in three parts that can each be split. Both sides should be cheap to read again."""
+    """A full outer join; of large tables, in three parts that can each be split. Both should be cheap to read again."""
+    if fits_broadcast(left) and fits_broadcast(right):
+        return left.join(right, list(on), "full")
     return stacked(left.join(right, list(on)), without(left, right, on), without(right, left, on))
 
 

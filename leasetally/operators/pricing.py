@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from leasetally.functions.labels import CODE_SEPARATOR
 from leasetally.functions.money import line_total, or_zero
+from leasetally.operators.counting import countable, with_lease_codes
 from leasetally.operators.joins import lookup, replace_groups, within, without
+from leasetally.session import materialize
 
 PRICE_COLUMNS = ("type_code", "invoice_description", "price")
 
@@ -47,6 +49,21 @@ def with_listing(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return lookup(lines, listed_codes(prices), ["type_code"])
 
 
+def price_leases(
+    brand_leases: DataFrame, regional_clients: DataFrame, directory: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """The single leases that are counted, each with its customer, its code and that code's listing.
+
+    These are worked out once per brand, status and region, so that the lease rows go through one join, not three.
+    """
+    # Unlike plain columns, structs also match where both regions are null.
+    kind = F.struct("lease_status", "region")
+    leases = brand_leases.withColumn("kind", kind)
+    kinds = brand_leases.select("brand_key", "lease_status", "region").distinct().withColumn("kind", kind)
+    listed = with_listing(with_lease_codes(countable(kinds, regional_clients), directory), prices)
+    return lookup(leases, materialize(listed.drop("lease_status", "region")), ["kind", "brand_key"], "inner")
+
+
 def unpriced_codes(lines: DataFrame, prices: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The codes that the matrix does not list, and that would therefore never be invoiced."""
     used = lines.groupBy(*per, "customer", "type_code").agg(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import prefix_set, starts_with_any
-from leasetally.operators.joins import lookup, stacked
+from leasetally.operators.joins import lookup, sparse_lookup, stacked
 from leasetally.session import materialize
 
 
@@ -32,7 +32,7 @@ def split_brands(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
     """
     rule = F.col("rule")
     return (
-        lookup(leases, keyed_rules(split_rules), ["source_key"])
+        sparse_lookup(leases, keyed_rules(split_rules), ["source_key"])
         .where(rule.isNull() | qualifies(rule))
         .withColumn("brand_key", F.coalesce(rule["target_key"], "source_key"))
         .drop("rule")
@@ -44,7 +44,7 @@ def with_brand_keys(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
     rule_sets = keyed_rules(split_rules).groupBy("source_key").agg(F.collect_list("rule").alias("rules"))
     targets = F.sort_array(F.filter("rules", qualifies)["target_key"])
     return (
-        lookup(leases, rule_sets, ["source_key"])
+        sparse_lookup(leases, rule_sets, ["source_key"])
         .withColumn("brand_keys", F.coalesce(targets, F.array("source_key")))
         .drop("rules")
     )
@@ -81,7 +81,7 @@ def _move_once(leases: DataFrame, moves: DataFrame) -> DataFrame:
     rule, target = F.col("rule"), F.col("rule.target_key")
     goes_on = rule["splits"] & ~F.array_contains("visited", target)
     return (
-        lookup(leases, moves, ["brand_key"])
+        sparse_lookup(leases, moves, ["brand_key"])
         .where(rule.isNull() | qualifies(rule))
         .groupBy(
             "period_end",

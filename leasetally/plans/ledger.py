@@ -90,9 +90,7 @@ class Ledger:
 
     @cached_property
     def priced_leases(self) -> DataFrame:
-        """The single leases behind `lease_lines`, each with its code and that code's listing."""
-        counted = counting.countable(self.brand_leases, self.tables["regional_clients"])
-        return pricing.with_listing(counting.with_lease_codes(counted, self.directory), self.prices)
+        return pricing.price_leases(self.brand_leases, self.tables["regional_clients"], self.directory, self.prices)
 
     @cached_property
     def prior_sheet(self) -> DataFrame:

@@ -84,6 +84,12 @@ def working_tables() -> Iterator[None]:
             folder.remove()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast threshold. Runs no job."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs side by side, wait for all, and give their results or the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leasetally.audits.queries import top_variances
+from leasetally.audits import queries as audit_queries
 from leasetally.insights.queries import audit_sample
 from leasetally.operators import joins
 from leasetally.operators.charges import name_customers
 from leasetally.operators.customers import customer_directory
 from leasetally.operators.ordering import with_neighbour, with_ranking
 from leasetally.operators.routing import split_brands, with_brand_keys
+from leasetally.plans import queries as plan_queries
 from leasetally.plans.ledger import DEFAULT_AS_OF, Ledger
 from leasetally.sources.tables import Tables
-from tests.support.tables import bag, settings
+from leasetally.statements import statement
+from tests.support.tables import assert_matches_sql, bag, settings
 
 # Nothing is small enough to broadcast, and a few kilobytes make a large partition.
 CLUSTER_IN_MINIATURE = {
@@ -76,7 +78,34 @@ def test_a_key_with_a_third_of_the_rows_is_split(cluster, awkward_dir, plan_of,
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("query", [audit_sample, top_variances])
+@pytest.mark.parametrize(
+    "query",
+    [
+        plan_queries.brand_split,
+        plan_queries.nested_brand_split,
+        plan_queries.customer_summary,
+        audit_queries.lease_reconciliation,
+        audit_queries.duplicate_contracts,
+        audit_queries.unchanged_exports,
+        audit_queries.similar_exports,
+    ],
+)
+def test_results_are_the_same_when_no_table_can_be_broadcast(cluster, awkward_dir, query):
+    assert_matches_sql(query(cluster, awkward_dir), awkward_dir, statement(query.__name__))
+
+
+@pytest.mark.parametrize("words", [2, 2**20], ids=["overfull", "roomy"])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_key_filter_changes_no_result(cluster, monkeypatch, plan_of, how, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = cluster.range(5000).selectExpr("id", "nullif(string(id % 2000), '7') AS key")
+    table = cluster.range(100).selectExpr("nullif(string(id % 80 * 30), '0') AS key", "id AS value")
+    found = joins.sparse_lookup(rows, table, ["key"], how)
+    assert bag(found) == bag(rows.join(table, "key", how))
+    assert "filter_bits" in plan_of(found)
+
+
+@pytest.mark.parametrize("query", [audit_sample, audit_queries.top_variances])
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, plan_of, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, awkward_dir)))
 
