@@ -104,6 +104,22 @@ def _price(spark: SparkSession, options: argparse.Namespace) -> None:
     upkeep.store_priced_lines(_tables(spark, options), Store(spark, options.store), options.months)
 
 
+def _backup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the single leases behind the invoices of all months, or of some."""
+    upkeep.store_invoice_backup(_tables(spark, options), Store(spark, options.store), options.months)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the stored status history of every contract."""
+    upkeep.store_status_history(_tables(spark, options), Store(spark, options.store))
+
+
+def _load_offices(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load one kind of hand-kept file of many offices into a new table, and list the rejected files in the store."""
+    files = Folder(spark, options.folder, options.pattern).read()
+    office.load_listing_rejects(files, options.kind, Store(spark, options.store)).write.parquet(options.output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current while its input comes in."""
     _start_stream(_tables(spark, options), Store(spark, options.store), options).awaitTermination()
@@ -161,16 +177,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leasetally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     run_date = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the run date, which decides the month"}
+    tables_folder = {"required": True, "metavar": "FOLDER", "help": "the folder of the input tables"}
+    store_folder = {"required": True, "metavar": "FOLDER", "help": "where results are kept"}
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        added.add_argument("--tables", required=True, metavar="FOLDER", help="the folder of the input tables")
         return added
 
     def job(name: str, run: Callable) -> argparse.ArgumentParser:
         added = command(name, run)
-        added.add_argument("--store", required=True, metavar="FOLDER", help="where results are kept")
+        added.add_argument("--tables", **tables_folder)
+        added.add_argument("--store", **store_folder)
         added.add_argument("--inbox", metavar="FOLDER", help="workbooks in YYYY-MM folders, instead of the table")
         added.add_argument("--stored-prices", action="store_true", help="use the matrix that merge-prices keeps")
         added.add_argument(
@@ -189,7 +207,16 @@ def _parser() -> argparse.ArgumentParser:
     job("prepare", _prepare)
     job("merge-leases", _merge_leases)
     job("merge-prices", _merge_prices)
-    job("price", _price).add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
+    for monthly in (job("price", _price), job("backup", _backup)):
+        monthly.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="replace only these months")
+    job("history", _history)
+
+    loading = command("load-offices", _load_offices)
+    loading.add_argument("kind", choices=office.TABLE_OF_KIND)
+    loading.add_argument("folder", help="the folder below which the offices keep their files")
+    loading.add_argument("--pattern", default="*", help="a glob for the file names, such as 'prices*.xlsx'")
+    loading.add_argument("--store", **store_folder)
+    loading.add_argument("--output", required=True, metavar="FOLDER", help="write the rows here as Parquet")
 
     streaming = job("stream", _stream)
     streaming.add_argument("name", choices=STREAMS)
@@ -197,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
 
     querying = command("query", _query)
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
+    querying.add_argument("--tables", **tables_folder)
     querying.add_argument("--as-of", **run_date)
     querying.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet")
     commands.add_parser("list", help="List the queries.")

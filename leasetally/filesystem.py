@@ -31,6 +31,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def require(self, what: str) -> "Location":
         """This location, or an error that says `what` should have been here."""
         if not self.exists():

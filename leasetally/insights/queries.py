@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leasetally.functions.periods import latest_month
 from leasetally.insights import families, lifecycle, portfolio, revenue
-from leasetally.plans import catalog
+from leasetally.plans import catalog, upkeep
 from leasetally.plans.ledger import Ledger
-from leasetally.plans.trial import stored
+from leasetally.sources.store import Store
 from leasetally.sources.tables import Tables
 
 
@@ -27,7 +27,9 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lease_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored status history of every contract."""
-    return stored(catalog.STATUS_HISTORY, lifecycle.status_spells(Tables(spark, data_dir)["leases"]))
+    store = Store.scratch(spark)
+    upkeep.store_status_history(Tables(spark, data_dir), store)
+    return store.read(catalog.STATUS_HISTORY)
 
 
 def portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

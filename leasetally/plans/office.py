@@ -14,6 +14,7 @@ from leasetally.sources import offices
 from leasetally.sources.store import Store
 from leasetally.sources.tables import SCHEMAS, Tables, in_schema
 
+# The kinds of file that have a header, and so can be rejected.
 LOADERS = {"charges": offices.load_charges, "prices": offices.load_prices, "last_month": offices.load_last_month}
 # The input table that each kind of file stands in for.
 TABLE_OF_KIND = {"names": "customer_map", "charges": "extra_items", "prices": "prices", "last_month": "prior_detail"}
@@ -26,6 +27,8 @@ def files_of_kind(tables: Tables, kind: str) -> DataFrame:
 
 def load_listing_rejects(files: DataFrame, kind: str, store: Store) -> DataFrame:
     """Load files of one kind from any number of offices, and store the list of those that gave no rows."""
+    if kind == "names":
+        return offices.load_names(files)
     rows, rejected = LOADERS[kind](files)
     store.replace(catalog.REJECTED_OFFICE_FILES, rejected.withColumn("file_kind", F.lit(kind)), [kind])
     return rows

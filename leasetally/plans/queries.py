@@ -6,7 +6,6 @@ A query that stores its results does so in a scratch store, and returns what it
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leasetally.functions.periods import billing_month
 from leasetally.operators import intake, pricing, reports, routing
@@ -96,8 +95,9 @@ def unpriced_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single leases behind every counted line, for customers to check their invoices against."""
-    listing = Ledger.open(spark, data_dir).priced_leases
-    return stored(catalog.INVOICE_BACKUP, listing.withColumn("price", F.col("listed_price")))
+    store = Store.scratch(spark)
+    upkeep.store_invoice_backup(Tables(spark, data_dir), store)
+    return store.read(catalog.INVOICE_BACKUP)
 
 
 def rebill_at_dated_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
-"""Jobs between two closes: merging late exports and price changes, and pricing a month again."""
+"""Jobs between two closes: merging late exports and price changes, and refreshing the stored listings."""
 
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasetally.insights.lifecycle import status_spells
 from leasetally.operators.intake import Intake, accepted, with_origin
 from leasetally.operators.pricing import apply_price_changes, as_matrix
 from leasetally.plans import catalog
 from leasetally.plans.ledger import Ledger
 from leasetally.session import run_together
-from leasetally.sources.store import Store
+from leasetally.sources.store import Store, StoredTable
 from leasetally.sources.tables import Tables
 
 
@@ -42,4 +44,20 @@ def merge_price_changes(tables: Tables, store: Store) -> None:
 
 def store_priced_lines(tables: Tables, store: Store, months: Sequence[date] | None = None) -> None:
     """Price the given months, or all, and replace them in the stored lines. Other months are not rewritten."""
-    store.replace(catalog.PRICED_LINES, Ledger(tables, months).priced_lines, months or ())
+    _refresh(store, catalog.PRICED_LINES, Ledger(tables, months).priced_lines, months)
+
+
+def store_invoice_backup(tables: Tables, store: Store, months: Sequence[date] | None = None) -> None:
+    """List the single leases behind the counted lines of the given months, or of all."""
+    listing = Ledger(tables, months).priced_leases.withColumn("price", F.col("listed_price"))
+    _refresh(store, catalog.INVOICE_BACKUP, listing, months)
+
+
+def store_status_history(tables: Tables, store: Store) -> None:
+    """Rebuild every contract's status history from the stored exports."""
+    _refresh(store, catalog.STATUS_HISTORY, status_spells(tables["leases"]), None)
+
+
+def _refresh(store: Store, table: StoredTable, rows: DataFrame, months: Sequence[date] | None) -> None:
+    """Replace some months, or without `months` the whole table."""
+    store.replace(table, rows, store.held_parts(table) if months is None else months)

@@ -149,9 +149,9 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
                 cells[column] = value
                 if kind in VALUE_KINDS:
                     kinds[column] = VALUE_KINDS[kind]
-        if max(abs(row_no), 0, *map(abs, cells)) > LAST_ADDRESS:
-            raise ValueError(f"Row {row_no} has a cell outside any sheet")
         if cells:
+            if max(map(abs, (row_no, *cells))) > LAST_ADDRESS:
+                raise ValueError(f"Row {row_no} has a cell outside any sheet")
             yield row_no, cells, kinds
 
 

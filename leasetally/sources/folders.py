@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetally.filesystem import Location, listed_paths
+from leasetally.sources.tables import STREAM_OPTIONS
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -38,7 +39,7 @@ class Folder:
         if self.spark.conf.get(LISTING_TASKS_SETTING, None) is None:
             self.spark.conf.set(LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        return self._describe(reader.load(self._root, **self._options, **options))
+        return self._describe(reader.load(self._root, **(self._options | STREAM_OPTIONS | options)))
 
     def empty_files(self) -> DataFrame:
         """The files of zero bytes, which `watch` never delivers."""

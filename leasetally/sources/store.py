@@ -85,6 +85,11 @@ class Store:
         """Whether a partition was ever written, with or without rows."""
         return self._part_folder(table, part).exists()
 
+    def held_parts(self, table: StoredTable) -> list[str]:
+        """The partitions that were ever written, as text."""
+        folders = (self.root / table.name).matching(f"{table.part_column}=*")
+        return [str(folder).rpartition("=")[2] for folder in folders]
+
     def require(self, table: StoredTable, parts: Sequence | None = None) -> DataFrame:
         """`read` what an earlier job must have written."""
         (self.root / table.name).require(f"stored {table.name}")
@@ -110,9 +115,7 @@ class Store:
     def seed(self, table: StoredTable, rows: DataFrame) -> None:
         """Store the rows of those partitions that the table does not have yet."""
         self._publish(table)
-        folders = (self.root / table.name).matching(f"{table.part_column}=*")
-        held = [str(folder).rpartition("=")[2] for folder in folders]
-        self.replace(table, rows.where(~table.part_of_row().cast("string").isin(held)))
+        self.replace(table, rows.where(~table.part_of_row().cast("string").isin(self.held_parts(table))))
 
     def merge(
         self,

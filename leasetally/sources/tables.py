@@ -34,6 +34,8 @@ FORMATS = {
     "csv": {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
+# By default a file stream ignores files that were written more than a week before the newest one it has seen.
+STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
 
 def in_schema(rows: DataFrame, schema: str) -> DataFrame:
@@ -79,10 +81,11 @@ class Tables:
         is merged once and not piece by piece.
         """
         kind = self._format(name)
-        # A file stream takes a folder or a glob; the glob also covers a table that is a single file.
-        return self.spark.readStream.load(
-            f"{self.folder}/{{{name}}}.{kind}", kind, SCHEMAS[name], **FORMATS[kind], **options
-        )
+        path = f"{self.folder}/{name}.{kind}"
+        if Location(self.spark, path).is_file():
+            # A file stream takes only a folder or a glob.
+            path = f"{self.folder}/{{{name}}}.{kind}"
+        return self.spark.readStream.load(path, kind, SCHEMAS[name], **(FORMATS[kind] | STREAM_OPTIONS | options))
 
     def _format(self, name: str) -> str:
         if kind := self._find_format(name):

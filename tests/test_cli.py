@@ -11,7 +11,7 @@ from leasetally.cli import QUERIES, STREAMS, main
 from leasetally.plans import catalog
 from leasetally.statements import statement
 from tests.support import example
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import assert_matches_sql, bag
 from tests.support.workbooks import deliver, export, mailed, workbook
 
 
@@ -71,6 +71,25 @@ def test_the_inbox_jobs_and_the_backfill(run, tables_of, store, tmp_path):
     assert "Months closed: 2024-02-29" in run("backfill", *folders, "--through", "2024-02")
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "query"),
+    [("backup", catalog.INVOICE_BACKUP, "invoice_backup"), ("history", catalog.STATUS_HISTORY, "lease_status_spells")],
+)
+def test_a_rebuilt_listing_keeps_nothing_of_the_old_one(run, awkward_dir, tables_of, store, command, table, query):
+    one_month = tables_of(**example.INPUTS).folder
+    for folder in (awkward_dir, one_month):
+        run(command, "--tables", folder, "--store", store.root)
+    assert_matches_sql(store.read(table), one_month, statement(query))
+
+
+def test_the_files_of_several_offices_are_loaded_by_pattern(run, spark, store, tmp_path):
+    contents = {"a/charges.csv": b"Customer_File_Name,Description,Quantity\nk,Fee,1", "b/charges.csv": b"", "b/x": b""}
+    folder = deliver(tmp_path / "in", *({"file_path": path, "file_bytes": data} for path, data in contents.items()))
+    run("load-offices", "charges", folder, "--pattern", "*.csv", "--store", store.root, "--output", tmp_path / "out")
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([("a/charges.csv", "k", "Fee", "1")])
+    assert [row.file_path for row in store.read(catalog.REJECTED_OFFICE_FILES).collect()] == ["b/charges.csv"]
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_starts_and_catches_up_on_empty_tables(run, tables_of, store, tmp_path, name):
     run("stream", name, "--tables", tables_of().folder, "--store", store.root, "--inbox", tables_of().folder)

@@ -1,5 +1,6 @@
 """Each stream ends with the batch result, however its input is cut up and wherever it is stopped."""
 
+import os
 import random
 from collections import Counter
 
@@ -25,8 +26,11 @@ def tables(spark, awkward_dir):
 
 
 @pytest.fixture
-def run_with_a_stop(monkeypatch):
-    """Delivers shuffled rows in three lots. The stream fails after storing the second, and so must replay it."""
+def run_with_a_stop(monkeypatch, tmp_path):
+    """Delivers shuffled rows in three lots. The stream fails after storing the second, and so must replay it.
+
+    The third lot is dated years back, like files that are moved in long after they were written.
+    """
     merge = Store.merge
 
     def merge_and_fail(*arguments):
@@ -41,7 +45,10 @@ def run_with_a_stop(monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
             patch.setattr(Store, "merge", merge_and_fail)
             start().awaitTermination()
+        earlier = set(tmp_path.rglob("*"))
         deliver_lot(2, rows[2::3])
+        for path in set(tmp_path.rglob("*")) - earlier:
+            os.utime(path, (1e9, 1e9))
         start().awaitTermination()
 
     return run
@@ -76,6 +83,14 @@ def test_arrival_monitor(feed, store, awkward_dir):
     assert_matches_sql(store.read(leases.DAILY_ARRIVALS), awkward_dir, statement("stream_arrival_monitor"))
 
 
+def test_a_table_that_is_partitioned_by_month_streams_in_batches(spark, tables, store, awkward_dir, tmp_path):
+    tables["leases"].write.parquet(str(tmp_path / "leases.parquet"), partitionBy="period_end")
+    running = leases.keep_lease_register(Tables(spark, str(tmp_path)).stream("leases", maxFilesPerTrigger=3), store)
+    running.awaitTermination()
+    assert len(running.recentProgress) == 2
+    assert_matches_sql(leases.current_contracts(store), awkward_dir, statement("stream_lease_register"))
+
+
 def test_charges(feed, tables, store, awkward_dir):
     feed("extra_items", lambda stream: edits.accrue_charges(stream, tables, store))
     assert_matches_sql(store.read(edits.ACCRUALS), awkward_dir, statement("stream_extra_charges"))
