@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasetally.operators.joins import lookup, with_group_figures
+from leasetally.operators.components import connected_keys
+from leasetally.operators.joins import with_group_figures
 from leasetally.session import materialize
 
 
@@ -27,39 +28,3 @@ def customer_families(leases: DataFrame, split_rules: DataFrame, customer_map: D
     return with_group_figures(keys, ["family_key"], *figures).select(
         "source_key", "family_key", "key_count", "family_lease_rows"
     )
-
-
-def connected_keys(links: DataFrame) -> DataFrame:
-    """From pairs of linked keys, each key (`high`) with the least key that it is connected to (`low`).
-
-    This is the large-star, small-star method of Kiveris et al. (SoCC 2014). The number of passes grows with
-    the logarithm of a chain's length, the links never multiply, and a key's neighbours are never gathered.
-    """
-    links = materialize(_ordered(links, *links.columns))
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
-
-
-def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    different = pairs.where(F.col(one) != F.col(other))
-    return different.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct()
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's low end on to that key's own least neighbour."""
-    onward = links.groupBy("high").agg(F.min("low")).toDF("low", "onward")
-    return lookup(links, onward, ["low"]).select("high", F.coalesce("onward", "low").alias("low"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each key, and all its lesser neighbours, to the least of those."""
-    with_least = with_group_figures(links, ["high"], F.min("low").alias("least"))
-    return _ordered(with_least.select(F.explode(F.array("high", "low")).alias("key"), "least"), "key", "least")
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every key that links to a lesser one has no other link."""
-    ends = links.unpivot([], ["high", "low"], "end", "key")
-    tangled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
-    return ends.groupBy("key").agg(tangled.alias("tangled")).where("tangled").isEmpty()

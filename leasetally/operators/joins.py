@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasetally.session import fits_broadcast
+from leasetally.session import fits_broadcast, task_count
 
 ROWS_PER_SALT = 32
 # A key filter has at most this many 64-bit words. Holding 10 million keys, it still stops nine in ten others.
@@ -77,7 +77,7 @@ def full_outer(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal rows to all tasks before they multiply. Going by their present size, Spark would keep them in one."""
-    return rows.repartition(_task_count(rows), *by)
+    return rows.repartition(task_count(rows.sparkSession), *by)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], key_rows: Column) -> DataFrame:
@@ -86,7 +86,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], key_rows:
     `key_rows` tells from the join columns about how many rows a key has. Its left rows are dealt into small
     lots, at most one per task, and its right rows are repeated for each lot.
     """
-    salts = F.least(F.ceil(key_rows / ROWS_PER_SALT), F.lit(_task_count(left)))
+    salts = F.least(F.ceil(key_rows / ROWS_PER_SALT), F.lit(task_count(left.sparkSession)))
     dealt = left.withColumn("salt", F.pmod(F.xxhash64(*left.columns), salts))
     repeated = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     key = [*on, "salt"]
@@ -96,8 +96,3 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], key_rows:
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Add aggregates over each row's group, where a window would bring the whole group into one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*figures), keys)
-
-
-def _task_count(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -15,7 +15,7 @@ from leasetally.session import materialize
 
 def with_neighbour(rows: DataFrame, group: Sequence[str], order: Sequence[str], later: bool = False) -> DataFrame:
     """Add `neighbour`: the `order` columns of the row just before in its group, or with `later` just after."""
-    slices = _sliced(rows, [*group, *order])
+    slices = in_slices(rows, [*group, *order])
     position = F.struct(*order)
     facing_end, step = (F.min, F.lead) if later else (F.max, F.lag)
     across_slices = (
@@ -35,7 +35,7 @@ def with_neighbour(rows: DataFrame, group: Sequence[str], order: Sequence[str],
 def with_ranking(rows: DataFrame, group: Sequence[str], value: str, ties: Sequence[str]) -> DataFrame:
     """Add `place` by falling `value`, the `running_sum` of it down to that place, and its `group_sum`."""
     order = [F.desc(value), *ties]
-    slices = _sliced(rows, [*group, *order])
+    slices = in_slices(rows, [*group, *order])
     whole = Window.partitionBy(*group)
     earlier = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.groupBy(*group, "slice").agg(
@@ -54,6 +54,9 @@ def with_ranking(rows: DataFrame, group: Sequence[str], value: str, ties: Sequen
     )
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range boundaries come from a sample, so the slices are materialized to stay the same for every reader."""
+def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `slice`, which numbers consecutive, about equal ranges of the rows in `order`.
+
+    Range boundaries come from a sample, so the slices are materialized to stay the same for every reader.
+    """
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))

@@ -15,6 +15,7 @@ from leasetally.errors import MissingInputError
 from leasetally.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # No result depends on these settings; they help with hot keys, planning time and long-running streams.
 RECOMMENDED_SETTINGS = {
@@ -84,6 +85,22 @@ def working_tables() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's jobs as each ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its cores, or the session's shuffle partitions if they are more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's broadcast threshold. Runs no job."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -33,6 +33,8 @@ def tidy_working_tables() -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1.", 2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
