@@ -65,10 +65,10 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table."""
+    """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
