@@ -36,21 +36,22 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     the same result, and no other column is read, so nulls there do not matter. A column `secrets` is replaced.
     An empty table gives an empty result.
     """
-    pass_marks = _pass_marks(docs, false_discovery_rate)
-    text = F.coalesce("text", F.lit(""))
-    found = [_of_kind(kind, _known_shape(text, *shape)) for kind, shape in PATTERNS.items()]
-    if pass_marks:
-        found.append(_of_kind("random", _random_tokens(text, pass_marks)))
-    in_order = F.sort_array(F.concat(*found))
-    return docs.withColumn("secrets", F.transform(in_order, lambda span: span.dropFields("rank")))
+    return docs.withColumn("secrets", _secrets_in(docs, false_discovery_rate))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate: float = 0.05) -> DataFrame:
     """The same rows and columns, with `mask` in place of each stretch of `text` that `scan_secrets` finds."""
-    scanned = scan_secrets(docs.select("text", F.struct("*").alias("row")), false_discovery_rate)
-    redacted = bind(F.col("secrets"), lambda spans: F.when(F.size(spans) > 0, _masked(F.col("text"), spans, mask)))
-    rows = scanned.select(F.inline(F.array(F.col("row").withField("text", F.coalesce(redacted, "text")))))
-    return rows.toDF(*docs.columns)
+    text, secrets = F.col("text"), _secrets_in(docs, false_discovery_rate)
+    redacted = bind(secrets, lambda spans: F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(text))
+    return docs.withColumn("text", redacted)
+
+
+def _secrets_in(docs: DataFrame, false_discovery_rate: float) -> Column:
+    text = F.coalesce("text", F.lit(""))
+    found = [_of_kind(kind, _known_shape(text, *shape)) for kind, shape in PATTERNS.items()]
+    if pass_marks := _pass_marks(docs, false_discovery_rate):
+        found.append(_of_kind("random", _random_tokens(text, pass_marks)))
+    return F.transform(F.sort_array(F.concat(*found)), lambda span: span.dropFields("rank"))
 
 
 def _pass_marks(docs: DataFrame, rate: float) -> dict[str, int]:
@@ -60,10 +61,10 @@ def _pass_marks(docs: DataFrame, rate: float) -> dict[str, int]:
     bar for short tokens only. All tokens are counted; the counts are bounded by encodings, octaves and grades.
     """
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)).alias("token"))
-    tested = tokens.select(F.inline(F.array(_tested(F.col("token")))))
     families = defaultdict(dict)
-    for family, grade, count in tested.groupBy("family", "grade").count().dropna().collect():
-        families[family][grade] = count
+    for test, count in tokens.select(_tested(F.col("token")).alias("test")).groupBy("test").count().collect():
+        if test:
+            families[test.family][test.grade] = count
     marks = {}
     for family, counts in families.items():
         reported, total = 0, sum(counts.values())
