@@ -12,14 +12,14 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.session import materialize
 
 PROSE_MARKS = ".,;:'\"()-?"
-WEIGHT_DECAY = 0.002
-STEPS, LEARNING_RATE, MOMENTUM = 600, 0.05, 0.9
+WEIGHT_DECAY = 0.001
+STEPS, LEARNING_RATE, MOMENTUM = 600, 0.1, 0.9
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,9 @@ class QualityModel:
     prior: float
 
     def score(self, text: str | None) -> float:
-        found = signals(text)
-        return 0.0 if found is None else float(_sigmoid((_features(found, self.usual, self.scale) * self.weights).sum()))
+        if (found := signals(text)) is None:
+            return 0.0
+        return float(_sigmoid((_features(found, self.usual, self.scale) * self.weights).sum()))
 
 
 def fit_quality_model(
@@ -60,18 +61,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Only the text is read, and all of it, so repeated texts get the same score and nulls elsewhere do not matter.
     A null or blank text scores 0. A column `score` is replaced, and an empty table gives an empty result.
     """
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(text.as_py()) for text in texts], pa.float64())
-
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn("score", _score(model))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, least_score: float) -> DataFrame:
     """The rows of `docs`, unchanged, that score at least `least_score`."""
-    scored = score_quality(docs.select("text", F.struct("*").alias("row")), model)
-    return scored.where(F.col("score") >= least_score).select("row.*")
+    return docs.where(_score(model) >= least_score)
 
 
 def signals(text: str | None) -> np.ndarray | None:
@@ -85,7 +80,7 @@ def signals(text: str | None) -> np.ndarray | None:
     letters, digits, spaces = np.strings.isalpha(symbols), np.strings.isdigit(symbols), np.strings.isspace(symbols)
     marks = sum(map(text.count, PROSE_MARKS))
     # The constants pull the shares of very short texts, which say little, towards zero.
-    characters, word_count = len(text) + 50, len(words) + 10
+    characters, word_count = len(text) + 20, len(words) + 4
     return np.array([
         counts[np.strings.isupper(symbols)].sum() / characters,
         counts[digits].sum() / characters,
@@ -130,6 +125,14 @@ def minimise_pu_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float
     return _descend(gradient, positives.shape[1])
 
 
+def _score(model: QualityModel) -> Column:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(text.as_py()) for text in texts], pa.float64())
+
+    return score("text")
+
+
 def _samples(docs: DataFrame, trusted: DataFrame, size: int, seed: int) -> list[np.ndarray]:
     """The signals of the positive and the unlabelled sample. Only ids are joined, and at most 2 * size broadcast."""
 
@@ -139,8 +142,9 @@ def _samples(docs: DataFrame, trusted: DataFrame, size: int, seed: int) -> list[
 
     ids = docs.select("doc_id").dropna()
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    positives = ids.join(trusted.select("doc_id"), "doc_id", "left_semi").orderBy(draw).limit(size)
-    chosen = positives.withColumn("positive", F.lit(True)).union(ids.orderBy(draw).limit(size).select("*", F.lit(False)))
+    positives = ids.join(trusted.select("doc_id"), "doc_id", "left_semi").withColumn("positive", F.lit(True))
+    unlabelled = ids.withColumn("positive", F.lit(False))
+    chosen = positives.orderBy(draw).limit(size).union(unlabelled.orderBy(draw).limit(size))
     roles = materialize(chosen.groupBy("doc_id").agg(F.collect_set("positive").alias("roles")))
     drawn = docs.select("doc_id", "text").join(F.broadcast(roles), "doc_id").withColumn("signals", signals_of("text"))
     rows = sorted(drawn.groupBy(draw, "roles").agg(F.max("signals").alias("signals")).dropna().collect())
