@@ -40,10 +40,12 @@ def reconcile_leases(
         .withColumn("is_copy", F.coalesce(F.col("copy_no") > 0, F.lit(False)))
         .groupBy(*EXPORT, "brand_key", "lease_status", "region", "is_copy")
         .count()
+        # Left without a brand, the dropped rows of all clients would meet in one task of the lookups.
+        .withColumns({"is_dropped": F.col("brand_key").isNull(), "brand_key": F.coalesce("brand_key", "source_key")})
     )
     coded = with_lease_codes(with_billed_region(counted, regional_clients), directory, how="left")
     fate = (
-        F.when(F.col("brand_key").isNull(), "dropped")
+        F.when(F.col("is_dropped"), "dropped")
         .when(F.col("customer").isNull(), "unmapped")
         .when(F.col("lease_status").isNull(), "no_status")
         .when(lacks_region(), "no_region")

@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 from types import ModuleType
 
@@ -17,14 +18,15 @@ from leasetally.errors import InputError, MissingInputError
 from leasetally.functions.periods import billing_month, month_range
 from leasetally.insights import queries as insight_queries
 from leasetally.models import queries as model_queries
-from leasetally.plans import catalog, close, office, stages, steps, upkeep
+from leasetally.plans import catalog, close, office, office_close, stages, steps, upkeep
 from leasetally.plans import queries as plan_queries
 from leasetally.plans.ledger import Ledger
+from leasetally.plans.terms import USUAL_TERMS, Terms
 from leasetally.session import build_session, working_tables
 from leasetally.sources.folders import Folder, Inbox
 from leasetally.sources.store import Store
 from leasetally.sources.tables import SCHEMAS, Tables, no_rows
-from leasetally.sources.upload import upload_folder
+from leasetally.sources.upload import upload_file
 from leasetally.streaming import edits, leases, workbooks
 from leasetally.streaming import queries as stream_queries
 
@@ -65,28 +67,49 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _close(spark: SparkSession, options: argparse.Namespace) -> None:
     """Close one month, from its exports to the invoice upload, resuming after its last finished stage."""
-    month, store = billing_month(options.as_of), Store(spark, options.store)
+    month, store = billing_month(options.as_of, options.cutoff_days), Store(spark, options.store)
     files = {kind: Folder(spark, path).read() for kind in office.TABLE_OF_KIND if (path := getattr(options, kind))}
     tables = office.with_office_files(_tables(spark, options), files, month)
     if options.exports:
         tables = tables.using(workbooks=Folder(spark, options.exports).read().withColumn("period_end", F.lit(month)))
-    done = close.close_month(tables, store, options.as_of, options.stage)
+    done = close.close_month(tables, store, options.as_of, options.stage, _terms(options), "last_month" in files, print)
     print(f"Stages run for {month}: {', '.join(done) or 'none, the month is closed'}")
     if "upload" in done:
-        print(f"The upload is in {upload_folder(store, month)}")
+        print(f"The upload is {upload_file(store, month)}")
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Close all months of the stored exports, from the first unfinished one on."""
-    closed = close.backfill(_tables(spark, options), Store(spark, options.store), options.through)
+    store = Store(spark, options.store)
+    closed = close.backfill(_tables(spark, options), store, options.through, terms=_terms(options))
     print(f"Months closed: {', '.join(map(str, closed)) or 'none'}")
+    print(f"Left out of them: {close.tally_warnings(store, closed)}")
+
+
+def _adjust(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge late workbooks, restate the invoiced months, and store the charges and credits that put them right."""
+    restated = close.adjust_for_late_exports(_tables(spark, options), Store(spark, options.store), _terms(options))
+    print(f"Months restated: {', '.join(map(str, restated)) or 'none'}")
+
+
+def _close_offices(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Close one month for every office from its own files, through to one upload each."""
+    files, store = Inbox(spark, options.folder).read(), Store(spark, options.store)
+    office_close.close_offices(office_close.with_file_kinds(files), files, store, options.as_of, _terms(options))
+    unclosed = store.read(office_close.UNCLOSED_OFFICES, [billing_month(options.as_of, options.cutoff_days)])
+    print(f"Offices that could not be closed: {unclosed.select('office').distinct().count()}")
+
+
+def _report_sheets(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the three reports of every hand-edited detail workbook in a folder."""
+    office_close.report_edited_sheets(Folder(spark, options.folder, options.pattern).read(), Store(spark, options.store))
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take in the mailed workbooks of all months."""
-    tables = _tables(spark, options)
-    taken_in = stages.prepare_inbox(tables["workbooks"], tables["split_rules"], Store(spark, options.store))
-    print(f"Lease workbooks taken in: {taken_in}")
+    tables, store = _tables(spark, options), Store(spark, options.store)
+    print(f"Lease workbooks taken in: {stages.prepare_inbox(tables['workbooks'], tables['split_rules'], store)}")
+    print(f"Files in no month's folder: {store.read(catalog.STRAY_FILES).count()}")
 
 
 def _merge_leases(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,12 +124,12 @@ def _merge_prices(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _price(spark: SparkSession, options: argparse.Namespace) -> None:
     """Price the lines of all months, or of some again, and store them."""
-    upkeep.store_priced_lines(_tables(spark, options), Store(spark, options.store), options.months)
+    upkeep.store_priced_lines(_tables(spark, options), Store(spark, options.store), options.months, _terms(options))
 
 
 def _backup(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the single leases behind the invoices of all months, or of some."""
-    upkeep.store_invoice_backup(_tables(spark, options), Store(spark, options.store), options.months)
+    upkeep.store_invoice_backup(_tables(spark, options), Store(spark, options.store), options.months, _terms(options))
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -145,7 +168,7 @@ def _start_stream(tables: Tables, store: Store, options: argparse.Namespace) ->
                 raise MissingInputError("The workbooks stream watches a folder; give --inbox.")
             return workbooks.take_in_workbooks(Inbox(store.spark, options.inbox), tables, store, options.every)
         case "bills":
-            return leases.keep_running_bills(tables.stream("leases"), tables, store, options.every)
+            return leases.keep_running_bills(tables.stream("leases"), tables, store, options.every, _terms(options))
         case "register":
             return leases.keep_lease_register(tables.stream("leases"), store, options.every)
         case "arrivals":
@@ -164,10 +187,14 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if options.inbox:
         given["workbooks"] = Inbox(spark, options.inbox).read()
     if options.stored_prices:
-        given["prices"] = Store(spark, options.store).require(catalog.PRICE_MATRIX)
+        given["prices"] = upkeep.stored_prices(Store(spark, options.store))
     return Tables(spark, options.tables, **given)
 
 
+def _terms(options: argparse.Namespace) -> Terms:
+    return Terms(options.memo, tuple(options.domestic_regions), options.cutoff_days)
+
+
 def _month(text: str) -> date:
     first_day = date.fromisoformat(f"{text}-01")
     return month_range(first_day, first_day)[0]
@@ -185,10 +212,18 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    def job(name: str, run: Callable) -> argparse.ArgumentParser:
+    def billing(name: str, run: Callable) -> argparse.ArgumentParser:
         added = command(name, run)
-        added.add_argument("--tables", **tables_folder)
+        added.set_defaults(**asdict(USUAL_TERMS))
         added.add_argument("--store", **store_folder)
+        added.add_argument("--memo", help="the memo on every invoice line")
+        added.add_argument("--domestic-regions", nargs="+", metavar="REGION", help="the regions billed as domestic")
+        added.add_argument("--cutoff-days", type=int, metavar="N", help="a run in a month's last N days bills it")
+        return added
+
+    def job(name: str, run: Callable) -> argparse.ArgumentParser:
+        added = billing(name, run)
+        added.add_argument("--tables", **tables_folder)
         added.add_argument("--inbox", metavar="FOLDER", help="workbooks in YYYY-MM folders, instead of the table")
         added.add_argument("--stored-prices", action="store_true", help="use the matrix that merge-prices keeps")
         added.add_argument(
@@ -204,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
         closing.add_argument(f"--{kind.replace('_', '-')}", metavar="FILE", help=f"a hand-kept file instead of {table}")
 
     job("backfill", _backfill).add_argument("--through", type=_month, metavar="YYYY-MM", help="the last month to close")
+    job("adjust", _adjust)
     job("prepare", _prepare)
     job("merge-leases", _merge_leases)
     job("merge-prices", _merge_prices)
@@ -218,6 +254,15 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--store", **store_folder)
     loading.add_argument("--output", required=True, metavar="FOLDER", help="write the rows here as Parquet")
 
+    offices = billing("close-offices", _close_offices)
+    offices.add_argument("folder", help="holds offices/OFFICE/ with names, charges, prices, last_month and inbox/")
+    offices.add_argument("--as-of", required=True, **run_date)
+
+    sheets = command("report-sheets", _report_sheets)
+    sheets.add_argument("folder", help="the folder below which the workbooks lie, or one workbook")
+    sheets.add_argument("--pattern", default="*.xlsx", help="a glob for the file names")
+    sheets.add_argument("--store", **store_folder)
+
     streaming = job("stream", _stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, stop when caught up")

@@ -1,16 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can use."""
 
-from urllib.parse import unquote
+from collections.abc import Iterable
+from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from leasetally.errors import MissingInputError
 
-
-def listed_paths(scan: DataFrame) -> list[str]:
-    """`scan.inputFiles()` as plain paths, fetched from the JVM at once instead of with one call per file."""
-    uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
-    return [unquote(uri).replace(":///", ":/", 1) for uri in uris.split("\n") if uri]
+COPY_BUFFER_BYTES = 2**20
 
 
 class Location:
@@ -34,6 +31,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def require(self, what: str) -> "Location":
         """This location, or an error that says `what` should have been here."""
         if not self.exists():
@@ -45,10 +46,6 @@ class Location:
         found = self._files.globStatus((self / pattern)._path) or []
         return [self / name for name in sorted(status.getPath().getName() for status in found)]
 
-    def rename(self, target: "Location") -> None:
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"Could not rename {self} to {target}")
-
     def remove(self) -> None:
         """Only for folders that this run made under a name of its own."""
         self._files.delete(self._path, True)
@@ -57,15 +54,30 @@ class Location:
         """The text of a short note, empty if it was never written."""
         if not self.exists():
             return ""
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._plain_files().open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_note(self, text: str) -> None:
-        stream = self._files.create(self._path, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.publish(text, [])
+
+    def publish(self, heading: str, parts: Iterable["Location"]) -> None:
+        """Make this file a heading followed by the bytes of other files.
+
+        It is written under a hidden name and then renamed, so a stop leaves an earlier file as it was.
+        """
+        hadoop, files = self._spark._jvm.org.apache.hadoop, self._plain_files()
+        draft = hadoop.fs.Path(self._path.getParent(), f".{self._path.getName()}.draft")
+        with closing(files.create(draft, True)) as stream:
+            stream.write(heading.encode())
+            for part in parts:
+                with closing(part._files.open(part._path)) as source:
+                    hadoop.io.IOUtils.copyBytes(source, stream, COPY_BUFFER_BYTES)
+        # Where a plain rename refuses to replace a file, as on HDFS, it has to be asked for.
+        if not files.rename(draft, self._path):
+            replacing = self._spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+            replacing[0] = hadoop.fs.Options.Rename.OVERWRITE
+            hadoop.fs.FileContext.getFileContext(draft.toUri(), files.getConf()).rename(draft, self._path, replacing)
+
+    def _plain_files(self):
+        """The file system without Hadoop's local checksum files, which cannot be renamed in one step with their file."""
+        return self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files

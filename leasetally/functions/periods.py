@@ -25,6 +25,11 @@ def month_before(day: date) -> date:
     return day.replace(day=1) - timedelta(days=1)
 
 
+def month_after(day: date) -> date:
+    """The last day of the month after the one that `day` is in."""
+    return month_before(day.replace(day=1) + timedelta(days=62))
+
+
 def month_range(first: date, last: date) -> list[date]:
     """Every calendar month from that of `first` through that of `last`."""
     numbers = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)

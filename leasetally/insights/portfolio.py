@@ -55,8 +55,8 @@ def distinct_contracts(leases: DataFrame, precision: int = SKETCH_PRECISION) ->
     )
 
 
-def expiry_schedule(priced_leases: DataFrame, month: Column) -> DataFrame:
-    """When the leases billed in `month` expire, per customer, and the monthly fees that end with them.
+def expiry_schedule(priced_leases: DataFrame) -> DataFrame:
+    """When the leases billed in one month expire, per customer, and the monthly fees that end with them.
 
     A `span` is a quarter, 'expired' or 'open-ended'. `fees_remaining` is what is left once that span has passed.
     """
@@ -68,8 +68,7 @@ def expiry_schedule(priced_leases: DataFrame, month: Column) -> DataFrame:
         .rowsBetween(1, Window.unboundedFollowing)
     )
     return (
-        priced_leases.where(F.col("period_end") == month)
-        .groupBy("customer", F.coalesce(span, F.lit("open-ended")).alias("span"))
+        priced_leases.groupBy("customer", F.coalesce(span, F.lit("open-ended")).alias("span"))
         .agg(
             F.count("*").alias("lease_rows"),
             sum_amount("unit_charge").alias("monthly_fees"),

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leasetally.functions.periods import latest_month
 from leasetally.insights import families, lifecycle, portfolio, revenue
 from leasetally.plans import catalog, upkeep
 from leasetally.plans.ledger import Ledger
@@ -44,8 +43,8 @@ def approx_distinct_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lease_expiry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each customer's present monthly fees run off, quarter by quarter, as its leases expire."""
-    ledger = Ledger.open(spark, data_dir)
-    return portfolio.expiry_schedule(ledger.priced_leases, latest_month(ledger.tables["leases"]))
+    tables = Tables(spark, data_dir)
+    return portfolio.expiry_schedule(Ledger(tables, catalog.LEASES.parts_in(tables["leases"])[-1:]).priced_leases)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

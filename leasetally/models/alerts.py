@@ -1,4 +1,4 @@
-"""The month's unusual lines, judged by each code's own recent sheets and ranked by the money involved."""
+"""The month's unusual lines, judged by each code's own past sheets and ranked by the money involved."""
 
 from datetime import date
 
@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.money import PRICE, line_total, or_zero, round_money
-from leasetally.functions.periods import month_before, shift_months
+from leasetally.functions.periods import month_before, month_number
 from leasetally.operators.ordering import with_ranking
 from leasetally.operators.pricing import with_listing
 
-HISTORY_MONTHS = 6
+# Every past month counts towards a code's norms, each this much as the month after it, down to the least weight.
+MONTHLY_DECAY, LATEST_WEIGHT, LEAST_WEIGHT = 0.75, 100, 1
+# A code is regular if it was billed in each of so many latest months.
+REGULAR_MONTHS = 6
 # A figure is unusual beyond this many standard deviations, estimated from the quartiles.
 DEVIATIONS = 4
 QUARTILE_RANGE_PER_DEVIATION = 1.349
@@ -21,19 +24,21 @@ PRICE_SLACK_SHARE = 0.2
 
 
 def code_norms(sheets: DataFrame, month: date) -> DataFrame:
-    """Each code's usual quantity and price in the months before `month`, and how far they may normally move."""
-    first = shift_months(F.lit(month), -HISTORY_MONTHS)
+    """Each code's usual quantity and price in all months before `month`, and how far they may normally move."""
     billed = (
-        sheets.where(F.col("period_end").between(first, month_before(month)))
+        sheets.where(F.col("period_end") <= month_before(month))
         .where(F.col("type_code").isNotNull() & (F.col("quantity") != 0))
         .groupBy("type_code", "period_end")
         .agg(F.min("customer").alias("customer"), F.sum("quantity").alias("quantity"), F.max("price").alias("price"))
     )
-    quantity, price = (F.percentile(name, [0.25, 0.5, 0.75]) for name in ("quantity", "price"))
+    age = month_number(F.lit(month)) - month_number("period_end")
+    weight = F.greatest(F.round(LATEST_WEIGHT * F.pow(MONTHLY_DECAY, age - 1)), F.lit(LEAST_WEIGHT)).cast("int")
+    quantity, price = (F.percentile(name, [0.25, 0.5, 0.75], weight) for name in ("quantity", "price"))
     scale = DEVIATIONS / QUARTILE_RANGE_PER_DEVIATION
     return billed.groupBy("type_code").agg(
         F.min("customer").alias("past_customer"),
         F.count("*").alias("months_billed"),
+        (F.count_if(age <= REGULAR_MONTHS) == REGULAR_MONTHS).alias("regular"),
         quantity[1].alias("usual_quantity"),
         price[1].cast(PRICE).alias("usual_price"),
         F.greatest(
@@ -62,7 +67,7 @@ def unusual_lines(lines: DataFrame, prices: DataFrame, sheets: DataFrame, month:
         "price_lost": has_lines & F.col("listed_price").isNull() & (F.col("usual_price") > 0),
         "priced_twice": (F.col("price_rows") > 1) & (F.col("unit_charge") != F.col("listed_price")),
         "large_new_code": F.col("months_billed").isNull() & (F.abs("quantity") > QUANTITY_SLACK),
-        "regular_code_missing": ~has_lines & (F.col("months_billed") == HISTORY_MONTHS),
+        "regular_code_missing": ~has_lines & F.col("regular"),
     }
     usual_total = line_total(F.col("usual_quantity").cast("decimal(19,1)"), "usual_price")
     alerts = compared.select(

@@ -2,7 +2,7 @@
 
 Last month's bill is a poor forecast because it holds one-off charges and mistakes. So each code keeps its last
 amount only while that lies near the median of its last three months, and falls back on the median otherwise.
-How near, and how fast bills grow, is learned by forecasting the three months before.
+How near, and how fast bills grow, is learned by forecasting from every earlier month whose outcome is known.
 """
 
 from decimal import Decimal
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.money import sum_amount
-from leasetally.functions.periods import latest_month, month_number, shift_months
+from leasetally.functions.periods import latest_month, shift_months
 from leasetally.insights.revenue import customer_lines
 from leasetally.session import materialize
 
@@ -25,10 +25,10 @@ GROWTH_RATES = tuple(map(Decimal, ("0", "-0.002", "0.002", "-0.005", "0.005", "-
 def held_out_forecast(sheets: DataFrame) -> DataFrame:
     """Forecast the last three billed months from those before, beside what was billed and the last bill before."""
     latest = latest_month(sheets)
-    start, trial_start = shift_months(latest, -HORIZON), shift_months(latest, -2 * HORIZON)
-    recent = sheets.where(F.col("period_end") >= shift_months(trial_start, RECENT_MONTHS[0]))
-    cases = materialize(_cases(recent, F.array(start, trial_start)))
-    tolerance_no, growth_no = _best_settings(cases.where(F.col("start") == trial_start))
+    start, last_trial = shift_months(latest, -HORIZON), shift_months(latest, -2 * HORIZON)
+    is_trial = F.col("start") <= last_trial
+    cases = materialize(_cases(sheets, is_trial | (F.col("start") == start)))
+    tolerance_no, growth_no = _best_settings(cases.where(is_trial))
     return cases.where(F.col("start") == start).select(
         "customer",
         shift_months("start", F.col("months_ahead")).alias("period_end"),
@@ -38,17 +38,18 @@ def held_out_forecast(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _cases(sheets: DataFrame, starts: Column) -> DataFrame:
+def _cases(sheets: DataFrame, is_wanted: Column) -> DataFrame:
     """Per start month, customer billed in it and month ahead: what was billed, and the level under each tolerance."""
-    offset = month_number("period_end") - month_number("start")
+    offset = F.col("offset")
 
     def billed(months_later: int) -> Column:
         return sum_amount(F.when(offset == months_later, F.col("total")))
 
     codes = (
         customer_lines(sheets)
-        .withColumn("start", F.explode(starts))
-        .where(offset.between(RECENT_MONTHS[0], HORIZON))
+        .withColumn("offset", F.explode(F.sequence(F.lit(RECENT_MONTHS[0]), F.lit(HORIZON))))
+        .withColumn("start", shift_months("period_end", -offset))
+        .where(is_wanted)
         .groupBy("start", "customer", "type_code")
         .agg(
             billed(0).alias("last"),

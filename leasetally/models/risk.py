@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from leasetally.operators.intake import EXPORT
 from leasetally.operators.joins import lookup
 from leasetally.session import materialize
 
-# A feature's values are hashed into this many slots, so an open vocabulary cannot grow the model.
-SLOTS_PER_FEATURE = 512
+# The features' values are hashed into a sparse vector of this many slots, so an open vocabulary cannot grow the model.
+FEATURE_SLOTS = 4096
 REGULARIZATION = 1e-4
 MAX_ITERATIONS = 25
 
@@ -98,18 +100,15 @@ def score_latest_month(examples: DataFrame, features: Sequence[str], outcome: st
     if hits in (0, cases):
         return current.withColumn("risk", F.lit((hits + 1) / (cases + 2)))
 
-    slots = [
-        place * SLOTS_PER_FEATURE + F.pmod(F.hash(feature), SLOTS_PER_FEATURE) for place, feature in enumerate(features)
-    ]
-    all_slots = F.sequence(F.lit(0), F.lit(len(features) * SLOTS_PER_FEATURE - 1))
-    one_hot = array_to_vector(F.transform(all_slots, lambda slot: F.array_contains("slots", slot).cast("double")))
+    # As text, a missing value is a category like any other.
+    categories = {f"{feature}_text": F.to_json(F.array(feature)) for feature in features}
+    hasher = FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=FEATURE_SLOTS)
     regression = LogisticRegression(
         weightCol="weight", regParam=REGULARIZATION, standardization=False, maxIter=MAX_ITERATIONS
     )
-    model = regression.fit(past.withColumn("slots", F.array(*slots)).withColumn("features", one_hot))
-    coefficients = F.lit(model.coefficients.toArray())
-    log_odds = sum((coefficients[slot] for slot in slots), F.lit(model.intercept))
-    return current.withColumn("risk", F.round(1 / (1 + F.exp(-log_odds)), 6))
+    model = Pipeline(stages=[hasher, regression]).fit(past.withColumns(categories))
+    risk = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return model.transform(current.withColumns(categories)).select(*current.columns, risk.alias("risk"))
 
 
 def _clamped(number: Column, low: int, high: int) -> Column:

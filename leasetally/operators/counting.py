@@ -1,6 +1,7 @@
 """From lease rows to coded billing lines.
 
-Leases are counted before anything is looked up, so only a few rows per client and month cross a shuffle.
+Leases are counted before anything is looked up, so only a few rows per client and month cross a shuffle. No brand
+is hot among those, so the lookups are plain joins that share one shuffle.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import DOMESTIC_REGIONS, lease_line_type, lease_type_code
-from leasetally.operators.joins import lookup
+from leasetally.operators.routing import split_tallied
 
 COUNT_KEY = ("period_end", "brand_key", "lease_status", "region")
 LINE_COLUMNS = ("period_end", "origin", "customer", "line_type", "type_code", "quantity")
@@ -18,7 +19,7 @@ LINE_COLUMNS = ("period_end", "origin", "customer", "line_type", "type_code", "q
 def with_billed_region(rows: DataFrame, regional_clients: DataFrame) -> DataFrame:
     """Add `regional`, and blank the region of brands that are not billed by it."""
     listed = regional_clients.select(F.col("source_key").alias("brand_key"), F.lit(True).alias("regional"))
-    return lookup(rows, listed, ["brand_key"]).withColumns({
+    return rows.join(listed, "brand_key", "left").withColumns({
         "region": F.when(F.col("regional"), F.col("region")),
         "regional": F.col("regional").isNotNull(),
     })
@@ -34,9 +35,10 @@ def countable(rows: DataFrame, regional_clients: DataFrame) -> DataFrame:
     return with_billed_region(rows, regional_clients).where(F.col("lease_status").isNotNull() & ~lacks_region())
 
 
-def count_rows(brand_leases: DataFrame) -> DataFrame:
+def count_rows(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
     """Count all of each brand's rows by status and region. Repeated contracts count each time."""
-    return brand_leases.groupBy(*COUNT_KEY).agg(F.count("*").alias("quantity"))
+    tallies = split_tallied(leases, split_rules, ["period_end", "lease_status", "region"])
+    return tallies.groupBy(*COUNT_KEY).agg(F.sum("lease_rows").alias("quantity"))
 
 
 def billable_counts(row_counts: DataFrame, regional_clients: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def with_lease_codes(
     """Add customer, line type and type code. Unless `how` is 'left', brands without a customer drop out."""
     customers = directory.select(F.col("source_key").alias("brand_key"), "customer")
     status, region = F.col("lease_status"), F.col("region")
-    return lookup(rows, customers, ["brand_key"], how).withColumns({
+    return rows.join(customers, "brand_key", how).withColumns({
         "line_type": lease_line_type(status, region, domestic),
         "type_code": lease_type_code(F.col("customer"), status, region, domestic),
     })

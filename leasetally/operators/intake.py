@@ -2,12 +2,12 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasetally.functions.labels import key_from_title, report_kind
+from leasetally.functions.labels import EQUIPMENT_WORD, key_from_title, report_kind
 from leasetally.functions.money import sum_where
-from leasetally.operators.joins import lookup, sparse_lookup, with_group_figures, within
+from leasetally.operators.joins import lookup, sparse_lookup, stacked, with_group_figures, within
 from leasetally.session import materialize
 from leasetally.sources.decoding import open_xlsx
 from leasetally.sources.sheets import cell_text, decode_sheets, header_position
@@ -30,13 +30,15 @@ MANIFEST_COLUMNS = (
 
 
 class Intake:
-    """The workbooks among some (file_path, period_end, file_bytes), decoded once."""
+    """The workbooks among some files that have a `period_end`, decoded once. `key_prefix` goes before client keys."""
 
-    def __init__(self, files: DataFrame, keep_rows: bool = True):
-        workbooks = files.where(F.col("file_path").endswith(WORKBOOK_SUFFIX))
-        self._sheets = decode_sheets(
-            workbooks.select("file_path", "period_end", "file_bytes"), open_xlsx, HEADER_ROW, keep_rows
-        )
+    def __init__(self, files: DataFrame, keep_rows: bool = True, key_prefix: Column | str = ""):
+        def is_used(title: str | None, header: str) -> bool:
+            return header in LEASE_HEADERS.values() or EQUIPMENT_WORD in (title or "")
+
+        workbooks = files.where(F.col("file_path").endswith(WORKBOOK_SUFFIX) & F.col("period_end").isNotNull())
+        self._sheets = decode_sheets(workbooks, open_xlsx, HEADER_ROW, is_used if keep_rows else None)
+        self._key_prefix = F.lit(key_prefix)
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -47,7 +49,7 @@ class Intake:
         readable = F.col("title").isNotNull()
         described = self._sheets.files.withColumns({
             "report_kind": report_kind(F.col("title")),
-            "source_key": key_from_title("title"),
+            "source_key": F.concat(self._key_prefix, key_from_title("title")),
             "has_status": F.when(readable, header_position(LEASE_HEADERS["lease_status"]).isNotNull()),
             "has_region": F.when(readable, header_position(LEASE_HEADERS["region"]).isNotNull()),
             "row_count": F.when(readable, F.col("row_count")),
@@ -79,11 +81,17 @@ class Intake:
         header = F.try_element_at("header", "column_no").alias("header")
         return cells.select(*EXPORT, "row_no", "column_no", header, "cell_text")
 
-    def merged_into(self, stored: DataFrame) -> DataFrame:
-        """Stored lease rows, with each client's month replaced by its accepted workbook, even an empty one."""
-        replacing = accepted(self.manifest).select(*EXPORT, "file_path")
-        kept = sparse_lookup(stored, replacing, EXPORT).where(F.col("file_path").isNull()).drop("file_path")
-        return kept.unionByName(with_origin(self.lease_rows, "workbook"))
+    @property
+    def exports(self) -> DataFrame:
+        """The accepted lease rows, and for each workbook one row without an origin, which marks even an empty one."""
+        return stacked(with_origin(self.lease_rows, "workbook"), accepted(self.manifest).select(*EXPORT))
+
+
+def replace_exports(stored: DataFrame, exports: DataFrame) -> DataFrame:
+    """Stored lease rows, with each client's month replaced by what `Intake.exports` has for it."""
+    marks = exports.where(F.col("origin").isNull()).select(*EXPORT, F.lit(True).alias("replaced"))
+    kept = sparse_lookup(stored, marks, EXPORT).where(F.col("replaced").isNull()).drop("replaced")
+    return kept.unionByName(exports.where(F.col("origin").isNotNull()))
 
 
 def read_manifest(files: DataFrame) -> DataFrame:

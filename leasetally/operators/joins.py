@@ -30,20 +30,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A 'left' or 'inner' `lookup` in which few of many rows have a partner. The keys must have equal types.
 
-    Where `table` is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the rows that
-    pass it are shuffled. The filter's size is fixed; more keys only let more rows through to the exact join.
+    Where `table` is too large to broadcast, only the rows that pass `with_key_test` are shuffled.
     """
     if fits_broadcast(table):
         return lookup(rows, table, on, how)
+    tested, passes = with_key_test(rows, table, on), F.col("may_match")
+    possible, partnerless = (tested.where(verdict).select(rows.columns) for verdict in (passes, ~passes))
+    joined = lookup(possible, table, on, how)
+    return stacked(joined, partnerless) if how == "left" else joined
+
+
+def with_key_test(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add `may_match`, which is false only if `table` lacks the row's key, by broadcasting a Bloom filter of its keys.
+
+    The filter's size is fixed; more keys only let more rows pass.
+    """
     key_hash = f"xxhash64({', '.join(on)})"
     word = F.expr(f"pmod({key_hash} >> 12, {FILTER_WORDS})").alias("filter_word")
     bits = F.expr(f"(1L << int({key_hash} & 63)) | (1L << int(({key_hash} >> 6) & 63))")
     key_filter = table.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
     tested = rows.select("*", word).join(F.broadcast(key_filter), "filter_word", "left")
-    passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
-    possible, partnerless = (tested.where(verdict).select(rows.columns) for verdict in (passes, ~passes))
-    joined = lookup(possible, table, on, how)
-    return stacked(joined, partnerless) if how == "left" else joined
+    return tested.select(*rows.columns, F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits).alias("may_match"))
 
 
 def within(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasetally.functions.labels import CODE_SEPARATOR
+from leasetally.functions.labels import CODE_SEPARATOR, DOMESTIC_REGIONS
 from leasetally.functions.money import line_total, or_zero
 from leasetally.operators.counting import countable, with_lease_codes
 from leasetally.operators.joins import lookup, replace_groups, within, without
@@ -50,7 +50,11 @@ def with_listing(lines: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def price_leases(
-    brand_leases: DataFrame, regional_clients: DataFrame, directory: DataFrame, prices: DataFrame
+    brand_leases: DataFrame,
+    regional_clients: DataFrame,
+    directory: DataFrame,
+    prices: DataFrame,
+    domestic: Sequence[str] = DOMESTIC_REGIONS,
 ) -> DataFrame:
     """The single leases that are counted, each with its customer, its code and that code's listing.
 
@@ -60,7 +64,7 @@ def price_leases(
     kind = F.struct("lease_status", "region")
     leases = brand_leases.withColumn("kind", kind)
     kinds = brand_leases.select("brand_key", "lease_status", "region").distinct().withColumn("kind", kind)
-    listed = with_listing(with_lease_codes(countable(kinds, regional_clients), directory), prices)
+    listed = with_listing(with_lease_codes(countable(kinds, regional_clients), directory, domestic=domestic), prices)
     return lookup(leases, materialize(listed.drop("lease_status", "region")), ["kind", "brand_key"], "inner")
 
 
@@ -96,6 +100,12 @@ def as_matrix(prices: DataFrame) -> DataFrame:
     )
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each code's change with the greatest time, and then the greatest id."""
+    coded = changes.where(F.col("type_code").isNotNull())
+    return coded.groupBy("type_code").agg(_latest_change()).select("type_code", "change.*")
+
+
 def apply_price_changes(matrix: DataFrame, changes: DataFrame) -> DataFrame:
     """Give every changed code the one row of its latest change.
 
@@ -103,13 +113,7 @@ def apply_price_changes(matrix: DataFrame, changes: DataFrame) -> DataFrame:
     in any number of merges, and more than once.
     """
     applied = matrix.where(F.col("change_id").isNotNull()).select(changes.columns)
-    latest = (
-        changes.where(F.col("type_code").isNotNull())
-        .unionByName(applied)
-        .groupBy("type_code")
-        .agg(_latest_change())
-        .select("type_code", "change.*")
-    )
+    latest = latest_changes(changes.unionByName(applied))
     from_list = matrix.where(F.col("merge_action") != "inserted")
     actions = from_list.select("type_code", F.lit("updated").alias("merge_action")).distinct()
     changed = latest.join(actions, "type_code", "left").fillna({"merge_action": "inserted"})

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import external_id
 from leasetally.functions.money import CENTS, or_zero, round_money, sum_amount, unit_price
 from leasetally.functions.periods import INVOICE_DATE_FORMAT
 from leasetally.operators.detail import ADDITIVE_MEASURES, MEASURES, MONEY_MEASURES
+from leasetally.operators.joins import stacked
 
 # The memo on every invoice line, and the description under which the matrix lists free services.
 MEMO = "Lease Admin Services"
@@ -19,6 +20,10 @@ NOT_BILLED = "Not Billed"
 INVOICE_LINE = ("customer", "invoice_description")
 CUSTOMER_MEASURES = ("total", "lm_total", "total_vs_lm")
 
+# What a table holds one report for: some months, or the rows of a table of groups such as offices or files.
+Reported = Sequence[date] | DataFrame
+REPORT_GROUPS = ("period_end", "office", "file_path")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -27,33 +32,33 @@ class Layout:
     keys: Sequence[str]
     summed: Sequence[str]
 
-    def totals(self, rows: DataFrame, months: Sequence[date]) -> DataFrame:
-        """One row of sums for each of `months`, with zeros for a month without rows."""
-        calendar = rows.sparkSession.range(1, numPartitions=1).select(
-            F.explode(F.lit(list(months)).cast("array<date>")).alias("period_end")
-        )
+    def totals(self, rows: DataFrame, groups: Reported) -> DataFrame:
+        """One row of sums for each month or group, with zeros for one without rows."""
+        if not isinstance(groups, DataFrame):
+            months = F.explode(F.lit(list(groups)).cast("array<date>")).alias("period_end")
+            groups = rows.sparkSession.range(1, numPartitions=1).select(months)
         return (
-            rows.unionByName(calendar, allowMissingColumns=True)
-            .groupBy("period_end")
+            stacked(rows, groups)
+            .groupBy(groups.columns)
             .agg(*(or_zero(F.sum(name)).cast(rows.schema[name].dataType).alias(name) for name in self.summed))
         )
 
-    def with_totals(self, rows: DataFrame, months: Sequence[date]) -> DataFrame:
-        """The rows and each month's totals row, which alone has `is_total` and is otherwise blank."""
-        totals = self.totals(rows, months).withColumn("is_total", F.lit(True))
-        return rows.withColumn("is_total", F.lit(False)).unionByName(totals, allowMissingColumns=True)
+    def with_totals(self, rows: DataFrame, groups: Reported) -> DataFrame:
+        """The rows and each group's totals row, which alone has `is_total` and is otherwise blank."""
+        totals = self.totals(rows, groups).withColumn("is_total", F.lit(True))
+        return stacked(rows.withColumn("is_total", F.lit(False)), totals)
 
     def sort(self, rows: DataFrame) -> DataFrame:
-        """Reading order: by month and key, with blanks last and any totals row at the end.
+        """Reading order: by group and key, with blanks last and any totals row at the end.
 
         Rows that tie are ordered by the task that they come from, so that many copies can spread over several ranges.
         """
-        leading = [name for name in ("period_end", "is_total") if name in rows.columns]
+        leading = [name for name in (*REPORT_GROUPS, "is_total") if name in rows.columns]
         return rows.orderBy(*leading, *map(F.asc_nulls_last, self.keys), F.spark_partition_id())
 
-    def report(self, rows: DataFrame, months: Sequence[date]) -> DataFrame:
+    def report(self, rows: DataFrame, groups: Reported) -> DataFrame:
         """The rows with their totals, in reading order."""
-        return self.sort(self.with_totals(rows, months))
+        return self.sort(self.with_totals(rows, groups))
 
 
 DETAIL_LAYOUT = Layout(keys=("type_code", "invoice_description", "quantity"), summed=ADDITIVE_MEASURES)
@@ -87,6 +92,14 @@ def summarise(detail: DataFrame) -> DataFrame:
     )
 
 
+def summarise_sheets(sheets: DataFrame) -> DataFrame:
+    """`summarise` for each hand-edited sheet, whose figures are in cents already. Empty cells are skipped."""
+    means = {name: unit_price(F.sum(name), F.count(name)) for name in ("price", "lm_price")}
+    sums = {name: sum_amount(name, CENTS) for name in MEASURES}
+    lines = sheets.dropna(subset=INVOICE_LINE).groupBy("file_path", *INVOICE_LINE)
+    return lines.agg(*(figure.alias(name) for name, figure in (sums | means).items()))
+
+
 def summarise_weighted(detail: DataFrame) -> DataFrame:
     """One row per billed invoice line, at prices weighted by quantity so that they agree with the totals."""
     price = unit_price(F.sum("total"), F.sum("quantity"))
@@ -106,23 +119,28 @@ def summarise_weighted(detail: DataFrame) -> DataFrame:
     )
 
 
-def summarise_customers(summary: DataFrame) -> DataFrame:
+def summarise_customers(summary: DataFrame, per: str = "period_end") -> DataFrame:
     """What each customer owes, against last month."""
-    return summary.groupBy("period_end", "customer").agg(
+    return summary.groupBy(per, "customer").agg(
         *(sum_amount(name, CENTS).alias(name) for name in CUSTOMER_MEASURES)
     )
 
 
-def as_invoice_lines(summary: DataFrame, memo: str = MEMO) -> DataFrame:
-    """Summary rows in the columns that the accounting system imports."""
-    return summary.select(
+def invoice_columns(memo: str) -> list[Column | str]:
+    """The columns that the accounting system imports, from those of a summary."""
+    return [
         external_id("period_end", "customer").alias("external_id"),
         F.date_format("period_end", INVOICE_DATE_FORMAT).alias("invoice_date"),
         *INVOICE_LINE,
         F.lit(memo).alias("memo"),
         "quantity",
         "price",
-    )
+    ]
+
+
+def as_invoice_lines(summary: DataFrame, memo: str = MEMO) -> DataFrame:
+    """Summary rows as the accounting system imports them."""
+    return summary.select(invoice_columns(memo))
 
 
 def invoiced(summary: DataFrame) -> DataFrame:
@@ -133,3 +151,24 @@ def invoiced(summary: DataFrame) -> DataFrame:
 def upload_lines(summary: DataFrame, memo: str = MEMO) -> DataFrame:
     """The lines of the invoice upload."""
     return as_invoice_lines(invoiced(summary), memo)
+
+
+def adjustments(billed: DataFrame, due: DataFrame) -> DataFrame:
+    """The invoice lines whose quantity or amount is not what was billed, each with the charge or credit that is due."""
+
+    def side(lines: DataFrame, name: str) -> DataFrame:
+        amount = (F.col("quantity") * F.col("price")).cast(CENTS).alias(f"{name}_amount")
+        return lines.select("period_end", *INVOICE_LINE, F.col("quantity").alias(f"{name}_quantity"), amount)
+
+    return (
+        stacked(side(billed, "billed"), side(due, "due"))
+        .groupBy("period_end", *INVOICE_LINE)
+        .agg(
+            or_zero(F.sum("billed_quantity")).alias("billed_quantity"),
+            sum_amount("billed_amount", CENTS).alias("billed_amount"),
+            or_zero(F.sum("due_quantity")).alias("due_quantity"),
+            sum_amount("due_amount", CENTS).alias("due_amount"),
+        )
+        .where("billed_quantity != due_quantity OR billed_amount != due_amount")
+        .withColumn("adjustment", (F.col("due_amount") - F.col("billed_amount")).cast(CENTS))
+    )

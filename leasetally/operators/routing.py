@@ -1,11 +1,13 @@
 """Splitting a multi-brand client's leases among its brands, with the rules as data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import prefix_set, starts_with_any
-from leasetally.operators.joins import lookup, sparse_lookup, stacked
-from leasetally.session import materialize
+from leasetally.operators.joins import lookup, sparse_lookup, stacked, with_key_test
+from leasetally.session import fits_broadcast, materialize
 
 
 def matches(rule: Column) -> Column:
@@ -30,13 +32,23 @@ def split_brands(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
 
     Rules may overlap or leave gaps, so a lease can be billed twice or not at all.
     """
-    rule = F.col("rule")
-    return (
-        sparse_lookup(leases, keyed_rules(split_rules), ["source_key"])
-        .where(rule.isNull() | qualifies(rule))
-        .withColumn("brand_key", F.coalesce(rule["target_key"], "source_key"))
-        .drop("rule")
-    )
+    return _routed(sparse_lookup(leases, keyed_rules(split_rules), ["source_key"]))
+
+
+def split_tallied(leases: DataFrame, split_rules: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """`split_brands` for counting, in one scan: each row has the `kept` columns and stands for `lease_rows` leases.
+
+    Where the rules are too large to broadcast, the leases of clients without any lose their name and id, and so
+    collapse into counts before the join.
+    """
+    rules = keyed_rules(split_rules)
+    if fits_broadcast(rules):
+        tallies = leases.withColumn("lease_rows", F.lit(1))
+    else:
+        labels = (F.when(F.col("may_match"), F.col(name)).alias(name) for name in ("contract_id", "contract_name"))
+        tested = with_key_test(leases, rules, ["source_key"])
+        tallies = tested.groupBy("source_key", *kept, *labels).agg(F.count("*").alias("lease_rows"))
+    return _routed(lookup(tallies, rules, ["source_key"]))
 
 
 def with_brand_keys(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
@@ -76,6 +88,12 @@ def count_nested_brands(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
     )
 
 
+def _routed(with_rules: DataFrame) -> DataFrame:
+    rule = F.col("rule")
+    taken = with_rules.where(rule.isNull() | qualifies(rule))
+    return taken.withColumn("brand_key", F.coalesce(rule["target_key"], "source_key")).drop("rule")
+
+
 def _move_once(leases: DataFrame, moves: DataFrame) -> DataFrame:
     """Leases that stop lose their name, id and trail, so that they collapse into counts before the shuffle."""
     rule, target = F.col("rule"), F.col("rule.target_key")

@@ -1,7 +1,10 @@
 """The tables that the batch jobs keep in a store. They are partitioned by month unless they say otherwise."""
 
 from leasetally.functions.money import AMOUNT, CENTS, PRICE
-from leasetally.sources.store import StoredTable
+from leasetally.operators.detail import LABELS, MEASURES
+from leasetally.operators.intake import EXPORT
+from leasetally.operators.pricing import latest_changes
+from leasetally.sources.store import MergedTable, StoredTable, replacing
 from leasetally.sources.tables import SCHEMAS
 
 _CONTRACT = "contract_id string, contract_name string, lease_status string, region string"
@@ -22,6 +25,7 @@ MANIFEST = StoredTable(
 SKIPPED_FILES = StoredTable(
     "skipped_files", "period_end date, file_path string, source_key string, outcome string, error string"
 )
+STRAY_FILES = StoredTable("stray_files", "file_path string, reason string", partition_by="reason")
 MAILED_LEASES = StoredTable(
     "mailed_leases",
     f"period_end date, file_path string, row_no int, source_key string, brand_key string, {_CONTRACT}",
@@ -33,6 +37,7 @@ REJECTED_OFFICE_FILES = StoredTable(
     "rejected_office_files", "file_kind string, file_path string, reason string, error string", partition_by="file_kind"
 )
 LEASES = StoredTable("leases", f"period_end date, source_key string, {_CONTRACT}, origin string")
+MAILED_EXPORTS = MergedTable("mailed_exports", LEASES.schema, replacing(EXPORT))
 
 DETAIL = StoredTable("detail", f"period_end date, {_LABELS}, {_measures(PRICE, AMOUNT)}")
 UNMAPPED_KEYS = StoredTable(
@@ -53,9 +58,15 @@ SUMMARY = StoredTable(
     "summary",
     f"period_end date, customer string, invoice_description string, {_measures(CENTS, CENTS)}, is_total boolean",
 )
-CUSTOMER_SUMMARY = StoredTable(
-    "customer_summary",
-    f"period_end date, customer string, total {CENTS}, lm_total {CENTS}, total_vs_lm {CENTS}, is_total boolean",
+CUSTOMER_COLUMNS = f"customer string, total {CENTS}, lm_total {CENTS}, total_vs_lm {CENTS}"
+CUSTOMER_SUMMARY = StoredTable("customer_summary", f"period_end date, {CUSTOMER_COLUMNS}, is_total boolean")
+INVOICED = StoredTable(
+    "invoiced", f"period_end date, customer string, invoice_description string, quantity bigint, price {CENTS}"
+)
+ADJUSTMENTS = StoredTable(
+    "adjustments",
+    f"""period_end date, customer string, invoice_description string, billed_quantity bigint, billed_amount {CENTS},
+    due_quantity bigint, due_amount {CENTS}, adjustment {CENTS}""",
 )
 
 PRICED_LINES = StoredTable(
@@ -74,10 +85,18 @@ STATUS_HISTORY = StoredTable(
     lease_status string, month_count int, is_current boolean""",
     partition_by="first_period_end",
 )
+# The matrix as `prices` gives it. All its rows are 'kept', so it is one partition.
 PRICE_MATRIX = StoredTable(
     "price_matrix",
     f"{SCHEMAS['prices']}, change_id bigint, merge_action string, changed_at timestamp_ntz",
-    partition_by="type_code",
-    hashed=True,
+    partition_by="merge_action",
+)
+LATEST_CHANGES = MergedTable("latest_price_changes", SCHEMAS["price_changes"], latest_changes)
+CODELESS_CHANGES = MergedTable(
+    "codeless_price_changes", f"period_end date, {SCHEMAS['price_changes']}", replacing(["change_id"])
 )
-CODELESS_CHANGES = StoredTable("codeless_price_changes", f"period_end date, {SCHEMAS['price_changes']}")
+
+# A hand-edited sheet may hold anything, so its date stays text and its quantities can have decimals.
+_SHEET_MEASURES = ", ".join(f"{name} {CENTS}" for name in MEASURES)
+SHEET_DETAIL_COLUMNS = f"{', '.join(f'{name} string' for name in LABELS)}, {_SHEET_MEASURES}"
+SHEET_SUMMARY_COLUMNS = f"customer string, invoice_description string, {_SHEET_MEASURES}"

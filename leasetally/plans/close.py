@@ -1,17 +1,23 @@
-"""Closing months: one month from its exports to its upload, or all open months at once. Both can resume."""
+"""Closing months: one from its exports to its upload, all open ones at once, or invoiced ones again."""
 
 import logging
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from itertools import dropwhile
+from itertools import dropwhile, groupby
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.errors import MissingInputError
-from leasetally.functions.periods import billing_month, month_before, month_range
+from leasetally.functions.periods import billing_month, month_after, month_before, month_range
+from leasetally.operators import reports
 from leasetally.operators.detail import carry_forward
-from leasetally.operators.intake import Intake, with_origin
-from leasetally.plans import catalog, stages
+from leasetally.operators.intake import Intake, replace_exports, with_origin
+from leasetally.operators.joins import stacked
+from leasetally.plans import catalog, stages, upkeep
 from leasetally.plans.ledger import Ledger
+from leasetally.plans.terms import USUAL_TERMS, Terms
+from leasetally.session import run_together
 from leasetally.sources.store import Store
 from leasetally.sources.tables import Tables
 
@@ -26,100 +32,198 @@ STAGE_INPUTS = {
     "upload": (),
 }
 STAGES = tuple(STAGE_INPUTS)
+# A backfill takes in no mail.
+BACKFILL_STAGES = STAGES[1:]
 MONTHS_PER_PASS = 12
 
 
 class Progress:
-    """How far a month has come, kept in the store as the name of its last finished stage."""
+    """How far a month has come, kept in the store as the names of its finished stages."""
 
     def __init__(self, store: Store, month: date):
         self._note = store.root / f"progress/{month:%Y-%m}"
 
-    def remaining(self) -> tuple[str, ...]:
-        finished = self._note.read_note()
-        return STAGES[STAGES.index(finished) + 1 :] if finished else STAGES
+    def remaining(self, of: Sequence[str] = STAGES) -> tuple[str, ...]:
+        """The stages from the first unfinished one on."""
+        finished = self._finished()
+        return tuple(dropwhile(lambda stage: stage in finished, of))
 
-    def begin(self, stage: str) -> None:
+    def reopen(self, stage: str) -> None:
         """Count `stage` and all after it as unfinished, since their output is about to be out of date."""
-        earlier = STAGES[: STAGES.index(stage)]
-        self._note.write_note(earlier[-1] if earlier else "")
-
-    def finish(self, stage: str) -> None:
-        self._note.write_note(stage)
-
-
-def close_month(tables: Tables, store: Store, as_of: date, stage: str | None = None) -> tuple[str, ...]:
-    """Run the unfinished stages of the month that `as_of` bills, and return their names.
-
-    With `stage`, run just that one, even if it has finished before; the stages after it are then due again.
+        if finished := self._finished():
+            self._note.write_note(" ".join(name for name in STAGES[: STAGES.index(stage)] if name in finished))
+
+    def finish(self, *done: str) -> None:
+        self._note.write_note(" ".join([*self._finished(), *done]))
+
+    def _finished(self) -> list[str]:
+        return self._note.read_note().split()
+
+
+def close_month(
+    tables: Tables,
+    store: Store,
+    as_of: date,
+    stage: str | None = None,
+    terms: Terms = USUAL_TERMS,
+    compare_with_sheet: bool = False,
+    tell: Callable[[str], None] = log.warning,
+) -> tuple[str, ...]:
+    """Run the unfinished stages of the month that `as_of` bills, `tell` what was left out, and return their names.
+
+    With `stage`, run just that one, even if it has finished before; the stages after it are then due again, and after
+    a review so is the next month. With `compare_with_sheet`, last month is taken from `prior_detail` even where the
+    store has closed it.
     """
-    month = billing_month(as_of)
+    month = billing_month(as_of, terms.cutoff_days)
     progress = Progress(store, month)
     remaining = progress.remaining()
     if stage is not None and stage not in STAGES:
         raise ValueError(f"There is no stage {stage!r}; choose one of {', '.join(STAGES)}.")
-    if stage in remaining[1:]:
+    if stage in STAGES[1:] and progress.remaining([STAGES[STAGES.index(stage) - 1]]):
         raise MissingInputError(f"Stage {remaining[0]!r} of {month} has to finish before {stage!r}.")
     due = remaining if stage is None else (stage,)
-    tables.require(*sorted({name for step in due for name in STAGE_INPUTS[step]}))
+    tables.require(*_inputs_of(due))
     store.claim()
 
+    def analyse() -> None:
+        prepared = tables.using(leases=upkeep.stored_leases(store, [month]))
+        stages.analyse(_ledger(prepared, store, [month], terms, compare_with_sheet), store)
+
+    jobs = {
+        "prepare": lambda: _prepare(Ledger(tables, [month]), store),
+        "analyse": analyse,
+        "review": lambda: stages.review(tables["corrections"], store, [month]),
+        "report": lambda: stages.report(store, [month]),
+        "upload": lambda: stages.upload(store, [month], terms.memo),
+    }
     for step in due:
-        progress.begin(step)
-        _run_stage(step, tables, store, [month])
+        progress.reopen(step)
+        if step == "review":
+            Progress(store, month_after(month)).reopen("analyse")
+        jobs[step]()
         progress.finish(step)
         log.info("Finished stage %s of %s", step, month)
+    if not progress.remaining(["analyse"]):
+        tell(f"Left out of {month}: {tally_warnings(store, [month])}")
     return due
 
 
 def backfill(
-    tables: Tables, store: Store, through: date | None = None, months_per_pass: int = MONTHS_PER_PASS
+    tables: Tables,
+    store: Store,
+    through: date | None = None,
+    months_per_pass: int = MONTHS_PER_PASS,
+    terms: Terms = USUAL_TERMS,
 ) -> list[date]:
     """Close the months of the stored exports, from the first unfinished one on, and return them.
 
-    The months of a pass share each stage's Spark jobs, so a stop costs at most the work of one pass.
+    Workbooks count only if an earlier job has merged them into the store. The months of a pass share each stage's
+    Spark jobs, so a stop costs at most the work of one pass.
     """
-    tables.require(*STAGE_INPUTS["analyse"], *STAGE_INPUTS["review"])
+    tables.require(*_inputs_of(BACKFILL_STAGES))
     store.claim()
     first, last = tables["leases"].agg(F.min("period_end"), F.max("period_end")).first()
     calendar = month_range(first, min(last, through or last)) if first else []
-    due = list(dropwhile(lambda month: not Progress(store, month).remaining(), calendar))
+    due = list(dropwhile(lambda month: not Progress(store, month).remaining(BACKFILL_STAGES), calendar))
 
-    for month in reversed(due):
-        Progress(store, month).begin(STAGES[0])
+    for month in reversed([*due, *map(month_after, due[-1:])]):
+        Progress(store, month).reopen("analyse")
     for start in range(0, len(due), months_per_pass):
         months = due[start : start + months_per_pass]
-        stages.analyse(_ledger(tables, store, months), store)
-        for step in ("review", "report", "upload"):
-            _run_stage(step, tables, store, months)
+        _restate(tables, store, months, terms)
+        stages.upload(store, months, terms.memo)
         for month in months:
-            Progress(store, month).finish(STAGES[-1])
+            Progress(store, month).finish(*BACKFILL_STAGES)
             log.info("Closed %s", month)
     return due
 
 
-def _run_stage(stage: str, tables: Tables, store: Store, months: list[date]) -> None:
-    match stage:
-        case "prepare":
-            inputs = Ledger(tables, months)
-            intake = Intake(inputs.monthly("workbooks"))
-            stages.prepare(intake, tables["split_rules"], store, months)
-            store.replace(catalog.LEASES, intake.merged_into(with_origin(inputs.monthly("leases"), "stored")), months)
-        case "analyse":
-            prepared = tables.using(leases=store.require(catalog.LEASES, months))
-            stages.analyse(_ledger(prepared, store, months), store)
-        case "review":
-            stages.review(tables["corrections"], store, months)
-        case "report":
-            stages.report(store, months)
-        case "upload":
-            stages.upload(store, months)
-
-
-def _ledger(tables: Tables, store: Store, months: list[date]) -> Ledger:
+def adjust_for_late_exports(tables: Tables, store: Store, terms: Terms = USUAL_TERMS) -> list[date]:
+    """Merge the workbooks, restate the invoiced months that they touch and those just after, and return them.
+
+    The uploads stay as they were sent. Each month's stored adjustments become the whole difference between what it
+    invoiced and what is due now, so running this again issues nothing twice.
+    """
+    tables.require(*_inputs_of(STAGES))
+    upkeep.merge_workbooks(tables, store)
+    mailed = catalog.LEASES.parts_in(store.read(catalog.MAILED_EXPORTS))
+    due = [month for month in sorted({*mailed, *map(month_after, mailed)}) if store.holds(catalog.INVOICED, month)]
+    if not due:
+        return []
+    for is_due, consecutive in groupby(month_range(due[0], due[-1]), lambda month: month in due):
+        if is_due:
+            _restate(tables, store, list(consecutive), terms)
+    restated = reports.invoiced(reports.without_totals(store.read(catalog.SUMMARY, due)))
+    store.replace(catalog.ADJUSTMENTS, reports.adjustments(store.read(catalog.INVOICED, due), restated), due)
+    return due
+
+
+def stored_warnings(store: Store, months: Sequence[date]) -> DataFrame:
+    """Every key, input and code that the analysis of some months could not map, use or price."""
+
+    def by_origin(of_charges: str, of_others: str) -> Column:
+        return F.when(F.col("origin") == "extra", of_charges).otherwise(of_others).alias("warning")
+
+    unmapped = store.read(catalog.UNMAPPED_KEYS, months).select(
+        by_origin("unmapped_charges", "unmapped_leases"),
+        F.col("source_key").alias("subject"),
+        F.col("affected_rows").alias("affected"),
+    )
+    rejected = store.read(catalog.REJECTED_INPUTS, months).select(
+        by_origin("rejected_charge", "rejected_workbook"), F.col("input_ref").alias("subject"), "reason"
+    )
+    unpriced = (
+        store.read(catalog.UNPRICED_CODES, months)
+        .groupBy(F.col("type_code").alias("subject"))
+        .agg(F.sum("quantity").alias("affected"), F.lit("unpriced_code").alias("warning"))
+    )
+    return stacked(unmapped, rejected, unpriced).select("warning", "subject", "reason", "affected")
+
+
+def tally_warnings(store: Store, months: Sequence[date]) -> str:
+    """The numbers of `stored_warnings`, and of files in no month's folder, as a phrase for the operator."""
+    strays = store.read(catalog.STRAY_FILES).select(F.lit("stray").alias("warning"))
+    kinds = stacked(stored_warnings(store, months), strays).groupBy(F.substring_index("warning", "_", 1))
+    counts = dict(kinds.count().collect())
+    nouns = {"unmapped": "keys", "rejected": "inputs", "unpriced": "codes", "stray": "files"}
+    return ", ".join(f"{counts.get(kind, 0)} {kind} {noun}" for kind, noun in nouns.items())
+
+
+def _inputs_of(steps: Iterable[str]) -> list[str]:
+    return sorted({name for step in steps for name in STAGE_INPUTS[step]})
+
+
+def _prepare(inputs: Ledger, store: Store) -> None:
+    def take_in_mail() -> None:
+        intake = Intake(inputs.monthly("workbooks"))
+        exports = intake.exports
+        run_together(
+            store.spark,
+            lambda: stages.prepare(intake, inputs.tables["split_rules"], store, inputs.months),
+            lambda: store.merge(catalog.MAILED_EXPORTS, exports),
+        )
+
+    run_together(
+        store.spark,
+        take_in_mail,
+        lambda: upkeep.store_exports(inputs.monthly("leases"), store),
+        lambda: upkeep.list_stray_files(inputs.tables["workbooks"], store),
+    )
+
+
+def _restate(tables: Tables, store: Store, months: list[date], terms: Terms) -> None:
+    """Analyse, review and report consecutive months together, with the store's workbooks laid over `leases`."""
+    leases = replace_exports(with_origin(tables["leases"], "stored"), store.read(catalog.MAILED_EXPORTS, months))
+    stages.analyse(_ledger(tables.using(leases=leases), store, months, terms), store)
+    stages.review(tables["corrections"], store, months)
+    stages.report(store, months)
+
+
+def _ledger(tables: Tables, store: Store, months: list[date], terms: Terms, use_sheet: bool = False) -> Ledger:
     """A ledger that opens with the store's own reviewed detail of the month before, where there is one."""
     before = month_before(months[0])
-    if not store.holds(catalog.REVIEWED_DETAIL, before):
-        return Ledger(tables, months)
+    if use_sheet or not store.holds(catalog.REVIEWED_DETAIL, before):
+        return Ledger(tables, months, terms=terms)
     log.info("Comparing with the stored reviewed detail of %s instead of prior_detail", before)
-    return Ledger(tables, months, opening=carry_forward(store.read(catalog.REVIEWED_DETAIL, [before])))
+    return Ledger(tables, months, carry_forward(store.read(catalog.REVIEWED_DETAIL, [before])), terms)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from leasetally.functions.periods import billing_month, month_before
 from leasetally.operators import charges, counting, customers, detail, pricing, reports, routing
+from leasetally.operators.joins import stacked
+from leasetally.plans.terms import USUAL_TERMS, Terms
 from leasetally.session import materialize
 from leasetally.sources.tables import Tables
 
@@ -24,10 +26,17 @@ class Ledger:
     table is scanned only once.
     """
 
-    def __init__(self, tables: Tables, months: Sequence[date] | None = None, opening: DataFrame | None = None):
+    def __init__(
+        self,
+        tables: Tables,
+        months: Sequence[date] | None = None,
+        opening: DataFrame | None = None,
+        terms: Terms = USUAL_TERMS,
+    ):
         self.tables = tables
         self.months = months
         self._opening = opening
+        self._domestic = terms.domestic_regions
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, as_of: date | None = None) -> "Ledger":
@@ -53,7 +62,7 @@ class Ledger:
 
     @cached_property
     def row_counts(self) -> DataFrame:
-        return counting.count_rows(self.brand_leases)
+        return counting.count_rows(self.monthly("leases"), self.tables["split_rules"])
 
     def keep_row_counts(self) -> None:
         """Call this first if both the lines and the unmapped keys are wanted, to spare a second scan."""
@@ -65,7 +74,7 @@ class Ledger:
 
     @cached_property
     def lease_lines(self) -> DataFrame:
-        return counting.lease_lines(self.lease_counts, self.directory)
+        return counting.lease_lines(self.lease_counts, self.directory, self._domestic)
 
     @cached_property
     def charge_lines(self) -> DataFrame:
@@ -90,7 +99,8 @@ class Ledger:
 
     @cached_property
     def priced_leases(self) -> DataFrame:
-        return pricing.price_leases(self.brand_leases, self.tables["regional_clients"], self.directory, self.prices)
+        regional_clients = self.tables["regional_clients"]
+        return pricing.price_leases(self.brand_leases, regional_clients, self.directory, self.prices, self._domestic)
 
     @cached_property
     def prior_sheet(self) -> DataFrame:
@@ -104,14 +114,17 @@ class Ledger:
         """What each month is compared with: the first with the opening, a later one with the month before it.
 
         A carried month has one row per code, so it cannot change the quantities and prices of the next.
-        That is why all months can be carried forward in one plan instead of one after another.
+        That is why all months can be carried forward in one plan, in which only the first meets its last month.
         """
         opening = detail.as_last_month(self.prior_sheet) if self._opening is None else self._opening
         if len(self.months) == 1:
             return opening
-        uncompared = detail.build_detail(self.materialized_lines, opening, self.prices)
-        carried = detail.carry_forward(detail.apply_corrections(uncompared, self.monthly("corrections")))
-        return materialize(opening.unionByName(carried.where(F.col("period_end") <= self.months[-1])))
+        month = F.col("period_end")
+        first = detail.pair_with_last_month(self.materialized_lines.where(month == self.months[0]), opening)
+        later = self.materialized_lines.where(month.isin(list(self.months[1:-1])))
+        billed = detail.as_detail(pricing.join_prices(stacked(first, later), self.prices))
+        carried = detail.carry_forward(detail.apply_corrections(billed, self.monthly("corrections")))
+        return materialize(opening.unionByName(carried.where(month <= self.months[-1])))
 
     @cached_property
     def detail(self) -> DataFrame:

@@ -55,7 +55,7 @@ def with_office_files(tables: Tables, files: Mapping[str, DataFrame], month: dat
 def _table_rows(file: DataFrame, kind: str, month: date) -> DataFrame:
     match kind:
         case "names":
-            return offices.name_records(file)
+            return _usable(offices.read_names(file))
         case "charges":
             charges = _usable(offices.charge_records(file))
             return charges.withColumns({"item_id": F.col("row_no"), "period_end": F.lit(month)})

@@ -151,6 +151,13 @@ def month_end_close(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS
     return read_upload(store, billing_month(as_of))
 
 
+def close_warnings(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every client, workbook, charge and code that the month's close could not map, use or price."""
+    store = Store.scratch(spark)
+    close.close_month(Tables(spark, data_dir), store, as_of)
+    return close.stored_warnings(store, [billing_month(as_of)])
+
+
 def billing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer owes in each unbilled month, once all of them are closed in order."""
     store = Store.scratch(spark)
@@ -158,6 +165,14 @@ def billing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.without_totals(store.read(catalog.CUSTOMER_SUMMARY))
 
 
+def late_export_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charges and credits that put the invoices right when the mailed exports come after all months are closed."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark)
+    close.backfill(tables, store)
+    close.adjust_for_late_exports(tables, store)
+    return store.read(catalog.ADJUSTMENTS)
+
+
 def rerun_one_month(spark: SparkSession, data_dir: str, month: date = DEFAULT_RERUN_MONTH) -> DataFrame:
     """The stored priced lines of all months, after one month was priced again with the updated matrix."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
@@ -171,11 +186,11 @@ def lease_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored leases after late and re-sent exports were merged in."""
     store = Store.scratch(spark)
     upkeep.merge_workbooks(Tables(spark, data_dir), store)
-    return store.read(catalog.LEASES)
+    return upkeep.stored_leases(store)
 
 
 def price_matrix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price matrix after all price changes were merged in."""
     store = Store.scratch(spark)
     upkeep.merge_price_changes(Tables(spark, data_dir), store)
-    return store.read(catalog.PRICE_MATRIX).drop("changed_at")
+    return upkeep.stored_prices(store).drop("changed_at")

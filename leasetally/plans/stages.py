@@ -14,7 +14,7 @@ from leasetally.operators.detail import apply_corrections
 from leasetally.operators.intake import Intake, accepted, rejected_workbooks
 from leasetally.operators.pricing import unpriced_codes
 from leasetally.operators.routing import split_brands
-from leasetally.plans import catalog
+from leasetally.plans import catalog, upkeep
 from leasetally.plans.ledger import Ledger
 from leasetally.session import materialize, run_together
 from leasetally.sources.store import Store, StoredTable
@@ -33,15 +33,15 @@ def prepare(intake: Intake, split_rules: DataFrame, store: Store, months: Sequen
         catalog.MAILED_LEASES: split_brands(intake.lease_rows, split_rules),
         catalog.EQUIPMENT: intake.equipment_cells,
     }
-    _replace_all(store, results, months)
+    replace_all(store, results, months)
     taken_in = accepted(intake.manifest).count()
     log.log(logging.INFO if taken_in else logging.WARNING, "Took in %d lease workbooks", taken_in)
     return taken_in
 
 
 def prepare_inbox(files: DataFrame, split_rules: DataFrame, store: Store) -> int:
-    """Run `prepare` for every month in which an inbox has workbooks."""
-    intake = Intake(files)
+    """Run `prepare` for every month in which an inbox has workbooks, and list the files that are in none."""
+    intake, _ = run_together(store.spark, lambda: Intake(files), lambda: upkeep.list_stray_files(files, store))
     return prepare(intake, split_rules, store, catalog.MANIFEST.parts_in(intake.manifest))
 
 
@@ -55,7 +55,7 @@ def analyse(ledger: Ledger, store: Store) -> None:
         catalog.REJECTED_INPUTS: rejected_inputs(ledger, store.read(catalog.MANIFEST, ledger.months)),
         catalog.UNPRICED_CODES: unpriced_codes(ledger.materialized_lines, ledger.prices, per=["period_end"]),
     }
-    _replace_all(store, results, ledger.months)
+    replace_all(store, results, ledger.months)
 
 
 def review(corrections: DataFrame, store: Store, months: Sequence[date]) -> None:
@@ -73,17 +73,20 @@ def report(store: Store, months: Sequence[date]) -> None:
         catalog.SUMMARY: reports.SUMMARY_LAYOUT.report(summary, months),
         catalog.ROUNDED_DETAIL: reports.round_detail(reports.DETAIL_LAYOUT.report(reviewed, months)),
     }
-    _replace_all(store, results, months)
+    replace_all(store, results, months)
 
 
-def upload(store: Store, months: Sequence[date]) -> None:
-    """Write each month's invoice upload from its stored summary."""
+def upload(store: Store, months: Sequence[date], memo: str = reports.MEMO) -> None:
+    """Write each month's invoice upload from its stored summary, and keep a record of what it invoiced."""
+
+    def lines(some: Sequence[date]) -> DataFrame:
+        return reports.invoiced(reports.without_totals(store.require(catalog.SUMMARY, some)))
 
     def write_month(month: date) -> None:
-        summary = reports.without_totals(store.require(catalog.SUMMARY, [month]))
-        write_upload(reports.upload_lines(summary), store, month)
+        write_upload(reports.as_invoice_lines(lines([month]), memo), store, month)
 
-    run_together(store.spark, *(partial(write_month, month) for month in months))
+    record = partial(store.replace, catalog.INVOICED, lines(months), months)
+    run_together(store.spark, record, *(partial(write_month, month) for month in months))
 
 
 def rejected_inputs(ledger: Ledger, manifest: DataFrame) -> DataFrame:
@@ -92,5 +95,6 @@ def rejected_inputs(ledger: Ledger, manifest: DataFrame) -> DataFrame:
     return workbooks.unionByName(rejected_charges(ledger.monthly("extra_items")))
 
 
-def _replace_all(store: Store, results: Mapping[StoredTable, DataFrame], months: Sequence[date]) -> None:
+def replace_all(store: Store, results: Mapping[StoredTable, DataFrame], months: Sequence[date]) -> None:
+    """Replace the months of several tables side by side."""
     run_together(store.spark, *(partial(store.replace, table, rows, months) for table, rows in results.items()))

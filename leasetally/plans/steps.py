@@ -66,7 +66,7 @@ def routed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the offices' name lists, before later ones override earlier ones."""
-    return offices.name_records(files_of_kind(Tables(spark, data_dir), "names"))
+    return offices.read_names(files_of_kind(Tables(spark, data_dir), "names")).rows
 
 
 def charge_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs between two closes: merging late exports and price changes, and refreshing the stored listings."""
+"""Jobs between two closes: merging late exports and price changes, and refreshing the stored listings.
+
+What is merged is kept beside the stored copy of the input, and laid over it on reading. So a merge writes only its
+own rows, and a changed input never undoes one.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,29 +11,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.insights.lifecycle import status_spells
-from leasetally.operators.intake import Intake, accepted, with_origin
-from leasetally.operators.pricing import apply_price_changes, as_matrix
+from leasetally.operators.intake import Intake, replace_exports, with_origin
+from leasetally.operators.pricing import apply_price_changes, as_matrix, latest_changes
 from leasetally.plans import catalog
 from leasetally.plans.ledger import Ledger
+from leasetally.plans.terms import USUAL_TERMS, Terms
 from leasetally.session import run_together
 from leasetally.sources.store import Store, StoredTable
 from leasetally.sources.tables import Tables
 
 
 def merge_workbooks(tables: Tables, store: Store) -> None:
-    """Let each accepted lease workbook replace its client's month in the stored leases, which start as `leases`."""
+    """Bring the stored leases up to date with `leases`, and let each accepted workbook replace its client's month."""
     tables.require("leases", "workbooks")
-    store.seed(catalog.LEASES, with_origin(tables["leases"], "stored"))
-    intake = Intake(tables["workbooks"])
-    store.merge(catalog.LEASES, catalog.LEASES.parts_in(accepted(intake.manifest)), intake.merged_into)
+    run_together(
+        store.spark,
+        lambda: store_exports(tables["leases"], store),
+        lambda: store.merge(catalog.MAILED_EXPORTS, Intake(tables["workbooks"]).exports),
+        lambda: list_stray_files(tables["workbooks"], store),
+    )
+
+
+def store_exports(leases: DataFrame, store: Store) -> None:
+    """Store the billing columns of those months of `leases` that are new or have changed."""
+    store.mirror(catalog.LEASES, with_origin(leases, "stored"))
+
+
+def list_stray_files(files: DataFrame, store: Store) -> None:
+    """Store the paths of an inbox's files that are in no month's folder, and so are billed in none."""
+    strays = files.where(F.col("period_end").isNull()).withColumn("reason", F.lit("no_month_folder"))
+    store.replace(catalog.STRAY_FILES, strays, ["no_month_folder"])
+
+
+def stored_leases(store: Store, months: Sequence[date] | None = None) -> DataFrame:
+    """The stored exports of some months, or of all, as the merged workbooks have replaced or added to them."""
+    return replace_exports(store.read(catalog.LEASES, months), store.read(catalog.MAILED_EXPORTS, months))
 
 
 def merge_price_changes(tables: Tables, store: Store) -> None:
-    """Apply the changes to the stored price matrix, which starts as `prices`, and set aside those without a code."""
+    """Bring the stored matrix up to date with `prices`, merge the changes, and set aside those without a code."""
     tables.require("prices", "price_changes")
-    matrix, changes = catalog.PRICE_MATRIX, tables["price_changes"]
-    store.seed(matrix, as_matrix(tables["prices"]))
-    coded = changes.where(F.col("type_code").isNotNull())
+    changes = tables["price_changes"]
     codeless = (
         changes.where(F.col("type_code").isNull())
         .distinct()
@@ -37,19 +59,29 @@ def merge_price_changes(tables: Tables, store: Store) -> None:
     )
     run_together(
         store.spark,
-        lambda: store.merge(matrix, matrix.parts_in(coded), lambda stored: apply_price_changes(stored, coded)),
-        lambda: store.upsert(catalog.CODELESS_CHANGES, codeless, ["change_id"]),
+        lambda: store.mirror(catalog.PRICE_MATRIX, as_matrix(tables["prices"])),
+        lambda: store.merge(catalog.LATEST_CHANGES, latest_changes(changes)),
+        lambda: store.merge(catalog.CODELESS_CHANGES, codeless),
     )
 
 
-def store_priced_lines(tables: Tables, store: Store, months: Sequence[date] | None = None) -> None:
+def stored_prices(store: Store) -> DataFrame:
+    """The stored price matrix with all merged changes applied."""
+    return apply_price_changes(store.require(catalog.PRICE_MATRIX), store.read(catalog.LATEST_CHANGES))
+
+
+def store_priced_lines(
+    tables: Tables, store: Store, months: Sequence[date] | None = None, terms: Terms = USUAL_TERMS
+) -> None:
     """Price the given months, or all, and replace them in the stored lines. Other months are not rewritten."""
-    _refresh(store, catalog.PRICED_LINES, Ledger(tables, months).priced_lines, months)
+    _refresh(store, catalog.PRICED_LINES, Ledger(tables, months, terms=terms).priced_lines, months)
 
 
-def store_invoice_backup(tables: Tables, store: Store, months: Sequence[date] | None = None) -> None:
+def store_invoice_backup(
+    tables: Tables, store: Store, months: Sequence[date] | None = None, terms: Terms = USUAL_TERMS
+) -> None:
     """List the single leases behind the counted lines of the given months, or of all."""
-    listing = Ledger(tables, months).priced_leases.withColumn("price", F.col("listed_price"))
+    listing = Ledger(tables, months, terms=terms).priced_leases.withColumn("price", F.col("listed_price"))
     _refresh(store, catalog.INVOICE_BACKUP, listing, months)
 
 

@@ -1,4 +1,4 @@
-"""The only Python that runs on executors: the bytes of an XLSX or CSV file to rows of cell text.
+"""Runs on executors: the bytes of an XLSX or CSV file to rows of cell text.
 
 What titles, headers and cells mean is decided afterwards, in Spark. The module imports nothing from the
 package, so that it can travel to the executors with the job.
@@ -21,6 +21,8 @@ import pyarrow as pa
 Row = tuple[int, dict[int, str], dict[int, str]]
 # Opens a file's bytes as its title and the non-empty rows of its first sheet.
 Opener = Callable[[bytes], tuple[str | None, Iterator[Row]]]
+# Tells from a file's title and a column's header whether the cells below are needed.
+CellFilter = Callable[[str | None, str], bool]
 
 RECORD_SCHEMA = """row_no int, cells map<int,string>, kinds map<int,string>,
     title string, row_count bigint, error string"""
@@ -39,32 +41,28 @@ ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
 
 
 def decode_files(
-    batches: Iterator[pa.RecordBatch], opener: Opener, header_row: int, keep_rows: bool, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], read: Callable[[dict], Iterator[dict]], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Expand batches of files into bounded batches of records, which keep their file's other columns."""
-
-    def records() -> Iterator[dict]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                for record in _file_records(file.pop("file_bytes"), opener, header_row, keep_rows):
-                    yield file | record
-
-    pending = records()
+    pending = (file | record for batch in batches for file in batch.to_pylist() for record in read(file))
     while chunk := list(islice(pending, RECORDS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
-def _file_records(data: bytes, opener: Opener, header_row: int, keep_rows: bool) -> Iterator[dict]:
-    """The rows below the header, then one record without a row number that sums up the file."""
-    header, row_count = {}, 0
+def file_records(data: bytes, opener: Opener, header_row: int, keeps: CellFilter | None) -> Iterator[dict]:
+    """The rows below the header, unless `keeps` is None, then one record without a row number for the whole file."""
+    header, unwanted, row_count = {}, [], 0
     try:
         title, rows = opener(data)
         for row_no, cells, kinds in rows:
             if row_no == header_row:
                 header = cells
+                unwanted = [column for column, name in header.items() if keeps and not keeps(title, name)]
             elif row_no > header_row:
                 row_count += 1
-                if keep_rows:
+                if keeps:
+                    for column in unwanted:
+                        cells.pop(column, None)
                     yield {"row_no": row_no, "cells": cells, "kinds": kinds}
     except DAMAGE as damage:
         yield {"error": f"{type(damage).__name__}: {damage}"}

@@ -1,69 +1,54 @@
-"""Folders of files as tables of (file_path, file_bytes)."""
+"""Folders of files as tables of (file_path, address). A file is opened only by the task that decodes it."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from fnmatch import translate
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leasetally.filesystem import Location, listed_paths
-from leasetally.sources.tables import STREAM_OPTIONS
+from leasetally.filesystem import Location
+from leasetally.operators.joins import spread, stacked
+from leasetally.session import materialize
+from leasetally.sources import task_files
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+FOLDERS_PER_TASK = 500
 MONTH_FOLDER = r"(?:^|/)([0-9]{4}-(?:0[1-9]|1[0-2]))/"
 
 
 class Folder:
-    """The files below a folder whose names match a glob, with paths relative to it; or else a single file.
-
-    Like every Spark file source, it passes over names that start with '_' or '.'.
-    """
+    """The files below a folder whose names match a glob, with paths relative to it; or else a single file."""
 
     description = "input folder"
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = "*"):
         self.spark = spark
-        self._root = str(Location(spark, path).require(self.description))
-        self._options = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+        self._root = Location(spark, path).require(self.description)
+        self._pattern = pattern
 
     def read(self) -> DataFrame:
-        """All files, empty ones included."""
-        scanned = self._scan()
-        return self._describe(scanned.select("path", "content").unionByName(self._skipped_by(scanned)))
-
-    def watch(self, **options: object) -> DataFrame:
-        """The non-empty files as a stream. A path is read once, so files must be moved in when complete.
-
-        Spark would spend one task per file on listing each batch. Unless the session says otherwise, this sets
-        it to one task per core.
-        """
-        if self.spark.conf.get(LISTING_TASKS_SETTING, None) is None:
-            self.spark.conf.set(LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
-        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        return self._describe(reader.load(self._root, **(self._options | STREAM_OPTIONS | options)))
-
-    def empty_files(self) -> DataFrame:
-        """The files of zero bytes, which `watch` never delivers."""
-        return self._describe(self._skipped_by(self._scan()))
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self._root, **self._options)
-
-    def _skipped_by(self, scanned: DataFrame) -> DataFrame:
-        """Spark lists an empty file but plans no task for it, so it is found by comparing the two."""
-        listed = self.spark.createDataFrame(pa.table({"path": pa.array(listed_paths(scanned), pa.string())}))
-        return listed.join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-
-    def _describe(self, files: DataFrame) -> DataFrame:
-        below_root = F.substr("path", F.lit(len(f"{self._root}/") + 1))
-        path = F.when(F.col("path") == self._root, F.substring_index("path", "/", -1)).otherwise(below_root)
-        return files.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
+        """All files that are there now, empty and hidden ones included. Subfolders are listed in parallel."""
+        root, name = str(self._root), F.substring_index("address", "/", -1)
+        folders = self.spark.range(1, numPartitions=1).select(F.lit(root).alias("address"))
+        if self._root.is_file():
+            return folders.select(name.alias("file_path"), "address")
+        list_folders, listings = partial(task_files.list_folders, folders_per_task=FOLDERS_PER_TASK), []
+        while True:
+            left_over = Observation()
+            entries = folders.mapInArrow(list_folders, task_files.ENTRY_SCHEMA)
+            listings.append(materialize(entries.observe(left_over, F.count_if("is_folder").alias("folders"))))
+            if not left_over.get["folders"]:
+                break
+            folders = spread(listings[-1].where("is_folder"), ["address"])
+        files = stacked(*listings).where(~F.col("is_folder") & name.rlike(rf"\A{translate(self._pattern)}"))
+        return files.select(F.substr("address", F.lit(len(root) + 2)).alias("file_path"), "address")
 
 
 class Inbox(Folder):
-    """Mailed exports, filed in one folder per billing month (`YYYY-MM`), which gives their `period_end`."""
+    """Mailed exports, filed in one folder per billing month (`YYYY-MM`)."""
 
     description = "inbox folder"
 
-    def _describe(self, files: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        """All files with the `period_end` of their folder, which is null for a file outside the months' folders."""
         month = F.regexp_extract("file_path", MONTH_FOLDER, 1).try_cast("date")
-        return super()._describe(files).withColumn("period_end", F.last_day(month)).dropna(subset="period_end")
+        return super().read().withColumn("period_end", F.last_day(month))

@@ -1,19 +1,20 @@
 """The four files that an office keeps by hand: customer names, charges, prices and last month's detail.
 
-Each loader takes a table of (file_path, file_bytes), such as `Folder.read` gives, and reads the
+Each loader takes a table of files, such as `Folder.read` gives or one with their `file_bytes`, and reads the
 files of any number of offices at once. CSV files go through the same decoder as workbooks, because Spark's
 CSV reader neither numbers records nor lets each file have its own column order.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasetally.functions.money import PRICE, or_zero
+from leasetally.functions.money import PRICE, or_zero, round_money
 from leasetally.operators.charges import drop_blank_charges
 from leasetally.operators.customers import customer_directory
+from leasetally.operators.detail import LABELS, MEASURES
 from leasetally.sources.decoding import Opener, open_csv, open_xlsx
 from leasetally.sources.sheets import cell_number, cell_text, decode_sheets, header_position
 
@@ -21,6 +22,22 @@ from leasetally.sources.sheets import cell_number, cell_text, decode_sheets, hea
 CHARGE_HEADERS = {"source_key": "Customer_File_Name", "description": "Description", "quantity": "Quantity"}
 PRICE_HEADERS = {"type_code": "Lx_Type_Code", "invoice_description": "Invoice_Description", "price": "Price"}
 LAST_MONTH_HEADERS = {"type_code": "Lx_Type_Code", "quantity": "Quantity", "price": "Price"}
+DETAIL_HEADERS = {
+    "billing_date": "Date",
+    "customer": "Customer",
+    "line_type": "Lx_Type",
+    "type_code": "Lx_Type_Code",
+    "invoice_description": "Invoice_Description",
+    "quantity": "Quantity",
+    "price": "Price",
+    "total": "Total",
+    "lm_quantity": "LM_Quantity",
+    "lm_price": "LM_Price",
+    "lm_total": "LM_Total",
+    "quantity_vs_lm": "Qnty_vs_LM",
+    "price_vs_lm": "Price_vs_LM",
+    "total_vs_lm": "Total_vs_LM",
+}
 
 
 class Loaded(NamedTuple):
@@ -30,20 +47,21 @@ class Loaded(NamedTuple):
     rejected: DataFrame
 
 
-def name_records(files: DataFrame) -> DataFrame:
+def read_names(files: DataFrame) -> Loaded:
     """Every record of the headerless lists of file keys and customer names."""
     sheets = decode_sheets(files, open_csv, header_row=0)
-    return sheets.rows_of(sheets.files.where(F.col("error").isNull())).select(
+    records = sheets.rows_of(sheets.files.where(F.col("error").isNull())).select(
         "file_path",
         F.col("row_no").cast("bigint").alias("line_no"),
         F.try_element_at("cells", F.lit(1)).alias("source_key"),
         F.try_element_at("cells", F.lit(2)).alias("customer"),
     )
+    return Loaded(records, sheets.files.select("file_path", F.lit("unreadable").alias("reason"), "error").dropna())
 
 
 def load_names(files: DataFrame) -> DataFrame:
     """The customer of each key in each list; a later record overrides an earlier one."""
-    return customer_directory(name_records(files), per=["file_path"])
+    return customer_directory(read_names(files).rows, per=["file_path"])
 
 
 def charge_records(files: DataFrame) -> Loaded:
@@ -85,15 +103,27 @@ def load_last_month(files: DataFrame) -> Loaded:
     return Loaded(lines.where(F.col("type_code").isNotNull() & (F.col("lm_quantity") > 0)), rejected)
 
 
-def _cell_price() -> Column:
-    return F.bround(cell_number("price"), 4).try_cast(PRICE)
+def load_edited_sheets(files: DataFrame) -> Loaded:
+    """All fourteen columns of hand-edited detail workbooks: the labels as text, and the figures rounded as stored."""
+    unsummarised = ("billing_date", "line_type", "type_code")
+    rows, rejected = _headed_rows(files, open_xlsx, DETAIL_HEADERS, leading=False, optional=unsummarised)
+    figures = (round_money(_cell_price(name)).alias(name) for name in MEASURES)
+    lines = rows.select("file_path", *map(cell_text, LABELS), *figures)
+    return Loaded(lines.dropna(how="all", subset=["customer", "type_code", "invoice_description"]), rejected)
 
 
-def _headed_rows(files: DataFrame, opener: Opener, headers: Mapping[str, str], leading: bool) -> Loaded:
-    """The rows of the files that have all `headers` on row 1; with `leading`, in their first columns."""
+def _cell_price(name: str = "price") -> Column:
+    return F.bround(cell_number(name), 4).try_cast(PRICE)
+
+
+def _headed_rows(
+    files: DataFrame, opener: Opener, headers: Mapping[str, str], leading: bool, optional: Sequence[str] = ()
+) -> Loaded:
+    """The rows of the files that have all but the `optional` `headers` on row 1; with `leading`, in their first columns."""
     sheets = decode_sheets(files, opener, header_row=1)
-    places = F.array_compact(F.array(*map(header_position, headers.values())))
-    fits = F.size(places) == len(headers)
+    needed = [header for name, header in headers.items() if name not in optional]
+    places = F.array_compact(F.array(*map(header_position, needed)))
+    fits = F.size(places) == len(needed)
     if leading:
         fits &= F.array_max(places) == len(headers)
     reason = F.when(F.col("error").isNotNull(), "unreadable").when(~fits, "wrong_header")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leasetally.operators.joins import spread
 from leasetally.session import materialize
-from leasetally.sources import decoding
+from leasetally.sources import decoding, task_files
 
 cloudpickle.register_pickle_by_value(decoding)
 
@@ -23,7 +24,7 @@ CELL_NUMBER = "decimal(38,20)"
 class Sheets:
     """Decoded files.
 
-    `files` has each file's own columns and its title, header, row_count and error. `rows` has file_path,
+    `files` has each file's path, any month, and its title, header, row_count and error. `rows` has file_path,
     row_no, cells and kinds. Headers and cells map a column number to its text. A damaged file
     may have left some rows, so rows are only taken through `rows_of`.
     """
@@ -37,25 +38,33 @@ class Sheets:
         return self.rows.join(chosen.withColumns(places), "file_path")
 
 
-def decode_sheets(files: DataFrame, opener: decoding.Opener, header_row: int, keep_rows: bool = True) -> Sheets:
+def decode_sheets(
+    files: DataFrame,
+    opener: decoding.Opener,
+    header_row: int,
+    keeps: decoding.CellFilter | None = lambda title, header: True,
+) -> Sheets:
     """Decode every file once, on the executors. A damaged file gets an error and stops nothing.
 
-    Decoding costs far more than moving the compressed bytes, so the files are first dealt into even tasks.
+    A file has either its `file_bytes` or an `address` from which its task fetches them. Decoding costs far more than
+    moving either, so the files are first dealt into even tasks.
     """
-    carried = files.drop("file_bytes").schema
-    schema = StructType(carried.fields + StructType.fromDDL(decoding.RECORD_SCHEMA).fields)
+    in_folder = "address" in files.columns
+    content = "address" if in_folder else "file_bytes"
+    files = files.select(*(name for name in ("file_path", "period_end") if name in files.columns), content)
+    schema = StructType(files.drop(content).schema.fields + StructType.fromDDL(decoding.RECORD_SCHEMA).fields)
+    fetch, records_of = task_files.read_file if in_folder else bytes, decoding.file_records
     decode = partial(
         decoding.decode_files,
-        opener=opener,
-        header_row=header_row,
-        keep_rows=keep_rows,
+        read=lambda file: records_of(fetch(file[content]), opener, header_row, keeps),
         schema=to_arrow_schema(schema),
     )
-    records = materialize(files.hint("rebalance", "file_path").mapInArrow(decode, schema))
+    dealt = spread(files, ["file_path"]) if in_folder else files.hint("rebalance", "file_path")
+    records = materialize(dealt.mapInArrow(decode, schema))
     is_row = F.col("row_no").isNotNull()
     return Sheets(
         files=records.where(~is_row).select(
-            *carried.names, "title", F.col("cells").alias("header"), "row_count", "error"
+            *files.drop(content).columns, "title", F.col("cells").alias("header"), "row_count", "error"
         ),
         rows=records.where(is_row).select("file_path", "row_no", "cells", "kinds"),
     )

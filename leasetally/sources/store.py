@@ -1,62 +1,76 @@
-"""Where the jobs keep their results: plain partitioned Parquet tables under one root folder.
+"""Where the jobs keep their results: Parquet tables under one root folder.
 
-A table has one writer at a time. Partitions are swapped by Spark's dynamic overwrite, so a job that fails
-while it computes or writes leaves the earlier rows in place.
+A `StoredTable` is replaced partition by partition, by Spark's dynamic overwrite. A `MergedTable` only ever has a batch
+of rows added to it, so a merge costs what its batch costs. A job that fails while it computes or writes leaves either
+kind as it was. A table has one writer at a time.
 """
 
 import json
 import threading
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leasetally.errors import UnusableInputError
 from leasetally.filesystem import Location
-from leasetally.operators.joins import replace_groups
+from leasetally.operators.joins import stacked, with_group_figures
 from leasetally.session import scratch_folder
-from leasetally.sources.tables import no_rows
+from leasetally.sources.tables import in_schema, no_rows
 
-# Tables without a month are spread over this many folders, so that a merge rewrites only those it touches.
-BUCKETS = 16
 MARKER = "_LEASETALLY_STORE"
+# Once a merged table has more batches than this, its newest ones are combined into one.
+MOST_BATCHES = 8
+
+Combiner = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's folder name and columns. With `hashed`, it is partitioned by buckets of `partition_by`."""
+    """A table's folder name, its columns, and the column by whose values it is replaced."""
 
     name: str
     schema: str
     partition_by: str = "period_end"
-    hashed: bool = False
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    @property
-    def part_column(self) -> str:
-        return "bucket" if self.hashed else self.partition_by
+    def parts_in(self, rows: DataFrame) -> list:
+        """The partitions that `rows` fall into; the calendar bounds their number."""
+        return sorted(part for (part,) in rows.select(self.partition_by).distinct().collect())
 
-    @property
-    def schema_on_disk(self) -> str:
-        return f"{self.schema}, bucket bigint" if self.hashed else self.schema
 
-    def part_of_row(self) -> Column:
-        return F.pmod(F.xxhash64(self.partition_by), BUCKETS) if self.hashed else F.col(self.partition_by)
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that is kept as batches of rows, which `combine` makes into one.
+
+    It gets the rows of consecutive batches, with a column `batch_no` that rises with time. Combining some of them
+    first must not change the result.
+    """
+
+    name: str
+    schema: str
+    combine: Combiner
+
+
+def adding_up(*key: str) -> Combiner:
+    """Sum the other columns of the rows that have the same key."""
+    return lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.drop(*key).columns))
 
-    def parts_in(self, rows: DataFrame) -> list:
-        """The partitions that `rows` fall into; the calendar or `BUCKETS` bounds their number."""
-        return sorted(part for (part,) in rows.select(self.part_of_row()).distinct().collect())
 
-    def laid_out(self, rows: DataFrame) -> DataFrame:
-        """`rows` as they are written. Every task holds rows of every bucket, so buckets are gathered first."""
-        rows = rows.select(self.columns)
-        return rows.withColumn("bucket", self.part_of_row()).hint("rebalance", "bucket") if self.hashed else rows
+def replacing(key: Sequence[str], by: Sequence[str] = ()) -> Combiner:
+    """Keep of each key the rows with the greatest `by`, and of those the latest batch's."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        standing = F.struct(*by, "batch_no")
+        return with_group_figures(rows, key, F.max(standing).alias("winner")).where(standing == F.col("winner"))
+
+    return combine
 
 
 class Store:
@@ -87,7 +101,7 @@ class Store:
 
     def held_parts(self, table: StoredTable) -> list[str]:
         """The partitions that were ever written, as text."""
-        folders = (self.root / table.name).matching(f"{table.part_column}=*")
+        folders = (self.root / table.name).matching(f"{table.partition_by}=*")
         return [str(folder).rpartition("=")[2] for folder in folders]
 
     def require(self, table: StoredTable, parts: Sequence | None = None) -> DataFrame:
@@ -97,93 +111,92 @@ class Store:
             self._part_folder(table, part).require(f"stored {table.name} of {part}")
         return self.read(table, parts)
 
-    def read(self, table: StoredTable, parts: Sequence | None = None) -> DataFrame:
-        """Some partitions of a table, or all. A merge that stopped while publishing is seen as complete."""
-        part, folder = F.col(table.part_column), self.root / table.name
-        rows = self._scan(table, folder, None if parts is None else [self._part_folder(table, one) for one in parts])
-        if pending := self._unpublished(table):
-            settled = rows.where(~part.cast("string").isin(pending["parts"]))
-            rows = settled.unionByName(self._scan(table, self._staging(table) / "rows"))
-        return (rows if parts is None else rows.where(part.isin(list(parts)))).select(table.columns)
+    def read(self, table: StoredTable | MergedTable, parts: Sequence | None = None) -> DataFrame:
+        """Some partitions of a table, which for a merged table are months, or all."""
+        if isinstance(table, MergedTable):
+            rows = self._combined(table, self._contents(table)["batches"])
+            return rows if parts is None else rows.where(F.col("period_end").isin(list(parts)))
+        # Naming the wanted partition folders spares Spark from listing all the others.
+        folder = self.root / table.name
+        wanted = [folder] if parts is None else [self._part_folder(table, part) for part in parts]
+        if not (paths := [str(path) for path in wanted if path.exists()]):
+            return no_rows(self.spark, table.schema)
+        reader = self.spark.read.schema(table.schema).option("basePath", str(folder))
+        return reader.parquet(*paths).select(table.columns)
 
     def replace(self, table: StoredTable, rows: DataFrame, parts: Sequence = ()) -> None:
-        """Replace the partitions that `rows` fall into, and empty those of `parts` that get no rows."""
-        self.claim()
-        self._publish(table)
-        self._overwrite(table, table.laid_out(rows), parts)
-
-    def seed(self, table: StoredTable, rows: DataFrame) -> None:
-        """Store the rows of those partitions that the table does not have yet."""
-        self._publish(table)
-        self.replace(table, rows.where(~table.part_of_row().cast("string").isin(self.held_parts(table))))
-
-    def merge(
-        self,
-        table: StoredTable,
-        parts: Sequence,
-        change: Callable[[DataFrame], DataFrame],
-        change_id: str | None = None,
-    ) -> None:
-        """Replace some partitions by `change` of their present rows, wholly or not at all.
-
-        The new rows depend on the old ones, so they are staged in full before any partition is swapped, and
-        the next write finishes a swap that was cut short. Repeating the last `change_id` does nothing, which
-        makes a stream's replayed batch harmless.
+        """Replace the partitions that `rows` fall into, and empty those of `parts` that get no rows.
+
+        A dynamic overwrite skips partitions that get no rows. A note that survives it gives them away.
         """
         self.claim()
-        self._publish(table)
-        staging, change_id = self._staging(table), change_id or uuid.uuid4().hex
-        if not parts or (staging / "published").read_note() == change_id:
-            return
-        table.laid_out(change(self.read(table, parts))).write.parquet(str(staging / "rows"), mode="overwrite")
-        (staging / "staged").write_note(json.dumps({"id": change_id, "parts": list(map(str, parts))}))
-        self._publish(table)
-
-    def upsert(self, table: StoredTable, rows: DataFrame, key: Sequence[str], change_id: str | None = None) -> None:
-        """Merge `rows` in place of the stored rows that have the same key."""
-        rows = rows.select(table.columns)
-        self.merge(table, table.parts_in(rows), lambda stored: replace_groups(stored, rows, key), change_id)
-
-    def accumulate(self, table: StoredTable, rows: DataFrame, key: Sequence[str], change_id: str) -> None:
-        """Add the figures of `rows` to those of the stored rows that have the same key."""
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in key]
-
-        def added(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(rows).groupBy(*key).agg(*sums)
-
-        self.merge(table, table.parts_in(rows), added, change_id)
-
-    def _publish(self, table: StoredTable) -> None:
-        if pending := self._unpublished(table):
-            staging = self._staging(table)
-            self._overwrite(table, self._scan(table, staging / "rows"), pending["parts"])
-            (staging / "published").write_note(pending["id"])
-
-    def _unpublished(self, table: StoredTable) -> dict | None:
-        staging = self._staging(table)
-        staged = json.loads((staging / "staged").read_note() or "null")
-        return staged if staged and staged["id"] != (staging / "published").read_note() else None
-
-    def _overwrite(self, table: StoredTable, rows: DataFrame, parts: Sequence) -> None:
-        """A dynamic overwrite skips partitions that get no rows. A note that survives it gives them away."""
         folders = [self._part_folder(table, part) for part in parts]
         for folder in filter(Location.exists, folders):
             (folder / "_OUTGOING").write_note("")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self.root / table.name), mode="overwrite", partitionBy=table.part_column)
+        writer = rows.select(table.columns).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self.root / table.name), mode="overwrite", partitionBy=table.partition_by)
         for folder in folders:
             if not folder.exists() or (folder / "_OUTGOING").exists():
-                no_rows(self.spark, table.schema).drop(table.part_column).write.parquet(str(folder), mode="overwrite")
+                no_rows(self.spark, table.schema).drop(table.partition_by).write.parquet(str(folder), mode="overwrite")
 
-    def _scan(self, table: StoredTable, folder: Location, only: Sequence[Location] | None = None) -> DataFrame:
-        """Naming the wanted partition folders spares Spark from listing all the others."""
-        paths = [str(path) for path in ([folder] if only is None else only) if path.exists()]
-        if not paths:
-            return no_rows(self.spark, table.schema_on_disk)
-        return self.spark.read.schema(table.schema_on_disk).option("basePath", str(folder)).parquet(*paths)
+    def mirror(self, table: StoredTable, rows: DataFrame) -> None:
+        """`replace`, but without writing the partitions that hold just these rows already, as a checksum shows."""
+
+        def checksums(some: DataFrame) -> dict:
+            row_hash = F.xxhash64(*table.columns, F.array(*map(F.isnull, table.columns))).cast("decimal(20,0)")
+            return dict(in_schema(some, table.schema).groupBy(table.partition_by).agg(F.sum(row_hash)).collect())
+
+        if held := self.held_parts(table):
+            given = checksums(rows.where(F.col(table.partition_by).cast("string").isin(held)))
+            unchanged = [part for part, _ in given.items() & checksums(self.read(table, list(given))).items()]
+            rows = rows.where(~F.col(table.partition_by).isin(unchanged))
+        self.replace(table, rows)
+
+    def merge(self, table: MergedTable, rows: DataFrame, change_id: str | None = None) -> None:
+        """Add a batch of rows that need no combining among themselves, wholly or not at all.
+
+        The batch counts once the table's list of contents names it. Repeating the last `change_id` does nothing,
+        which makes a stream's replayed batch harmless.
+        """
+        self.claim()
+        contents = self._contents(table)
+        if change_id and contents["change_id"] == change_id:
+            return
+        batches = self._add_batch(table, rows, contents["batches"], len(contents["batches"]), change_id)
+        if len(batches) > MOST_BATCHES:
+            # A batch is only written again along with half its bytes of newer ones, so a large one seldom is.
+            sizes = [self._batch_folder(table, batch).size() for batch in batches]
+            kept = next((n for n, size in enumerate(sizes[:-2]) if size <= 2 * sum(sizes[n + 1 :])), len(sizes) - 2)
+            self._add_batch(table, self._combined(table, batches[kept:]), batches, kept, change_id)
+
+    def _add_batch(
+        self, table: MergedTable, rows: DataFrame, batches: list[int], kept: int, change_id: str | None
+    ) -> list[int]:
+        """Write `rows` to a folder that none of `batches` has, and list it after the first `kept` of them."""
+        free = next(number for number in count() if number not in batches)
+        by_month = [name for name in StructType.fromDDL(table.schema).names if name == "period_end"]
+        folder = self._batch_folder(table, free)
+        in_schema(rows, table.schema).write.parquet(str(folder), mode="overwrite", partitionBy=by_month)
+        contents = {"change_id": change_id, "batches": [*batches[:kept], free]}
+        (self.root / f"{table.name}/_contents").write_note(json.dumps(contents))
+        return contents["batches"]
+
+    def _contents(self, table: MergedTable) -> dict:
+        note = (self.root / f"{table.name}/_contents").read_note()
+        return json.loads(note) if note else {"change_id": None, "batches": []}
+
+    def _combined(self, table: MergedTable, batches: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(table.schema)
+        scans = [
+            reader.parquet(str(self._batch_folder(table, batch))).withColumn("batch_no", F.lit(number))
+            for number, batch in enumerate(batches)
+        ]
+        if not scans:
+            return no_rows(self.spark, table.schema)
+        return in_schema(table.combine(stacked(*scans)) if scans[1:] else scans[0], table.schema)
 
     def _part_folder(self, table: StoredTable, part: object) -> Location:
-        return self.root / f"{table.name}/{table.part_column}={part}"
+        return self.root / f"{table.name}/{table.partition_by}={part}"
 
-    def _staging(self, table: StoredTable) -> Location:
-        return self.root / f"staging/{table.name}"
+    def _batch_folder(self, table: MergedTable, batch: int) -> Location:
+        return self.root / f"{table.name}/batch-{batch}"

@@ -12,6 +12,7 @@ SCHEMAS = {
         lease_status string, region string, expiry_date date, remarks string, received_at timestamp_ntz""",
     "workbooks": "file_path string, period_end date, received_at timestamp_ntz, file_bytes binary",
     "input_files": "file_path string, file_kind string, file_bytes binary",
+    "office_workbooks": "file_path string, period_end date, received_at timestamp_ntz, file_bytes binary",
     "customer_map": "line_no bigint, source_key string, customer string",
     "split_rules": """source_key string, target_key string, name_prefixes array<string>,
         id_prefixes array<string>, negate boolean""",

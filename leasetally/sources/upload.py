@@ -1,11 +1,15 @@
-"""The invoice upload: CSV for the accounting system, in one folder per month."""
+"""The invoice upload: one CSV file per month for the accounting system."""
 
-import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leasetally.filesystem import Location
+from leasetally.operators.joins import spread
+from leasetally.session import scratch_folder, working_tables
+from leasetally.sources import task_files
 from leasetally.sources.store import Store
 
 # The headers that the accounting system expects, by the column under each.
@@ -20,48 +24,55 @@ UPLOAD_HEADERS = {
 }
 UPLOAD_SCHEMA = """external_id string, invoice_date string, customer string, invoice_description string,
     memo string, quantity bigint, price decimal(28,2)"""
+HEADER_LINE = ",".join(UPLOAD_HEADERS.values()) + "\n"
 
 # Inner quotes are doubled and outer spaces kept, neither of which is Spark's default.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+CSV_DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 LINE_ORDER = ("customer", "invoice_description")
-LINES_PER_FILE = 5_000_000
 
 
-def upload_folder(store: Store, month: date) -> Location:
-    """The folder that holds a month's upload and nothing else."""
-    return store.root / f"uploads/{month:%Y-%m}"
+def upload_file(store: Store, month: date) -> Location:
+    return store.root / f"uploads/{month:%Y-%m}/{_file_name(month)}"
 
 
-def write_upload(lines: DataFrame, store: Store, month: date, lines_per_file: int = LINES_PER_FILE) -> None:
+def write_upload(lines: DataFrame, store: Store, month: date) -> None:
     """Write `MMYY_invoice_upload.csv`, ordered by customer and description, in place of an earlier one.
 
-    One task writes one file, so a month with more than about `lines_per_file` lines continues in numbered
-    files that are written in parallel. Each has the header; they belong together, since an invoice may span two.
+    Ranges of the lines are sorted and formatted in parallel; only their finished bytes are joined under the header.
     """
     store.claim()
-    folder = upload_folder(store, month)
-    file_count = max(1, math.ceil(lines.count() / lines_per_file))
-    (
-        lines.repartitionByRange(file_count, *LINE_ORDER)
-        .sortWithinPartitions(*LINE_ORDER)
-        .select(*UPLOAD_HEADERS)
-        .toDF(*UPLOAD_HEADERS.values())
-        .write.options(**CSV_DIALECT)
-        .csv(str(folder), mode="overwrite")
-    )
-    for number, part in enumerate(folder.matching("part-*.csv"), 1):
-        continued = f"_{number:05d}" if number > 1 else ""
-        part.rename(folder / f"{month:%m%y}_invoice_upload{continued}.csv")
+    with working_tables():
+        upload_file(store, month).publish(HEADER_LINE, _write_parts(lines).matching("part-*.csv"))
+
+
+def write_office_uploads(lines: DataFrame, offices: DataFrame, store: Store, month: date) -> None:
+    """`write_upload` for each `office`, even one without lines, below `office_uploads`. Tasks join the files."""
+    store.claim()
+    # A name can hold characters that a folder's cannot, so parts are filed under its hash and uploads escape it.
+    office_hash = F.sha1("office").alias("office_hash")
+    folder = store.root / f"office_uploads/{month:%Y-%m}"
+    target = F.concat(F.lit(f"{folder}/office="), F.url_encode("office"), F.lit(f"/{_file_name(month)}"))
+    with working_tables():
+        parts = _write_parts(lines.select("*", office_hash), ["office_hash"])
+        source = F.concat(F.lit(f"{parts}/office_hash="), office_hash)
+        files = spread(offices, ["office"]).select(source, F.lit(HEADER_LINE), target)
+        files.foreach(lambda file: task_files.join_parts(*file))
 
 
 def read_upload(store: Store, month: date) -> DataFrame:
     """A month's upload as the accounting system will read it."""
-    folder = upload_folder(store, month).require(f"upload of {month}")
-    reader = store.spark.read.schema(UPLOAD_SCHEMA).options(multiLine=True, **CSV_DIALECT)
-    return reader.csv(str(folder)).fillna("")
+    file = upload_file(store, month).require(f"upload of {month}")
+    reader = store.spark.read.schema(UPLOAD_SCHEMA).options(header=True, multiLine=True, **CSV_DIALECT)
+    return reader.csv(str(file)).fillna("")
+
+
+def _write_parts(lines: DataFrame, apart: Sequence[str] = ()) -> Location:
+    """A scratch folder of headerless CSV files, whose names are in the order of their lines."""
+    folder, order = scratch_folder(lines.sparkSession), [*apart, *LINE_ORDER]
+    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order).select(*apart, *UPLOAD_HEADERS)
+    in_order.write.options(**CSV_DIALECT).partitionBy(*apart).csv(folder)
+    return Location(lines.sparkSession, folder)
+
+
+def _file_name(month: date) -> str:
+    return f"{month:%m%y}_invoice_upload.csv"

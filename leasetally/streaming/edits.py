@@ -8,11 +8,11 @@ from leasetally.functions.money import AMOUNT, PRICE, line_total, sum_amount
 from leasetally.operators.charges import charge_lines, rejected_charges
 from leasetally.operators.customers import customer_directory
 from leasetally.operators.detail import MONTH_CODE
-from leasetally.operators.joins import lookup, without
+from leasetally.operators.joins import lookup, stacked, without
 from leasetally.operators.ordering import with_neighbour
 from leasetally.plans.catalog import REJECTED_INPUTS
 from leasetally.session import materialize, run_together
-from leasetally.sources.store import Store, StoredTable
+from leasetally.sources.store import MergedTable, Store, StoredTable, adding_up
 from leasetally.sources.tables import Tables
 from leasetally.streaming.runner import start
 
@@ -25,23 +25,33 @@ CHARGES = StoredTable(
 QUARANTINED_CHARGES = StoredTable(
     "quarantined_charges", f"{REJECTED_INPUTS.schema}, batch string", partition_by="batch"
 )
-ACCRUALS = StoredTable(
+ACCRUALS = MergedTable(
     "accruals",
     f"""period_end date, customer string, charge_count bigint, unpriced_count bigint,
     charged {AMOUNT}, credited {AMOUNT}""",
+    adding_up("period_end", "customer"),
 )
-PRICE_HISTORY = StoredTable(
+
+
+def _in_force(changes: DataFrame) -> DataFrame:
+    """Of a code's changes at one instant, that with the greatest id."""
+    greatest = F.max(F.struct("change_id", "invoice_description", "price")).alias("change")
+    return changes.groupBy("type_code", "valid_from").agg(greatest).select("type_code", "valid_from", "change.*")
+
+
+def _unremoved(edits: DataFrame) -> DataFrame:
+    """The corrections of codes that none removes. A removal is no line, but stays to drop later corrections too."""
+    removals = edits.where("remove")
+    return without(edits, removals, MONTH_CODE).unionByName(removals)
+
+
+PRICE_HISTORY = MergedTable(
     "price_history",
-    f"""type_code string, valid_from timestamp_ntz, valid_to timestamp_ntz, change_id bigint,
-    invoice_description string, price {PRICE}""",
-    partition_by="type_code",
-    hashed=True,
-)
-# A row with `remove` is no line. It stays so that the code's later corrections are dropped as well.
-LIVE_LINES = StoredTable(
-    "live_lines",
-    f"period_end date, type_code string, customer string, total {AMOUNT}, corrected boolean, remove boolean",
+    f"type_code string, valid_from timestamp_ntz, change_id bigint, invoice_description string, price {PRICE}",
+    _in_force,
 )
+OPEN_LINES = StoredTable("open_lines", f"period_end date, type_code string, customer string, total {AMOUNT}")
+EDITED_LINES = MergedTable("edited_lines", f"{OPEN_LINES.schema}, remove boolean", _unremoved)
 
 
 def accrue_charges(charges: DataFrame, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
@@ -54,7 +64,7 @@ def accrue_charges(charges: DataFrame, tables: Tables, store: Store, every: str
             store.spark,
             lambda: store.replace(CHARGES, lines.withColumn("batch", F.lit(change_id))),
             lambda: store.replace(QUARANTINED_CHARGES, rejected_charges(batch).withColumn("batch", F.lit(change_id))),
-            lambda: store.accumulate(ACCRUALS, accruals, ["period_end", "customer"], change_id),
+            lambda: store.merge(ACCRUALS, accruals, change_id),
         )
 
     return start(charges, store, ACCRUALS, accrue, every)
@@ -79,57 +89,45 @@ def _accruals(lines: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def keep_price_history(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the span in which each price change was in force. A late change cuts short the span before it."""
+    """Keep every price change that was ever in force, however late or often it is delivered."""
 
     def merge(batch: DataFrame, change_id: str) -> None:
-        def dated(stored: DataFrame) -> DataFrame:
-            in_force = (
-                stored.drop("valid_to")
-                .unionByName(batch.withColumnRenamed("changed_at", "valid_from"))
-                .groupBy("type_code", "valid_from")
-                .agg(F.max(F.struct("change_id", "invoice_description", "price")).alias("change"))
-                .select("type_code", "valid_from", "change.*")
-            )
-            spans = with_neighbour(in_force, ["type_code"], ["valid_from"], later=True)
-            return spans.withColumn("valid_to", F.col("neighbour.valid_from"))
-
-        store.merge(PRICE_HISTORY, PRICE_HISTORY.parts_in(batch), dated, change_id)
+        store.merge(PRICE_HISTORY, _in_force(batch.withColumnRenamed("changed_at", "valid_from")), change_id)
 
     return start(changes.where(F.col("type_code").isNotNull()), store, PRICE_HISTORY, merge, every)
 
 
+def price_spans(store: Store) -> DataFrame:
+    """The stored history, with each change valid up to the code's next. So a late one cuts short the span before it."""
+    spans = with_neighbour(store.read(PRICE_HISTORY), ["type_code"], ["valid_from"], later=True)
+    valid_to = F.col("neighbour.valid_from").alias("valid_to")
+    return spans.select("type_code", "valid_from", valid_to, "change_id", "invoice_description", "price")
+
+
 def open_review(priced_lines: DataFrame, store: Store) -> None:
-    """Store the uncorrected lines for `follow_corrections`. Months that are already open stay as they are."""
-    store.seed(LIVE_LINES, priced_lines.withColumns({"corrected": F.lit(False), "remove": F.lit(False)}))
+    """Store the uncorrected lines of the months that are new or have changed. Their corrections stay in force."""
+    store.mirror(OPEN_LINES, priced_lines)
 
 
 def follow_corrections(corrections: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Merge corrections into the stored lines. A code's corrections add up, until one of them removes it."""
     edits = corrections.where(F.col("type_code").isNotNull()).select(
-        *MONTH_CODE,
-        "customer",
-        line_total().alias("total"),
-        F.lit(True).alias("corrected"),
-        F.col("remove").eqNullSafe(True).alias("remove"),
+        *MONTH_CODE, "customer", line_total().alias("total"), F.col("remove").eqNullSafe(True).alias("remove")
     )
 
     def merge(batch: DataFrame, change_id: str) -> None:
-        def corrected(stored: DataFrame) -> DataFrame:
-            untouched = without(stored.where(~F.col("corrected")), batch, MONTH_CODE)
-            so_far = stored.where("corrected").unionByName(batch)
-            removals = so_far.where("remove")
-            return untouched.unionByName(without(so_far, removals, MONTH_CODE)).unionByName(removals)
-
-        store.merge(LIVE_LINES, LIVE_LINES.parts_in(batch), corrected, change_id)
+        store.merge(EDITED_LINES, _unremoved(batch), change_id)
 
-    return start(edits, store, LIVE_LINES, merge, every)
+    return start(edits, store, EDITED_LINES, merge, every)
 
 
 def live_totals(store: Store) -> DataFrame:
     """Each customer's month as the corrections so far have left it."""
+    edited = store.read(EDITED_LINES)
+    untouched = without(store.read(OPEN_LINES), edited, MONTH_CODE)
     return (
-        store.read(LIVE_LINES)
-        .where(~F.col("remove") & F.col("customer").isNotNull())
+        stacked(untouched, edited.where(~F.col("remove")).withColumn("corrected", F.lit(True)))
+        .where(F.col("customer").isNotNull())
         .groupBy("period_end", "customer")
         .agg(
             F.count("*").alias("line_count"),

@@ -7,35 +7,50 @@ from pyspark.sql.streaming import StreamingQuery
 from leasetally.functions.money import AMOUNT, line_total, sum_amount, sum_where
 from leasetally.insights.lifecycle import CONTRACT, tracked
 from leasetally.operators.intake import EXPORT, LEASE_HEADERS
+from leasetally.operators.joins import stacked, without
 from leasetally.operators.pricing import with_listing
+from leasetally.plans.catalog import LEASES
 from leasetally.plans.ledger import Ledger
+from leasetally.plans.terms import USUAL_TERMS, Terms
 from leasetally.session import materialize
-from leasetally.sources.store import Store, StoredTable
+from leasetally.sources.store import MergedTable, Store, adding_up
 from leasetally.sources.tables import Tables
 from leasetally.streaming.runner import start
 
-RUNNING_BILLS = StoredTable(
-    "running_bills", f"period_end date, customer string, lease_count bigint, unpriced_count bigint, amount {AMOUNT}"
-)
-LEASE_REGISTER = StoredTable(
-    "lease_register",
-    "source_key string, contract_id string, lease_status string, months array<date>",
-    partition_by="source_key",
-    hashed=True,
+ARRIVAL_DAY = ("period_end", "received_on")
+
+
+def _registered(records: DataFrame) -> DataFrame:
+    """One record per contract. A record's status is that of its latest month, and may stand for all its months."""
+    listed = records.select(*CONTRACT, "lease_status", F.explode("months").alias("period_end"))
+    status = F.min_by("lease_status", F.struct(-F.unix_date("period_end"), "lease_status"))
+    months = F.sort_array(F.collect_set("period_end"))
+    return listed.groupBy(*CONTRACT).agg(status.alias("lease_status"), months.alias("months"))
+
+
+RUNNING_BILLS = MergedTable(
+    "running_bills",
+    f"period_end date, customer string, lease_count bigint, unpriced_count bigint, amount {AMOUNT}",
+    adding_up("period_end", "customer"),
 )
-CLIENT_ARRIVALS = StoredTable(
-    "client_arrivals", "period_end date, received_on date, source_key string, lease_rows bigint, no_status_rows bigint"
+LEASE_REGISTER = MergedTable(
+    "lease_register", "source_key string, contract_id string, lease_status string, months array<date>", _registered
 )
-DAILY_ARRIVALS = StoredTable(
-    "daily_arrivals", "period_end date, received_on date, lease_rows bigint, client_count bigint, no_status_rows bigint"
+CLIENT_DAYS = MergedTable("client_days", "period_end date, received_on date, source_key string", lambda days: days)
+DAILY_ARRIVALS = MergedTable(
+    "daily_arrivals",
+    "period_end date, received_on date, lease_rows bigint, client_count bigint, no_status_rows bigint",
+    adding_up(*ARRIVAL_DAY),
 )
 
 
-def keep_running_bills(leases: DataFrame, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
+def keep_running_bills(
+    leases: DataFrame, tables: Tables, store: Store, every: str | None = None, terms: Terms = USUAL_TERMS
+) -> StreamingQuery:
     """Add each batch's lease charges to its customers' months. Counts add up, so an export may span batches."""
 
     def add(batch: DataFrame, change_id: str) -> None:
-        ledger = Ledger(tables.using(leases=batch))
+        ledger = Ledger(tables.using(leases=batch), terms=terms)
         bills = (
             with_listing(ledger.lease_lines, ledger.prices)
             .groupBy("period_end", "customer")
@@ -45,7 +60,7 @@ def keep_running_bills(leases: DataFrame, tables: Tables, store: Store, every: s
                 sum_amount(line_total(price="unit_charge")).alias("amount"),
             )
         )
-        store.accumulate(RUNNING_BILLS, materialize(bills), ["period_end", "customer"], change_id)
+        store.merge(RUNNING_BILLS, bills, change_id)
 
     return start(leases.select(*EXPORT, *LEASE_HEADERS), store, RUNNING_BILLS, add, every)
 
@@ -54,13 +69,7 @@ def keep_lease_register(leases: DataFrame, store: Store, every: str | None = Non
     """Keep one record per contract: the months in which it was exported, and its status in the latest."""
 
     def merge(batch: DataFrame, change_id: str) -> None:
-        def registered(stored: DataFrame) -> DataFrame:
-            known = stored.select(*CONTRACT, "lease_status", F.explode("months").alias("period_end"))
-            status = F.min_by("lease_status", F.struct(-F.unix_date("period_end"), "lease_status"))
-            months = F.sort_array(F.collect_set("period_end"))
-            return known.unionByName(batch).groupBy(*CONTRACT).agg(status.alias("lease_status"), months.alias("months"))
-
-        store.merge(LEASE_REGISTER, LEASE_REGISTER.parts_in(batch), registered, change_id)
+        store.merge(LEASE_REGISTER, _registered(batch.withColumn("months", F.array("period_end"))), change_id)
 
     return start(tracked(leases).select(*CONTRACT, "lease_status", "period_end"), store, LEASE_REGISTER, merge, every)
 
@@ -79,28 +88,18 @@ def current_contracts(store: Store) -> DataFrame:
 def monitor_arrivals(leases: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the rows and clients that arrived on each day for each month.
 
-    A stream cannot count distinct clients exactly. Its state therefore counts rows per client and day, and the
-    daily figures of the months that a batch touches are summed again from those counts.
+    Each batch adds its counts to the stored figures, and a client only if it is new to that day. The client is noted
+    afterwards, so that a batch that is replayed after a stop in between is not mistaken for a repeat.
     """
-    day = ["period_end", "received_on"]
-    per_client = (
-        leases.withColumn("received_on", F.col("received_at").cast("date"))
-        .groupBy(*day, "source_key")
-        .agg(F.count("*").alias("lease_rows"), F.count_if(F.col("lease_status").isNull()).alias("no_status_rows"))
-    )
-
-    def refresh(changed: DataFrame, change_id: str) -> None:
-        changed = materialize(changed)
-        store.upsert(CLIENT_ARRIVALS, changed, [*day, "source_key"], change_id)
-        daily = (
-            store.read(CLIENT_ARRIVALS, CLIENT_ARRIVALS.parts_in(changed))
-            .groupBy(*day)
-            .agg(
-                F.sum("lease_rows").alias("lease_rows"),
-                F.count("*").alias("client_count"),
-                F.sum("no_status_rows").alias("no_status_rows"),
-            )
-        )
-        store.replace(DAILY_ARRIVALS, daily)
+    client_day = [*ARRIVAL_DAY, "source_key"]
+    row_counts = F.count("*").alias("lease_rows"), F.count_if(F.col("lease_status").isNull()).alias("no_status_rows")
 
-    return start(per_client, store, DAILY_ARRIVALS, refresh, every)
+    def add(batch: DataFrame, change_id: str) -> None:
+        arrived = materialize(batch.groupBy(client_day).agg(*row_counts))
+        newcomers = without(arrived.select(client_day), store.read(CLIENT_DAYS, LEASES.parts_in(arrived)), client_day)
+        counts = stacked(arrived, newcomers.withColumn("client_count", F.lit(1))).drop("source_key").fillna(0)
+        store.merge(DAILY_ARRIVALS, DAILY_ARRIVALS.combine(counts), change_id)
+        store.merge(CLIENT_DAYS, newcomers, change_id)
+
+    dated = leases.withColumn("received_on", F.col("received_at").cast("date"))
+    return start(dated.select(*client_day, "lease_status"), store, DAILY_ARRIVALS, add, every)

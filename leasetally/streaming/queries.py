@@ -40,7 +40,7 @@ def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated history of every code's prices, from changes that may come late or twice."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
     edits.keep_price_history(tables.stream("price_changes"), store).awaitTermination()
-    return store.read(edits.PRICE_HISTORY)
+    return edits.price_spans(store)
 
 
 def stream_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """How every stream here runs.
 
-Billing may not drop late input, so no stream has a watermark. Each batch goes through the same operators as
-the monthly run and is merged into a stored table. Spark replays a batch that was cut short; the store applies
-a batch's number only once, so together they count all input exactly once.
+Billing may not drop late input, so no stream has a watermark or keeps state. Each batch goes through the same
+operators as the monthly run and is merged into a stored table. Spark replays a batch that was cut short; the store
+applies a batch's number only once, so together they count all input exactly once.
 """
 
 from collections.abc import Callable
@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from leasetally.session import working_tables
-from leasetally.sources.store import Store, StoredTable
+from leasetally.sources.store import MergedTable, Store
 
 
 def start(
     stream: DataFrame,
     store: Store,
-    table: StoredTable,
+    table: MergedTable,
     apply_batch: Callable[[DataFrame, str], None],
     every: str | None = None,
 ) -> StreamingQuery:
@@ -34,8 +34,7 @@ def start(
     store.claim()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(run_batch)
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", str(store.root / f"checkpoints/{table.name}"))
         .trigger(**trigger)
         .start()

@@ -5,48 +5,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leasetally.operators.intake import EXPORT, Intake, accepted
-from leasetally.operators.joins import with_group_figures
+from leasetally.operators.joins import stacked, without
 from leasetally.operators.routing import split_brands
 from leasetally.session import materialize, run_together
 from leasetally.sources.folders import Inbox
-from leasetally.sources.store import Store, StoredTable
+from leasetally.sources.store import MergedTable, Store, replacing
 from leasetally.sources.tables import Tables
 from leasetally.streaming.runner import start
 
 # Beside its counts, every accepted file has one row without a status. That row keeps a file without any
 # leases in force against lesser files that arrive after it.
-STATUS_COUNTS = StoredTable(
+STATUS_COUNTS = MergedTable(
     "status_counts",
     "period_end date, source_key string, brand_key string, lease_status string, quantity bigint, file_path string",
+    replacing(EXPORT, by=["file_path"]),
 )
-UNREADABLE_FILES = StoredTable("unreadable_files", "period_end date, file_path string, error string")
+UNREADABLE_FILES = MergedTable(
+    "unreadable_files", "period_end date, file_path string, error string", replacing(["file_path"])
+)
+SEEN_FILES = MergedTable("seen_files", "file_path string", lambda files: files)
+NO_MONTH = "The file is in no month's folder"
 
 
 def take_in_workbooks(inbox: Inbox, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the status counts of each client's month at those of its lease workbook with the greatest path."""
+    """Keep the status counts of each client's month at those of its lease workbook with the greatest path.
 
-    def take_in(files: DataFrame, change_id: str) -> None:
-        intake = Intake(files.unionByName(inbox.empty_files()))
-        winners = accepted(intake.manifest).select(*EXPORT, "file_path")
-        counts = materialize(
+    Spark's file stream never delivers empty or hidden files. So each batch lists the inbox in tasks, and takes the
+    files that the store has not seen. They count as seen last of all, and taking one in twice changes nothing, so a
+    stop loses none. A path is read once: files must be moved in when they are complete.
+    """
+
+    def take_in(_tick: DataFrame, _change_id: str) -> None:
+        files = materialize(without(inbox.read(), store.read(SEEN_FILES), ["file_path"]))
+        if files.isEmpty():
+            return
+        intake = Intake(files)
+        counts = (
             split_brands(intake.lease_rows.dropna(subset="lease_status"), tables["split_rules"])
             .groupBy(*EXPORT, "file_path", "brand_key", "lease_status")
             .agg(F.count("*").alias("quantity"))
-            .unionByName(winners, allowMissingColumns=True)
         )
-
-        def keep_greatest_files(stored: DataFrame) -> DataFrame:
-            rivals = with_group_figures(stored.unionByName(counts), EXPORT, F.max("file_path").alias("winner"))
-            return rivals.where(F.col("file_path") == F.col("winner"))
-
+        winners = accepted(intake.manifest).select(*EXPORT, "file_path")
         unreadable = intake.manifest.where(F.col("outcome") == "unreadable")
+        strays = files.where(F.col("period_end").isNull()).withColumn("error", F.lit(NO_MONTH))
         run_together(
             store.spark,
-            lambda: store.merge(STATUS_COUNTS, STATUS_COUNTS.parts_in(winners), keep_greatest_files, change_id),
-            lambda: store.upsert(UNREADABLE_FILES, unreadable, ["file_path"], change_id),
+            lambda: store.merge(STATUS_COUNTS, stacked(counts, winners)),
+            lambda: store.merge(UNREADABLE_FILES, stacked(unreadable, strays)),
         )
+        store.merge(SEEN_FILES, files)
 
-    return start(inbox.watch(), store, STATUS_COUNTS, take_in, every)
+    ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start(ticks, store, STATUS_COUNTS, take_in, every)
 
 
 def current_counts(store: Store) -> DataFrame:

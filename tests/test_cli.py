@@ -8,7 +8,7 @@ from operator import itemgetter
 import pytest
 
 from leasetally.cli import QUERIES, STREAMS, main
-from leasetally.plans import catalog
+from leasetally.plans import catalog, upkeep
 from leasetally.statements import statement
 from tests.support import example
 from tests.support.tables import assert_matches_sql, bag
@@ -67,8 +67,18 @@ def test_the_inbox_jobs_and_the_backfill(run, tables_of, store, tmp_path):
     folders = ("--tables", tables_of(**example.INPUTS).folder, "--store", store.root, "--inbox", inbox)
     assert "taken in: 1" in run("prepare", *folders)
     run("merge-leases", *folders)
-    assert store.read(catalog.LEASES).count() == len(example.INPUTS["leases"]) + 1
+    assert upkeep.stored_leases(store).count() == len(example.INPUTS["leases"]) + 1
     assert "Months closed: 2024-02-29" in run("backfill", *folders, "--through", "2024-02")
+    assert "Months restated: 2024-02-29" in run("adjust", *folders)
+
+
+def test_a_close_follows_the_given_terms_and_warns_even_when_it_has_nothing_to_run(run, tables_of, tmp_path):
+    closing = ("close", "--as-of", "2024-02-20", "--cutoff-days", 10, "--tables", tables_of(**example.INPUTS).folder)
+    for stages_run in ("prepare, analyse, review, report, upload", "none"):
+        output = run(*closing, "--store", tmp_path, "--memo", "Fees", "--domestic-regions", "Europe", "North America")
+        assert f"Stages run for 2024-02-29: {stages_run}" in output
+        assert "2 unmapped keys, 1 rejected inputs, 2 unpriced codes" in output
+    assert "Gamma Ltd,Domestic leases,Fees,4,20.00" in (tmp_path / example.UPLOAD_PATH).read_text()
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Closing, resuming, backfilling and keeping the stored tables up to date."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from leasetally.errors import MissingInputError
 from leasetally.functions.periods import month_before, month_range
 from leasetally.operators.reports import without_totals
 from leasetally.plans import catalog, queries, upkeep
-from leasetally.plans.close import STAGES, backfill, close_month
+from leasetally.plans.close import STAGES, adjust_for_late_exports, backfill, close_month
 from leasetally.sources.store import Store
 from leasetally.sources.tables import Tables
 from leasetally.sources.upload import read_upload
@@ -16,9 +17,23 @@ from leasetally.statements import statement
 from tests.support import example, plain
 from tests.support.awkward import OPEN_MONTHS, awkward_tables
 from tests.support.example import AS_OF
-from tests.support.tables import FEB, MAR, arrow_table, assert_matches_sql, bag, duck, write_tables
+from tests.support.tables import APR, FEB, JAN, MAR, arrow_table, assert_matches_sql, bag, duck, write_tables
 from tests.support.workbooks import export, mailed
 
+# One client with one lease in each of three months, at 10 a lease; and its late export with three leases.
+ONE_CLIENT = {
+    "leases": [{"source_key": "a", "lease_status": "Active", "period_end": month} for month in (FEB, MAR, APR)],
+    "customer_map": [{"source_key": "a", "customer": "A"}],
+    "prices": [{"type_code": "A_Active", "invoice_description": "Leases", "price": 10}],
+}
+LATE_EXPORT = mailed("a.xlsx", export("a", *[["1", "Mall", "Active"]] * 3))
+
+
+def owed(store):
+    """The one customer's total and last month's total, by month."""
+    rows = without_totals(store.read(catalog.CUSTOMER_SUMMARY)).collect()
+    return {row.period_end: (row.total, row.lm_total) for row in rows}
+
 
 def test_a_close_bills_mailed_workbooks_in_place_of_stored_exports(spark, awkward_dir, tmp_path):
     rows = awkward_tables(seed=1)
@@ -113,7 +128,7 @@ def test_merging_workbooks_again_changes_nothing_and_an_empty_one_clears_its_mon
     )
     for _ in range(2):
         upkeep.merge_workbooks(tables, store)
-        assert bag(store.read(catalog.LEASES).select("period_end", "source_key", "origin")) == bag(
+        assert bag(upkeep.stored_leases(store).select("period_end", "source_key", "origin")) == bag(
             [(FEB, "a", "workbook"), (FEB, "b", "stored")]
         )
 
@@ -123,7 +138,104 @@ def test_price_changes_merge_in_any_order_and_more_than_once(spark, awkward_dir,
     changes = tables["price_changes"]
     for delivery in ("changed_at > '2024-03-20'", "changed_at < '2024-03-30'"):
         upkeep.merge_price_changes(tables.using(price_changes=changes.where(delivery)), store)
-    matrix = store.read(catalog.PRICE_MATRIX).drop("changed_at")
+    matrix = upkeep.stored_prices(store).drop("changed_at")
     assert_matches_sql(matrix, awkward_dir, statement("price_matrix_upsert"))
     set_aside = store.read(catalog.CODELESS_CHANGES).drop("period_end")
     assert bag(set_aside) == bag(changes.where("type_code IS NULL").distinct())
+
+
+def test_a_close_and_a_backfill_bill_the_workbooks_that_were_merged_before(tables_of, store):
+    upkeep.merge_workbooks(tables_of(**ONE_CLIENT, workbooks=[LATE_EXPORT, mailed("a.xlsx", export("a"), APR)]), store)
+    close_month(tables_of(**ONE_CLIENT), store, AS_OF)
+    assert read_upload(store, FEB).first().quantity == 3
+    assert backfill(tables_of(**ONE_CLIENT), store) == [MAR, APR]
+    assert owed(store) == {FEB: (30, 0), MAR: (10, 30)}
+
+
+def test_a_close_after_a_backfill_takes_in_the_mail_and_a_review_reopens_the_next_month(tables_of, store):
+    tables = tables_of(**ONE_CLIENT, workbooks=[LATE_EXPORT])
+    assert backfill(tables, store) == [FEB, MAR, APR]
+    assert close_month(tables, store, AS_OF) == STAGES
+    assert read_upload(store, FEB).first().quantity == 3
+    assert backfill(tables, store) == [MAR, APR]
+
+    edit = {"type_code": "A_Active", "customer": "A", "invoice_description": "Leases", "quantity": 9, "price": 10}
+    corrected = tables_of(**ONE_CLIENT, corrections=[edit])
+    close_month(corrected, store, AS_OF, stage="review")
+    close_month(corrected, store, AS_OF)
+    assert backfill(corrected, store) == [MAR, APR]
+    assert owed(store) == {FEB: (90, 0), MAR: (10, 90), APR: (10, 10)}
+
+
+def test_a_given_sheet_wins_over_the_stored_month_before(tables_of, store):
+    store.replace(catalog.REVIEWED_DETAIL, store.read(catalog.REVIEWED_DETAIL), [JAN])
+    sheet = [{"type_code": "A_Active", "period_end": JAN, "quantity": 7, "price": 10}]
+    close_month(tables_of(**ONE_CLIENT, prior_detail=sheet), store, AS_OF, compare_with_sheet=True)
+    assert owed(store) == {FEB: (10, 70)}
+
+
+def test_a_backfill_that_fails_resumes_with_the_pass_that_failed(tables_of, store, monkeypatch):
+    tables, replace = tables_of(**ONE_CLIENT), Store.replace
+
+    def fail_in_april(self, table, rows, parts=()):
+        if table is catalog.SUMMARY and APR in parts:
+            raise OSError("disk full")
+        replace(self, table, rows, parts)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Store, "replace", fail_in_april)
+        backfill(tables, store, months_per_pass=2)
+    assert backfill(tables, store) == [APR]
+    assert owed(store) == {FEB: (10, 0), MAR: (10, 10), APR: (10, 10)}
+
+
+def test_late_exports_are_adjusted_once_and_the_uploads_stay(tables_of, store):
+    tables = tables_of(**ONE_CLIENT, workbooks=[LATE_EXPORT, mailed("a.xlsx", export("a"), APR)])
+    backfill(tables, store)
+    for _ in range(2):
+        assert adjust_for_late_exports(tables, store) == [FEB, MAR, APR]
+        assert bag(store.read(catalog.ADJUSTMENTS)) == bag(
+            [(FEB, "A", "Leases", 1, 10, 3, 30, 20), (APR, "A", "Leases", 1, 10, 0, 0, -10)]
+        )
+    assert owed(store) == {FEB: (30, 0), MAR: (10, 30)}
+    assert [read_upload(store, month).first().quantity for month in (FEB, APR)] == [1, 1]
+
+
+def test_adjustments_bridge_the_invoices_without_and_with_the_mail(spark, awkward_dir, tmp_path):
+    def invoiced(data_dir):
+        store = Store.scratch(spark)
+        months = backfill(Tables(spark, data_dir), store, through=OPEN_MONTHS[-1])
+        lines = ((month, line) for month in months for line in read_upload(store, month).collect())
+        return {(month, *line[2:4]): (line.quantity, line.quantity * line.price) for month, line in lines}
+
+    rows = awkward_tables(seed=1)
+    rows["leases"] = plain.merged_leases(rows["leases"], plain.read_mail(rows["workbooks"]))
+    billed, due = invoiced(awkward_dir), invoiced(write_tables(tmp_path, **rows))
+    both = {key: (*billed.get(key, (0, 0)), *due.get(key, (0, 0))) for key, _ in billed.items() ^ due.items()}
+    assert both and bag(queries.late_export_adjustments(spark, awkward_dir)) == bag(
+        (*key, *figures, figures[3] - figures[1]) for key, figures in both.items()
+    )
+
+
+def test_a_close_warns_of_all_that_it_left_out(spark, tables_of):
+    mail = [mailed("new.xlsx", export("new", ["1"], ["2"])), mailed("cut.xlsx", b""), mailed("cut.xlsx", b"", MAR)]
+    assert bag(queries.close_warnings(spark, tables_of(**example.INPUTS, workbooks=mail).folder)) == bag([
+        ("unmapped_leases", "zeta", None, 1),
+        ("unmapped_leases", "new", None, 2),
+        ("unmapped_charges", "walkin", None, 1),
+        ("rejected_workbook", "2024-02/cut.xlsx", "unreadable", None),
+        ("rejected_charge", "5", "no_quantity", None),
+        ("unpriced_code", "Gamma Ltd_Future Possession - International - Europe", None, 1),
+    ])
+
+
+def test_rows_added_to_the_inputs_after_a_merge_are_all_loaded_and_undo_nothing(tables_of, store):
+    prices = [{"type_code": f"c{number}", "price": 1} for number in range(28)]
+    change = {"change_id": 1, "type_code": "c0", "price": 2, "changed_at": "2024-03-01"}
+    upkeep.merge_price_changes(tables_of(prices=prices[:8], price_changes=[change]), store)
+    upkeep.merge_price_changes(tables_of(prices=prices), store)
+    assert Counter(row.price for row in upkeep.stored_prices(store).collect()) == {1: 27, 2: 1}
+
+    upkeep.merge_workbooks(tables_of(leases=[{"source_key": "a"}], workbooks=[LATE_EXPORT]), store)
+    upkeep.merge_workbooks(tables_of(leases=[{"source_key": "a"}, {"source_key": "b"}]), store)
+    assert Counter(row.source_key for row in upkeep.stored_leases(store).collect()) == {"a": 3, "b": 1}

@@ -65,6 +65,13 @@ class TestForecast:
         altered = sheets.withColumn("total", F.expr("if(period_end > '2023-10-31', 7, total)"))
         assert bag(forecast.held_out_forecast(altered).drop("actual")) == bag(result.drop("actual"))
 
+    def test_it_beats_the_last_bill_from_earlier_months_too(self, spark, sample_dir):
+        sheets = Tables(spark, sample_dir)["prior_detail"]
+        for end in ("2023-01-31", "2023-05-31", "2023-09-30"):
+            rows = forecast.held_out_forecast(sheets.where(F.col("period_end") <= end)).collect()
+            ours, naive = (sum(abs(float(row[n]) - float(row.actual)) for row in rows) for n in ("forecast", "baseline"))
+            assert ours < naive
+
     def test_actual_and_baseline(self, spark, awkward_dir):
         revenue = {row[:2]: row[2] for row in sql_rows(awkward_dir, "monthly_revenue", "FROM stated")}
         start, *held_out = month_range(date(2023, 9, 1), date(2023, 12, 1))
@@ -178,3 +185,14 @@ def test_alerts_name_each_planted_mistake_and_rank_by_money(spark, tables_of):
         (7, "c_slump", ["quantity_low"], Decimal(170)),
         (8, "c_new", ["large_new_code"], Decimal(90)),
     ]
+
+
+def test_a_code_last_billed_a_year_ago_is_not_new_and_has_its_price_checked(spark, tables_of):
+    prices = {"same": 10, "tenfold": 100}
+    tables = tables_of(
+        prior_detail=[{"type_code": f"c_{n}", "period_end": "2023-01-31", "quantity": 20, "price": 10} for n in prices],
+        extra_items=[{"source_key": "c", "description": name, "quantity": 20} for name in prices],
+        prices=[{"type_code": f"c_{name}", "price": price} for name, price in prices.items()],
+    )
+    alerts = queries.unusual_line_alerts(spark, tables.folder)
+    assert bag(alerts.select("type_code", "reasons")) == bag([("c_tenfold", ["price_high"])])

@@ -3,16 +3,16 @@
 import re
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from leasetally.audits import queries as audit_queries
-from leasetally.insights.queries import audit_sample
+from leasetally.insights.queries import audit_sample, lease_expiry_schedule
 from leasetally.operators import joins
 from leasetally.operators.charges import name_customers
 from leasetally.operators.customers import customer_directory
 from leasetally.operators.ordering import with_neighbour, with_ranking
-from leasetally.operators.routing import split_brands, with_brand_keys
+from leasetally.operators.routing import split_brands, split_tallied, with_brand_keys
 from leasetally.plans import queries as plan_queries
 from leasetally.plans.ledger import DEFAULT_AS_OF, Ledger
 from leasetally.sources.tables import Tables
@@ -54,7 +54,41 @@ def test_counting_reads_one_month_of_six_columns_in_compiled_code(spark, sample_
     assert re.search(r"\*\(\d+\) Filter .*StartsWith", plan_of(counts))
 
 
+@pytest.fixture
+def lease_scans_of(monkeypatch, plan_of):
+    """Runs a query, and gives the scans of `leases` in the plans of its result and of all its working tables."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, *arguments, **options)
+
+    def scans(result):
+        return re.findall(r"/leases\.parquet.*?ReadSchema", "".join([*plans, plan_of(result, "formatted")]), re.S)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return scans
+
+
+def test_the_close_checklist_scans_the_leases_once_even_without_broadcasts(cluster, awkward_dir, lease_scans_of):
+    assert len(lease_scans_of(audit_queries.close_readiness(cluster, awkward_dir))) == 1
+
+
+def test_the_expiry_schedule_reads_only_the_latest_month(spark, awkward_dir, lease_scans_of):
+    scans = lease_scans_of(lease_expiry_schedule(spark, awkward_dir))
+    assert scans and all("EqualTo(period_end,2024-07-31)" in scan for scan in scans)
+
+
+def test_the_lookups_on_counts_share_their_shuffles(cluster, awkward_dir, plan_of):
+    def shuffles(rows):
+        return plan_of(rows).count("Exchange hashpartitioning")
+
+    ledger = Ledger.open(cluster, awkward_dir)
+    assert shuffles(ledger.lease_lines) - shuffles(ledger.row_counts) == 3
+
+
 HOT_JOINS = {
+    "split_tallied": lambda rows, tables: split_tallied(rows, tables["split_rules"], []),
     "split_brands": lambda rows, tables: split_brands(rows, tables["split_rules"]),
     "with_brand_keys": lambda rows, tables: with_brand_keys(rows, tables["split_rules"]),
     "name_customers": lambda rows, tables: name_customers(rows, customer_directory(tables["customer_map"])),

@@ -12,14 +12,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leasetally.errors import MissingInputError, UnusableInputError
+from leasetally.filesystem import Location
 from leasetally.session import materialize, run_together, shared_folder, working_tables
-from leasetally.sources.store import Store, StoredTable
+from leasetally.sources.store import MOST_BATCHES, MergedTable, StoredTable, adding_up, replacing
 from leasetally.sources.upload import UPLOAD_HEADERS, UPLOAD_SCHEMA, read_upload, write_upload
-from tests.support.tables import APR, FEB, MAR, bag
+from tests.support.tables import APR, FEB, MAR, bag, settings
 
 COUNTS = StoredTable("counts", "period_end date, name string, n bigint")
-HASHED_COUNTS = StoredTable("hashed_counts", COUNTS.schema, partition_by="name", hashed=True)
 KEY = ["period_end", "name"]
+SUMS = MergedTable("sums", COUNTS.schema, adding_up(*KEY))
+LATEST = MergedTable("latest", COUNTS.schema, replacing(KEY))
 
 
 class Stop(Exception):
@@ -57,39 +59,54 @@ def test_an_empty_month_differs_from_one_never_written(store, counts):
 
 def test_a_failed_write_or_merge_keeps_the_earlier_rows(store, counts):
     store.replace(COUNTS, counts((FEB, "a", 1)))
+    store.merge(LATEST, counts((FEB, "a", 1)))
     failing = counts((FEB, "a", 2), (FEB, "b", 0)).withColumn("n", F.expr("10 div n"))
     with pytest.raises(PySparkException):
         store.replace(COUNTS, failing, [FEB])
     with pytest.raises(PySparkException):
-        store.upsert(COUNTS, failing, KEY)
-    assert bag(store.read(COUNTS)) == bag([(FEB, "a", 1)])
+        store.merge(LATEST, failing)
+    assert bag(store.read(COUNTS)) == bag(store.read(LATEST)) == bag([(FEB, "a", 1)])
 
 
-def test_a_merge_stopped_between_two_months_is_whole_and_counts_once(store, counts, monkeypatch):
-    store.replace(COUNTS, counts((FEB, "a", 1), (MAR, "a", 1), (APR, "a", 1)))
+def test_a_stopped_merge_is_whole_or_nothing_and_counts_once(store, counts, monkeypatch):
+    before = counts((FEB, "a", 1), (MAR, "a", 1), (APR, "a", 1))
     more = counts((FEB, "a", 10), (MAR, "a", 10))
-    expected = bag([(FEB, "a", 11), (MAR, "a", 11), (APR, "a", 1)])
-    overwrite = Store._overwrite
+    store.merge(SUMS, before, "batch-0")
 
-    def swap_only_february(self, table, rows, parts):
-        overwrite(self, table, rows.where(F.col("period_end") == FEB), [FEB])
+    def stop(*_):
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Store, "_overwrite", swap_only_february)
-        store.accumulate(COUNTS, more, KEY, "batch-1")
-    assert bag(store.read(COUNTS)) == expected
-
-    store.accumulate(COUNTS, more, KEY, "batch-1")
-    assert bag(store.spark.read.parquet(str(store.root / "counts")).select(COUNTS.columns)) == expected
-
-
-@pytest.mark.parametrize("table", [COUNTS, HASHED_COUNTS], ids=lambda table: table.name)
-def test_seeding_never_undoes_a_merge(store, counts, table):
-    store.seed(table, counts((FEB, "a", 1), (FEB, "b", 1)))
-    store.upsert(table, counts((FEB, "a", 2)), KEY)
-    store.seed(table, counts((FEB, "a", 1), (FEB, "b", 1)))
-    assert bag(store.read(table)) == bag([(FEB, "a", 2), (FEB, "b", 1)])
+        patch.setattr(Location, "write_note", stop)
+        store.merge(SUMS, more, "batch-1")
+    assert bag(store.read(SUMS)) == bag(before)
+    for _ in range(2):
+        store.merge(SUMS, more, "batch-1")
+        assert bag(store.read(SUMS)) == bag([(FEB, "a", 11), (MAR, "a", 11), (APR, "a", 1)])
+
+
+def test_many_small_merges_are_combined_in_order_without_rewriting_the_large_batch(spark, store, tmp_path):
+    def rows(size, n):
+        return spark.range(size, numPartitions=1).select(F.lit(FEB), F.col("id").cast("string"), F.lit(n)).toDF(*KEY, "n")
+
+    store.merge(LATEST, rows(100_000, 0))
+    large = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    for n in range(1, MOST_BATCHES + 3):
+        store.merge(LATEST, rows(100 - n, n))
+    assert all(path.stat().st_mtime_ns == written for path, written in large.items())
+    assert len(list(tmp_path.glob("store/latest/batch-*"))) <= MOST_BATCHES + 2
+    assert len(store.read(LATEST).inputFiles()) < MOST_BATCHES
+    expected = {0: 99_901, **dict.fromkeys(range(1, n), 1), n: 100 - n}
+    assert dict(store.read(LATEST).groupBy("n").count().collect()) == expected
+
+
+def test_mirroring_writes_only_the_months_that_are_new_or_changed(store, counts, tmp_path):
+    store.mirror(COUNTS, counts((FEB, "a", 1), (MAR, "a", 1)))
+    february = set(tmp_path.glob("store/counts/*02-29/*"))
+    now = counts((FEB, "a", 1), (MAR, "a", 1), (MAR, "a", 1), (APR, "b", 1))
+    store.mirror(COUNTS, now)
+    assert bag(store.read(COUNTS)) == bag(now)
+    assert set(tmp_path.glob("store/counts/*02-29/*")) == february
 
 
 def test_a_block_removes_only_the_working_tables_that_it_made(spark):
@@ -140,12 +157,23 @@ class TestUpload:
         assert self.records(tmp_path) == {"0224_invoice_upload.csv": expected}
         assert bag(read_upload(store, FEB)) == bag(lines)
 
-    def test_a_large_month_continues_in_further_files_which_a_rerun_replaces(self, store, lines, tmp_path):
-        write_upload(lines, store, FEB, lines_per_file=6)
-        files = self.records(tmp_path)
-        assert list(files) == [f"0224_invoice_upload{suffix}.csv" for suffix in ("", "_00002", "_00003")]
-        assert [row for rows in files.values() for row in rows] == list(product(self.CUSTOMERS, "ab"))
-        assert [len(rows) for rows in files.values()] == [6, 6, 6]
+    def test_many_partitions_give_one_ordered_file_which_a_rerun_replaces(self, spark, store, lines, tmp_path):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            write_upload(lines.repartition(5), store, FEB)
+        assert self.records(tmp_path) == {"0224_invoice_upload.csv": list(product(self.CUSTOMERS, "ab"))}
 
         write_upload(lines.limit(0), store, FEB)
         assert self.records(tmp_path) == {"0224_invoice_upload.csv": []}
+
+    def test_a_stop_before_publishing_leaves_the_earlier_file(self, store, lines, tmp_path, monkeypatch):
+        write_upload(lines, store, FEB)
+        earlier, matching = self.records(tmp_path), Location.matching
+
+        def first_part_only(folder, pattern):
+            yield matching(folder, pattern)[0]
+            raise Stop
+
+        monkeypatch.setattr(Location, "matching", first_part_only)
+        with pytest.raises(Stop):
+            write_upload(lines.limit(3), store, FEB)
+        assert self.records(tmp_path) == earlier

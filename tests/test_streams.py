@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -100,7 +101,7 @@ def test_charges(feed, tables, store, awkward_dir):
 
 def test_price_history(feed, store, awkward_dir):
     feed("price_changes", lambda stream: edits.keep_price_history(stream, store))
-    assert_matches_sql(store.read(edits.PRICE_HISTORY), awkward_dir, statement("stream_price_history"))
+    assert_matches_sql(edits.price_spans(store), awkward_dir, statement("stream_price_history"))
 
 
 def test_corrections(feed, tables, store, awkward_dir):
@@ -137,11 +138,17 @@ def test_a_running_intake_lets_an_empty_workbook_withdraw_counts_for_good(spark,
     inbox = deliver(tmp_path / "inbox", mailed("2.xlsx", export("a", ["1", "Mall", "Active"])))
     running = workbooks.take_in_workbooks(Inbox(spark, inbox), tables_of(), store, every="0 seconds")
 
+    def last_batch():
+        return (running.lastProgress or {"batchId": -1})["batchId"]
+
     def counts_after(name, content):
         (tmp_path / name).write_bytes(content)
         (tmp_path / name).rename(f"{inbox}/2024-02/{name}")
-        for _ in range(2):
-            running.processAllAvailable()
+        # The batch that is running may have listed the inbox already, and so may the one that is about to end.
+        awaited = last_batch() + 3
+        while last_batch() < awaited:
+            assert running.isActive
+            time.sleep(0.05)
         return bag(workbooks.current_counts(store))
 
     try:
@@ -150,3 +157,12 @@ def test_a_running_intake_lets_an_empty_workbook_withdraw_counts_for_good(spark,
         assert not counts_after("3.xlsx", export("a", ["1", "Mall", "Closed"]))
     finally:
         running.stop()
+
+
+def test_the_intake_sets_aside_a_lone_empty_file_and_one_without_a_month(spark, tables_of, store, tmp_path):
+    expected = []
+    for file in (mailed("_empty.xlsx", b""), {"file_path": "d.xlsx", "period_end": None, "file_bytes": export("a")}):
+        inbox = Inbox(spark, deliver(tmp_path / "inbox", file))
+        workbooks.take_in_workbooks(inbox, tables_of(), store).awaitTermination()
+        expected.append((file["period_end"], file["file_path"]))
+        assert bag(store.read(workbooks.UNREADABLE_FILES).dropna(subset="error").drop("error")) == bag(expected)
