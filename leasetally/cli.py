@@ -102,7 +102,8 @@ def _close_offices(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report_sheets(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the three reports of every hand-edited detail workbook in a folder."""
-    office_close.report_edited_sheets(Folder(spark, options.folder, options.pattern).read(), Store(spark, options.store))
+    files = Folder(spark, options.folder, options.pattern).read()
+    office_close.report_edited_sheets(files, Store(spark, options.store))
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -79,5 +79,5 @@ class Location:
             hadoop.fs.FileContext.getFileContext(draft.toUri(), files.getConf()).rename(draft, self._path, replacing)
 
     def _plain_files(self):
-        """The file system without Hadoop's local checksum files, which cannot be renamed in one step with their file."""
+        """The file system without Hadoop's local checksum files, since a rename cannot take one along."""
         return self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files

@@ -50,7 +50,7 @@ SHEET_CUSTOMER_SUMMARY = _by_file("customer_summary", catalog.CUSTOMER_COLUMNS)
 
 
 def with_file_kinds(files: DataFrame) -> DataFrame:
-    """Of the files in `offices/OFFICE/`, those whose names start with a kind such as 'prices', with that `file_kind`."""
+    """The files in `offices/OFFICE/` whose names start with a kind such as 'prices', with that `file_kind`."""
     kind = F.regexp_extract("file_path", rf"\A[^/]*/[^/]*/({'|'.join(READERS)})[^/]*\z", 1)
     return files.withColumn("file_kind", kind).where(F.col("file_kind") != "")
 
@@ -80,7 +80,8 @@ def close_offices(files: DataFrame, mail: DataFrame, store: Store, as_of: date,
     intake = Intake(within(mail, closed, ["office"]), key_prefix=F.concat(_office_in("file_path"), F.lit("/")))
     ledger = _shared_ledger(rows, intake, month, terms)
     # An office that was closed before and no longer can be must not keep its old invoices.
-    uploading = materialize(stacked(closed, store.read(by_office(catalog.SUMMARY), [month])).select("office").distinct())
+    closed_before = store.read(by_office(catalog.SUMMARY), [month])
+    uploading = materialize(stacked(closed, closed_before).select("office").distinct())
     stages.replace_all(store, _results(ledger, intake, closed), [month])
     write_office_uploads(office_invoice_lines(store, month, terms.memo), uploading, store, month)
 
@@ -99,10 +100,11 @@ def report_edited_sheets(files: DataFrame, store: Store) -> None:
     sheets = offices.load_edited_sheets(files)
     usable = without(files.select("file_path"), sheets.rejected, ["file_path"])
     summary = materialize(reports.summarise_sheets(sheets.rows))
+    owed = reports.summarise_customers(summary, "file_path")
     results = {
         SHEET_DETAIL: reports.DETAIL_LAYOUT.report(sheets.rows, usable),
         SHEET_SUMMARY: reports.SUMMARY_LAYOUT.report(summary, usable),
-        SHEET_CUSTOMER_SUMMARY: reports.CUSTOMER_LAYOUT.report(reports.summarise_customers(summary, "file_path"), usable),
+        SHEET_CUSTOMER_SUMMARY: reports.CUSTOMER_LAYOUT.report(owed, usable),
     }
     # A rejected file gets one row without `is_total`, which withdraws the reports of an earlier version.
     withdrawn = sheets.rejected.select("file_path")
@@ -131,9 +133,13 @@ def _prefixed(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.concat("office", F.lit("/"), name) for name in names})
 
 
+def _bare(name: str) -> Column:
+    return F.substr(name, F.instr(name, "/") + 1)
+
+
 def _unprefixed(rows: DataFrame, *names: str) -> DataFrame:
     """Take the prefix off some columns, of which the first is never null, and make it the column `office`."""
-    bare = {name: F.substr(name, F.instr(name, "/") + 1) for name in names}
+    bare = {name: _bare(name) for name in names}
     return rows.withColumn("office", F.substring_index(names[0], "/", 1)).withColumns(bare)
 
 
@@ -161,15 +167,14 @@ def _results(ledger: Ledger, intake: Intake, closed: DataFrame) -> dict[StoredTa
     detail = _unprefixed(shared_detail, "type_code", "customer")
     owed = _unprefixed(reports.summarise_customers(summary), "customer")
     unpriced = unpriced_codes(ledger.materialized_lines, ledger.prices, per=["period_end"])
+    rejected = _with_office(stages.rejected_inputs(ledger, intake.manifest), "input_ref")
     results = {
         catalog.DETAIL: detail,
         catalog.ROUNDED_DETAIL: reports.round_detail(reports.DETAIL_LAYOUT.report(detail, closed)),
         catalog.SUMMARY: reports.SUMMARY_LAYOUT.report(_unprefixed(summary, "customer"), closed),
         catalog.CUSTOMER_SUMMARY: reports.CUSTOMER_LAYOUT.report(owed, closed),
         catalog.UNMAPPED_KEYS: _unprefixed(ledger.unmapped_keys, "source_key"),
-        catalog.REJECTED_INPUTS: _with_office(stages.rejected_inputs(ledger, intake.manifest), "input_ref"),
+        catalog.REJECTED_INPUTS: rejected.withColumn("source_key", _bare("source_key")),
         catalog.UNPRICED_CODES: _unprefixed(unpriced, "type_code", "customer"),
     }
-    rejected = results[catalog.REJECTED_INPUTS]
-    results[catalog.REJECTED_INPUTS] = rejected.withColumn("source_key", F.substr("source_key", F.length("office") + 2))
     return {by_office(table): rows for table, rows in results.items()}

@@ -119,7 +119,7 @@ def _cell_price(name: str = "price") -> Column:
 def _headed_rows(
     files: DataFrame, opener: Opener, headers: Mapping[str, str], leading: bool, optional: Sequence[str] = ()
 ) -> Loaded:
-    """The rows of the files that have all but the `optional` `headers` on row 1; with `leading`, in their first columns."""
+    """The rows of the files whose row 1 has all but the `optional` `headers`; with `leading`, before any others."""
     sheets = decode_sheets(files, opener, header_row=1)
     needed = [header for name, header in headers.items() if name not in optional]
     places = F.array_compact(F.array(*map(header_position, needed)))

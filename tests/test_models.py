@@ -69,8 +69,8 @@ class TestForecast:
         sheets = Tables(spark, sample_dir)["prior_detail"]
         for end in ("2023-01-31", "2023-05-31", "2023-09-30"):
             rows = forecast.held_out_forecast(sheets.where(F.col("period_end") <= end)).collect()
-            ours, naive = (sum(abs(float(row[n]) - float(row.actual)) for row in rows) for n in ("forecast", "baseline"))
-            assert ours < naive
+            ours = sum(abs(row.forecast - float(row.actual)) for row in rows)
+            assert ours < sum(abs(row.baseline - row.actual) for row in rows)
 
     def test_actual_and_baseline(self, spark, awkward_dir):
         revenue = {row[:2]: row[2] for row in sql_rows(awkward_dir, "monthly_revenue", "FROM stated")}

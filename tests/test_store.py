@@ -87,7 +87,7 @@ def test_a_stopped_merge_is_whole_or_nothing_and_counts_once(store, counts, monk
 
 def test_many_small_merges_are_combined_in_order_without_rewriting_the_large_batch(spark, store, tmp_path):
     def rows(size, n):
-        return spark.range(size, numPartitions=1).select(F.lit(FEB), F.col("id").cast("string"), F.lit(n)).toDF(*KEY, "n")
+        return spark.range(size, numPartitions=1).select(F.lit(FEB), "id", F.lit(n)).toDF(*KEY, "n")
 
     store.merge(LATEST, rows(100_000, 0))
     large = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}

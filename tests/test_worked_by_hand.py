@@ -10,7 +10,7 @@ from leasetally.insights import queries as insights
 from leasetally.plans import queries as plans
 from leasetally.plans import steps
 from tests.support import example
-from tests.support.tables import APR, FEB, JAN, MAR, MAY, bag, csv_rows, write_tables
+from tests.support.tables import APR, FEB, JAN, MAR, MAY, bag, csv_rows
 
 UNPRICED = "Gamma Ltd_Future Possession - International - Europe"
 
