@@ -30,8 +30,10 @@ def exit_risk(leases: DataFrame) -> DataFrame:
     The evidence is how near a lease is to its expiry and how fast its client has lost leases so far.
     """
     latest, next_month = latest_month(leases), shift_months("period_end", 1)
+    # Clamped before the rows are gathered, so that even an id that many leases share has few distinct entries.
+    months_to_expiry = _clamped(month_number("expiry_date") - month_number("period_end"), -2, 6)
     active = (
-        contract_months(leases, "expiry_date")
+        contract_months(leases.withColumn("months_to_expiry", months_to_expiry), "months_to_expiry")
         .where(F.col("lease_status") == ACTIVE)
         .select(
             "source_key",
@@ -39,7 +41,7 @@ def exit_risk(leases: DataFrame) -> DataFrame:
             # Earlier examples need no id, and without one they collapse into counts.
             F.when(next_month == latest, F.col("contract_id")).alias("contract_id"),
             (~F.col("status_after").eqNullSafe(ACTIVE)).alias("left_active"),
-            _clamped(month_number("expiry_date") - month_number("period_end"), -2, 6).alias("months_to_expiry"),
+            "months_to_expiry",
         )
     )
     counted = active.groupBy(active.columns).agg(F.count("*").alias("cases"))

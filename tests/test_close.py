@@ -83,20 +83,23 @@ def test_a_month_without_any_input_has_zero_totals_and_an_empty_upload(tables_of
     assert backfill(tables_of(), store) == []
 
 
-@pytest.fixture(scope="module")
-def month_by_month(awkward_dir):
-    """The customer summaries from closing one month after another in DuckDB."""
-    connection, expected = duck(awkward_dir), []
+def closed_in_sql(data_dir, query):
+    """The rows of a one-month statement, each with its month, from closing one month after another in DuckDB."""
+    connection = duck(data_dir)
     for month in month_range(OPEN_MONTHS[0], OPEN_MONTHS[-1]):
-        summary, reviewed = (
+        wanted, reviewed = (
             statement(name).replace("2024-02-29", str(month)).replace("2024-01-31", str(month_before(month)))
-            for name in ("customer_summary", "reviewed_detail")
+            for name in (query, "reviewed_detail")
         )
-        expected += [(month, *row[:-1]) for row in connection.sql(summary).filter("NOT is_total").fetchall()]
+        yield from ((month, *row) for row in connection.sql(wanted).fetchall())
         carried = connection.sql(reviewed).filter("quantity > 0").aggregate("type_code, sum(quantity), max(price)")
         sheet = [dict(zip(("type_code", "quantity", "price"), row), period_end=month) for row in carried.fetchall()]
         connection.register("prior_detail", arrow_table("prior_detail", sheet))
-    return bag(expected)
+
+
+@pytest.fixture(scope="module")
+def month_by_month(awkward_dir):
+    return bag(row for *row, is_total in closed_in_sql(awkward_dir, "customer_summary") if not is_total)
 
 
 def test_a_backfill_equals_closing_month_by_month(spark, awkward_dir, month_by_month):
@@ -203,10 +206,10 @@ def test_late_exports_are_adjusted_once_and_the_uploads_stay(tables_of, store):
 
 def test_adjustments_bridge_the_invoices_without_and_with_the_mail(spark, awkward_dir, tmp_path):
     def invoiced(data_dir):
-        store = Store.scratch(spark)
-        months = backfill(Tables(spark, data_dir), store, through=OPEN_MONTHS[-1])
-        lines = ((month, line) for month in months for line in read_upload(store, month).collect())
-        return {(month, *line[2:4]): (line.quantity, line.quantity * line.price) for month, line in lines}
+        return {
+            (month, customer, description): (quantity, quantity * price)
+            for month, _, _, customer, description, _, quantity, price in closed_in_sql(data_dir, "invoice_upload")
+        }
 
     rows = awkward_tables(seed=1)
     rows["leases"] = plain.merged_leases(rows["leases"], plain.read_mail(rows["workbooks"]))
