@@ -1,7 +1,7 @@
 """Small NumPy and Arrow helpers for code that runs inside tasks."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +9,21 @@ import pyarrow.compute as pc
 
 
 def text_slices(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[list[bytes]]:
-    """The texts as UTF-8, in consecutive lists of about `size` bytes. No text is cut, and a null one is empty."""
+    """The texts as UTF-8, in order, in even lists of about `size` bytes. No text is cut, and a null one is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     if len(texts):
-        lots = np.cumsum(pc.binary_length(texts).to_numpy() + 1) // size
+        starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+        lots = starts[:-1] * max(1, round(starts[-1] / size)) // starts[-1]
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(lots)) + 1), len(texts)]):
             yield texts[start:end].to_pylist()
 
 
+def integer_batches(rows: Iterator[tuple], names: list[str], size: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Rows of integers as record batches of at most `size` rows."""
+    while some := list(islice(rows, size)):
+        yield pa.record_batch(list(np.array(some, np.int64).T), names=names)
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of some consecutive runs starts, and last of all where the final one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -33,3 +40,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of some bytes, read eight at a time. `data` must go on for eight after the last."""
+    step_counts = np.maximum((lengths + 7) >> 3, 1)
+    word, step = runs_of(step_counts)
+    remaining = (lengths[word] - 8 * step).astype(np.uint64)
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)[starts[word] + 8 * step]
+    own_bytes = eights << (64 - 8 * np.minimum(remaining, 8))
+    return np.add.reduceat(scramble(own_bytes + scramble(remaining)), offsets_of(step_counts)[:-1])

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leasetally.llm.batches import in_small_batches
 from leasetally.session import materialize
 
 PROSE_MARKS = ".,;:'\"()-?"
@@ -46,7 +47,7 @@ def fit_quality_model(
     given, the `prior` is estimated from them. Blank texts and rows without an id teach nothing, and a repeated id
     counts once. With no trusted text to learn from, the model scores every text that has words one half.
     """
-    positives, unlabelled = _samples(docs, trusted, sample_size, seed)
+    positives, unlabelled = _samples(in_small_batches(docs), trusted, sample_size, seed)
     if not len(positives) or not len(unlabelled):
         return QualityModel(np.zeros(1), np.ones(1), np.zeros(1), 0.5)
     usual, scale = np.median(positives, axis=0), np.maximum(unlabelled.std(axis=0), 0.05)
@@ -61,12 +62,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Only the text is read, and all of it, so repeated texts get the same score and nulls elsewhere do not matter.
     A null or blank text scores 0. A column `score` is replaced, and an empty table gives an empty result.
     """
-    return docs.withColumn("score", _score(model))
+    return in_small_batches(docs).withColumn("score", _score(model))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, least_score: float) -> DataFrame:
     """The rows of `docs`, unchanged, that score at least `least_score`."""
-    return docs.where(_score(model) >= least_score)
+    return in_small_batches(docs).where(_score(model) >= least_score)
 
 
 def signals(text: str | None) -> np.ndarray | None:

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leasetally.errors import MissingInputError
-from leasetally.llm.arrays import offsets_of, text_slices
+from leasetally.llm.arrays import offsets_of, text_slices, word_hashes
+from leasetally.llm.batches import in_small_batches
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-REMEMBERED_WORDS = 2**20
+# A worker remembers words and ids up to this size, about a million words, and finds them by this many bits of a hash.
+REMEMBERED_BYTES, SLOT_BITS = 48 * 2**20, 22
 
 # The steps before the model in a lower-case vocabulary with word ends, as its file states them. No token of such a
 # vocabulary reaches across white space, or from a letter to a digit or punctuation mark.
@@ -83,8 +85,9 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int, layout: Layo
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield layout(doc_ids[: len(texts)], ended, offsets + np.arange(len(offsets)))
                 doc_ids = doc_ids[len(texts) :]
+        pa.default_memory_pool().release_unused()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
 class TextEncoder:
@@ -109,14 +112,15 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes with a vocabulary that has `WORD_STEPS`, asking the library only about words that are new."""
 
-    bytes_at_once = 8 * 2**20
+    bytes_at_once = 2 * 2**20
 
     def __init__(self, definition: str):
         super().__init__(definition)
         self._model = self._tokenizer.model
         spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._model_spelling = {ord(letter): spell(letter)[0][0] for letter in PLAIN_LETTERS}
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._places = np.zeros(2**SLOT_BITS, np.int32)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(_with_fewer_spellings(texts))
@@ -126,13 +130,19 @@ class WordEncoder(TextEncoder):
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When memory is full, the words met first stay, since they are the common ones."""
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
-        wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            kept = (len(self._words) + 1) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._places[self._places >= kept] = 0
+        lengths = pc.binary_length(words).to_numpy()
+        data = np.frombuffer(words.buffers()[2].to_pybytes() + bytes(8), np.uint8)
+        slots = word_hashes(data, offsets_of(lengths), lengths) >> (64 - SLOT_BITS)
+        places = self._places[slots]
+        # A slot only suggests where a word is. One that has lost its slot to another is encoded again.
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        self._places[slots[unknown]] = places[unknown]
+        new_words = words.take(unknown)
         new_ids = pa.array(map(self._encode_word, new_words.to_pylist()), self._ids.type, size=len(new_words))
         self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(places)

@@ -39,7 +39,7 @@ def test_remembered_words_give_the_same_ids(encoder, ids_of, texts):
 
 
 def test_forgetting_words_changes_no_id(encoder, ids_of, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
     for text in (prose(200, seed) for seed in range(5)):
         assert encoder.encode([text.encode()])[0].tolist() == ids_of(text)
 
