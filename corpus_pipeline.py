@@ -40,7 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place in a sequence. A repeated document is packed each time."""
-    return pack_documents(docs, vocabulary_path(), queries.SEQUENCE_END_ID).withColumn("ids_crc32", F.crc32("token_ids"))
+    pieces = pack_documents(docs, vocabulary_path(), queries.SEQUENCE_END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [

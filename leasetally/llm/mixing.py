@@ -10,8 +10,8 @@ from leasetally.operators.ordering import in_slices, with_ranking
 from leasetally.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Expected copies are summed as decimals, so that no boundary depends on the order of floating-point additions.
-COPIES_TYPE = "decimal(28,14)"
+# Expected copies are summed in whole numbers of this many parts, so no boundary depends on the order of additions.
+PARTS_PER_COPY = 10**14
 
 # Adds a column `weight` to a table that has one row per `source`.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -65,13 +65,12 @@ def plan_mix(docs: DataFrame, weigh: Weigher, budget: float = 1, max_copies: flo
     slices = in_slices(drawn, ["source", *order])
     # A source's target is repeated for each of its slices, so the join has no hot key.
     slice_targets = slices.select("stratum", "slice").distinct().join(targets.select(stratum, "*"), "stratum")
-    expected = F.zeroifnull(F.try_divide("target", "source_size")).cast(COPIES_TYPE)
+    expected = F.zeroifnull(F.try_divide("target", "source_size") * PARTS_PER_COPY).cast("decimal(20,0)")
     targeted = slices.join(slice_targets.drop("source"), ["stratum", "slice"])
     summed = with_sum_before(targeted, "before", expected, order, ["stratum"])
 
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**9)) / 10**9
-    start = (F.col("before") % 1).cast(COPIES_TYPE) + offset.cast(COPIES_TYPE)
-    copies = (F.floor(start + expected) - F.floor(start)).cast("long")
+    past_boundary = F.pmod(F.col("before") + F.xxhash64(F.lit(seed), "source"), F.lit(PARTS_PER_COPY))
+    copies = F.call_function("div", past_boundary + expected, F.lit(PARTS_PER_COPY))
     return summed.select(*sizes.columns, "source_size", "target", copies.alias("copies"))
 
 

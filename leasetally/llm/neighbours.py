@@ -68,8 +68,8 @@ def nearest_neighbours(
         repeated = _with_figures(rows, numbers).withColumn(name, F.explode(F.sequence(F.lit(0), "last")))
         return spread(repeated.drop("last"), tile)
 
-    tiles = for_each(index.blocks, "lot", asked).groupBy(tile).cogroup(for_each(asked, "block", index.blocks).groupBy(tile))
-    found = tiles.applyInArrow(
+    blocks, lots = for_each(index.blocks, "lot", asked), for_each(asked, "block", index.blocks)
+    found = blocks.groupBy(tile).cogroup(lots.groupBy(tile)).applyInArrow(
         lambda block, lot: _search(block, lot, k, confidence, least_bits, seed),
         "query_id long, vec_id long, score double",
     )

@@ -90,7 +90,9 @@ def _class_uniformity(token: Column, n: Column, shares: Column) -> Column:
     """Pooling the symbols into digits, capitals, small letters and signs gives the test power on short tokens."""
     counts = F.array(*(F.regexp_count(token, F.lit(kind)) for kind in SYMBOL_CLASSES))
     cells = F.array_compact(F.zip_with(counts, shares, lambda count, p: F.try_divide((count - n * p) ** 2, n * p)))
-    return bind(cells, lambda used: F.greatest(_normal_score(_sum(used, lambda cell: cell), F.size(used) - 1), F.lit(0)))
+    score = bind(cells, lambda used: _normal_score(_sum(used, lambda cell: cell), F.size(used) - 1))
+    # With so few cells a perfect fit is common, and no sign of structure.
+    return F.greatest(score, F.lit(0))
 
 
 def _runs(token: Column, n: Column, shares: Column) -> Column:

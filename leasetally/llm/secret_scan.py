@@ -140,4 +140,5 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     def cut(wide: Column, gap: Column) -> Column:
         return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, 4 * gap.at + 1, 4 * gap.size)), "UTF-32")
 
-    return bind(F.encode(text, "UTF-32"), lambda wide: F.array_join(F.transform(gaps, lambda gap: cut(wide, gap)), mask))
+    kept = bind(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))
+    return F.array_join(kept, mask)
