@@ -1,6 +1,8 @@
 """Each corpus operator applied to a whole table of a data folder, with the settings used in production."""
 
 import zlib
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,7 @@ from leasetally.llm.quality import QualityModel, fit_quality_model, score_qualit
 from leasetally.llm.secret_scan import PATTERNS, scan_secrets
 from leasetally.llm.sharding import document_size, shard_documents
 from leasetally.llm.tokens import vocabulary_path
-from leasetally.session import scratch_folder
+from leasetally.session import materialize, scratch_folder
 
 LEAST_QUALITY = 0.3
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_COPIES = (5, 2, 1), 1.5, 2
@@ -108,7 +110,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words `taken` of every document by a mix of 150% of the corpus, in which the sources weigh 5, 2, 1 in turn."""
+    """The words `taken` of every document by a mix of 150% of the corpus, whose sources weigh 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents")
     plan = mixing.plan_mix(docs, mixing.repeating_weights(SOURCE_WEIGHTS), MIX_BUDGET, MAX_COPIES)
     taken = F.col("size") * F.col("copies")
@@ -118,15 +120,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents' ids to ORC files in the shared folder, and list what the files hold for each."""
 
-    @F.arrow_udf("long")
-    def checksum(token_ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in token_ids], pa.int64())
+    def with_checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["token_ids"].values.to_numpy().astype("<i4", copy=False)
+            checksums = [zlib.crc32(ids[start:end]) for start, end in pairwise(batch["token_ids"].offsets.to_numpy())]
+            yield batch.drop_columns("token_ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))
 
     folder = scratch_folder(spark)
     docs = read_table(spark, data_dir, "documents")
     token_files.write_token_files(docs, folder, vocabulary_path(tokenizer_dir), FILE_END_ID)
-    stored = token_files.read_token_files(spark, folder).withColumn("ids_crc32", checksum("token_ids"))
-    return token_files.with_starts(stored).select("doc_id", "start", "n_tokens", "ids_crc32")
+    stored = token_files.read_token_files(spark, folder)
+    checked = stored.mapInArrow(with_checksums, "doc_id long, n_tokens long, position long, ids_crc32 long")
+    return token_files.with_starts(materialize(checked)).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def _in_fold(fold: int, folds: int) -> Column:
