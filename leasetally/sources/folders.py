@@ -3,7 +3,7 @@
 from fnmatch import translate
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetally.filesystem import Location
@@ -32,13 +32,10 @@ class Folder:
         if self._root.is_file():
             return folders.select(name.alias("file_path"), "address")
         list_folders, listings = partial(task_files.list_folders, folders_per_task=FOLDERS_PER_TASK), []
-        while True:
-            left_over = Observation()
-            entries = folders.mapInArrow(list_folders, task_files.ENTRY_SCHEMA)
-            listings.append(materialize(entries.observe(left_over, F.count_if("is_folder").alias("folders"))))
-            if not left_over.get["folders"]:
-                break
-            folders = spread(listings[-1].where("is_folder"), ["address"])
+        while not listings or not folders.isEmpty():
+            dealt = spread(folders, ["address"]) if listings else folders
+            listings.append(materialize(dealt.mapInArrow(list_folders, task_files.ENTRY_SCHEMA)))
+            folders = listings[-1].where("is_folder")
         files = stacked(*listings).where(~F.col("is_folder") & name.rlike(rf"\A{translate(self._pattern)}"))
         return files.select(F.substr("address", F.lit(len(root) + 2)).alias("file_path"), "address")
 
