@@ -5,24 +5,29 @@
    class. That takes care of any number of exact copies, and of pages that fill in one template.
 3. Each class is indexed in one shard of bounded size. Similar classes tend to get the same one.
 4. As a query, a class visits its own shard and those in which the prefix filter (Xiao et al., WWW 2008) leaves a
-   possible partner. There DivideSkip finds the classes that reach the required overlap.
-5. A shard reports link counts and a spanning forest, never its pairs. The forests are joined into components.
+   possible partner. A shard with one bounded lot of its visitors is a tile, in which DivideSkip finds the classes
+   that reach the required overlap.
+5. A tile reports link counts and a spanning forest, never its pairs. The forests are joined into components.
+
+Counting the links within a crowd of different near copies takes time by the square of its classes, in even tiles.
 """
 
 import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasetally.llm.arrays import integer_batches
 from leasetally.llm.divide_skip import InvertedLists
 from leasetally.llm.shingles import shared_shingles
+from leasetally.llm.tiles import part_count, salts_used, with_class_results
 from leasetally.operators.components import connected_keys
 from leasetally.operators.joins import lookup, spread, with_group_figures
 from leasetally.session import materialize, shuffles_released
@@ -31,6 +36,7 @@ SHARD_POSTINGS = 2**17
 # What a class costs a shard besides its postings. It keeps a shard of very short texts small too.
 CLASS_POSTINGS = 128
 HASH_BYTES = 8
+TILE = ("shard", "lot")
 
 
 def jaccard_join(
@@ -65,13 +71,14 @@ def jaccard_join(
         .join(components, "leader", "left")
         .select(
             "class",
+            "salts",
             F.coalesce("component_id", "leader").alias("component_id"),
             (F.zeroifnull("links") + F.when(alike, F.col("copies") - 1).otherwise(0)).alias("n_links"),
         )
         .where("n_links > 0")
     )
     return (
-        lookup(possible.select("doc_id", "n_shingles", "class"), outcomes, ["class"])
+        with_class_results(possible.select("doc_id", "n_shingles", "class"), outcomes, "doc_id")
         .unionByName(sets.where(F.col("shared").isNull()).select("doc_id", "n_shingles"), allowMissingColumns=True)
         .select(
             "doc_id",
@@ -94,86 +101,72 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
 def _classes(possible: DataFrame, similarity: Fraction) -> DataFrame:
     """One row per class, named by its `leader`, the least id.
 
-    A partner that is no larger shares one of the class's first `probed` shingles, and one that is no smaller one of
-    its first `indexed`. `home` is the first of the commonest probed shingles, on which near copies tend to agree.
+    A partner that is no larger shares a shingle of the class's prefix, and one that is no smaller shares one of the
+    first `indexed` of those.
     """
-
-    def prefix(share: Fraction) -> Column:
-        overlap = F.expr(f"(n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-        return F.col("n_shared") - overlap + 1
-
-    commonest_band = F.substring("bands", F.col("probed"), 1)
-    rarer = F.filter(_probed_places(), lambda place: F.substring("bands", place, 1) != commonest_band)
+    share = 2 * similarity / (1 + similarity)
+    overlap = F.expr(f"(n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
     return (
-        possible.groupBy("class", "n_shingles", "shared", "bands")
-        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies"))
+        possible.groupBy("class", "n_shingles", "shared", "prefix", "home")
+        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies"), salts_used("doc_id"))
         .withColumn("n_shared", (F.length("shared") / HASH_BYTES).cast("long"))
-        .withColumns({"probed": prefix(similarity), "indexed": prefix(2 * similarity / (1 + similarity))})
-        .withColumn("home", _shingle_at(F.size(rarer) + 1))
-        .drop("bands")
+        .withColumn("indexed", F.col("n_shared") - overlap + 1)
     )
 
 
-def _probed_places() -> Column:
-    return F.sequence(F.lit(1), F.col("probed").cast("int"))
-
-
-def _shingle_at(place: Column) -> Column:
-    return F.xxhash64(F.substring("shared", (place - 1) * HASH_BYTES + 1, HASH_BYTES))
-
-
 def _search(classes: DataFrame, similarity: Fraction, shard_postings: int) -> DataFrame:
     """Rows of leader, links and anchor: a share of the class's links, and a class that it is connected to."""
-    weighed = classes.select("leader", "home", (F.col("n_shared") + CLASS_POSTINGS).alias("postings"))
-    shards = with_group_figures(weighed, ["home"], F.ceil(F.sum("postings") / shard_postings).alias("parts")).select(
-        "leader", F.xxhash64("home", F.pmod(F.xxhash64("leader"), "parts")).alias("shard")
+    seated = classes.select("leader", "n_shingles", "copies", "shared").join(_seats(classes, shard_postings), "leader")
+    return (
+        spread(seated, TILE)
+        .sortWithinPartitions(*TILE, "visiting", "n_shingles", "leader")
+        .mapInArrow(lambda batches: _search_tiles(batches, similarity), "leader long, links long, anchor long")
     )
-    residents = classes.join(shards, "leader")
 
-    probes = residents.select("*", F.explode(_probed_places()).alias("place")).select(
-        "leader", "shard", _shingle_at(F.col("place")).alias("shingle"), F.expr("place <= indexed AS is_indexed")
-    )
-    directory = probes.where("is_indexed").groupBy("shingle").agg(F.collect_set("shard").alias("shards"))
-    routes = (
+
+def _seats(classes: DataFrame, shard_postings: int) -> DataFrame:
+    """The tiles that each class goes to. A tile is a shard's residents with one bounded lot of its visitors."""
+    weighed = classes.withColumn("postings", F.col("n_shared") + CLASS_POSTINGS)
+    needed = F.ceil(F.sum("postings") / shard_postings)
+    crowds = weighed.groupBy("home").agg(part_count(classes.sparkSession, needed).alias("parts")).where("parts > 1")
+    shard = F.xxhash64("home", F.pmod(F.xxhash64("leader"), "parts"))
+    shards = lookup(weighed, materialize(crowds), ["home"]).withColumn("shard", shard)
+
+    visits = _visits(shards)
+    lots = visits.groupBy("shard").agg(needed.alias("lots"))
+    stays = shards.select(visits.columns).withColumn("visiting", F.lit(False)).union(visits.select("*", F.lit(True)))
+    one_lot = F.array(F.pmod(F.xxhash64("shard", "leader"), "lots"))
+    all_lots = F.sequence(F.lit(0), F.coalesce("lots", F.lit(1)) - 1)
+    lot = F.explode(F.when(F.col("visiting"), one_lot).otherwise(all_lots))
+    return lookup(stays, lots, ["shard"]).select("leader", "visiting", "shard", lot.alias("lot"))
+
+
+def _visits(residents: DataFrame) -> DataFrame:
+    """Each class with every other `shard` that indexes a shingle of its prefix."""
+    probes = residents.select("leader", "postings", "shard", "indexed", F.posexplode("prefix").alias("at", "shingle"))
+    indexed = probes.where(F.col("at") < F.col("indexed"))
+    directory = indexed.groupBy("shingle").agg(F.collect_set("shard").alias("shards"))
+    return (
         probes.join(directory, "shingle")
         .where(F.col("shards") != F.array("shard"))
-        .select("leader", F.array_remove("shards", F.col("shard")).alias("shards"))
-        .groupBy("leader")
-        .agg(F.array_distinct(F.flatten(F.collect_set("shards"))).alias("shards"))
-    )
-    sent = ("leader", "n_shingles", "copies", "shared")
-    visitors = classes.join(routes, "leader").select(*sent, F.explode("shards"), F.lit(True))
-    visits = residents.select(*sent, "shard", F.lit(False).alias("visiting")).union(visitors)
-    return (
-        spread(visits, ["shard"])
-        .sortWithinPartitions("shard", "visiting", "n_shingles", "leader")
-        .mapInArrow(lambda batches: _search_shards(batches, similarity), "leader long, links long, anchor long")
+        .groupBy("leader", "postings")
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.array_remove("shards", F.col("shard"))))).alias("shards"))
+        .select("leader", "postings", F.explode("shards").alias("shard"))
     )
 
 
-def _search_shards(batches: Iterable[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(dict.fromkeys(["leader", "links", "anchor"], pa.int64()))
-    shards = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard"))
-    found = []
-    for row in chain.from_iterable(_search_shard(rows, similarity) for _, rows in shards):
-        found.append(row)
-        if len(found) == 10_000:
-            yield pa.RecordBatch.from_pylist(found, schema)
-            found = []
-    yield pa.RecordBatch.from_pylist(found, schema)
+def _search_tiles(batches: Iterable[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+    tiles = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*TILE))
+    found = (row for _, rows in tiles for row in _search_tile(list(rows), similarity))
+    return integer_batches(found, ["leader", "links", "anchor"])
 
 
-def _search_shard(rows: Iterator[dict], similarity: Fraction) -> Iterator[dict]:
-    """Index a shard's residents, which come first, and let them and the visitors stream past the index.
+def _search_tile(rows: list[dict], similarity: Fraction) -> Iterator[tuple[int, int, int]]:
+    """Index a tile's residents, which come first, and search it for the visitors; in lot 0 for the residents too.
 
     A query looks only at residents that come before it by size and id, so every pair is met exactly once.
     """
-    residents, visitors = [], iter(())
-    for row in rows:
-        if row["visiting"]:
-            visitors = chain([row], rows)
-            break
-        residents.append(row)
+    residents = [row for row in rows if not row["visiting"]]
     order = [(row["n_shingles"], row["leader"]) for row in residents]
     sizes, anchors = np.array(order).T.copy()
     copies = np.array([row["copies"] for row in residents])
@@ -182,7 +175,7 @@ def _search_shard(rows: Iterator[dict], similarity: Fraction) -> Iterator[dict]:
     share = similarity / (1 + similarity)
     index = None
 
-    for query in chain(residents, visitors):
+    for query in rows[len(residents) if rows[0]["lot"] else 0 :]:
         size = query["n_shingles"]
         first, last = bisect_left(order, (math.ceil(similarity * size),)), bisect_left(order, (size, query["leader"]))
         if first >= last:
@@ -195,6 +188,6 @@ def _search_shard(rows: Iterator[dict], similarity: Fraction) -> Iterator[dict]:
             links[partners] += query["copies"]
             joined = anchors[partners if query["visiting"] else np.append(partners, last)]
             anchors[np.isin(anchors, joined[joined > joined.min()])] = joined.min()
-            yield {"leader": query["leader"], "links": copies[partners].sum(), "anchor": joined.min()}
+            yield query["leader"], copies[partners].sum(), joined.min()
     for place in np.flatnonzero(links):
-        yield {"leader": order[place][1], "links": links[place], "anchor": anchors[place]}
+        yield order[place][1], links[place], anchors[place]

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasetally.llm.arrays import offsets_of, runs_of, scramble, text_slices
+from leasetally.llm.arrays import offsets_of, scramble, text_slices, word_hashes
+from leasetally.llm.batches import in_small_batches
 from leasetally.session import materialize, shuffles_released
 
 PACK_BYTES = 8 * 2**20
@@ -22,16 +23,18 @@ PACK_BYTES = 8 * 2**20
 HASHING_BYTES = 2**18
 # What a document costs a task besides its text.
 ROW_BYTES = 200
-SET_SCHEMA = "doc_id long, n_shingles long, shared binary, bands binary"
+SET_SCHEMA = "doc_id long, n_shingles long, shared binary, prefix array<long>, home long"
 
 
 def shared_shingles(docs: DataFrame, width: int, least_share: Fraction, pack_bytes: int = PACK_BYTES) -> DataFrame:
     """A working table with each document's `n_shingles`, and the 64-bit hashes of those `shared` with others.
 
-    They are ordered alike in all documents: by `bands`, the binary logarithm of the number of documents that have
-    the shingle, and then by hash. Both are null unless at least `least_share` of the document's shingles are shared.
+    Shingles have one order in all documents, rare ones first: by band, the binary logarithm of the number of documents
+    that have the shingle, and then by hash. Whoever has `least_share` of a document's shingles has one of its `prefix`
+    in that order. `home` is the first of the prefix's commonest shingles, on which near copies tend to agree. All
+    three are null unless that share of the document's shingles is shared at all.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     (corpus_bytes,) = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
     pack_count = max(cores, math.ceil((corpus_bytes or 0) / pack_bytes))
@@ -56,7 +59,7 @@ def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
     data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]).lower(), np.uint8)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    words = _word_hashes(data, edges[::2], edges[1::2] - edges[::2])
+    words = word_hashes(data, edges[::2], edges[1::2] - edges[::2])
     chains = [words[:0], words]
     for length in range(1, width):
         chains.append(scramble(chains[length][:-1]) + words[length:])
@@ -66,16 +69,6 @@ def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
         yield np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash every word eight bytes at a time. `data` must go on for seven bytes after the last word."""
-    step_counts = (lengths + 7) >> 3
-    word, step = runs_of(step_counts)
-    remaining = (lengths[word] - 8 * step).astype(np.uint64)
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)[starts[word] + 8 * step]
-    own_bytes = eights << (64 - 8 * np.minimum(remaining, 8))
-    return np.add.reduceat(scramble(own_bytes + scramble(remaining)), offsets_of(step_counts)[:-1])
-
-
 def _sets_in(pack: pa.Table, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """The shingles of every id in a pack, taken from the greatest of its texts."""
     docs = pack.group_by("doc_id", use_threads=False).aggregate([("text", "max")])
@@ -125,9 +118,12 @@ def _describe(pack: pa.Table, answers: pa.Table, width: int, spare_bits: int, le
         places = np.searchsorted(repeated, keys)
         shared = np.flatnonzero(repeated[places] == keys)
         rows.append({"doc_id": doc_id, "n_shingles": len(shingles)})
-        if len(shared) and len(shared) >= least_share * len(shingles):
-            bands = repeated_bands[places[shared]]
-            rare_first = np.argsort(bands, kind="stable")
-            rows[-1] |= {"shared": shingles[shared[rare_first]].tobytes(), "bands": bands[rare_first].tobytes()}
-    kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "shared": pa.binary(), "bands": pa.binary()}
+        prefix_size = len(shared) - math.ceil(least_share * len(shingles)) + 1
+        if len(shared) and prefix_size > 0:
+            hashes, bands = shingles[shared].view(np.int64), repeated_bands[places[shared]]
+            prefix = np.argsort(bands, kind="stable")[:prefix_size]
+            home = hashes[prefix[bands[prefix].argmax()]]
+            rows[-1] |= {"shared": hashes.tobytes(), "prefix": hashes[prefix], "home": home}
+    number = pa.int64()
+    kinds = {"doc_id": number, "n_shingles": number, "shared": pa.binary(), "prefix": pa.list_(number), "home": number}
     return pa.Table.from_pylist(rows, pa.schema(kinds))

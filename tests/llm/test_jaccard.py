@@ -87,6 +87,13 @@ def test_odd_rows(spark):
     ])
 
 
+def test_very_long_near_copies(spark):
+    words = [f"w{number}" for number in range(400_000)]
+    texts = [" ".join(words[start:]) for start in (0, 90_000, 200_000)]
+    found = jaccard_join(documents(spark, texts))
+    assert bag(found) == bag([(0, 399_996, 0, 1), (1, 309_996, 0, 1), (2, 199_996, 2, 0)])
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "a b"), (1, "A B"), (1, "A B"), (2, "x"), (2, "y"), (4, "y"), (5, None), (6, None), (None, "a b")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
