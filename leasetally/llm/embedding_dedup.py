@@ -17,15 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasetally.llm.arrays import integer_batches
 from leasetally.llm.prefix_sums import with_sum_before
+from leasetally.llm.tiles import part_count, salts_used, with_class_results
 from leasetally.llm.vectors import as_matrix, directions, distinct_vectors
 from leasetally.operators.components import connected_keys
-from leasetally.operators.joins import lookup, spread, with_group_figures
+from leasetally.operators.joins import spread, with_group_figures
 from leasetally.operators.ordering import in_slices
 from leasetally.session import materialize
 
 CODE_BITS = 62
-# The sorted order is compared in chunks of this many windows, and a component in blocks of about this many vectors.
+# The sorted order is compared in chunks of this many windows, and a component in blocks of up to this many vectors.
 CHUNK_WINDOWS, BLOCK_VECTORS = 8, 1024
 
 
@@ -55,7 +57,7 @@ def embedding_duplicates(
     members = rows.where(F.col("class").isNotNull())
     classes = materialize(
         members.groupBy("class", "label", "dimension", "embedding").agg(
-            F.min("vec_id").alias("leader"), F.count("*").alias("copies")
+            F.min("vec_id").alias("leader"), F.count("*").alias("copies"), salts_used("vec_id")
         )
     )
 
@@ -65,10 +67,11 @@ def embedding_duplicates(
     counted = _count_links(classes, components.union(roots), threshold, block_vectors)
     outcomes = classes.join(counted, "leader", "left").select(
         "class",
+        "salts",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "leader").alias("component_id"),
     )
-    linked = lookup(members.select("vec_id", "class"), outcomes, ["class"]).select("vec_id", "n_links", "component_id")
+    linked = with_class_results(members, outcomes, "vec_id").select("vec_id", "n_links", "component_id")
     alone = rows.where(F.col("class").isNull()).select("vec_id", F.lit(0), "vec_id")
     return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
@@ -112,11 +115,12 @@ def _compare_windows(chunk: pa.Table, threshold: float, window: int) -> pa.Table
     chunk = chunk.sort_by("leader")
     ids, places = chunk["leader"].to_numpy(), chunk["place"].to_numpy()
     units, _ = directions(as_matrix(chunk["embedding"]))
-    one, other = np.nonzero(units @ units.T >= threshold)
+    one, other = np.nonzero(np.triu(units @ units.T >= threshold, 1))
     in_window = np.abs(places[one] - places[other]) <= window
     one, other, anchors = one[in_window], other[in_window], np.arange(len(ids))
     while (anchors[one] != anchors[other]).any():
         np.minimum.at(anchors, one, anchors[other])
+        np.minimum.at(anchors, other, anchors[one])
         anchors = anchors[anchors]
     moved = ids[anchors] != ids
     return pa.table({"leader": ids[moved], "anchor": ids[anchors][moved]})
@@ -124,7 +128,7 @@ def _compare_windows(chunk: pa.Table, threshold: float, window: int) -> pa.Table
 
 def _count_links(classes: DataFrame, components: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
     """For each leader in a component, its `links` to the vectors of other classes."""
-    blocks = F.ceil(F.count("*") / block_vectors).alias("blocks")
+    blocks = part_count(classes.sparkSession, F.ceil(F.count("*") / block_vectors)).alias("blocks")
     tile = F.struct("component_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     tiles = (
         with_group_figures(components, ["component_id"], blocks)
@@ -135,14 +139,9 @@ def _count_links(classes: DataFrame, components: DataFrame, threshold: float, bl
     )
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(dict.fromkeys(["leader", "component_id", "links"], pa.int64()))
-        found = []
-        for _, rows in groupby(_rows_of(batches), itemgetter("tile")):
-            found.extend(_count_in_tile(list(rows), threshold))
-            if len(found) >= 10_000:
-                yield pa.RecordBatch.from_pylist(found, schema)
-                found = []
-        yield pa.RecordBatch.from_pylist(found, schema)
+        each_tile = (list(rows) for _, rows in groupby(_rows_of(batches), itemgetter("tile")))
+        found = (row for rows in each_tile for row in _count_in_tile(rows, threshold))
+        return integer_batches(found, ["leader", "component_id", "links"])
 
     return (
         spread(tiles, ["tile"])
@@ -159,10 +158,10 @@ def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield row | {"embedding": embedding.values.to_numpy()}
 
 
-def _count_in_tile(rows: list[dict], threshold: float) -> Iterator[dict]:
+def _count_in_tile(rows: list[dict], threshold: float) -> Iterator[tuple[int, int, int]]:
     units, _ = directions(np.array([row["embedding"] for row in rows], float))
     blocks, others, copies = np.array([(row["block"], row["other"], row["copies"]) for row in rows]).T
     linked = (units @ units.T >= threshold) & (others[:, None] == blocks)
     np.fill_diagonal(linked, False)
     for row, links in zip(rows, linked @ copies):
-        yield {"leader": row["leader"], "component_id": row["tile"]["component_id"], "links": links}
+        yield row["leader"], row["tile"]["component_id"], links
