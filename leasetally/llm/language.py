@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasetally.llm.batches import in_small_batches
+
 UNDETERMINED = "und"
 BUCKET_BITS, DIMENSIONS, LONGEST_SUBWORD = 16, 16, 4
 # A long text is hashed in stretches of this many characters, to bound the memory that it takes.
@@ -50,7 +52,7 @@ def fit_language_model(
     About `reject_rate` of such texts will fall below the model's threshold, which is at least one half. Rows without
     a language or a letter teach nothing. The sample depends on the texts alone, not on their ids or partitions.
     """
-    sample = _sample(labelled, sample_size, seed)
+    sample = _sample(in_small_batches(labelled), sample_size, seed)
     languages = tuple(sorted(set(sample["lang"].to_pylist())))
     if not languages:
         return LanguageModel((), np.zeros((0, DIMENSIONS)), np.zeros((DIMENSIONS, 0)), 1.0)
@@ -84,17 +86,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.array([model.predict(text.as_py()) for text in texts], fields)
 
     prediction = predict("text")
-    return docs.withColumns({field.name: prediction[field.name] for field in fields})
+    return in_small_batches(docs).withColumns({field.name: prediction[field.name] for field in fields})
 
 
 def subword_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hash buckets of a text's subwords in order, and how many subwords fall into each."""
-    counts = sum(
-        np.bincount(np.concatenate(list(_subwords(text[start : start + STRETCH]))), minlength=2**BUCKET_BITS)
-        for start in range(0, len(text), STRETCH)
-    )
-    buckets = np.flatnonzero(counts > 0)
-    return buckets, counts[buckets]
+    stretches = (text[start : start + STRETCH] for start in range(0, len(text), STRETCH))
+    return np.unique(np.concatenate([found for part in stretches for found in _subwords(part)]), return_counts=True)
 
 
 def _subwords(text: str) -> Iterator[np.ndarray]:
@@ -108,7 +106,7 @@ def _subwords(text: str) -> Iterator[np.ndarray]:
         hashes = (hashes[:-1] + codes[length - 1 :]) * np.uint32(2654435761)
         unbroken = unbroken[:-1] & in_word[length - 2 : -1] if length > 2 else unbroken[:-1]
         has_letter = in_word if length == 1 else in_word[: len(hashes)] | in_word[1 : len(hashes) + 1]
-        yield hashes[unbroken & has_letter] >> (32 - BUCKET_BITS)
+        yield (hashes >> (32 - BUCKET_BITS)).astype(np.uint16).compress(unbroken & has_letter)
 
 
 def _sample(labelled: DataFrame, sample_size: int, seed: int) -> pa.Table:
@@ -120,7 +118,7 @@ def _sample(labelled: DataFrame, sample_size: int, seed: int) -> pa.Table:
         for text in texts:
             buckets, counts = subword_counts(text.as_py())
             marks = (np.arange(DRAWS) + 0.5) * counts.sum() / DRAWS
-            drawn.append(buckets[np.searchsorted(np.cumsum(counts), marks)].astype(np.uint16).tobytes())
+            drawn.append(buckets[np.searchsorted(np.cumsum(counts), marks)].tobytes())
         return pa.array(drawn, pa.binary())
 
     rows = labelled.select("text", "lang").where(F.col("lang").isNotNull())
