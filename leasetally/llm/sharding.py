@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leasetally.llm.ranges import exchange_by_range, long_array
 from leasetally.session import materialize, task_count
 
 # A sort key is a hash of the text, followed by a hash of the id that can divide a large group of copies.
@@ -53,16 +54,12 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001, seed
     splitters = _in_order([Splitter(0, 0, 0), *_find_splitters(keys, slack)], per_shard)
     first_slots = [one.rows - splitters[part - part % per_shard].rows for part, one in enumerate(splitters)]
 
-    # A binary search among the splitters. Until the rows are numbered, `slot` holds their key.
-    placed = docs.withColumns({"slot": key, "part": F.lit(0)})
-    bounds = _long_array([one.key for one in splitters])
-    for bit in reversed(range((parts - 1).bit_length())):
-        stride = F.when(F.get(bounds, F.col("part") + 2**bit) <= F.col("slot"), 2**bit).otherwise(0)
-        placed = placed.withColumn("part", F.col("part") + stride)
+    # Until the rows are numbered, `slot` holds their key.
+    placed = exchange_by_range(docs.withColumn("slot", key), "slot", [one.key for one in splitters[1:]])
     place_in_part = F.row_number().over(Window.partitionBy("part").orderBy("slot", "doc_id")) - 1
-    return placed.repartitionById(parts, "part").withColumns({
+    return placed.withColumns({
         "shard": F.expr(f"int(part div {per_shard})"),
-        "slot": F.get(_long_array(first_slots), F.col("part")) + place_in_part,
+        "slot": F.get(long_array(first_slots), F.col("part")) + place_in_part,
     })
 
 
@@ -131,7 +128,3 @@ def _in_order(splitters: list[Splitter], per_shard: int) -> list[Splitter]:
         min(max(one, bounds[part // per_shard]), bounds[part // per_shard + 1]) if part % per_shard else one
         for part, one in enumerate(splitters)
     )
-
-
-def _long_array(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")

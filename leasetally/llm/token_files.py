@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetally.llm.prefix_sums import with_sum_before
+from leasetally.llm.ranges import exchange_by_range
 from leasetally.llm.tokens import encode_documents
 from leasetally.session import task_count
 
@@ -32,14 +33,14 @@ def write_token_files(
     come first, and rows that repeat an id follow one another in order of text. Other columns are ignored. An empty
     table gives a folder that reads as empty.
     """
-    in_order = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(task_count(docs.sparkSession), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
+    docs, files = docs.select(F.col("doc_id").cast("long"), "text"), task_count(docs.sparkSession)
+    shares = F.lit([number / files for number in range(files)])
+    (first_ids,) = docs.agg(F.percentile_approx("doc_id", shares, 100 * files)).first()
+    in_order = exchange_by_range(docs, "doc_id", (first_ids or [])[1:]).sortWithinPartitions("doc_id", "text")
     rows = encode_documents(in_order, vocabulary, end_id, _as_rows, TOKEN_SCHEMA)
     rows.withColumn("position", F.monotonically_increasing_id()).write.options(**{
         "compression": "zstd",
+        "orc.compression.zstd.level": 1,
         "orc.write.format": "0.12",
         "orc.stripe.size": stripe_bytes,
         # By default the writer looks at a stripe's size only every 5000 rows, too seldom for rows of this length.
