@@ -29,7 +29,7 @@ from leasetally.llm.divide_skip import InvertedLists
 from leasetally.llm.shingles import shared_shingles
 from leasetally.llm.tiles import part_count, salts_used, with_class_results
 from leasetally.operators.components import connected_keys
-from leasetally.operators.joins import lookup, spread, with_group_figures
+from leasetally.operators.joins import lookup, spread
 from leasetally.session import materialize, shuffles_released
 
 SHARD_POSTINGS = 2**17
@@ -127,13 +127,13 @@ def _search(classes: DataFrame, similarity: Fraction, shard_postings: int) -> Da
 def _seats(classes: DataFrame, shard_postings: int) -> DataFrame:
     """The tiles that each class goes to. A tile is a shard's residents with one bounded lot of its visitors."""
     weighed = classes.withColumn("postings", F.col("n_shared") + CLASS_POSTINGS)
-    needed = F.ceil(F.sum("postings") / shard_postings)
-    crowds = weighed.groupBy("home").agg(part_count(classes.sparkSession, needed).alias("parts")).where("parts > 1")
+    parts = part_count(classes.sparkSession, F.ceil(F.sum("postings") / shard_postings))
+    crowds = weighed.groupBy("home").agg(parts.alias("parts")).where("parts > 1")
     shard = F.xxhash64("home", F.pmod(F.xxhash64("leader"), "parts"))
     shards = lookup(weighed, materialize(crowds), ["home"]).withColumn("shard", shard)
 
     visits = _visits(shards)
-    lots = visits.groupBy("shard").agg(needed.alias("lots"))
+    lots = visits.groupBy("shard").agg(parts.alias("lots"))
     stays = shards.select(visits.columns).withColumn("visiting", F.lit(False)).union(visits.select("*", F.lit(True)))
     one_lot = F.array(F.pmod(F.xxhash64("shard", "leader"), "lots"))
     all_lots = F.sequence(F.lit(0), F.coalesce("lots", F.lit(1)) - 1)
