@@ -2,8 +2,9 @@
 
 Each pass orders the vectors of a label by the signs of random projections, and compares every vector with a window of
 those that follow it. The verified pairs of all passes are united into components. A crowd of near copies can be larger
-than any window, so the links within each component are then counted exactly, tile by tile. Exact copies go through
-all this as one vector, and no task hands on more rows than it was given.
+than any window, so the links within each component are then counted exactly: those within its core (see `cores`) from
+the core's size, and the others tile by tile. Exact copies go through all this as one vector, and no task hands on more
+rows than it was given.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.llm.arrays import integer_batches
+from leasetally.llm.cores import links_within, vector_cores
 from leasetally.llm.prefix_sums import with_sum_before
 from leasetally.llm.tiles import part_count, salts_used, with_class_results
 from leasetally.llm.vectors import as_matrix, directions, distinct_vectors
@@ -128,13 +130,12 @@ def _compare_windows(chunk: pa.Table, threshold: float, window: int) -> pa.Table
 
 def _count_links(classes: DataFrame, components: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
     """For each leader in a component, its `links` to the vectors of other classes."""
-    blocks = part_count(classes.sparkSession, F.ceil(F.count("*") / block_vectors)).alias("blocks")
+    cores = vector_cores(components.join(classes, "leader"), threshold)
     tile = F.struct("component_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     tiles = (
-        with_group_figures(components, ["component_id"], blocks)
+        _blocks(components, cores, block_vectors)
         .join(classes, "leader")
-        .withColumn("block", F.pmod(F.xxhash64("leader"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence("first_other", "last_other")))
         .select(tile.alias("tile"), "block", "other", "leader", "copies", "embedding")
     )
 
@@ -147,11 +148,35 @@ def _count_links(classes: DataFrame, components: DataFrame, threshold: float, bl
         spread(tiles, ["tile"])
         .sortWithinPartitions("tile")
         .mapInArrow(count, "leader long, component_id long, links long")
+        .union(links_within(cores).select("leader", "core", "links"))
         .groupBy("leader")
         .agg(F.min("component_id").alias("component_id"), F.sum("links").alias("links"))
     )
 
 
+def _blocks(components: DataFrame, cores: DataFrame, block_vectors: int) -> DataFrame:
+    """Each leader's `block` of its component, and the range of blocks that it must meet, if there are any.
+
+    The core's blocks are numbered down from -1 and meet only those of the rim, which are numbered up from 0.
+    """
+    in_core = F.col("core").isNotNull()
+    blocks = part_count(components.sparkSession, F.ceil(F.count("*") / block_vectors))
+    sized = with_group_figures(
+        components.join(cores, "leader", "left"),
+        ["component_id"],
+        F.ceil(blocks * F.count_if(in_core) / F.count("*")).alias("core_blocks"),
+        F.ceil(blocks * F.count_if(~in_core) / F.count("*")).alias("rim_blocks"),
+    )
+    draw = F.xxhash64("leader")
+    return sized.where("rim_blocks > 0").select(
+        "leader",
+        "component_id",
+        F.when(in_core, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, "rim_blocks")).alias("block"),
+        F.when(in_core, 0).otherwise(-F.col("core_blocks")).alias("first_other"),
+        (F.col("rim_blocks") - 1).alias("last_other"),
+    )
+
+
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row, embedding in zip(batch.drop_columns("embedding").to_pylist(), batch["embedding"]):

@@ -9,7 +9,8 @@
    that reach the required overlap.
 5. A tile reports link counts and a spanning forest, never its pairs. The forests are joined into components.
 
-Counting the links within a crowd of different near copies takes time by the square of its classes, in even tiles.
+The members of a large crowd's core (see `cores`) are not searched for one another, so a tight crowd takes linear time.
+Pairs with an end outside the core are all searched, in even tiles.
 """
 
 import math
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.llm.arrays import integer_batches
+from leasetally.llm.cores import links_within, shingle_cores
 from leasetally.llm.divide_skip import InvertedLists
 from leasetally.llm.shingles import shared_shingles
 from leasetally.llm.tiles import part_count, salts_used, with_class_results
@@ -61,7 +63,9 @@ def jaccard_join(
 
     with shuffles_released(docs.sparkSession):
         classes = materialize(_classes(possible, similarity))
-        found = materialize(_search(classes, similarity, shard_postings))
+        cores = shingle_cores(classes, similarity)
+        searched = _search(classes, _seats(classes, cores, shard_postings), similarity)
+        found = materialize(searched.union(links_within(cores).select(searched.columns)))
     components = connected_keys(found.select("leader", "anchor")).toDF("leader", "component_id")
 
     overlap = F.col("n_shared")
@@ -114,9 +118,9 @@ def _classes(possible: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
-def _search(classes: DataFrame, similarity: Fraction, shard_postings: int) -> DataFrame:
+def _search(classes: DataFrame, seats: DataFrame, similarity: Fraction) -> DataFrame:
     """Rows of leader, links and anchor: a share of the class's links, and a class that it is connected to."""
-    seated = classes.select("leader", "n_shingles", "copies", "shared").join(_seats(classes, shard_postings), "leader")
+    seated = classes.select("leader", "n_shingles", "copies", "shared").join(seats, "leader")
     return (
         spread(seated, TILE)
         .sortWithinPartitions(*TILE, "visiting", "n_shingles", "leader")
@@ -124,9 +128,17 @@ def _search(classes: DataFrame, similarity: Fraction, shard_postings: int) -> Da
     )
 
 
-def _seats(classes: DataFrame, shard_postings: int) -> DataFrame:
-    """The tiles that each class goes to. A tile is a shard's residents with one bounded lot of its visitors."""
-    weighed = classes.withColumn("postings", F.col("n_shared") + CLASS_POSTINGS)
+def _seats(classes: DataFrame, cores: DataFrame, shard_postings: int) -> DataFrame:
+    """The tiles that each class goes to. A tile is a shard's residents with one bounded lot of its visitors.
+
+    A core gets a home of its own, whose shards are indexed only for visitors.
+    """
+    in_core = F.col("core").isNotNull()
+    weighed = classes.join(cores.select("leader", "core"), "leader", "left").withColumns({
+        "in_core": in_core,
+        "home": F.when(in_core, F.xxhash64("core", F.lit("core"))).otherwise(F.col("home")),
+        "postings": F.col("n_shared") + CLASS_POSTINGS,
+    })
     parts = part_count(classes.sparkSession, F.ceil(F.sum("postings") / shard_postings))
     crowds = weighed.groupBy("home").agg(parts.alias("parts")).where("parts > 1")
     shard = F.xxhash64("home", F.pmod(F.xxhash64("leader"), "parts"))
@@ -135,24 +147,33 @@ def _seats(classes: DataFrame, shard_postings: int) -> DataFrame:
     visits = _visits(shards)
     lots = visits.groupBy("shard").agg(parts.alias("lots"))
     stays = shards.select(visits.columns).withColumn("visiting", F.lit(False)).union(visits.select("*", F.lit(True)))
+    needed = lookup(stays, lots, ["shard"]).where(F.col("lots").isNotNull() | ~F.col("in_core"))
     one_lot = F.array(F.pmod(F.xxhash64("shard", "leader"), "lots"))
     all_lots = F.sequence(F.lit(0), F.coalesce("lots", F.lit(1)) - 1)
     lot = F.explode(F.when(F.col("visiting"), one_lot).otherwise(all_lots))
-    return lookup(stays, lots, ["shard"]).select("leader", "visiting", "shard", lot.alias("lot"))
+    return needed.select("leader", "in_core", "visiting", "shard", lot.alias("lot"))
 
 
 def _visits(residents: DataFrame) -> DataFrame:
-    """Each class with every other `shard` that indexes a shingle of its prefix."""
-    probes = residents.select("leader", "postings", "shard", "indexed", F.posexplode("prefix").alias("at", "shingle"))
+    """Each class with every `shard` at another address that indexes a shingle of its prefix.
+
+    All shards of a core have one address, and any other shard has its own.
+    """
+    visitor = ["leader", "postings", "in_core"]
+    residents = residents.withColumn("address", F.when(F.col("in_core"), F.col("home")).otherwise(F.col("shard")))
+    probes = residents.select(*visitor, "address", "indexed", F.posexplode("prefix").alias("at", "shingle"))
     indexed = probes.where(F.col("at") < F.col("indexed"))
-    directory = indexed.groupBy("shingle").agg(F.collect_set("shard").alias("shards"))
-    return (
-        probes.join(directory, "shingle")
-        .where(F.col("shards") != F.array("shard"))
-        .groupBy("leader", "postings")
-        .agg(F.array_distinct(F.flatten(F.collect_set(F.array_remove("shards", F.col("shard"))))).alias("shards"))
-        .select("leader", "postings", F.explode("shards").alias("shard"))
+    directory = indexed.groupBy("shingle").agg(F.collect_set("address").alias("addresses"))
+    others = F.array_distinct(F.flatten(F.collect_set(F.array_remove("addresses", F.col("address")))))
+    calls = (
+        lookup(probes, directory, ["shingle"], "inner")
+        .where(F.col("addresses") != F.array("address"))
+        .groupBy(*visitor)
+        .agg(others.alias("addresses"))
+        .select(*visitor, F.explode("addresses").alias("address"))
     )
+    core_shards = residents.where("in_core").select("address", "shard").distinct()
+    return lookup(calls, core_shards, ["address"]).select(*visitor, F.coalesce("shard", "address").alias("shard"))
 
 
 def _search_tiles(batches: Iterable[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
@@ -162,9 +183,10 @@ def _search_tiles(batches: Iterable[pa.RecordBatch], similarity: Fraction) -> It
 
 
 def _search_tile(rows: list[dict], similarity: Fraction) -> Iterator[tuple[int, int, int]]:
-    """Index a tile's residents, which come first, and search it for the visitors; in lot 0 for the residents too.
+    """Index a tile's residents, which come first, and search it for the visitors.
 
-    A query looks only at residents that come before it by size and id, so every pair is met exactly once.
+    In lot 0 the residents are queries too, unless they are of a core. A query looks only at residents that come
+    before it by size and id, so every pair is met exactly once.
     """
     residents = [row for row in rows if not row["visiting"]]
     order = [(row["n_shingles"], row["leader"]) for row in residents]
@@ -175,7 +197,7 @@ def _search_tile(rows: list[dict], similarity: Fraction) -> Iterator[tuple[int,
     share = similarity / (1 + similarity)
     index = None
 
-    for query in rows[len(residents) if rows[0]["lot"] else 0 :]:
+    for query in rows[len(residents) if rows[0]["lot"] or rows[0]["in_core"] else 0 :]:
         size = query["n_shingles"]
         first, last = bisect_left(order, (math.ceil(similarity * size),)), bisect_left(order, (size, query["leader"]))
         if first >= last:
