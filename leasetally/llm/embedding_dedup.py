@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by sorted projection passes (Charikar, STOC 2002).
 
 Each pass orders the vectors of a label by the signs of random projections, and compares every vector with a window of
-those that follow it. The verified pairs of all passes are united into components. A crowd of near copies can be larger
-than any window, so the links within each component are then counted exactly: those within its core (see `cores`) from
-the core's size, and the others tile by tile. Exact copies go through all this as one vector, and no task hands on more
-rows than it was given.
+those that follow it. The verified pairs of all passes are united into components. Where vectors lie densely, a run of
+equal leading signs outgrows the window, so such runs are searched in full, tile by tile, for links between components.
+The links within each component are then counted exactly: those within its core (see `cores`) from the core's size, and
+the others in tiles again. Exact copies go through all this as one vector, and no comparing task hands on more rows
+than it was given.
 """
 
 import math
@@ -24,13 +25,14 @@ from leasetally.llm.prefix_sums import with_sum_before
 from leasetally.llm.tiles import part_count, salts_used, with_class_results
 from leasetally.llm.vectors import as_matrix, directions, distinct_vectors
 from leasetally.operators.components import connected_keys
-from leasetally.operators.joins import spread, with_group_figures
+from leasetally.operators.joins import lookup, spread, with_group_figures
 from leasetally.operators.ordering import in_slices
 from leasetally.session import materialize
 
 CODE_BITS = 62
-# The sorted order is compared in chunks of this many windows, and a component in blocks of up to this many vectors.
+# The sorted order is compared in chunks of this many windows, and a run or component in blocks of this many vectors.
 CHUNK_WINDOWS, BLOCK_VECTORS = 8, 1024
+SORT_GROUP, SORT_ORDER = ("pass", "label", "dimension"), ("code", "leader")
 
 
 def embedding_duplicates(
@@ -44,8 +46,8 @@ def embedding_duplicates(
     """Link the vectors (vec_id, embedding, label) of one label whose cosine is at least `threshold`.
 
     Returns one row per id: vec_id, n_links (vectors linked directly), component_id (the least id that links lead to)
-    and kept (whether that is its own). There are as many passes as it takes to miss a lone pair at the threshold with
-    a chance of about `miss_rate`. No pair below the threshold is ever linked.
+    and kept (whether that is its own). There are as many passes as it takes to miss a pair at the threshold with a
+    chance of at most `miss_rate`, however many vectors lie around it. No pair below the threshold is ever linked.
 
     A vector links with nothing if its label is null, or if it is null, zero or has a null or non-finite component.
     Vectors of different dimensions never link. Rows that repeat an id are one vector, the greatest; rows without an
@@ -63,8 +65,12 @@ def embedding_duplicates(
         )
     )
 
-    passes = pass_count(classes.count(), threshold, window, miss_rate)
-    components = connected_keys(_window_links(classes, threshold, window, passes, seed)).toDF("leader", "component_id")
+    class_count = classes.count()
+    entries = _sorted_codes(classes, pass_count(class_count, threshold, window, miss_rate), seed)
+    windowed = connected_keys(_window_links(classes, entries, threshold, window)).toDF("leader", "component_id")
+    runs = _long_runs(entries, windowed, _leading_bits(class_count, window), window)
+    bridges = _run_links(classes, runs, threshold, block_vectors)
+    components = connected_keys(windowed.union(bridges)).toDF("leader", "component_id")
     roots = components.select(F.col("component_id").alias("leader"), "component_id").distinct()
     counted = _count_links(classes, components.union(roots), threshold, block_vectors)
     outcomes = classes.join(counted, "leader", "left").select(
@@ -79,14 +85,18 @@ def embedding_duplicates(
 
 
 def pass_count(vector_count: int, threshold: float, window: int, miss_rate: float) -> int:
-    """A pass finds a pair that agrees in as many leading bits as it takes to narrow the vectors down to a window."""
-    leading_bits = max(1.0, math.log2(max(vector_count, 1) / window))
-    missed_once = 1 - (1 - math.acos(threshold) / math.pi) ** leading_bits
+    """A pass is certain to connect a pair that agrees in the leading bits, by its window or by searching its run."""
+    missed_once = 1 - (1 - math.acos(threshold) / math.pi) ** _leading_bits(vector_count, window)
     return math.ceil(math.log(miss_rate) / math.log(max(missed_once, miss_rate)))
 
 
-def _window_links(classes: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
-    """Pairs of leaders that span the verified links of all windows. Only codes are sorted; vectors join them later."""
+def _leading_bits(vector_count: int, window: int) -> int:
+    """As many bits as it takes to narrow evenly spread vectors down to a window."""
+    return max(1, math.ceil(math.log2(max(vector_count, 1) / window)))
+
+
+def _sorted_codes(classes: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each leader's `code` in each `pass`, in slices of their order. Only codes are sorted; vectors join them later."""
 
     @F.arrow_udf("array<long>")
     def codes(embeddings: pa.Array) -> pa.Array:
@@ -99,15 +109,20 @@ def _window_links(classes: DataFrame, threshold: float, window: int, passes: int
                 found[dimensions == dimension, number] = signs @ (1 << np.arange(CODE_BITS))
         return pa.FixedSizeListArray.from_arrays(found.ravel(), passes).cast(pa.list_(pa.int64()))
 
-    group, order, chunk_size = ["pass", "label", "dimension"], ["code", "leader"], CHUNK_WINDOWS * window
     entries = classes.select("leader", "label", "dimension", F.posexplode(codes("embedding")).alias("pass", "code"))
-    ranked = with_sum_before(in_slices(entries, [*group, *order]), "place", F.lit(1), order, group)
+    return in_slices(entries, [*SORT_GROUP, *SORT_ORDER])
+
+
+def _window_links(classes: DataFrame, entries: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Pairs of leaders that span the verified links of all windows."""
+    chunk_size = CHUNK_WINDOWS * window
+    ranked = with_sum_before(entries, "place", F.lit(1), SORT_ORDER, SORT_GROUP)
     # The first vectors of a chunk also end the windows of the chunk before.
     chunks = F.sequence(F.expr(f"greatest(place - {window}, 0) div {chunk_size}"), F.expr(f"place div {chunk_size}"))
-    dealt = ranked.select(*group, "leader", "place", F.explode(chunks).alias("chunk"))
+    dealt = ranked.select(*SORT_GROUP, "leader", "place", F.explode(chunks).alias("chunk"))
     return (
         dealt.join(classes.select("leader", "embedding"), "leader")
-        .groupBy(*group, "chunk")
+        .groupBy(*SORT_GROUP, "chunk")
         .applyInArrow(lambda chunk: _compare_windows(chunk, threshold, window), "leader long, anchor long")
     )
 
@@ -119,7 +134,48 @@ def _compare_windows(chunk: pa.Table, threshold: float, window: int) -> pa.Table
     units, _ = directions(as_matrix(chunk["embedding"]))
     one, other = np.nonzero(np.triu(units @ units.T >= threshold, 1))
     in_window = np.abs(places[one] - places[other]) <= window
-    one, other, anchors = one[in_window], other[in_window], np.arange(len(ids))
+    return _spanning_links(ids, one[in_window], other[in_window])
+
+
+def _long_runs(entries: DataFrame, components: DataFrame, bits: int, window: int) -> DataFrame:
+    """The leaders in each `run` of equal leading bits that is longer than a window and not yet one component.
+
+    Pairs within a component have nothing to add, so a run's largest is its core and is not compared with itself.
+    """
+    run = F.struct(*SORT_GROUP, F.shiftright("code", CODE_BITS - bits).alias("prefix"))
+    placed = entries.join(components, "leader", "left").select(
+        run.alias("run"), "leader", F.coalesce("component_id", "leader").alias("component_id")
+    )
+    unsettled = (
+        placed.groupBy("run", "component_id")
+        .agg(F.count("*").alias("members"))
+        .groupBy("run")
+        .agg(F.sum("members").alias("members"), F.max(F.struct("members", "component_id")).alias("largest"))
+        .where(F.col("members") > F.greatest(F.lit(window + 1), "largest.members"))
+    )
+    in_core = (F.col("component_id") == F.col("largest.component_id")).alias("in_core")
+    return materialize(lookup(placed, materialize(unsettled), ["run"], "inner").select(*placed.columns, in_core))
+
+
+def _run_links(classes: DataFrame, runs: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+    """Pairs of component ids that span all links within the runs."""
+    tiles = _tiles(classes, _blocks(runs, "run", block_vectors), "run")
+    return tiles.groupBy("tile").applyInArrow(lambda tile: _search_tile(tile, threshold), "leader long, anchor long")
+
+
+def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Each linked component of a tile with the least one that the tile's links connect it to."""
+    ids, components = np.unique(tile["component_id"].to_numpy(), return_inverse=True)
+    blocks, others = tile["block"].to_numpy(), tile["other"].to_numpy()
+    units, _ = directions(as_matrix(tile["embedding"]))
+    low, high = blocks <= others, blocks >= others
+    one, other = np.nonzero((units[low] @ units[high].T >= threshold) & (components[low, None] != components[high]))
+    return _spanning_links(ids, components[low][one], components[high][other])
+
+
+def _spanning_links(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.Table:
+    """From links between places in the sorted `ids`, each id with the least other that it is connected to."""
+    anchors = np.arange(len(ids))
     while (anchors[one] != anchors[other]).any():
         np.minimum.at(anchors, one, anchors[other])
         np.minimum.at(anchors, other, anchors[one])
@@ -131,13 +187,8 @@ def _compare_windows(chunk: pa.Table, threshold: float, window: int) -> pa.Table
 def _count_links(classes: DataFrame, components: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
     """For each leader in a component, its `links` to the vectors of other classes."""
     cores = vector_cores(components.join(classes, "leader"), threshold)
-    tile = F.struct("component_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    tiles = (
-        _blocks(components, cores, block_vectors)
-        .join(classes, "leader")
-        .withColumn("other", F.explode(F.sequence("first_other", "last_other")))
-        .select(tile.alias("tile"), "block", "other", "leader", "copies", "embedding")
-    )
+    in_core = F.col("core").isNotNull().alias("in_core")
+    members = components.join(cores, "leader", "left").select("leader", "component_id", in_core)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each_tile = (list(rows) for _, rows in groupby(_rows_of(batches), itemgetter("tile")))
@@ -145,7 +196,7 @@ def _count_links(classes: DataFrame, components: DataFrame, threshold: float, bl
         return integer_batches(found, ["leader", "component_id", "links"])
 
     return (
-        spread(tiles, ["tile"])
+        _tiles(classes, _blocks(members, "component_id", block_vectors), "component_id")
         .sortWithinPartitions("tile")
         .mapInArrow(count, "leader long, component_id long, links long")
         .union(links_within(cores).select("leader", "core", "links"))
@@ -154,29 +205,39 @@ def _count_links(classes: DataFrame, components: DataFrame, threshold: float, bl
     )
 
 
-def _blocks(components: DataFrame, cores: DataFrame, block_vectors: int) -> DataFrame:
-    """Each leader's `block` of its component, and the range of blocks that it must meet, if there are any.
+def _blocks(members: DataFrame, crowd: str, block_vectors: int) -> DataFrame:
+    """Add each leader's `block` of its crowd, and the range of blocks that it must meet, if there are any.
 
     The core's blocks are numbered down from -1 and meet only those of the rim, which are numbered up from 0.
     """
-    in_core = F.col("core").isNotNull()
-    blocks = part_count(components.sparkSession, F.ceil(F.count("*") / block_vectors))
+    in_core = F.col("in_core")
+    blocks = part_count(members.sparkSession, F.ceil(F.count("*") / block_vectors))
     sized = with_group_figures(
-        components.join(cores, "leader", "left"),
-        ["component_id"],
+        members,
+        [crowd],
         F.ceil(blocks * F.count_if(in_core) / F.count("*")).alias("core_blocks"),
         F.ceil(blocks * F.count_if(~in_core) / F.count("*")).alias("rim_blocks"),
     )
     draw = F.xxhash64("leader")
     return sized.where("rim_blocks > 0").select(
-        "leader",
-        "component_id",
+        *members.columns,
         F.when(in_core, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, "rim_blocks")).alias("block"),
         F.when(in_core, 0).otherwise(-F.col("core_blocks")).alias("first_other"),
         (F.col("rim_blocks") - 1).alias("last_other"),
     )
 
 
+def _tiles(classes: DataFrame, blocks: DataFrame, crowd: str) -> DataFrame:
+    """Each vector once for every `other` block that it must meet, dealt to the tasks by `tile`."""
+    tile = F.struct(crowd, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    tiles = (
+        blocks.join(classes, "leader")
+        .withColumn("other", F.explode(F.sequence("first_other", "last_other")))
+        .select(tile.alias("tile"), "block", "other", "leader", "component_id", "copies", "embedding")
+    )
+    return spread(tiles, ["tile"])
+
+
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row, embedding in zip(batch.drop_columns("embedding").to_pylist(), batch["embedding"]):
@@ -189,4 +250,4 @@ def _count_in_tile(rows: list[dict], threshold: float) -> Iterator[tuple[int, in
     linked = (units @ units.T >= threshold) & (others[:, None] == blocks)
     np.fill_diagonal(linked, False)
     for row, links in zip(rows, linked @ copies):
-        yield row["leader"], row["tile"]["component_id"], links
+        yield row["leader"], row["component_id"], links

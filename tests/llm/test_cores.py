@@ -61,7 +61,7 @@ def test_a_tight_crowd_of_vectors_needs_no_tile(spark, results_of):
     matrix = (1 + np.random.default_rng(0).normal(size=(5000, 16)) * 0.02).astype(np.float32)
     found = embedding_dedup.embedding_duplicates(test_embeddings.table(spark, matrix, [0] * 5000))
     assert bag(found.groupBy("component_id", "n_links").count()) == bag([(0, 4999, 5000)])
-    assert blocks[0].isEmpty()
+    assert [dealt.isEmpty() for dealt in blocks] == [True, True]
 
 
 def test_a_crowd_of_vectors_with_a_core_and_a_rim(spark, results_of):

@@ -9,6 +9,7 @@ import pytest
 from leasetally.llm.embedding_dedup import embedding_duplicates, pass_count
 from leasetally.llm.neighbours import build_index, nearest_neighbours, quantise, rotation
 from leasetally.llm.queries import near_duplicate_vectors, nearest_vectors
+from leasetally.llm.vectors import directions
 from tests.llm.support import least_connected, with_clashing_columns
 from tests.support.tables import bag, read_rows, settings
 
@@ -56,6 +57,14 @@ def all_pairs(matrix, labels):
     return [(number, degrees[number], least[number], least[number] == number) for number in range(len(matrix))]
 
 
+def at_cosine(draw, matrix, cosine):
+    """For each row a unit vector that has this cosine with it, in a random direction."""
+    units, _ = directions(matrix)
+    noise = draw.normal(size=matrix.shape)
+    aside, _ = directions(noise - (noise * units).sum(axis=1, keepdims=True) * units)
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
+
+
 def sample_vectors(sample_dir):
     rows = sorted(read_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     return np.array([row["embedding"] for row in rows]), [row["label"] for row in rows]
@@ -108,6 +117,17 @@ def test_duplicates_in_crowds_chains_and_pairs(spark):
     assert found == bag(all_pairs(matrix, labels))
 
 
+@pytest.mark.parametrize("mutual_cosine", [0.93, 0.965], ids=["dense cluster", "loose crowd"])
+def test_duplicates_among_far_more_close_vectors_than_a_window_holds(spark, mutual_cosine):
+    draw = np.random.default_rng(3)
+    cluster = at_cosine(draw, np.ones((3000, 64)), math.sqrt(mutual_cosine))
+    tight = at_cosine(draw, cluster[[0] * 200], 0.999)
+    partners = at_cosine(draw, np.vstack([cluster[:400], tight[:50]]), 0.9805)
+    matrix = draw.permutation(np.vstack([cluster, tight, partners, draw.normal(size=(500, 64))])).astype(np.float32)
+    labels = (draw.random(len(matrix)) < 0.1).astype(int).tolist()
+    assert bag(embedding_duplicates(table(spark, matrix, labels))) == bag(all_pairs(matrix, labels))
+
+
 def test_duplicates_among_odd_rows(spark):
     found = embedding_duplicates(with_clashing_columns(spark.createDataFrame(ODD_VECTORS, EMBEDDINGS)))
     alone = [(number, 0, number, True) for number in range(3, 13)]
