@@ -38,9 +38,8 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4096 tokens, with a checksum in place of its ids."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = packing.cut_pieces(docs, vocabulary_path(tokenizer_dir), SEQUENCE_END_ID)
-    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.pack_pieces(checked, packing.pool_count(docs))
+    packed = packing.pack_documents(docs, vocabulary_path(tokenizer_dir), SEQUENCE_END_ID)
+    return packed.withColumn("token_ids", F.crc32("token_ids")).withColumnRenamed("token_ids", "ids_crc32")
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:

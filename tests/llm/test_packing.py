@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from leasetally.llm.packing import Capacity, assemble_sequences, best_fit, pack_documents, pack_pieces
 from leasetally.llm.queries import packed_pieces
-from tests.llm.support import DOCUMENTS, documents, odd_documents, odd_rows
+from tests.llm.support import DOCUMENTS, documents, odd_documents, odd_rows, plan_of
 from tests.support.tables import bag, read_rows
 
 
@@ -41,6 +41,11 @@ def test_sample_data(spark, sample_dir, ids_of):
     assert max(lengths) <= 4096 and len(lengths) <= math.ceil(sum(lengths) / 4096) + 1
 
 
+def test_checksums_are_taken_from_the_packed_ids(spark, sample_dir):
+    after_packing, _, up_to_packing = plan_of(packed_pieces(spark, sample_dir)).partition("FlatMapGroupsInArrow")
+    assert "crc32(token_ids" in after_packing and "crc32" not in up_to_packing
+
+
 def test_odd_rows(spark, vocabulary, ids_of):
     rows = pack_documents(odd_documents(spark), vocabulary, 1).collect()
     assert bag(row[:5] for row in rows) == bag(
