@@ -48,11 +48,10 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     Shards that follow the law of equal bytes are all cut anew when one is added, so there is no `grown_shard`.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    checked = docs.withColumns({"size": document_size(), "text_crc32": F.zeroifnull(F.crc32("text"))})
-    return shard_documents(checked, SHARDS).select(
+    return shard_documents(docs, SHARDS).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        document_size().alias("size"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

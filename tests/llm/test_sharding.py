@@ -36,6 +36,11 @@ def test_sample_data(spark, sample_dir):
     assert_balanced([row.shard for row in rows], [row.size for row in rows], 16)
 
 
+def test_sizes_and_checksums_are_taken_from_the_exchanged_texts(spark, sample_dir):
+    after_exchange, _, up_to_exchange = plan_of(shard_layout(spark, sample_dir)).partition("Exchange")
+    assert all(call in after_exchange and call not in up_to_exchange for call in ("octet_length(", "crc32("))
+
+
 def test_a_third_of_copies_is_divided_and_the_tasks_change_nothing(spark):
     docs = documents(spark, [prose(10, 0 if number % 3 == 0 else number) for number in range(9000)])
     rows = shard_documents(docs, 7).drop("part").collect()
