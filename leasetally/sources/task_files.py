@@ -45,6 +45,15 @@ def read_file(address: str) -> bytes:
         return stream.read()
 
 
+def can_see(address: str) -> bool:
+    """Whether Arrow finds a file or folder. It lacks some of Hadoop's file systems, and Hadoop's credentials."""
+    try:
+        system, path = _reach(address)
+        return system.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def join_parts(folder: str, heading: str, target: str) -> None:
     """Publish a heading and a folder's part files, if it has any, as one file. A repeated attempt does no harm."""
     (source_system, source), (system, path) = _reach(folder), _reach(target)

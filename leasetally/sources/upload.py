@@ -38,11 +38,18 @@ def upload_file(store: Store, month: date) -> Location:
 def write_upload(lines: DataFrame, store: Store, month: date) -> None:
     """Write `MMYY_invoice_upload.csv`, ordered by customer and description, in place of an earlier one.
 
-    Ranges of the lines are sorted and formatted in parallel; only their finished bytes are joined under the header.
+    Ranges of the lines are sorted and formatted in parallel, and a task joins their finished bytes under the header.
+    Only where tasks cannot open the files themselves are they joined through the session's Hadoop file system.
     """
     store.claim()
     with working_tables():
-        upload_file(store, month).publish(HEADER_LINE, _write_parts(lines).matching("part-*.csv"))
+        parts, target = _write_parts(lines), upload_file(store, month)
+        context = store.spark.sparkContext
+        if all(context.parallelize([str(parts), str(store.root)], 1).map(task_files.can_see).collect()):
+            files = context.parallelize([(str(parts), HEADER_LINE, str(target))], 1)
+            files.foreach(lambda file: task_files.join_parts(*file))
+        else:
+            target.publish(HEADER_LINE, parts.matching("part-*.csv"))
 
 
 def write_office_uploads(lines: DataFrame, offices: DataFrame, store: Store, month: date) -> None:
@@ -60,9 +67,12 @@ def write_office_uploads(lines: DataFrame, offices: DataFrame, store: Store, mon
 
 
 def read_upload(store: Store, month: date) -> DataFrame:
-    """A month's upload as the accounting system will read it."""
+    """A month's upload as the accounting system will read it, in parallel unless a field holds a line break."""
     file = upload_file(store, month).require(f"upload of {month}")
-    reader = store.spark.read.schema(UPLOAD_SCHEMA).options(header=True, multiLine=True, **CSV_DIALECT)
+    # Inner quotes are doubled, so a line with an odd number of quotes starts or ends inside a field.
+    broken = (F.regexp_count("value", F.lit('"')) % 2 == 1) | F.col("value").contains("\r")
+    has_breaks = not store.spark.read.text(str(file), lineSep=CSV_DIALECT["lineSep"]).where(broken).isEmpty()
+    reader = store.spark.read.schema(UPLOAD_SCHEMA).options(header=True, multiLine=has_breaks, **CSV_DIALECT)
     return reader.csv(str(file)).fillna("")
 
 

@@ -1,6 +1,7 @@
 """Stored tables, working tables and the upload file, including what a failure leaves behind."""
 
 import csv
+import uuid
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
@@ -8,13 +9,15 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leasetally.errors import MissingInputError, UnusableInputError
 from leasetally.filesystem import Location
 from leasetally.session import materialize, run_together, shared_folder, working_tables
-from leasetally.sources.store import MOST_BATCHES, MergedTable, StoredTable, adding_up, replacing
+from leasetally.sources import upload
+from leasetally.sources.store import MOST_BATCHES, MergedTable, Store, StoredTable, adding_up, replacing
 from leasetally.sources.upload import UPLOAD_HEADERS, UPLOAD_SCHEMA, read_upload, write_upload
 from tests.support.tables import APR, FEB, MAR, bag, settings
 
@@ -142,6 +145,13 @@ class TestUpload:
         ]
         return spark.createDataFrame(rows, UPLOAD_SCHEMA)
 
+    @pytest.fixture
+    def mounted_store(self, spark, tmp_path):
+        """A store at an address that only Hadoop can open."""
+        name = f"mount{uuid.uuid4().hex}"
+        spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+        return Store(spark, f"viewfs://{name}/data/store")
+
     def records(self, tmp_path):
         found = {}
         for path in sorted(tmp_path.glob("store/uploads/2024-02/*.csv")):
@@ -165,8 +175,40 @@ class TestUpload:
         write_upload(lines.limit(0), store, FEB)
         assert self.records(tmp_path) == {"0224_invoice_upload.csv": []}
 
-    def test_a_stop_before_publishing_leaves_the_earlier_file(self, store, lines, tmp_path, monkeypatch):
+    def test_a_task_joins_the_parts(self, store, lines, tmp_path, monkeypatch):
+        store.claim()
+        monkeypatch.delattr(Location, "publish")
+        write_upload(lines, store, FEB)
+        assert self.records(tmp_path) == {"0224_invoice_upload.csv": list(product(self.CUSTOMERS, "ab"))}
+
+    def test_a_store_that_only_hadoop_can_open(self, mounted_store, lines, tmp_path):
+        write_upload(lines, mounted_store, FEB)
+        assert self.records(tmp_path) == {"0224_invoice_upload.csv": list(product(self.CUSTOMERS, "ab"))}
+
+    @pytest.mark.parametrize(("left_out", "is_split"), [("[\r\n]", True), ("\r", False), ("\n", False)])
+    def test_a_file_without_inner_line_breaks_is_read_in_parallel(self, spark, store, lines, left_out, is_split):
+        lines = lines.where(~F.col("customer").rlike(left_out))
         write_upload(lines, store, FEB)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+            found = read_upload(store, FEB)
+            assert (found.rdd.getNumPartitions() > 1) == is_split and bag(found) == bag(lines)
+
+    def test_a_task_that_fails_midway_leaves_the_earlier_file(self, store, lines, tmp_path, monkeypatch):
+        write_upload(lines, store, FEB)
+        earlier, write_parts = self.records(tmp_path), upload._write_parts
+
+        def with_unreadable_last_part(rows):
+            folder = write_parts(rows)
+            Path(urlparse(str(folder)).path, "part-99999.csv").mkdir()
+            return folder
+
+        monkeypatch.setattr(upload, "_write_parts", with_unreadable_last_part)
+        with pytest.raises((Py4JJavaError, PySparkException), match="part-99999"):
+            write_upload(lines.limit(3), store, FEB)
+        assert self.records(tmp_path) == earlier
+
+    def test_a_stop_before_publishing_leaves_the_earlier_file(self, mounted_store, lines, tmp_path, monkeypatch):
+        write_upload(lines, mounted_store, FEB)
         earlier, matching = self.records(tmp_path), Location.matching
 
         def first_part_only(folder, pattern):
@@ -175,5 +217,5 @@ class TestUpload:
 
         monkeypatch.setattr(Location, "matching", first_part_only)
         with pytest.raises(Stop):
-            write_upload(lines.limit(3), store, FEB)
+            write_upload(lines.limit(3), mounted_store, FEB)
         assert self.records(tmp_path) == earlier
