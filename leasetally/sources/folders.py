@@ -19,6 +19,8 @@ class Folder:
     """The files below a folder whose names match a glob, with paths relative to it; or else a single file."""
 
     description = "input folder"
+    # Whether the root's subfolders are dealt to the tasks however few they are.
+    large_subfolders = False
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = "*"):
         self.spark = spark
@@ -31,8 +33,10 @@ class Folder:
         folders = self.spark.range(1, numPartitions=1).select(F.lit(root).alias("address"))
         if self._root.is_file():
             return folders.select(name.alias("file_path"), "address")
-        list_folders, listings = partial(task_files.list_folders, folders_per_task=FOLDERS_PER_TASK), []
+        listings = []
         while not listings or not folders.isEmpty():
+            per_task = 0 if self.large_subfolders and not listings else FOLDERS_PER_TASK
+            list_folders = partial(task_files.list_folders, folders_per_task=per_task)
             dealt = spread(folders, ["address"]) if listings else folders
             listings.append(materialize(dealt.mapInArrow(list_folders, task_files.ENTRY_SCHEMA)))
             folders = listings[-1].where("is_folder")
@@ -44,6 +48,7 @@ class Inbox(Folder):
     """Mailed exports, filed in one folder per billing month (`YYYY-MM`)."""
 
     description = "inbox folder"
+    large_subfolders = True
 
     def read(self) -> DataFrame:
         """All files with the `period_end` of their folder, which is null for a file outside the months' folders."""
