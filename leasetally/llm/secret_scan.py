@@ -30,7 +30,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """Add to the documents the array `secrets` of (start, end, kind) in their `text`, by start and then as in KINDS.
 
     Places count code points from 0, and the end is exclusive. The matches of one kind are the leftmost that do not
-    overlap, but a secret can be of several kinds at once. An assignment's span is its value.
+    overlap, but a secret can be of several kinds at once. An assignment's span runs from its name through its value.
 
     Every row is kept, and scanned whole however long it is. A null or empty text has no secrets. Repeated rows get
     the same result, and no other column is read, so nulls there do not matter. A column `secrets` is replaced.
@@ -40,15 +40,15 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate: float = 0.05) -> DataFrame:
-    """The same rows and columns, with `mask` in place of each stretch of `text` that `scan_secrets` finds."""
-    text, secrets = F.col("text"), _secrets_in(docs, false_discovery_rate)
+    """The same rows and columns, with `mask` in place of what `scan_secrets` finds. An assignment keeps its name."""
+    text, secrets = F.col("text"), _secrets_in(docs, false_discovery_rate, values_only=True)
     redacted = bind(secrets, lambda spans: F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(text))
     return docs.withColumn("text", redacted)
 
 
-def _secrets_in(docs: DataFrame, false_discovery_rate: float) -> Column:
+def _secrets_in(docs: DataFrame, false_discovery_rate: float, values_only: bool = False) -> Column:
     text = F.coalesce("text", F.lit(""))
-    found = [_of_kind(kind, _known_shape(text, *shape)) for kind, shape in PATTERNS.items()]
+    found = [_of_kind(kind, _known_shape(text, *shape, values_only)) for kind, shape in PATTERNS.items()]
     if pass_marks := _pass_marks(docs, false_discovery_rate):
         found.append(_of_kind("random", _random_tokens(text, pass_marks)))
     return F.transform(F.sort_array(F.concat(*found)), lambda span: span.dropFields("rank"))
@@ -90,13 +90,17 @@ def _tested(token: Column) -> Column:
 def _random_tokens(text: Column, pass_marks: Mapping[str, int]) -> Column:
     marks = F.create_map(*(F.lit(item) for pair in pass_marks.items() for item in pair))
     return F.filter(
-        _matches(text, LONG_TOKEN, 0),
+        _matches(text, LONG_TOKEN),
         lambda match: bind(_tested(match.value), lambda test: test.grade >= F.try_element_at(marks, test.family)),
     )
 
 
-def _known_shape(text: Column, pattern: str, group: int, least_length: int) -> Column:
-    return F.filter(_matches(text, pattern, group), lambda match: F.length(match.value) >= least_length)
+def _known_shape(text: Column, pattern: str, group: int, least_length: int, values_only: bool) -> Column:
+    def secret(match: Column) -> Column:
+        return F.regexp_extract(match.value, pattern, group)
+
+    matches = F.filter(_matches(text, pattern), lambda match: F.length(secret(match)) >= least_length)
+    return F.transform(matches, lambda match: match.withField("value", secret(match))) if values_only else matches
 
 
 def _of_kind(kind: str, matches: Column) -> Column:
@@ -107,16 +111,16 @@ def _of_kind(kind: str, matches: Column) -> Column:
     return F.transform(matches, span)
 
 
-def _matches(text: Column, pattern: str, group: int) -> Column:
-    """The `value` of a group in every match, and the match's `end`, from the lengths of the matches and the gaps."""
+def _matches(text: Column, pattern: str) -> Column:
+    """Every match's text as `value`, and its `end`, from the lengths of the matches and the gaps."""
 
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        steps = F.zip_with(gaps, F.regexp_extract_all(text, F.lit(pattern), 0), lambda a, b: F.length(a) + F.length(b))
+        steps = F.zip_with(gaps, values, lambda a, b: F.length(a) + F.length(b))
         ends = F.when(F.size(values) > 0, bind(steps, _running_sums)).otherwise(F.array())
         return F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
 
-    return bind(F.regexp_extract_all(text, F.lit(pattern), group), located)
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
 def _running_sums(values: Column) -> Column:
