@@ -43,7 +43,8 @@ def count_rows(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
 
 def billable_counts(row_counts: DataFrame, regional_clients: DataFrame) -> DataFrame:
     """The counts that are billed: by status, and by region too for regional brands."""
-    return countable(row_counts, regional_clients).groupBy(*COUNT_KEY).agg(F.sum("quantity").alias("quantity"))
+    by_brand = row_counts.repartition("brand_key")
+    return countable(by_brand, regional_clients).groupBy(*COUNT_KEY).agg(F.sum("quantity").alias("quantity"))
 
 
 def with_lease_codes(

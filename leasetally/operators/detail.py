@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from leasetally.functions.money import AMOUNT, line_total, or_zero
 from leasetally.functions.periods import shift_months
-from leasetally.operators.joins import full_outer, without
-from leasetally.operators.pricing import join_prices
+from leasetally.operators.joins import full_outer, hot_key_test, sparse_without, stacked, without
+from leasetally.operators.pricing import PRICE_COLUMNS, join_prices
+from leasetally.session import fits_broadcast
 
 MONTH_CODE = ("period_end", "type_code")
 LABELS = ("billing_date", "customer", "line_type", "type_code", "invoice_description")
@@ -16,6 +17,7 @@ MEASURES = (
     "lm_quantity", "lm_price", "lm_total",
     "quantity_vs_lm", "price_vs_lm", "total_vs_lm",
 )
+DERIVED_MEASURES = tuple(name for name in MEASURES if name not in FACTORS)
 ADDITIVE_MEASURES = tuple(name for name in MEASURES if "price" not in name)
 MONEY_MEASURES = tuple(name for name in MEASURES if "quantity" not in name)
 
@@ -49,8 +51,7 @@ def pair_with_last_month(lines: DataFrame, last_month: DataFrame) -> DataFrame:
 
     A vanished code has no billing date, customer or line type.
     """
-    current = lines.select(*MONTH_CODE, F.col("period_end").alias("billing_date"), "customer", "line_type", "quantity")
-    return full_outer(current, last_month, MONTH_CODE)
+    return full_outer(_current(lines), last_month, MONTH_CODE)
 
 
 def zero_missing(rows: DataFrame) -> DataFrame:
@@ -77,9 +78,32 @@ def as_detail(rows: DataFrame) -> DataFrame:
     return with_variances(with_totals(zero_missing(rows))).select("period_end", *LABELS, *MEASURES)
 
 
+def narrowed(detail: DataFrame) -> DataFrame:
+    """The detail for a shuffle: totals and variances stay, as `stated`, only where the factors do not give them."""
+    derived, stated = F.struct(*DERIVED_MEASURES), F.col("stated")
+    recomputed = with_variances(with_totals(detail.withColumn("stated", derived)))
+    return recomputed.withColumn("stated", F.when(~stated.eqNullSafe(derived), stated)).drop(*DERIVED_MEASURES)
+
+
+def widened(rows: DataFrame) -> DataFrame:
+    """`narrowed` rows with all their measures again."""
+    stated = F.col("stated")
+    measures = {name: F.when(stated.isNull(), F.col(name)).otherwise(stated[name]) for name in DERIVED_MEASURES}
+    return with_variances(with_totals(rows)).withColumns(measures).drop("stated")
+
+
 def build_detail(lines: DataFrame, last_month: DataFrame, prices: DataFrame) -> DataFrame:
-    """The unreviewed detail. Prices are joined last, so that vanished codes show today's price too."""
-    return as_detail(join_prices(pair_with_last_month(lines, last_month), prices))
+    """The unreviewed detail. Prices are joined last, so that vanished codes show today's price too.
+
+    Large tables are shuffled once, by code, for both the pairing and the prices. Only the rows of hot codes go
+    through two separate joins, which Spark can split.
+    """
+    if all(map(fits_broadcast, (lines, last_month, prices))):
+        return as_detail(join_prices(pair_with_last_month(lines, last_month), prices))
+    is_hot = hot_key_test([lines, last_month], ["type_code"])
+    hot = join_prices(pair_with_last_month(lines.where(is_hot), last_month.where(is_hot)), prices.where(is_hot))
+    ordinary = _paired_by_code(lines.where(~is_hot), last_month.where(~is_hot))
+    return as_detail(stacked(ordinary.join(prices.select(*PRICE_COLUMNS), "type_code", "left"), hot))
 
 
 def replacement_rows(corrections: DataFrame) -> DataFrame:
@@ -90,6 +114,25 @@ def replacement_rows(corrections: DataFrame) -> DataFrame:
 
 def apply_corrections(detail: DataFrame, corrections: DataFrame) -> DataFrame:
     """Replace all detail rows of each corrected code by its corrections, marked `corrected`."""
-    kept = without(detail, corrections, MONTH_CODE).select("period_end", *LABELS, *MEASURES)
+    kept = sparse_without(detail, corrections, MONTH_CODE).select("period_end", *LABELS, *MEASURES)
     entered = as_detail(replacement_rows(corrections).withColumn("billing_date", F.col("period_end")))
     return kept.withColumn("corrected", F.lit(False)).unionByName(entered.withColumn("corrected", F.lit(True)))
+
+
+def _current(lines: DataFrame) -> DataFrame:
+    return lines.select(*MONTH_CODE, F.col("period_end").alias("billing_date"), "customer", "line_type", "quantity")
+
+
+def _paired_by_code(lines: DataFrame, last_month: DataFrame) -> DataFrame:
+    """`pair_with_last_month` as a grouping, since a later join cannot share the shuffle of a full outer join."""
+    sides = {"current": _current(lines), "last": last_month}
+    packed = (rows.select(*MONTH_CODE, F.struct(rows.drop(*MONTH_CODE).columns).alias(n)) for n, rows in sides.items())
+    # As in a join, a row with a null key has no partner.
+    keyless_side = F.when(F.isnull("type_code") | F.isnull("period_end"), F.isnull("last"))
+    return (
+        stacked(*packed)
+        .repartition("type_code")
+        .groupBy("type_code", "period_end", keyless_side)
+        .agg(*(F.collect_list(side).alias(side) for side in sides))
+        .select(*MONTH_CODE, *map(F.inline_outer, sides))
+    )

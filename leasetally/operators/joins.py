@@ -15,6 +15,8 @@ from leasetally.session import fits_broadcast, task_count
 ROWS_PER_SALT = 32
 # A key filter has at most this many 64-bit words. Holding 10 million keys, it still stops nine in ten others.
 FILTER_WORDS = 2**20
+# Hot keys are looked for by counting rows in this many hash buckets for each task.
+BUCKETS_PER_TASK = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -53,6 +55,11 @@ def with_key_test(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataF
     return tested.select(*rows.columns, F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits).alias("may_match"))
 
 
+def possibly_within(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`, and all rows of a few more keys, without a shuffle of `rows`."""
+    return with_key_test(rows, others, on).where("may_match").drop("may_match")
+
+
 def within(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`."""
     return lookup(rows, others.select(*on).distinct(), on, "left_semi")
@@ -63,6 +70,16 @@ def without(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     return lookup(rows, others.select(*on).distinct(), on, "left_anti")
 
 
+def sparse_without(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`without` where few of many rows go, so that only those that may go are shuffled. See `sparse_lookup`."""
+    keys = others.select(*on)
+    if fits_broadcast(keys):
+        return without(rows, keys, on).select(rows.columns)
+    tested, passes = with_key_test(rows, keys, on), F.col("may_match")
+    possible, partnerless = (tested.where(verdict).select(rows.columns) for verdict in (passes, ~passes))
+    return partnerless.unionByName(without(possible, keys, on))
+
+
 def replace_groups(rows: DataFrame, updates: DataFrame, on: Sequence[str]) -> DataFrame:
     """`rows`, with all rows of each key in `updates` replaced by that key's updates."""
     return without(rows, updates, on).unionByName(updates)
@@ -75,11 +92,28 @@ def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def hot_key_test(tables: Sequence[DataFrame], on: Sequence[str]) -> Column:
+    """True for every key that has more than one task's share of the tables' rows, and for a few others. Never null."""
+    keys = stacked(*(table.select(*on) for table in tables))
+    tasks = task_count(keys.sparkSession)
+    bucket = F.pmod(F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema)), tasks * BUCKETS_PER_TASK)
+    counts = dict(keys.groupBy(bucket).count().collect())
+    share = sum(counts.values()) / tasks
+    hot_buckets = [number for number, count in counts.items() if count > share]
+    return bucket.isin(hot_buckets) if hot_buckets else F.lit(False)
+
+
 def full_outer(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A full outer join; of large tables, in three parts that can each be split. Both should be cheap to read again."""
+    """A full outer join that shuffles each side once. Only hot keys are joined in three parts that can each be split.
+
+    Both tables should be cheap to read again.
+    """
     if fits_broadcast(left) and fits_broadcast(right):
         return left.join(right, list(on), "full")
-    return stacked(left.join(right, list(on)), without(left, right, on), without(right, left, on))
+    is_hot = hot_key_test([left, right], on)
+    ordinary = left.where(~is_hot).join(right.where(~is_hot), list(on), "full")
+    left, right = left.where(is_hot), right.where(is_hot)
+    return stacked(ordinary, left.join(right, list(on)), without(left, right, on), without(right, left, on))
 
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -91,7 +91,8 @@ class Ledger:
 
     @cached_property
     def materialized_lines(self) -> DataFrame:
-        return materialize(self.lines)
+        """The lines with each code's months side by side, where they compress well in files and in shuffles."""
+        return materialize(self.lines.sortWithinPartitions("type_code"))
 
     @cached_property
     def priced_lines(self) -> DataFrame:

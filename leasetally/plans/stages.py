@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from leasetally.operators import reports
 from leasetally.operators.charges import rejected_charges
-from leasetally.operators.detail import apply_corrections
+from leasetally.operators.detail import apply_corrections, narrowed, widened
 from leasetally.operators.intake import Intake, accepted, rejected_workbooks
+from leasetally.operators.joins import possibly_within
 from leasetally.operators.pricing import unpriced_codes
 from leasetally.operators.routing import split_brands
 from leasetally.plans import catalog, upkeep
 from leasetally.plans.ledger import Ledger
-from leasetally.session import materialize, run_together
+from leasetally.session import run_together
 from leasetally.sources.store import Store, StoredTable
 from leasetally.sources.upload import write_upload
 
@@ -49,11 +50,15 @@ def analyse(ledger: Ledger, store: Store) -> None:
     """Store the unreviewed detail, and beside it the lists of what it could not bill."""
     ledger.tables.require(*ANALYSIS_INPUTS)
     ledger.keep_row_counts()
+    store.replace(catalog.DETAIL, ledger.detail, ledger.months)
+    # Only a code that got no description can be unlisted, so the others need not meet the price matrix again.
+    undescribed = store.read(catalog.DETAIL, ledger.months).where(F.col("invoice_description").isNull())
+    lines = possibly_within(ledger.materialized_lines, undescribed, ["type_code"])
+    prices = possibly_within(ledger.prices, undescribed, ["type_code"])
     results = {
-        catalog.DETAIL: ledger.detail,
         catalog.UNMAPPED_KEYS: ledger.unmapped_keys,
         catalog.REJECTED_INPUTS: rejected_inputs(ledger, store.read(catalog.MANIFEST, ledger.months)),
-        catalog.UNPRICED_CODES: unpriced_codes(ledger.materialized_lines, ledger.prices, per=["period_end"]),
+        catalog.UNPRICED_CODES: unpriced_codes(lines, prices, per=["period_end"]),
     }
     replace_all(store, results, ledger.months)
 
@@ -67,13 +72,18 @@ def review(corrections: DataFrame, store: Store, months: Sequence[date]) -> None
 def report(store: Store, months: Sequence[date]) -> None:
     """Turn the stored reviewed detail into the three reports, each sorted and with its totals row."""
     reviewed = store.require(catalog.REVIEWED_DETAIL, months)
-    summary = materialize(reports.summarise(reviewed))
-    results = {
-        catalog.CUSTOMER_SUMMARY: reports.CUSTOMER_LAYOUT.report(reports.summarise_customers(summary), months),
-        catalog.SUMMARY: reports.SUMMARY_LAYOUT.report(summary, months),
-        catalog.ROUNDED_DETAIL: reports.round_detail(reports.DETAIL_LAYOUT.report(reviewed, months)),
-    }
-    replace_all(store, results, months)
+
+    def write_summaries() -> None:
+        store.replace(catalog.SUMMARY, reports.SUMMARY_LAYOUT.report(reports.summarise(reviewed), months), months)
+        owed = reports.summarise_customers(reports.without_totals(store.read(catalog.SUMMARY, months)))
+        store.replace(catalog.CUSTOMER_SUMMARY, reports.CUSTOMER_LAYOUT.report(owed, months), months)
+
+    def write_detail() -> None:
+        layout = reports.DETAIL_LAYOUT
+        in_order = widened(layout.sort(narrowed(layout.with_totals(reviewed, months))))
+        store.replace(catalog.ROUNDED_DETAIL, reports.round_detail(in_order), months)
+
+    run_together(store.spark, write_summaries, write_detail)
 
 
 def upload(store: Store, months: Sequence[date], memo: str = reports.MEMO) -> None:

@@ -24,6 +24,8 @@ from leasetally.sources.tables import in_schema, no_rows
 MARKER = "_LEASETALLY_STORE"
 # Once a merged table has more batches than this, its newest ones are combined into one.
 MOST_BATCHES = 8
+# With a file open for each partition, a task need not sort and spill its rows before it writes them.
+OPEN_FILES_SETTING, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 16
 
 Combiner = Callable[[DataFrame], DataFrame]
 
@@ -133,7 +135,9 @@ class Store:
         folders = [self._part_folder(table, part) for part in parts]
         for folder in filter(Location.exists, folders):
             (folder / "_OUTGOING").write_note("")
-        writer = rows.select(table.columns).write.option("partitionOverwriteMode", "dynamic")
+        if self.spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            self.spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+        writer = rows.select(table.columns).write.options(partitionOverwriteMode="dynamic", compression="zstd")
         writer.parquet(str(self.root / table.name), mode="overwrite", partitionBy=table.partition_by)
         for folder in folders:
             if not folder.exists() or (folder / "_OUTGOING").exists():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leasetally.audits import queries as audit_queries
 from leasetally.insights.queries import audit_sample, lease_expiry_schedule
-from leasetally.operators import joins
+from leasetally.operators import detail, joins
 from leasetally.operators.charges import name_customers
 from leasetally.operators.customers import customer_directory
 from leasetally.operators.ordering import with_neighbour, with_ranking
@@ -139,6 +139,44 @@ def test_a_key_filter_changes_no_result(cluster, monkeypatch, plan_of, how, word
     assert "filter_bits" in plan_of(found)
 
 
+@pytest.mark.parametrize("words", [2, 2**20], ids=["overfull", "roomy"])
+def test_a_key_filter_drops_just_the_rows_with_a_partner(cluster, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = cluster.range(5000).selectExpr("nullif(string(id % 2000), '7') AS key", "id")
+    others = cluster.range(100).selectExpr("nullif(string(id % 80 * 30), '0') AS key")
+    assert bag(joins.sparse_without(rows, others, ["key"])) == bag(rows.join(others, "key", "left_anti"))
+
+
+class TestLargeDetail:
+    @staticmethod
+    def inputs(spark, line_code):
+        month, price = "add_months(DATE'2024-01-31', int(id % 7)) AS period_end", "CAST(id / 8 AS decimal(18,4))"
+        other_code = "nullif(string(500 + id % 700), '600') AS type_code"
+        line = f"{line_code} AS type_code", "'A' AS customer", "'Active' AS line_type", "id AS quantity"
+        return (
+            spark.range(9000).selectExpr(month, *line),
+            spark.range(1500).selectExpr(month, other_code, "id AS lm_quantity", f"{price} AS lm_price"),
+            spark.range(800).selectExpr(other_code, "string(id) AS invoice_description", f"{price} AS price"),
+        )
+
+    def test_pairing_and_pricing_share_one_shuffle(self, cluster, plan_of):
+        built = detail.build_detail(*self.inputs(cluster, "string(id % 1000)"))
+        assert plan_of(built).count("Exchange hashpartitioning") == 2
+
+    def test_hot_repeated_and_null_codes_pair_as_in_plain_joins(self, cluster, plan_of):
+        lines, last_month, prices = self.inputs(cluster, "if(id % 3 = 0, '501', nullif(string(id % 1000), '1'))")
+        paired = lines.withColumn("billing_date", F.col("period_end")).join(last_month, list(detail.MONTH_CODE), "full")
+        built = detail.build_detail(lines, last_month, prices)
+        assert bag(built.collect()) == bag(detail.as_detail(paired.join(prices, "type_code", "left")).collect())
+        assert "skew=true" in plan_of(built)
+
+    def test_only_totals_that_the_factors_do_not_give_are_carried(self, cluster):
+        built = detail.build_detail(*self.inputs(cluster, "string(id)"))
+        edited = built.withColumn("total", F.when(~F.col("type_code").eqNullSafe("5"), F.col("total")))
+        assert bag(detail.narrowed(edited).dropna(subset="stated").select("type_code")) == bag([("5",)])
+        assert bag(detail.widened(detail.narrowed(edited)).select(edited.columns)) == bag(edited)
+
+
 @pytest.mark.parametrize("query", [audit_sample, audit_queries.top_variances])
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, plan_of, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, awkward_dir)))
