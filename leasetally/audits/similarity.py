@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leasetally.operators.intake import EXPORT
 from leasetally.operators.joins import lookup, salted_join, sparse_lookup, spread, with_group_figures
-from leasetally.session import materialize
+from leasetally.session import materialize, small_tasks
 
 CONTRACT = ("contract_id", "contract_name")
 MIN_SIMILARITY = 0.7
@@ -21,21 +21,10 @@ CONTRACTS_PER_LOT = 1000
 def similar_exports(leases: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Every pair of a month's exports whose contracts have a Jaccard similarity of `min_similarity` or more."""
     listed = leases.dropna(subset=CONTRACT).select(*EXPORT, *CONTRACT)
-    shared = materialize(_shared_contracts(listed))
-    suspects = materialize(_suspects(listed, shared, min_similarity))
-
-    leaders = suspects.where(F.col("source_key") == F.col("leader"))
-    leader_contracts = materialize(shared.join(leaders, list(EXPORT)))
-    between_groups = _overlaps(_candidate_pairs(leader_contracts, min_similarity), leader_contracts)
-    within_groups = leaders.select(
-        "period_end", *_side("a"), *_side("b"), F.col("shared_size").alias("shared_contracts")
-    )
-    union_size = F.col("size_a") + F.col("size_b") - F.col("shared_contracts")
-    pairs = (
-        between_groups.unionByName(within_groups)
-        .withColumn("similarity", F.col("shared_contracts") / union_size)
-        .where(F.col("similarity") >= min_similarity)
-    )
+    with small_tasks(listed):
+        shared = materialize(_shared_contracts(listed))
+        suspects = materialize(_suspects(listed, shared, min_similarity))
+        pairs = materialize(_similar_leaders(shared, suspects, min_similarity))
     for side in "ab":
         members = suspects.select("period_end", *_side(side), F.col("source_key").alias(side))
         pairs = salted_join(pairs, members, members.drop(side).columns, key_rows=F.col(f"members_{side}"))
@@ -83,6 +72,22 @@ def _suspects(listed: DataFrame, shared: DataFrame, min_similarity: float) -> Da
     return with_group_figures(suspects, alike, *group).drop("checksum")
 
 
+def _similar_leaders(shared: DataFrame, suspects: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of groups that are similar enough. A group paired with itself stands for the pairs of its members."""
+    leaders = suspects.where(F.col("source_key") == F.col("leader"))
+    leader_contracts = materialize(shared.join(leaders, list(EXPORT)))
+    between_groups = _overlaps(_candidate_pairs(leader_contracts, min_similarity), leader_contracts)
+    within_groups = leaders.select(
+        "period_end", *_side("a"), *_side("b"), F.col("shared_size").alias("shared_contracts")
+    )
+    union_size = F.col("size_a") + F.col("size_b") - F.col("shared_contracts")
+    return (
+        between_groups.unionByName(within_groups)
+        .withColumn("similarity", F.col("shared_contracts") / union_size)
+        .where(F.col("similarity") >= min_similarity)
+    )
+
+
 def _candidate_pairs(contracts: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of leaders of a similar size that share a rare contract.
 

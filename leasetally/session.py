@@ -16,6 +16,8 @@ from leasetally.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Lease rows take some twenty times their compressed size in a hash table.
+SMALL_TASK_BYTES = 8 * 2**20
 
 # No result depends on these settings; they help with hot keys, planning time and long-running streams.
 RECOMMENDED_SETTINGS = {
@@ -96,6 +98,34 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Cut the scans and shuffles of the block's jobs into small tasks, the more of them the larger `rows` is.
+
+    A task that groups by a nearly unique key holds all its rows in memory, and Spark's usual sizes give it millions.
+    Unlike a repartition by key, this still lets the copies of a hot key collapse before they are shuffled.
+    """
+    spark = rows.sparkSession
+    # Rows grow in a shuffle, and Spark can merge its partitions afterwards but not divide them.
+    partitions = max(task_count(spark), 4 * _source_bytes(rows) // SMALL_TASK_BYTES)
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": SMALL_TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SMALL_TASK_BYTES,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    before = {name: spark.conf.get(name, None) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, str(size))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: its cores, or the session's shuffle partitions if they are more."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -112,3 +142,11 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` are read from, as far as Spark knows it. Runs no job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
