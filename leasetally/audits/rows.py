@@ -13,7 +13,7 @@ from leasetally.operators.joins import sparse_lookup
 from leasetally.operators.ordering import with_neighbour
 from leasetally.operators.pricing import with_listing
 from leasetally.operators.routing import with_brand_keys
-from leasetally.session import materialize
+from leasetally.session import materialize, small_tasks
 
 DOUBLE_ENTRY_WINDOW = timedelta(days=1)
 
@@ -67,21 +67,26 @@ def reconcile_leases(
 
 
 def duplicate_contracts(leases: DataFrame) -> DataFrame:
-    """Contracts that one export lists several times. They are found by count, and only then compared."""
+    """Contracts that one export lists several times. They are found by count, and only then compared.
+
+    The count over all rows holds only hashes. A collision can add a candidate but never a result.
+    """
     contract = [*EXPORT, "contract_id"]
-    identified = leases.where(F.col("contract_id").isNotNull())
-    repeated = materialize(identified.groupBy(*contract).count().where(F.col("count") > 1).drop("count"))
-    return (
-        sparse_lookup(identified, repeated, contract, "inner")
-        .groupBy(*contract, "contract_name", "lease_status", "region")
-        .count()
-        .groupBy(*contract)
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count_distinct("lease_status").alias("statuses"),
-            (F.count("*") == 1).alias("identical"),
+    hashed = leases.where(F.col("contract_id").isNotNull()).withColumn("contract_hash", F.xxhash64(*contract))
+    with small_tasks(hashed):
+        repeated = materialize(hashed.groupBy("contract_hash").count().where(F.col("count") > 1).drop("count"))
+        return materialize(
+            sparse_lookup(hashed, repeated, ["contract_hash"], "inner")
+            .groupBy(*contract, "contract_name", "lease_status", "region")
+            .count()
+            .groupBy(*contract)
+            .agg(
+                F.sum("count").alias("copies"),
+                F.count_distinct("lease_status").alias("statuses"),
+                (F.count("*") == 1).alias("identical"),
+            )
+            .where(F.col("copies") > 1)
         )
-    )
 
 
 def duplicate_charges(charges: DataFrame, window: timedelta = DOUBLE_ENTRY_WINDOW) -> DataFrame:

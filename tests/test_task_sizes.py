@@ -36,3 +36,7 @@ def grouping_tasks(spark, monkeypatch, tmp_path):
 
 def test_similar_exports_groups_contracts_in_small_tasks(grouping_tasks):
     assert min(grouping_tasks(queries.similar_exports)) >= 20
+
+
+def test_duplicate_contracts_groups_contracts_in_small_tasks(grouping_tasks):
+    assert min(grouping_tasks(queries.duplicate_contracts)) >= 20
