@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.labels import DOMESTIC_REGIONS, lease_line_type, lease_type_code
+from leasetally.operators.intake import EXPORT, replace_exports
+from leasetally.operators.joins import hot_key_test, stacked
 from leasetally.operators.routing import split_tallied
 
 COUNT_KEY = ("period_end", "brand_key", "lease_status", "region")
@@ -41,6 +43,27 @@ def count_rows(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
     return tallies.groupBy(*COUNT_KEY).agg(F.sum("lease_rows").alias("quantity"))
 
 
+def count_exports(leases: DataFrame, split_rules: DataFrame) -> DataFrame:
+    """`count_rows` for each export apart, so that one can be replaced without counting the others again."""
+    tallies = split_tallied(leases, split_rules, ["period_end", "lease_status", "region"])
+    return tallies.groupBy("source_key", *COUNT_KEY).agg(F.sum("lease_rows").alias("quantity"))
+
+
+def recount(export_counts: DataFrame, exports: DataFrame, split_rules: DataFrame) -> DataFrame:
+    """The row counts once `Intake.exports` have replaced stored exports, of which only `count_exports` is needed.
+
+    A brand that several clients feed may keep a row for each, which later steps add up. They do so in one task per
+    brand, so a brand that a large part of the rules names is added up here.
+    """
+    is_mark = F.col("origin").isNull()
+    stored = export_counts.withColumn("origin", F.lit("stored"))
+    mailed = count_rows(exports.where(~is_mark), split_rules).withColumn("origin", F.lit("workbook"))
+    counts = replace_exports(stored, stacked(mailed, exports.where(is_mark).select(*EXPORT)))
+    is_hot = hot_key_test([split_rules.withColumnRenamed("target_key", "brand_key")], ["brand_key"])
+    hot = counts.where(is_hot).groupBy(*COUNT_KEY).agg(F.sum("quantity").alias("quantity"))
+    return counts.where(~is_hot).select(hot.columns).unionByName(hot)
+
+
 def billable_counts(row_counts: DataFrame, regional_clients: DataFrame) -> DataFrame:
     """The counts that are billed: by status, and by region too for regional brands."""
     by_brand = row_counts.repartition("brand_key")

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from leasetally.errors import MissingInputError
 from leasetally.functions.periods import billing_month, month_after, month_before, month_range
 from leasetally.operators import reports
+from leasetally.operators.counting import count_exports, recount
 from leasetally.operators.detail import carry_forward
 from leasetally.operators.intake import Intake, replace_exports, with_origin
 from leasetally.operators.joins import stacked
 from leasetally.plans import catalog, stages, upkeep
 from leasetally.plans.ledger import Ledger
 from leasetally.plans.terms import USUAL_TERMS, Terms
-from leasetally.session import run_together
+from leasetally.session import materialize, run_together
 from leasetally.sources.store import Store
 from leasetally.sources.tables import Tables
 
@@ -109,21 +110,29 @@ def close_month(
     return due
 
 
+def count_stored_exports(tables: Tables) -> DataFrame:
+    """Count `leases` once, for a run that closes their months more than once with the same leases and rules."""
+    tables.require(*_inputs_of(BACKFILL_STAGES))
+    return materialize(count_exports(tables["leases"], tables["split_rules"]))
+
+
 def backfill(
     tables: Tables,
     store: Store,
     through: date | None = None,
     months_per_pass: int = MONTHS_PER_PASS,
     terms: Terms = USUAL_TERMS,
+    counts: DataFrame | None = None,
 ) -> list[date]:
     """Close the months of the stored exports, from the first unfinished one on, and return them.
 
     Workbooks count only if an earlier job has merged them into the store. The months of a pass share each stage's
-    Spark jobs, so a stop costs at most the work of one pass.
+    Spark jobs, so a stop costs at most the work of one pass. With the `counts` of `count_stored_exports`, the stored
+    exports are not counted again.
     """
     tables.require(*_inputs_of(BACKFILL_STAGES))
     store.claim()
-    first, last = tables["leases"].agg(F.min("period_end"), F.max("period_end")).first()
+    first, last = _first_and_last_month(tables["leases"], counts)
     calendar = month_range(first, min(last, through or last)) if first else []
     due = list(dropwhile(lambda month: not Progress(store, month).remaining(BACKFILL_STAGES), calendar))
 
@@ -131,7 +140,7 @@ def backfill(
         Progress(store, month).reopen("analyse")
     for start in range(0, len(due), months_per_pass):
         months = due[start : start + months_per_pass]
-        _restate(tables, store, months, terms)
+        _restate(tables, store, months, terms, counts)
         stages.upload(store, months, terms.memo)
         for month in months:
             Progress(store, month).finish(*BACKFILL_STAGES)
@@ -139,11 +148,13 @@ def backfill(
     return due
 
 
-def adjust_for_late_exports(tables: Tables, store: Store, terms: Terms = USUAL_TERMS) -> list[date]:
+def adjust_for_late_exports(
+    tables: Tables, store: Store, terms: Terms = USUAL_TERMS, counts: DataFrame | None = None
+) -> list[date]:
     """Merge the workbooks, restate the invoiced months that they touch and those just after, and return them.
 
     The uploads stay as they were sent. Each month's stored adjustments become the whole difference between what it
-    invoiced and what is due now, so running this again issues nothing twice.
+    invoiced and what is due now, so running this again issues nothing twice. `counts` are as in `backfill`.
     """
     tables.require(*_inputs_of(STAGES))
     upkeep.merge_workbooks(tables, store)
@@ -153,7 +164,7 @@ def adjust_for_late_exports(tables: Tables, store: Store, terms: Terms = USUAL_T
         return []
     for is_due, consecutive in groupby(month_range(due[0], due[-1]), lambda month: month in due):
         if is_due:
-            _restate(tables, store, list(consecutive), terms)
+            _restate(tables, store, list(consecutive), terms, counts)
     restated = reports.invoiced(reports.without_totals(store.read(catalog.SUMMARY, due)))
     store.replace(catalog.ADJUSTMENTS, reports.adjustments(store.read(catalog.INVOICED, due), restated), due)
     return due
@@ -194,6 +205,16 @@ def _inputs_of(steps: Iterable[str]) -> list[str]:
     return sorted({name for step in steps for name in STAGE_INPUTS[step]})
 
 
+def _first_and_last_month(leases: DataFrame, counts: DataFrame | None) -> tuple[date | None, date | None]:
+    def ends(rows: DataFrame) -> list[date]:
+        return [month for month in rows.agg(F.min("period_end"), F.max("period_end")).first() if month]
+
+    months = [] if counts is None else ends(counts)
+    # The counts lack a month in which no rule takes any lease. Parquet's statistics skip the counted months unread.
+    months += ends(leases.where(~F.col("period_end").between(*months)) if months else leases)
+    return min(months, default=None), max(months, default=None)
+
+
 def _prepare(inputs: Ledger, store: Store) -> None:
     def take_in_mail() -> None:
         intake = Intake(inputs.monthly("workbooks"))
@@ -212,10 +233,14 @@ def _prepare(inputs: Ledger, store: Store) -> None:
     )
 
 
-def _restate(tables: Tables, store: Store, months: list[date], terms: Terms) -> None:
+def _restate(tables: Tables, store: Store, months: list[date], terms: Terms, counts: DataFrame | None) -> None:
     """Analyse, review and report consecutive months together, with the store's workbooks laid over `leases`."""
-    leases = replace_exports(with_origin(tables["leases"], "stored"), store.read(catalog.MAILED_EXPORTS, months))
-    stages.analyse(_ledger(tables.using(leases=leases), store, months, terms), store)
+    mailed = store.read(catalog.MAILED_EXPORTS, months)
+    leases = replace_exports(with_origin(tables["leases"], "stored"), mailed)
+    ledger = _ledger(tables.using(leases=leases), store, months, terms)
+    if counts is not None:
+        ledger.row_counts = recount(counts.where(F.col("period_end").isin(months)), mailed, tables["split_rules"])
+    stages.analyse(ledger, store)
     stages.review(tables["corrections"], store, months)
     stages.report(store, months)
 

@@ -168,8 +168,9 @@ def billing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_export_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges and credits that put the invoices right when the mailed exports come after all months are closed."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
-    close.backfill(tables, store)
-    close.adjust_for_late_exports(tables, store)
+    counts = close.count_stored_exports(tables)
+    close.backfill(tables, store, counts=counts)
+    close.adjust_for_late_exports(tables, store, counts=counts)
     return store.read(catalog.ADJUSTMENTS)
 
 

@@ -9,7 +9,7 @@ from leasetally.errors import MissingInputError
 from leasetally.functions.periods import month_before, month_range
 from leasetally.operators.reports import without_totals
 from leasetally.plans import catalog, queries, upkeep
-from leasetally.plans.close import STAGES, adjust_for_late_exports, backfill, close_month
+from leasetally.plans.close import STAGES, adjust_for_late_exports, backfill, close_month, count_stored_exports
 from leasetally.sources.store import Store
 from leasetally.sources.tables import Tables
 from leasetally.sources.upload import read_upload
@@ -204,6 +204,16 @@ def test_late_exports_are_adjusted_once_and_the_uploads_stay(tables_of, store):
     assert [read_upload(store, month).first().quantity for month in (FEB, APR)] == [1, 1]
 
 
+def test_a_backfill_from_counts_also_closes_the_months_in_which_no_rule_takes_a_lease(tables_of, store):
+    leases = [{**lease, "contract_id": lease["period_end"].month} for lease in ONE_CLIENT["leases"]]
+    undated = {"source_key": "a", "contract_id": "3", "lease_status": "Active", "period_end": None}
+    only_march = {"source_key": "a", "target_key": "a", "id_prefixes": ["3"]}
+    tables = tables_of(**{**ONE_CLIENT, "leases": [*leases, undated]}, split_rules=[only_march])
+    assert backfill(tables_of(), store, counts=count_stored_exports(tables_of())) == []
+    assert backfill(tables, store, counts=count_stored_exports(tables)) == [FEB, MAR, APR]
+    assert owed(store) == {MAR: (10, 0)}
+
+
 def test_adjustments_bridge_the_invoices_without_and_with_the_mail(spark, awkward_dir, tmp_path):
     def invoiced(data_dir):
         return {

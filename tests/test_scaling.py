@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from leasetally.audits import queries as audit_queries
 from leasetally.insights.queries import audit_sample, lease_expiry_schedule
-from leasetally.operators import detail, joins
+from leasetally.operators import counting, detail, joins
 from leasetally.operators.charges import name_customers
 from leasetally.operators.customers import customer_directory
+from leasetally.operators.intake import replace_exports
 from leasetally.operators.ordering import with_neighbour, with_ranking
 from leasetally.operators.routing import split_brands, split_tallied, with_brand_keys
+from leasetally.plans import catalog
 from leasetally.plans import queries as plan_queries
 from leasetally.plans.ledger import DEFAULT_AS_OF, Ledger
 from leasetally.sources.tables import Tables
 from leasetally.statements import statement
-from tests.support.tables import assert_matches_sql, bag, settings
+from tests.support.tables import FEB, MAR, assert_matches_sql, bag, settings
 
 # Nothing is small enough to broadcast, and a few kilobytes make a large partition.
 CLUSTER_IN_MINIATURE = {
@@ -74,6 +76,37 @@ def test_the_close_checklist_scans_the_leases_once_even_without_broadcasts(clust
     assert len(lease_scans_of(audit_queries.close_readiness(cluster, awkward_dir))) == 1
 
 
+def test_late_exports_scan_the_leases_once_to_count_and_once_to_store_them(spark, awkward_dir, lease_scans_of):
+    assert len(lease_scans_of(plan_queries.late_export_adjustments(spark, awkward_dir))) == 2
+
+
+class TestRecount:
+    @staticmethod
+    def leases(spark, origin, *exports):
+        """Each export with a contract that is listed twice, another one, and a row of nulls."""
+        contracts = [*[("1", "Mall", "Active", "Europe")] * 2, ("2", "Shop", origin, None), (None,) * 4]
+        rows = [(*export, *contract, origin) for export in exports for contract in contracts]
+        return spark.createDataFrame(rows, catalog.LEASES.schema)
+
+    def test_equals_counting_the_merged_leases(self, cluster, tables_of):
+        pairs = [("a", "c"), ("b", "c"), *((f"key{number}", f"brand{number}") for number in range(500))]
+        tables = tables_of(split_rules=[{"source_key": a, "target_key": b, "id_prefixes": ["1"]} for a, b in pairs])
+        stored = self.leases(cluster, "stored", *((FEB, key) for key in "abcd"), (MAR, "a"), (FEB, None), (None, "a"))
+        marks = cluster.createDataFrame([(FEB, key) for key in "ade"], "period_end date, source_key string")
+        exports = joins.stacked(self.leases(cluster, "workbook", (FEB, "a"), (FEB, "e")), marks)
+        rules = tables["split_rules"]
+        found = counting.recount(counting.count_exports(stored, rules), exports, rules)
+        expected = counting.count_rows(replace_exports(stored, exports), rules)
+        assert bag(found.groupBy(*counting.COUNT_KEY).sum("quantity")) == bag(expected)
+
+    def test_a_brand_that_most_clients_feed_has_one_row_per_count(self, spark, tables_of):
+        keys = [str(number) for number in range(50)]
+        tables = tables_of(split_rules=[{"source_key": key, "target_key": "all", "id_prefixes": ["1"]} for key in keys])
+        stored, rules = self.leases(spark, "stored", *((FEB, key) for key in keys)), tables["split_rules"]
+        found = counting.recount(counting.count_exports(stored, rules), stored.limit(0), rules)
+        assert bag(found) == bag([(FEB, "all", "Active", "Europe", 100)])
+
+
 def test_the_expiry_schedule_reads_only_the_latest_month(spark, awkward_dir, lease_scans_of):
     scans = lease_scans_of(lease_expiry_schedule(spark, awkward_dir))
     assert scans and all("EqualTo(period_end,2024-07-31)" in scan for scan in scans)
