@@ -1,6 +1,6 @@
 """The month's detail: priced lines beside last month's (`lm_`), and the corrections made in review."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasetally.functions.money import AMOUNT, line_total, or_zero
@@ -92,15 +92,16 @@ def widened(rows: DataFrame) -> DataFrame:
     return with_variances(with_totals(rows)).withColumns(measures).drop("stated")
 
 
-def build_detail(lines: DataFrame, last_month: DataFrame, prices: DataFrame) -> DataFrame:
+def build_detail(lines: DataFrame, last_month: DataFrame, prices: DataFrame, is_hot: Column | None = None) -> DataFrame:
     """The unreviewed detail. Prices are joined last, so that vanished codes show today's price too.
 
     Large tables are shuffled once, by code, for both the pairing and the prices. Only the rows of hot codes go
-    through two separate joins, which Spark can split.
+    through two separate joins, which Spark can split. A `hot_key_test` of the codes, as `is_hot`, spares a scan.
     """
     if all(map(fits_broadcast, (lines, last_month, prices))):
         return as_detail(join_prices(pair_with_last_month(lines, last_month), prices))
-    is_hot = hot_key_test([lines, last_month], ["type_code"])
+    if is_hot is None:
+        is_hot = hot_key_test([lines, last_month], ["type_code"])
     hot = join_prices(pair_with_last_month(lines.where(is_hot), last_month.where(is_hot)), prices.where(is_hot))
     ordinary = _paired_by_code(lines.where(~is_hot), last_month.where(~is_hot))
     return as_detail(stacked(ordinary.join(prices.select(*PRICE_COLUMNS), "type_code", "left"), hot))

@@ -158,7 +158,8 @@ def adjust_for_late_exports(
     """
     tables.require(*_inputs_of(STAGES))
     upkeep.merge_workbooks(tables, store)
-    mailed = catalog.LEASES.parts_in(store.read(catalog.MAILED_EXPORTS))
+    # Each workbook has one row without an origin, so its lease rows need not be read to learn its month.
+    mailed = catalog.LEASES.parts_in(store.read(catalog.MAILED_EXPORTS).where(F.col("origin").isNull()))
     due = [month for month in sorted({*mailed, *map(month_after, mailed)}) if store.holds(catalog.INVOICED, month)]
     if not due:
         return []
@@ -239,7 +240,9 @@ def _restate(tables: Tables, store: Store, months: list[date], terms: Terms, cou
     leases = replace_exports(with_origin(tables["leases"], "stored"), mailed)
     ledger = _ledger(tables.using(leases=leases), store, months, terms)
     if counts is not None:
-        ledger.row_counts = recount(counts.where(F.col("period_end").isin(months)), mailed, tables["split_rules"])
+        recounted = recount(counts.where(F.col("period_end").isin(months)), mailed, tables["split_rules"])
+        # Until a workbook is merged, a working table of these would only be a copy of `counts`.
+        ledger.use_row_counts(materialize(recounted) if mailed.inputFiles() else recounted)
     stages.analyse(ledger, store)
     stages.review(tables["corrections"], store, months)
     stages.report(store, months)

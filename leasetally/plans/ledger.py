@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasetally.functions.periods import billing_month, month_before
 from leasetally.operators import charges, counting, customers, detail, pricing, reports, routing
-from leasetally.operators.joins import stacked
+from leasetally.operators.joins import hot_key_test
 from leasetally.plans.terms import USUAL_TERMS, Terms
 from leasetally.session import materialize
 from leasetally.sources.tables import Tables
@@ -37,6 +37,7 @@ class Ledger:
         self.months = months
         self._opening = opening
         self._domestic = terms.domestic_regions
+        self._counts_kept = False
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, as_of: date | None = None) -> "Ledger":
@@ -66,7 +67,12 @@ class Ledger:
 
     def keep_row_counts(self) -> None:
         """Call this first if both the lines and the unmapped keys are wanted, to spare a second scan."""
-        self.row_counts = materialize(self.row_counts)
+        if not self._counts_kept:
+            self.use_row_counts(materialize(self.row_counts))
+
+    def use_row_counts(self, counts: DataFrame) -> None:
+        """Bill from `counts`, which must be cheap to read again, instead of counting the leases."""
+        self.row_counts, self._counts_kept = counts, True
 
     @cached_property
     def lease_counts(self) -> DataFrame:
@@ -110,6 +116,16 @@ class Ledger:
             raise ValueError("Only a ledger of given months can be compared with last month.")
         return self.tables["prior_detail"].where(F.col("period_end") == month_before(self.months[0]))
 
+    @cached_property
+    def opening(self) -> DataFrame:
+        """What the first month is compared with."""
+        return detail.as_last_month(self.prior_sheet) if self._opening is None else self._opening
+
+    @cached_property
+    def _is_hot_code(self) -> Column | None:
+        """One test for both pairings of several months. A carried month adds one row to a code, so makes none hot."""
+        return hot_key_test([self.materialized_lines, self.opening], ["type_code"]) if len(self.months) > 1 else None
+
     @cached_property
     def last_month(self) -> DataFrame:
         """What each month is compared with: the first with the opening, a later one with the month before it.
@@ -117,19 +133,18 @@ class Ledger:
         A carried month has one row per code, so it cannot change the quantities and prices of the next.
         That is why all months can be carried forward in one plan, in which only the first meets its last month.
         """
-        opening = detail.as_last_month(self.prior_sheet) if self._opening is None else self._opening
+        opening = self.opening
         if len(self.months) == 1:
             return opening
         month = F.col("period_end")
-        first = detail.pair_with_last_month(self.materialized_lines.where(month == self.months[0]), opening)
-        later = self.materialized_lines.where(month.isin(list(self.months[1:-1])))
-        billed = detail.as_detail(pricing.join_prices(stacked(first, later), self.prices))
+        earlier = self.materialized_lines.where(month.isin(list(self.months[:-1])))
+        billed = detail.build_detail(earlier, opening, self.prices, self._is_hot_code)
         carried = detail.carry_forward(detail.apply_corrections(billed, self.monthly("corrections")))
-        return materialize(opening.unionByName(carried.where(month <= self.months[-1])))
+        return opening.unionByName(materialize(carried.where(month <= self.months[-1])))
 
     @cached_property
     def detail(self) -> DataFrame:
-        return detail.build_detail(self.materialized_lines, self.last_month, self.prices)
+        return detail.build_detail(self.materialized_lines, self.last_month, self.prices, self._is_hot_code)
 
     @cached_property
     def reviewed(self) -> DataFrame:

@@ -14,12 +14,14 @@ from leasetally.operators.customers import customer_directory
 from leasetally.operators.intake import replace_exports
 from leasetally.operators.ordering import with_neighbour, with_ranking
 from leasetally.operators.routing import split_brands, split_tallied, with_brand_keys
-from leasetally.plans import catalog
+from leasetally.plans import catalog, close
 from leasetally.plans import queries as plan_queries
 from leasetally.plans.ledger import DEFAULT_AS_OF, Ledger
+from leasetally.session import materialize
 from leasetally.sources.tables import Tables
 from leasetally.statements import statement
-from tests.support.tables import FEB, MAR, assert_matches_sql, bag, settings
+from tests.support import example
+from tests.support.tables import APR, FEB, JAN, MAR, assert_matches_sql, bag, settings
 
 # Nothing is small enough to broadcast, and a few kilobytes make a large partition.
 CLUSTER_IN_MINIATURE = {
@@ -80,6 +82,42 @@ def test_late_exports_scan_the_leases_once_to_count_and_once_to_store_them(spark
     assert len(lease_scans_of(plan_queries.late_export_adjustments(spark, awkward_dir))) == 2
 
 
+class TestSeveralMonths:
+    def test_hot_codes_are_sought_once_and_the_prior_sheet_is_not_copied(self, spark, tables_of, plan_of, monkeypatch):
+        ledger, searches = Ledger(tables_of(**example.INPUTS), [FEB, MAR, APR]), []
+        # Every search asks for the number of tasks, and with a single task no key is hot.
+        monkeypatch.setattr(joins, "task_count", lambda session: searches.append(session) or 1)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+            assert "/prior_detail.parquet" in plan_of(ledger.detail, "formatted")
+        assert len(searches) == 1
+
+    def test_counts_are_not_copied_before_any_workbook_is_merged(self, tables_of, store, monkeypatch):
+        tables, written, write = tables_of(**example.INPUTS), [], DataFrameWriter.parquet
+
+        def note_and_write(writer, *arguments, **options):
+            written.append(writer._df.columns)
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+        close.backfill(tables, store, counts=close.count_stored_exports(tables))
+        assert sum("brand_key" in columns for columns in written) == 1
+
+    def test_null_repeated_and_hot_codes_are_carried_as_month_by_month(self, cluster, tables_of):
+        fee = {"source_key": "a", "description": "Fee", "quantity": 2}
+        charges = [*[fee] * 30, *({**fee, "source_key": key} for key in ("b", "b", "c", None)), {**fee, "quantity": -1}]
+        codes = ["a_Fee", "a_Fee", "b_Fee", "b_Fee", "gone", None, None]
+        tables = tables_of(
+            extra_items=[{**charge, "period_end": month} for charge in charges for month in (FEB, MAR)],
+            prices=[{"type_code": code, "price": number or None} for number, code in enumerate(codes)],
+            prior_detail=[{"type_code": code, "period_end": JAN, "quantity": 1} for code in codes],
+            corrections=[{"type_code": "c_Fee", "quantity": 7, "price": 3}, {"type_code": None, "quantity": 1}],
+        )
+        with settings(cluster, {"spark.sql.shuffle.partitions": "4"}):
+            february = Ledger(tables, [FEB])
+            march = Ledger(tables, [MAR], materialize(detail.carry_forward(february.reviewed)))
+            assert bag(Ledger(tables, [FEB, MAR]).detail) == bag(february.detail) + bag(march.detail)
+
+
 class TestRecount:
     @staticmethod
     def leases(spark, origin, *exports):
