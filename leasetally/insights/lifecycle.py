lease_roll_forward: follow and count contracts in one shuffle by client

Symptom: Rolling contracts forward shuffled over three times the size of the leases.
Evidence: On 0.05 GB it wrote and read 163 MB. The shuffle by contract took 80 MB and scattered every client over all tasks, so counting the steps took 50 MB more.
Fix: Partition the leases by client, in a number of tasks that follows their size, and count the steps there. Large clients are cut into lots by contract, and the copies of a very frequent contract are merged first.
Effect: at 1 GB of input CPU 609 -> 481 s, shuffle 2.30 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.34 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 201 -> 570 MB; at 6 GB of input CPU 2667 -> 1960 s, shuffle 17.21 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.02 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 411 -> 604 MB; with hot keys, at 1 GB of input CPU 596 -> 511 s, shuffle 2.10 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.55 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 235 -> 570 MB.

@@ -1,16 +1,20 @@
 """Contracts from month to month: what came, what went and what changed status."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasetally.functions.money import sum_where
 from leasetally.functions.periods import latest_month, month_number, shift_months
 from leasetally.operators.intake import EXPORT
-from leasetally.operators.joins import lookup, with_group_figures
-from leasetally.session import materialize
+from leasetally.operators.joins import large_key_tests, lookup, with_group_figures
+from leasetally.session import materialize, small_task_count
 
 CONTRACT = ("source_key", "contract_id")
 LONGEST_MONTH_DAYS = 31
+# A task gets several lots of contracts, so that their sizes even out.
+LOTS_PER_TASK = 4
 
 
 def tracked(leases: DataFrame) -> DataFrame:
@@ -18,11 +22,12 @@ def tracked(leases: DataFrame) -> DataFrame:
     return leases.where(F.col("contract_id").isNotNull() & F.col("lease_status").isNotNull())
 
 
-def contract_months(leases: DataFrame, *carried: str) -> DataFrame:
+def contract_months(leases: DataFrame, *carried: str, per: Sequence[str] = ()) -> DataFrame:
     """One row per contract and month, with its `status_before` and `status_after` in the calendar months beside it.
 
     Of several statuses in a month the least counts, and its row gives the `carried` columns. A contract's
     distinct entries are gathered into one short array, so this takes a single shuffle, before which copies merge.
+    Leases that are partitioned by client and `per`, columns that are the same throughout a contract, need none.
     """
 
     def opens_month(entry: Column, place: Column) -> Column:
@@ -35,20 +40,23 @@ def contract_months(leases: DataFrame, *carried: str) -> DataFrame:
 
     return (
         tracked(leases)
-        .groupBy(*CONTRACT)
+        .groupBy(*CONTRACT, *per)
         .agg(F.sort_array(F.collect_set(F.struct("period_end", "lease_status", *carried))).alias("entries"))
         .withColumn("entries", F.filter("entries", opens_month))
         .select("*", F.posexplode("entries").alias("place", "entry"))
-        .select(*CONTRACT, "entry.*", status_beside(-1).alias("status_before"), status_beside(1).alias("status_after"))
+        .withColumns({"status_before": status_beside(-1), "status_after": status_beside(1)})
+        .select(*CONTRACT, *per, "entry.*", "status_before", "status_after")
     )
 
 
-def in_compared_exports(rows: DataFrame, leases: DataFrame) -> DataFrame:
-    """The rows of exports that follow one of the month before. Across a missing export nothing counts as moved."""
+def in_compared_exports(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of exports that follow one of the month before. Across a missing export nothing counts as moved.
+
+    `listed` has one or more rows for each export with `tracked` leases.
+    """
     earlier = F.lag("period_end").over(Window.partitionBy("source_key").orderBy("period_end"))
     compared = (
-        tracked(leases)
-        .select(*EXPORT)
+        listed.select(*EXPORT)
         .distinct()
         .withColumn("follows", shift_months(earlier, 1) == F.col("period_end"))
         .where("follows")
@@ -56,28 +64,48 @@ def in_compared_exports(rows: DataFrame, leases: DataFrame) -> DataFrame:
     return lookup(rows, compared, EXPORT, "left_semi")
 
 
-def _contract_steps(leases: DataFrame) -> DataFrame:
+def _contract_steps(leases: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each contract's `old_status` and `new_status` by month, compared or not; null where it is not listed.
 
     A contract's month gives the step that leads into it, and also the step out of it if it is the last of a run.
     """
     left_in = F.when(F.col("status_after").isNull(), shift_months("period_end", 1))
     step_in, step_out = ("period_end", "status_before", "lease_status"), (left_in, "lease_status", "status_after")
-    both_steps = F.stack(F.lit(2), *step_in, *step_out)
-    steps = contract_months(leases).select(*CONTRACT, both_steps.alias("period_end", "old_status", "new_status"))
-    return steps.dropna(subset="period_end")
+    both_steps = F.stack(F.lit(2), *step_in, *step_out).alias("period_end", "old_status", "new_status")
+    return contract_months(leases, per=per).select(*CONTRACT, *per, both_steps).dropna(subset="period_end")
+
+
+def _dealt_by_client(leases: DataFrame) -> DataFrame:
+    """The tracked leases, partitioned by client and `lot`. Only a large client's contracts fill more than one lot.
+
+    An export's rows stay side by side, where they compress well, and its steps can be counted in the same task.
+    """
+    rows = tracked(leases).select(*EXPORT, "lease_status", "contract_id")
+    tasks = small_task_count(rows)
+    lots = tasks * LOTS_PER_TASK
+    large_client, large_contract = large_key_tests(rows, [["source_key"], CONTRACT], lots)
+    # A contract cannot be divided, so the copies of one that would overfill its lot are merged first.
+    rows = rows.where(~large_contract).unionByName(rows.where(large_contract).distinct())
+    lot = F.pmod(F.xxhash64("contract_id"), F.when(large_client, lots).otherwise(1))
+    return rows.withColumn("lot", lot).repartition(tasks, "source_key", "lot")
 
 
 def step_counts(leases: DataFrame) -> DataFrame:
-    """How many `contracts` of each compared export went from each `old_status` to each `new_status`."""
-    counted = _contract_steps(leases).groupBy(*EXPORT, "old_status", "new_status").agg(F.count("*").alias("contracts"))
-    return in_compared_exports(counted, leases)
+    """How many `contracts` of each compared export went from each `old_status` to each `new_status`.
+
+    A large client has a count for each of its lots, which later steps add up.
+    """
+    steps = _contract_steps(_dealt_by_client(leases), per=["lot"])
+    by_lot = steps.groupBy(*EXPORT, "old_status", "new_status", "lot").agg(F.count("*").alias("contracts"))
+    counted = materialize(by_lot.drop("lot"))
+    return in_compared_exports(counted, counted.where(F.col("new_status").isNotNull()))
 
 
 def movements(leases: DataFrame) -> DataFrame:
     """The contracts that were added, were removed or changed status."""
     moved = _contract_steps(leases).withColumn("movement", _movement()).dropna(subset="movement")
-    return in_compared_exports(moved, leases).select(*EXPORT, "contract_id", "movement", "old_status", "new_status")
+    compared = in_compared_exports(moved, tracked(leases))
+    return compared.select(*EXPORT, "contract_id", "movement", "old_status", "new_status")
 
 
 def roll_forward(leases: DataFrame) -> DataFrame:

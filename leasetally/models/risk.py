@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leasetally.functions.labels import ACTIVE
 from leasetally.functions.money import or_zero, sum_where
 from leasetally.functions.periods import latest_month, month_number, shift_months
-from leasetally.insights.lifecycle import CONTRACT, contract_months, in_compared_exports
+from leasetally.insights.lifecycle import CONTRACT, contract_months, in_compared_exports, tracked
 from leasetally.operators.detail import MONTH_CODE
 from leasetally.operators.intake import EXPORT
 from leasetally.operators.joins import lookup
@@ -45,7 +45,7 @@ def exit_risk(leases: DataFrame) -> DataFrame:
         )
     )
     counted = active.groupBy(active.columns).agg(F.count("*").alias("cases"))
-    examples = materialize(in_compared_exports(counted, leases))
+    examples = materialize(in_compared_exports(counted, tracked(leases)))
 
     earlier = Window.partitionBy("source_key").orderBy("period_end").rowsBetween(Window.unboundedPreceding, -1)
     left, stepped = sum_where(F.col("left_active"), "cases"), F.sum("cases")

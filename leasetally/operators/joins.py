@@ -17,6 +17,8 @@ ROWS_PER_SALT = 32
 FILTER_WORDS = 2**20
 # Hot keys are looked for by counting rows in this many hash buckets for each task.
 BUCKETS_PER_TASK = 16
+# No key with less than one in this many rows counts as large, which bounds the counts that are collected.
+MOST_PARTS = 4096
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -103,6 +105,19 @@ def hot_key_test(tables: Sequence[DataFrame], on: Sequence[str]) -> Column:
     return bucket.isin(hot_buckets) if hot_buckets else F.lit(False)
 
 
+def large_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]], parts: int) -> list[Column]:
+    """From one scan, a test for each of `keys` that is true where it has over one in `parts` of the rows.
+
+    Like `hot_key_test`, a test is also true for a few other values, and never null.
+    """
+    parts = min(parts, MOST_PARTS)
+    buckets = [F.pmod(F.xxhash64(*key), parts * BUCKETS_PER_TASK) for key in keys]
+    counts = rows.select(F.posexplode(F.array(*buckets))).groupBy("pos", "col").count().collect()
+    share = sum(count for *_, count in counts) / len(keys) / parts
+    large = [[bucket for key, bucket, count in counts if key == n and count > share] for n in range(len(keys))]
+    return [bucket.isin(numbers) if numbers else F.lit(False) for bucket, numbers in zip(buckets, large)]
+
+
 def full_outer(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A full outer join that shuffles each side once. Only hot keys are joined in three parts that can each be split.
 

@@ -106,12 +106,10 @@ def small_tasks(rows: DataFrame) -> Iterator[None]:
     Unlike a repartition by key, this still lets the copies of a hot key collapse before they are shuffled.
     """
     spark = rows.sparkSession
-    # Rows grow in a shuffle, and Spark can merge its partitions afterwards but not divide them.
-    partitions = max(task_count(spark), 4 * _source_bytes(rows) // SMALL_TASK_BYTES)
     sizes = {
         "spark.sql.files.maxPartitionBytes": SMALL_TASK_BYTES,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": SMALL_TASK_BYTES,
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": small_task_count(rows),
     }
     before = {name: spark.conf.get(name, None) for name in sizes}
     try:
@@ -131,6 +129,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def small_task_count(rows: DataFrame) -> int:
+    """How many partitions keep each task of a shuffle of `rows` small, however large their tables. Runs no job."""
+    # Rows grow in a shuffle, and Spark can merge its partitions afterwards but not divide them.
+    return max(task_count(rows.sparkSession), 4 * _source_bytes(rows) // SMALL_TASK_BYTES)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's broadcast threshold. Runs no job."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
