@@ -33,6 +33,19 @@ def odd_leases(spark, tables_of):
         yield tables_of(leases=rows)["leases"]
 
 
+@pytest.fixture
+def explained_writes(monkeypatch, capsys):
+    """Gives the plans that were explained since its last call, among them those of all working tables."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: capsys.readouterr().out
+
+
 def many_leases(spark, client="id % 500", contract="id"):
     """10,000 active leases in each of two months."""
     return spark.range(10_000).selectExpr(
@@ -55,18 +68,11 @@ def test_odd_leases_roll_forward(odd_leases):
 
 
 @pytest.mark.parametrize("client", ["id % 500", "if(id < 5000, -1, id % 500)"])
-def test_contracts_are_followed_and_counted_in_one_shuffle(spark, monkeypatch, capsys, client):
-    write = DataFrameWriter.parquet
-
-    def explain_and_write(writer, *arguments, **options):
-        writer._df.explain()
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+def test_contracts_are_followed_and_counted_in_one_shuffle(spark, explained_writes, client):
     rolled = lifecycle.roll_forward(many_leases(spark, client))
-    assert capsys.readouterr().out.count("Exchange") == 1
+    assert explained_writes().count("Exchange") == 1
     rolled.explain()
-    assert "contract_id" not in capsys.readouterr().out
+    assert "contract_id" not in explained_writes()
 
 
 @pytest.mark.parametrize(("contract", "contracts"), [("id", 5000), ("if(id < 5000, 0, id)", 1)])
@@ -76,3 +82,16 @@ def test_no_task_gets_a_client_or_contract_with_half_the_rows(spark, contract, c
     assert task_rows.agg(F.max("count")).first()[0] < 5000
     rolled = lifecycle.roll_forward(leases).where("source_key = '-1'")
     assert bag(rolled) == bag([(FEB, "-1", "Active", contracts, 0, 0, 0, 0, contracts)])
+
+
+def test_odd_leases_give_transitions(odd_leases):
+    assert bag(lifecycle.transitions(odd_leases)) == bag(
+        [("Active", "Active", 2, 0.5), ("Active", "Closed", 1, 0.25), ("Active", None, 1, 0.25)]
+    )
+    assert lifecycle.transitions(odd_leases.limit(0)).collect() == []
+
+
+def test_transitions_do_not_scatter_a_client_by_contract(spark, explained_writes):
+    assert bag(lifecycle.transitions(many_leases(spark))) == bag([("Active", "Active", 10_000, 1.0)])
+    shuffles = [line for line in explained_writes().splitlines() if "Exchange" in line]
+    assert shuffles and not any("contract_id" in shuffle for shuffle in shuffles)
